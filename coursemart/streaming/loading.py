@@ -1,0 +1,82 @@
+"""The daily job's stages, run on each batch of deliveries as it arrives."""
+
+import logging
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coursemart.operators.engagement import latest_engagement
+from coursemart.operators.versions import newer_than_stored
+from coursemart.plans import stages
+from coursemart.plans.feeds import Feeds
+from coursemart.plans.warehouse import REPLAY_INSTANT, FactTable, Warehouse
+from coursemart.schemas import LONG, REFUSALS, SALE_KEY, SALES_FEED, TEXT, schema_of
+from coursemart.session import checkpoint, in_parallel, new_work_folder
+from coursemart.sources.published import KeyedTable
+from coursemart.sources.tables import read_table, stream_table
+from coursemart.streaming.job import StreamJob
+
+log = logging.getLogger(__name__)
+
+
+class _InFeedOrder:
+    """A fact table that remembers each sale's ``seq``, so that a replay undoes no correction."""
+
+    def __init__(self, target: FactTable, positions: KeyedTable):
+        self._target = target
+        self._positions = positions
+
+    def read(self) -> DataFrame:
+        return self._target.read()
+
+    def upsert(self, rows: DataFrame) -> None:
+        newer = checkpoint(newer_than_stored(rows, self._positions.read(), SALE_KEY))
+        # In this order, a stop between the two writes only repeats the first.
+        self._target.upsert(newer)
+        self._positions.upsert(newer)
+
+
+class IncrementalLoad(StreamJob):
+    """Loads a stream of whole deliveries into ``warehouse``, in any grouping and order.
+
+    The raw ``engagement`` is cleaned once, when the job is created. Each batch is stamped with
+    ``run_instant``, or else with the time at which it is processed.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, engagement: DataFrame, run_instant: datetime | None = None
+    ):
+        super().__init__(warehouse.spark, f"{warehouse.folder}/incremental")
+        spark, folder = self.spark, self.folder
+        self.refusals = KeyedTable(spark, f"{folder}/refusals", REFUSALS, ["delivery_id"])
+        self.findings = stages.findings_table(spark, folder)
+        positions = schema_of(id_transacao=TEXT, seq=LONG)
+        self._target = _InFeedOrder(
+            warehouse.target, KeyedTable(spark, f"{folder}/positions", positions, SALE_KEY)
+        )
+        self._warehouse = warehouse
+        self._engagement = checkpoint(latest_engagement(engagement))
+        self._run_instant = run_instant
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        feeds = Feeds(batch, self._engagement)
+        run = stages.RunTables(self.spark, f"{self.folder}/batches/{batch_id}", feeds)
+        stamp = self._run_instant or datetime.now(UTC)
+        stages.stage_sales(batch, run)
+        summary = stages.transform(run, self._engagement, self._warehouse, stamp)
+        summary |= stages.load(run, self._target)
+        verdict, _ = in_parallel(
+            self.spark,
+            lambda: stages.audit_target(self._target, self.findings),
+            lambda: self.refusals.upsert(run.refusals(), batch_id),
+        )
+        log.info("Batch %d: %s", batch_id, summary | verdict)
+
+
+def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the sales feed into a copy of the stored state, and return the target."""
+    folder = work_dir or new_work_folder(spark, "incremental")
+    warehouse = Warehouse.from_tables(spark, data_dir, folder)
+    job = IncrementalLoad(warehouse, read_table(spark, data_dir, "engagement_feed"), REPLAY_INSTANT)
+    job.catch_up(stream_table(spark, data_dir, "transaction_feed", SALES_FEED))
+    return warehouse.target.read()
