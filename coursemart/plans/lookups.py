@@ -46,7 +46,7 @@ def _marking_new(refresh: Refresh) -> DataFrame:
 
 
 def _dates_as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("datas", F.array_join("datas", ","))
+    return rows.withColumn("datas", F.array_join(F.sort_array(F.array_distinct("datas")), ","))
 
 
 def _as_lookup_keys(rows: DataFrame, name: str, key: str, *others: str) -> DataFrame:
