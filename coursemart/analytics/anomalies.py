@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.medians import medians
-from coursemart.plans.cleaning import current_sales
+from coursemart.plans.cleaning import sales_in_force
 from coursemart.session import checkpoint
 
 # The combinations of published values by which a student might be recognised.
@@ -19,7 +19,7 @@ EXPOSURES = {
 
 def _charges(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The current sales of a named course for a positive amount, computed once for reuse."""
-    paid = current_sales(spark, data_dir).where((F.col("valor") > 0) & F.col("curso").isNotNull())
+    paid = sales_in_force(spark, data_dir).where((F.col("valor") > 0) & F.col("curso").isNotNull())
     return checkpoint(paid.select("id_transacao", *columns))
 
 
@@ -58,7 +58,7 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, columns in EXPOSURES.items()
     ]
     return (
-        current_sales(spark, data_dir)
+        sales_in_force(spark, data_dir)
         .withColumn("mask", mask_standard_tax_id(F.col("cpf_padronizado")))
         .select("cpf_padronizado", F.inline(F.array(*combinations)))
         .groupBy("exposed", "published")

@@ -11,11 +11,11 @@ from coursemart.operators.engagement import usable_observations
 from coursemart.operators.history import version_history
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.versions import keep_latest
-from coursemart.plans.cleaning import current_sales, sale_records
+from coursemart.plans.cleaning import sale_records, sales_in_force
 from coursemart.schemas import AMOUNT, METRICS, SALE_KEY, STUDENT_MONTH
 from coursemart.session import checkpoint, new_work_folder
 from coursemart.sources.published import PublishedTable
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_feed, read_table
 
 
 def sale_version_history(
@@ -31,8 +31,8 @@ def sale_version_history(
 
 def late_engagement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose engagement changed after they arrived: the only ones that need reloading."""
-    sales = current_sales(spark, data_dir).select(*SALE_KEY, *STUDENT_MONTH, "received_at", "seq")
-    observations = usable_observations(read_table(spark, data_dir, "engagement_feed"))
+    sales = sales_in_force(spark, data_dir).select(*SALE_KEY, *STUDENT_MONTH, "received_at", "seq")
+    observations = usable_observations(read_feed(spark, data_dir, "engagement_feed"))
     state = F.struct("seq", *METRICS)
     compared = join_as_of(sales, observations, STUDENT_MONTH, "received_at", state).select(
         *SALE_KEY,
@@ -54,7 +54,7 @@ def reconcile_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     in_feed, in_fact = (
         rows.select(*SALE_KEY, F.col("mes_referencia").alias(f"{side}_month"), compared.alias(side))
         for side, rows in (
-            ("feed", current_sales(spark, data_dir)),
+            ("feed", sales_in_force(spark, data_dir)),
             ("fact", read_table(spark, data_dir, "fato_vendas")),
         )
     )

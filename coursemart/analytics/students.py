@@ -13,16 +13,16 @@ from coursemart.operators.as_of import join_as_of
 from coursemart.operators.engagement import in_real_months, study_months, usable_observations
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.sequences import Sequences
-from coursemart.plans.cleaning import clean_engagement, current_sales
+from coursemart.plans.cleaning import clean_engagement, sales_in_force
 from coursemart.schemas import METRICS, STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_feed
 
 
 def engagement_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month text, how many students and sales meet their engagement, and how many do not."""
-    sold = current_sales(spark, data_dir).select(*STUDENT_MONTH, F.lit(True).alias("is_sale"))
-    observed = usable_observations(read_table(spark, data_dir, "engagement_feed")).select(
+    sold = sales_in_force(spark, data_dir).select(*STUDENT_MONTH, F.lit(True).alias("is_sale"))
+    observed = usable_observations(read_feed(spark, data_dir, "engagement_feed")).select(
         *STUDENT_MONTH, F.lit(False).alias("is_sale")
     )
     bought, studied = F.col("sales") > 0, F.col("studied")
@@ -44,10 +44,10 @@ def engagement_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_known_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with its student's most recent engagement up to the month of the sale."""
-    sales = current_sales(spark, data_dir).select(
+    sales = sales_in_force(spark, data_dir).select(
         "id_transacao", STUDENT, "seq", month_number(F.col("mes_referencia")).alias("month_no")
     )
-    months = in_real_months(usable_observations(read_table(spark, data_dir, "engagement_feed")))
+    months = in_real_months(usable_observations(read_feed(spark, data_dir, "engagement_feed")))
     state = F.struct("month_no", "seq", "mes_referencia", *METRICS)
     return join_as_of(sales, months, [STUDENT], "month_no", state).select(
         "id_transacao",
@@ -60,7 +60,7 @@ def last_known_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of purchases and study history for each student who has either."""
     purchases = (
-        current_sales(spark, data_dir)
+        sales_in_force(spark, data_dir)
         .groupBy(STUDENT)
         .agg(
             F.count("*").alias("sale_count"),
@@ -85,7 +85,7 @@ def student_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's first-time buyers who study 0, 1, 2, ... months later."""
     cohorts = checkpoint(
-        current_sales(spark, data_dir)
+        sales_in_force(spark, data_dir)
         .groupBy(STUDENT)
         .agg(month_of(F.min("data_transacao")).alias("cohort_month"))
     )
@@ -126,7 +126,7 @@ def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_course_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each course, which course students buy directly after it, how often and how soon."""
     order = ["data_transacao", "id_transacao"]
-    sales = current_sales(spark, data_dir).select(STUDENT, *order, "curso").dropna(subset="curso")
+    sales = sales_in_force(spark, data_dir).select(STUDENT, *order, "curso").dropna(subset="curso")
     steps = Sequences.of(sales, [STUDENT], order).with_previous("last", ["curso", "data_transacao"])
     paths = checkpoint(
         steps.rows()

@@ -1,40 +1,43 @@
-"""Dates, months and instants read from text.
-
-A *shape* is a regular expression with placeholders such as ``{D}/{M}/{Y}``. Text that fits a
-shape is rewritten as ISO and cast. Trying Spark's date formats in turn would cost a Java
-exception for each miss; here a miss is one failed match. Nothing depends on the session's zone.
-"""
+"""Dates, months and instants read from text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursemart.functions.text import UNICODE_SPACES, whole
-
-# The shapes of sale dates, in the order they are tried. Day-first wins where text is ambiguous.
-STRICT_SHAPES = ("{Y}-{M}-{D}", "{D}/{M}/{Y}", "{Y}/{M}/{D}", "{D}-{M}-{Y}")
-LOOSE_SHAPES = (
-    "{D}/{M}/{Y} {time}",
-    "{Y}-{M}-{D}[ T]{time}",
-    r"{D}\.{M}\.{Y}",
-    "{Y}{MM}{DD}",
-    "{D}/{M}/{YY}",
-    "{M}/{D}/{Y}",
-    "{D} {Mon} {Y}",
+from coursemart.functions.text import UNICODE_SPACES, trim_spaces, whole
+
+# Spark's patterns for the ways in which sale dates are written, in the order they are tried.
+# Day-first wins where text is ambiguous, and a year of two digits is in this century.
+STRICT_FORMATS = ("yyyy-M-d", "d/M/yyyy", "yyyy/M/d", "d-M-yyyy")
+LOOSE_FORMATS = (
+    "d/M/yyyy H:mm[:ss]",
+    "yyyy-M-d H:mm[:ss]",
+    "yyyy-M-d'T'H:mm[:ss]",
+    "d.M.yyyy",
+    "yyyyMMdd",
+    "d/M/yy",
+    "M/d/yyyy",
+    "d MMM yyyy",
 )
 
-MONTH_ABBREVIATIONS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
-
-_PLACEHOLDERS = {
-    "Y": "(?<year>[1-9][0-9]{3})",
-    "YY": "(?<year>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "MM": "(?<month>[0-9]{2})",
-    "Mon": f"(?<month>(?i:{MONTH_ABBREVIATIONS}))",
-    "D": "(?<day>[0-9]{1,2})",
-    "DD": "(?<day>[0-9]{2})",
-    "time": "(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?",
+# The regular expression for each element of a format; any other character stands for itself.
+_ELEMENTS = {
+    "yyyy": "[1-9][0-9]{3}",
+    "yy": "[0-9]{2}",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "H": "(?:[01]?[0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "[": "(?:",
+    "]": ")?",
+    "'": "",
 }
 
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -46,25 +49,20 @@ _MICROS_PER_MINUTE = 60_000_000
 _SECONDS_PER_DAY = 86_400
 
 
-def _date_in_shape(text: Column, shape: str) -> Column:
-    pattern = whole(shape.format_map(_PLACEHOLDERS), UNICODE_SPACES)
-    year = "20${year}" if "{YY}" in shape else "${year}"
-    if "{Mon}" in shape:
-        name = F.lower(F.regexp_replace(text, pattern, "${month}"))
-        iso = F.concat_ws(
-            "-",
-            F.regexp_replace(text, pattern, year),
-            F.find_in_set(name, F.lit(MONTH_ABBREVIATIONS.replace("|", ","))).cast("string"),
-            F.regexp_replace(text, pattern, "${day}"),
-        )
-    else:
-        iso = F.regexp_replace(text, pattern, year + "-${month}-${day}")
-    return F.when(text.rlike(pattern), iso.try_cast("date"))
-
-
-def parse_date(text: Column, shapes: Sequence[str] = STRICT_SHAPES + LOOSE_SHAPES) -> Column:
-    """The date from the first shape that fits the trimmed text and names a real day; else null."""
-    return F.coalesce(*(_date_in_shape(text, shape) for shape in shapes))
+def parse_date(text: Column, formats: Sequence[str] = STRICT_FORMATS + LOOSE_FORMATS) -> Column:
+    """The date from the first format that fits the trimmed text and names a real day; else null.
+
+    A failed parse costs Spark a Java exception, so a format is tried only on text of its shape.
+    """
+    trimmed = trim_spaces(text)
+    return F.coalesce(
+        *(F.when(text.rlike(_shape(form)), F.try_to_date(trimmed, form)) for form in formats)
+    )
+
+
+def _shape(date_format: str) -> str:
+    elements = (run[0] for run in re.finditer(r"([A-Za-z])\1*|.", date_format))
+    return whole("".join(_ELEMENTS.get(part, re.escape(part)) for part in elements), UNICODE_SPACES)
 
 
 def parse_iso_date(text: Column) -> Column:

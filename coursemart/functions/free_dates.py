@@ -1,4 +1,4 @@
-"""Dates found in free text, in Portuguese or English, for when no declared shape fits.
+"""Dates found in free text, in Portuguese or English, for when no declared format fits.
 
 A wrong date is worse than none: the text must give a day, a month and a year, and nothing is
 filled in from today's date.

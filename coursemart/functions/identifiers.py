@@ -8,6 +8,8 @@ from coursemart.functions.text import digits_of, whole
 TAX_ID_DIGITS = 11
 POSTAL_CODE_DIGITS = 8
 
+_GROUPS = "([0-9]{3})([0-9]{3})([0-9]{3})([0-9]{2})"
+_STANDARD = whole(r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}")
 _MASKED = whole(r"\*\*\*\.[0-9]{3}\.[0-9]{3}-\*\*")
 # A punctuated or a bare id that is not part of a longer number. Groups hold digits 4-6 and 7-9.
 _CLEAR_IN_TEXT = (
@@ -15,18 +17,12 @@ _CLEAR_IN_TEXT = (
 )
 
 
-def _punctuated(digits: Column, head: Column, tail: Column) -> Column:
-    body = F.concat_ws(".", head, digits.substr(4, 3), digits.substr(7, 3))
-    return F.concat_ws("-", body, tail)
-
-
 def standard_tax_id(text: Column) -> Column:
     """``ddd.ddd.ddd-dd`` from eleven digits, or from ten whose leading zero was lost; else null."""
     digits = digits_of(text)
-    padded = F.lpad(digits, TAX_ID_DIGITS, "0")
-    return F.when(
-        F.length(digits).between(TAX_ID_DIGITS - 1, TAX_ID_DIGITS),
-        _punctuated(padded, padded.substr(1, 3), padded.substr(10, 2)),
+    punctuated = F.regexp_replace(F.lpad(digits, TAX_ID_DIGITS, "0"), _GROUPS, "$1.$2.$3-$4")
+    return F.when(text.rlike(_STANDARD), text).when(
+        F.length(digits).isin(TAX_ID_DIGITS - 1, TAX_ID_DIGITS), punctuated
     )
 
 
@@ -36,7 +32,8 @@ def mask_tax_id(text: Column) -> Column:
     Different students can share a mask, so join on the id first and mask afterwards.
     """
     digits = digits_of(text)
-    return F.when(F.length(digits) == TAX_ID_DIGITS, _punctuated(digits, F.lit("***"), F.lit("**")))
+    masked = F.regexp_replace(digits, _GROUPS, "***.$2.$3-**")
+    return F.when(F.length(digits) == TAX_ID_DIGITS, masked)
 
 
 def mask_standard_tax_id(standard: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from coursemart.functions.text import ASCII_SPACES, UNICODE_SPACES, whole
+from coursemart.functions.text import ASCII_SPACES, trim_spaces, whole
 from coursemart.schemas import AMOUNT, TOTAL
 
 _PLAIN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
@@ -16,18 +16,12 @@ _NUMBER = rf"{_PLAIN}(?:[eE][+-]?[0-9]++)?"
 _NEGLIGIBLE = 1e-40
 
 
-def parse_decimal(text: Column, data_type: DecimalType, padding: str = "") -> Column:
-    """The exact number in ``text``, rounded half away from zero; null if it is none or too large.
-
-    ``padding`` is a pattern for what may surround the number.
-    """
-    plain, number = (
-        F.nullif(F.regexp_extract(text, whole(f"({form})", padding), 1), F.lit(""))
-        for form in (_PLAIN, _NUMBER)
-    )
+def parse_decimal(text: Column, data_type: DecimalType) -> Column:
+    """The exact number in ``text``, rounded half away from zero; null for none or an overflow."""
     # Rounding 1e-99999999 exactly would take minutes, so vanishing numbers are set to zero first.
-    scientific = F.when(F.abs(number.cast("double")) < _NEGLIGIBLE, "0").otherwise(number)
-    return F.coalesce(plain, scientific).try_cast(data_type)
+    scientific = F.when(F.abs(text.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(text)
+    number = F.when(text.rlike(whole(_PLAIN)), text).when(text.rlike(whole(_NUMBER)), scientific)
+    return number.try_cast(data_type)
 
 
 def parse_amount(text: Column) -> Column:
@@ -37,9 +31,8 @@ def parse_amount(text: Column) -> Column:
     """
     bare = F.replace(F.replace(text, F.lit("R$")), F.lit(" "))
     with_point = F.replace(F.replace(bare, F.lit(".")), F.lit(","), F.lit("."))
-    return parse_decimal(
-        F.when(text.contains(","), with_point).otherwise(bare), AMOUNT, UNICODE_SPACES
-    )
+    plain = F.when(text.contains(","), with_point).otherwise(bare)
+    return parse_decimal(trim_spaces(plain), AMOUNT)
 
 
 def parse_metric(text: Column) -> Column:

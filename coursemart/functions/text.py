@@ -28,6 +28,11 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 UNICODE_SPACES = r"\p{IsWhite_Space}*+"
 ASCII_SPACES = r"\s*+"
 
@@ -37,6 +42,11 @@ def whole(pattern: str, padding: str = "") -> str:
     return rf"\A{padding}(?:{pattern}){padding}\z"
 
 
+def trim_spaces(text: Column) -> Column:
+    """Remove surrounding white space of every kind; Spark's ``trim`` knows only the plain space."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def null_if_missing(text: Column) -> Column:
     """Null for a missing-value token; any other text is left untouched."""
     return F.when(~text.isin(*MISSING_TOKENS), text)

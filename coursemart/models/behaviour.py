@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import month_number
 from coursemart.models.scoring import feature_vector, learn_and_score, new_model_folder
 from coursemart.operators.engagement import study_months
-from coursemart.plans.cleaning import clean_engagement, current_sales
+from coursemart.plans.cleaning import clean_engagement, sales_in_force
 from coursemart.schemas import STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
 
@@ -104,7 +104,7 @@ def repurchase_examples(activity: DataFrame, cutoffs: list[int]) -> DataFrame:
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_activity(current_sales(spark, data_dir), clean_engagement(spark, data_dir))
+    return monthly_activity(sales_in_force(spark, data_dir), clean_engagement(spark, data_dir))
 
 
 def predict_dropout(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coursemart.models.scoring import new_model_folder, record_evaluation
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.sequences import Sequences
-from coursemart.plans.cleaning import current_sales
+from coursemart.plans.cleaning import sales_in_force
 from coursemart.schemas import INT, STUDENT, TEXT, schema_of
 from coursemart.session import checkpoint, in_parallel
 from coursemart.sources.published import PublishedTable
@@ -121,7 +121,7 @@ def recommend_courses(
     are recorded beside the table.
     """
     columns = (*_OWNERSHIP, "data_transacao")
-    sales = checkpoint(current_sales(spark, data_dir).select(*columns).dropna(subset="curso"))
+    sales = checkpoint(sales_in_force(spark, data_dir).select(*columns).dropna(subset="curso"))
     is_history = F.col("data_transacao") < cutoff
     recommender = Recommender(sales.where(is_history))
     folder = new_model_folder(spark, "offers", work_dir)

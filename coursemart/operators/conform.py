@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, Time
 from coursemart.functions.dates import parse_iso_date, parse_iso_instant
 from coursemart.functions.numbers import nan_to_null, parse_decimal
 from coursemart.functions.text import names_where, null_if_missing, whole
-from coursemart.operators.columns import require_columns, with_columns_once
+from coursemart.operators.columns import require_columns
 from coursemart.schemas import DOUBLE, FACT, FACT_TEXT_LIMITS, SALE_KEY
 
 
@@ -55,9 +55,8 @@ def _conform(given: DataFrame, converted: Mapping[str, Column]) -> DataFrame:
         lost = F.col(f"_fitted_{name}").isNull()
         return lost if name in SALE_KEY else lost & F.col(name).isNotNull()
 
-    bad_columns = names_where({name: is_bad(name) for name in FACT.names})
-    return with_columns_once(both, {"bad_columns": bad_columns}).select(
+    return both.select(
         *(name for name in given.columns if name not in FACT.names),
         *(F.col(f"_fitted_{name}").alias(name) for name in FACT.names),
-        "bad_columns",
+        names_where({name: is_bad(name) for name in FACT.names}).alias("bad_columns"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.dates import parse_iso_date
@@ -12,11 +12,10 @@ from coursemart.operators.joins import join_lookup
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
 
 
-def lookup_keys(sales: DataFrame) -> DataFrame:
-    """The postal code (``cep``) and the year (``ano``) that each sale needs looked up."""
-    return sales.select(
-        F.col("cep_cobranca").alias("cep"), F.year("data_transacao").cast("long").alias("ano")
-    )
+def lookup_keys(sales: DataFrame, *others: Column | str) -> DataFrame:
+    """The postal code (``cep``) and the year (``ano``) that each sale needs, and ``others``."""
+    year = F.year("data_transacao").cast("long")
+    return sales.select(F.col("cep_cobranca").alias("cep"), year.alias("ano"), *others)
 
 
 def add_engagement(sales: DataFrame, engagement: DataFrame) -> DataFrame:
@@ -56,31 +55,37 @@ def add_holiday_flag(
     )
 
 
-def enrich_sales(
-    sales: DataFrame,
-    engagement: DataFrame,
-    postal_lookup: DataFrame,
-    holiday_lookup: DataFrame,
-    run_instant: datetime,
-) -> DataFrame:
-    """Turn each cleaned sale into one report row, masked and stamped with ``run_instant``.
-
-    ``unresolved`` names the columns whose lookup has no entry, and is empty if both have one.
-    """
-    if run_instant.tzinfo is None:
-        raise ValueError("The run instant needs a time zone")
-    located = add_location(add_engagement(sales, engagement), postal_lookup)
+def add_lookups(sales: DataFrame, postal_lookup: DataFrame, holiday_lookup: DataFrame) -> DataFrame:
+    """Add location and holiday flag. ``unresolved`` names the columns that a lookup does not know."""
     unresolved = {
         "data_transacao": F.col("venda_em_feriado").isNull(),
         "cep_cobranca": F.col("postal_code_known").isNull(),
     }
+    return (
+        add_holiday_flag(add_location(sales, postal_lookup), holiday_lookup)
+        .withColumn("unresolved", names_where(unresolved))
+        .drop("postal_code_known")
+    )
+
+
+def mask_and_stamp(sales: DataFrame, run_instant: datetime) -> DataFrame:
+    """Replace the clear taxpayer id by its mask, and stamp every row with the same instant."""
+    if run_instant.tzinfo is None:
+        raise ValueError("The run instant needs a time zone")
     finishing = {
         "cpf_aluno": mask_standard_tax_id(F.col("cpf_padronizado")),
         "data_processamento_utc": F.lit(run_instant),
-        "unresolved": names_where(unresolved),
     }
-    return (
-        add_holiday_flag(located, holiday_lookup)
-        .withColumns(finishing)
-        .drop("cpf_padronizado", "postal_code_known")
-    )
+    return sales.withColumns(finishing).drop("cpf_padronizado")
+
+
+def enrich_sales(
+    sales: DataFrame,
+    engagement: DataFrame,
+    postal_lookup: DataFrame,
+    holiday_lookup: DataFrame,
+    run_instant: datetime,
+) -> DataFrame:
+    """Turn each cleaned sale into exactly one report row, with the ``unresolved`` of its lookups."""
+    enriched = add_lookups(add_engagement(sales, engagement), postal_lookup, holiday_lookup)
+    return mask_and_stamp(enriched, run_instant)

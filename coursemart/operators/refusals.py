@@ -12,11 +12,14 @@ TOO_LARGE = "too_large"
 BAD_VALUE = "bad_value"
 
 
-def refused_deliveries(rows: DataFrame, faults: str, reason: str) -> DataFrame:
+def refused_deliveries(
+    rows: DataFrame, faults: str, reason: str, counts: str | None = None
+) -> DataFrame:
     """One refusal for each delivery with a faulty row, naming the columns at fault in table order.
 
     Column ``faults`` holds each row's faulty column names joined by commas, and is empty if there
-    is none. Only distinct lists are gathered, so the size of a delivery does not matter.
+    is none. Only distinct lists are gathered, so the size of a delivery does not matter. If a row
+    stands for several, column ``counts`` says for how many.
     """
     named = F.flatten(F.collect_set(F.split(faults, ",")))
     return (
@@ -24,7 +27,7 @@ def refused_deliveries(rows: DataFrame, faults: str, reason: str) -> DataFrame:
         .groupBy("delivery_id")
         .agg(
             F.lit(reason).alias("reason"),
-            F.count("*").alias("bad_rows"),
+            F.sum(counts or F.lit(1)).alias("bad_rows"),
             F.array_join(F.array_intersect(F.lit(FACT.names), named), ",").alias("bad_columns"),
         )
     )

@@ -9,7 +9,6 @@ from coursemart.functions.identifiers import standard_postal_code, standard_tax_
 from coursemart.functions.numbers import parse_amount
 from coursemart.functions.text import names_where, null_if_missing
 from coursemart.operators.columns import rename_aliases, require_columns, with_columns_once
-from coursemart.operators.versions import keep_latest
 from coursemart.schemas import SALE_KEY
 
 # The other names that exports use for the amount and the course, and the columns they must have.
@@ -70,7 +69,9 @@ def clean_sales(feed: DataFrame) -> DataFrame:
 
 def latest_sales(sales: DataFrame) -> DataFrame:
     """The last version of each cleaned sale, and how many ``times_sent``."""
-    return keep_latest(sales, SALE_KEY, F.count("*").alias("times_sent"))
+    last = F.max_by(F.struct(*sales.drop(*SALE_KEY).columns), "seq").alias("last")
+    counted = sales.groupBy(*SALE_KEY).agg(last, F.count("*").alias("times_sent"))
+    return counted.select(*SALE_KEY, "last.*", "times_sent")
 
 
 def judge_deliveries(checked: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.errors import DuplicateKeyError
@@ -10,14 +10,14 @@ from coursemart.functions.text import names_where
 from coursemart.operators.joins import join_lookup
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The whole row with the greatest ``seq`` of each key, nulls included, plus ``aggregates``.
+def keep_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole row with the greatest ``seq`` of each key, nulls included.
 
-    This is an aggregation rather than a window, so each task reduces a hot key to one row before
-    the shuffle. Rows with equal ``seq`` must be copies.
+    Spark applies a limit on ``row_number`` in every task before the shuffle, so a hot key leaves
+    each task as one row. Rows with equal ``seq`` must be copies.
     """
-    values = [F.max_by(name, "seq").alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *aggregates)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("seq")))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from coursemart.plans.loading import load_reports
 from coursemart.plans.warehouse import FactTable, fact_table
 from coursemart.schemas import SALE_KEY
 from coursemart.session import checkpoint, new_work_folder
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_feed, read_table
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def repair_tax_id_masks(
     """Load the pending reports, repair the masks and audit; return each sale's ``treatment``."""
     folder = work_dir or new_work_folder(spark, "repair")
     target = fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
-    load_reports(read_table(spark, data_dir, "pending_report"), target, folder)
+    load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
     treatment = F.when(F.col("cpf_aluno").isNull(), "cleared").otherwise("masked")
     treated = repair_masks(target).select("id_transacao", treatment.alias("treatment"))
     target.compact()

@@ -12,9 +12,11 @@ from coursemart.functions.text import digits_of
 from coursemart.operators import sales
 from coursemart.operators.columns import rename_aliases, with_columns_once
 from coursemart.operators.engagement import discarded_observations, latest_engagement
+from coursemart.operators.versions import keep_latest
+from coursemart.schemas import SALE_KEY
 from coursemart.session import new_work_folder
 from coursemart.sources.published import PublishedTable
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_feed
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +31,7 @@ _SALE_COLUMNS = (
 
 
 def _sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "transaction_feed")
+    return read_feed(spark, data_dir, "transaction_feed")
 
 
 def standardize_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +57,13 @@ def standardize_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's date and month, and whether a strict shape, a loose one or none could read it."""
+    """Each sale's date and month, and whether a strict format, a loose one or none could read it."""
     raw, strict, date = F.col("data_transacao"), F.col("strict"), F.col("date")
     reading = F.when(strict.isNotNull(), "strict").when(date.isNotNull(), "loose").otherwise("none")
     return (
         _sales_feed(spark, data_dir)
-        .withColumn("strict", dates.parse_date(raw, dates.STRICT_SHAPES))
-        .withColumn("date", F.coalesce(strict, dates.parse_date(raw, dates.LOOSE_SHAPES)))
+        .withColumn("strict", dates.parse_date(raw, dates.STRICT_FORMATS))
+        .withColumn("date", F.coalesce(strict, dates.parse_date(raw, dates.LOOSE_FORMATS)))
         .select(
             "seq",
             date.alias("data_transacao"),
@@ -72,7 +74,7 @@ def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed date for each sale whose date text fits no known shape; null if there is none.
+    """A proposed date for each sale whose date text fits no known format; null if there is none.
 
     ``days_before_arrival`` helps whoever confirms a proposal: most sales arrive the next day.
     """
@@ -99,6 +101,11 @@ def sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.clean_sales(_sales_feed(spark, data_dir))
 
 
+def sales_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last of the `sale_records` of each sale: the basis of reports on the feed."""
+    return keep_latest(sale_records(spark, data_dir), SALE_KEY)
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """`sale_records`, reporting how many rows were left out.
 
@@ -137,9 +144,9 @@ def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last observation of each student and month, with numeric metrics."""
-    return latest_engagement(read_table(spark, data_dir, "engagement_feed"))
+    return latest_engagement(read_feed(spark, data_dir, "engagement_feed"))
 
 
 def engagement_discards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that `clean_engagement` drops, and why."""
-    return discarded_observations(read_table(spark, data_dir, "engagement_feed"))
+    return discarded_observations(read_feed(spark, data_dir, "engagement_feed"))

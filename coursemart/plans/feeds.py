@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemart.session import checkpoint, in_parallel
 from coursemart.sources import delivered
 from coursemart.sources.exports import read_engagement_export, read_sales_export
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_feed
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,8 @@ class Feeds:
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
         """The feed tables of ``data_dir``."""
         return cls(
-            read_table(spark, data_dir, "transaction_feed"),
-            read_table(spark, data_dir, "engagement_feed"),
+            read_feed(spark, data_dir, "transaction_feed"),
+            read_feed(spark, data_dir, "engagement_feed"),
         )
 
     @classmethod

@@ -17,7 +17,7 @@ from coursemart.session import cached, checkpoint, new_work_folder, runs_in_one_
 from coursemart.sources.database import DatabaseTable
 from coursemart.sources.published import PublishedTable
 from coursemart.sources.report_csv import CsvExport
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_feed, read_table
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def _as_deliveries(reports: DataFrame) -> DataFrame:
 
 def conform_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending report rows in the fact table's types, with the ``bad_columns`` of each."""
-    conformed = conform_text(read_table(spark, data_dir, "pending_report"))
+    conformed = conform_text(read_feed(spark, data_dir, "pending_report"))
     return conformed.select("seq", "report_id", *FACT.names, "bad_columns")
 
 
@@ -55,7 +55,7 @@ def load_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     """Load the pending reports into a copy of the fact table, and return that table."""
     folder = work_dir or new_work_folder(spark, "load")
     target = fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
-    load_reports(read_table(spark, data_dir, "pending_report"), target, folder)
+    load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
     return target.read()
 
 
@@ -74,14 +74,14 @@ def database_load_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
     history = conform_typed(read_table(spark, data_dir, "fato_vendas"))
     target.upsert(history.where(F.col("bad_columns") == ""))
-    load_reports(read_table(spark, data_dir, "pending_report"), target, folder)
+    load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
     log.info("Audited: %s", stages.audit_target(target, stages.findings_table(spark, folder)))
     return target.read().select(*FACT.names)
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `load_job` would do to each sale it takes: insert it, update it or only stamp it again."""
-    conformed = checkpoint(_as_deliveries(read_table(spark, data_dir, "pending_report")))
+    conformed = checkpoint(_as_deliveries(read_feed(spark, data_dir, "pending_report")))
     refused = refused_deliveries(conformed, "bad_columns", refusals.BAD_VALUE)
     incoming = keep_latest(without_refused(conformed, refused), SALE_KEY)
     compared = [name for name in FACT.names if name not in (*SALE_KEY, "data_processamento_utc")]

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators import refusals
+from coursemart.operators.columns import rename_aliases
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import enrich_sales, lookup_keys
-from coursemart.operators.sales import REQUIRED, check_sales
+from coursemart.operators.sales import ALIASES, REQUIRED, check_sales, valid_sales
 from coursemart.operators.versions import keep_latest
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import REPLAY_INSTANT, Warehouse
 from coursemart.schemas import FACT, LONG, SALE_KEY, TEXT, schema_of
-from coursemart.session import cached, new_work_folder
+from coursemart.session import checkpoint, in_parallel, new_work_folder
 from coursemart.sources.published import PublishedTable
 
 log = logging.getLogger(__name__)
@@ -35,22 +36,25 @@ def quarantine_table(warehouse: Warehouse, feeds: Feeds) -> PublishedTable:
 
 def run_with_quarantine(feeds: Feeds, warehouse: Warehouse, run_instant: datetime) -> dict:
     """Judge each sale alone: quarantine it with the first reason that applies, or upsert it."""
+    checked = check_sales(feeds.sales).drop("raw")
     engagement = latest_engagement(feeds.engagement)
-    is_valid = F.col("bad_fields") == ""
-    with cached(check_sales(feeds.sales)) as checked:
-        valid = checked.where(is_valid)
-        postal, holidays = stages.refresh_lookups(warehouse, lookup_keys(valid))
-        enriched = enrich_sales(valid, engagement, postal.entries, holidays.entries, run_instant)
-        reason = F.when(F.col("unresolved") != "", refusals.LOOKUP_FAILED).when(
-            F.col("bad_columns") != "", refusals.TOO_LARGE
-        )
-        with cached(conform_typed(enriched).withColumn("reason", reason)) as judged:
-            invalid = checked.where(~is_valid).withColumn("reason", F.lit(refusals.INVALID))
-            kept = ("seq", "delivery_id", "raw.*", "reason")
-            set_aside = invalid.select(*kept).union(judged.dropna(subset="reason").select(*kept))
-            quarantined = quarantine_table(warehouse, feeds).replace(set_aside)
-            accepted = judged.where(F.col("reason").isNull()).select("seq", *FACT.names)
-            warehouse.target.upsert(keep_latest(accepted, SALE_KEY))
+    needed = checkpoint(lookup_keys(valid_sales(checked)).distinct())
+    postal, holidays = stages.refresh_lookups(warehouse, needed)
+    enriched = enrich_sales(checked, engagement, postal.entries, holidays.entries, run_instant)
+    reason = (
+        F.when(F.col("bad_fields") != "", refusals.INVALID)
+        .when(F.col("unresolved") != "", refusals.LOOKUP_FAILED)
+        .when(F.col("bad_columns") != "", refusals.TOO_LARGE)
+    )
+    judged = checkpoint(conform_typed(enriched).select("seq", *FACT.names, reason.alias("reason")))
+    reasons = judged.select("seq", "reason").dropna(subset="reason")
+    set_aside = rename_aliases(feeds.sales, ALIASES).join(reasons, "seq")
+    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    quarantined, _ = in_parallel(
+        warehouse.spark,
+        lambda: quarantine_table(warehouse, feeds).replace(set_aside),
+        lambda: warehouse.target.upsert(keep_latest(accepted, SALE_KEY)),
+    )
     findings = stages.findings_table(warehouse.spark, warehouse.folder)
     return {"quarantined": quarantined} | stages.audit_target(warehouse.target, findings)
 

@@ -13,7 +13,7 @@ from coursemart.operators import refusals
 from coursemart.operators.audit import audit, first_broken_rule
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
-from coursemart.operators.enrichment import enrich_sales, lookup_keys
+from coursemart.operators.enrichment import add_lookups, enrich_sales, lookup_keys
 from coursemart.operators.refusals import refused_deliveries, without_refused
 from coursemart.operators.sales import check_sales, valid_sales
 from coursemart.operators.versions import keep_latest
@@ -32,10 +32,12 @@ from coursemart.schemas import (
     TEXT,
     schema_of,
 )
-from coursemart.session import cached, in_parallel
+from coursemart.session import in_parallel
 from coursemart.sources.lookups import Refresh
 from coursemart.sources.published import PublishedTable
 
+_TALLY = schema_of(cep=TEXT, ano=LONG, bad_fields=TEXT, delivery_id=LONG, count=LONG)
+
 
 class RunTables:
     """What one run over ``feeds`` keeps in its ``folder``."""
@@ -48,7 +50,7 @@ class RunTables:
         engagement_seq = feeds.engagement.schema["seq"].dataType
         self.sales = table("stage_sales", STAGED_SALES, seq=sales_seq)
         self.engagement = table("stage_engagement", STAGED_ENGAGEMENT, seq=engagement_seq)
-        self.lookup_keys = table("lookup_keys", cep=TEXT, ano=LONG)
+        self.tally = table("tally", _TALLY)
         self.report = table("report", REPORT, seq=sales_seq, delivery_id=LONG)
         self.skipped_files = table("skipped_files", FILE_VERDICTS)
         self.invalid = table("refused_invalid", REFUSALS)
@@ -87,17 +89,15 @@ def stage_sales(feed: DataFrame, run: RunTables, *other_writes: Callable[[], int
 
     Returns the row counts of all these writes, that of the sales first.
     """
-    with cached(check_sales(feed).select(*STAGED_SALES.names, "bad_fields")) as checked:
-        run.invalid.replace(refused_deliveries(checked, "bad_fields", refusals.INVALID))
-        valid = valid_sales(checked)
-        _, *counts = in_parallel(
-            feed.sparkSession,
-            # Refused deliveries count too: they will be sent again with these same codes.
-            lambda: run.lookup_keys.replace(lookup_keys(valid).distinct()),
-            lambda: run.sales.replace(without_refused(valid, run.invalid.read())),
-            *other_writes,
-        )
-    return counts
+    checked = check_sales(feed)
+    # Cleaning twice is cheaper than keeping a copy of the feed. This first pass reads only the
+    # essential fields, and reduces them to what the gate and the lookups need to know.
+    if_invalid = F.when(F.col("bad_fields") != "", F.col("delivery_id")).alias("delivery_id")
+    keys = lookup_keys(checked, "bad_fields", if_invalid)
+    run.tally.replace(keys.groupBy(*keys.columns).count())
+    run.invalid.replace(refused_deliveries(run.tally.read(), "bad_fields", refusals.INVALID, "count"))
+    accepted = without_refused(valid_sales(checked), run.invalid.read())
+    return in_parallel(feed.sparkSession, lambda: run.sales.replace(accepted), *other_writes)
 
 
 def refresh_lookups(warehouse: Warehouse, needed: DataFrame) -> list[Refresh]:
@@ -113,19 +113,15 @@ def transform(
     run: RunTables, engagement: DataFrame, warehouse: Warehouse, run_instant: datetime
 ) -> dict:
     """Enrich and mask the staged sales into the report, holding back what a lookup failed for."""
-    postal, holidays = refresh_lookups(warehouse, run.lookup_keys.read())
-    enriched = enrich_sales(
-        run.sales.read(), engagement, postal.entries, holidays.entries, run_instant
-    )
-    with cached(enriched):
-        run.unresolved.replace(refused_deliveries(enriched, "unresolved", refusals.LOOKUP_FAILED))
-        report = without_refused(enriched, run.unresolved.read())
-        reported, _ = in_parallel(
-            warehouse.spark,
-            lambda: run.report.replace(report),
-            # Sorting by seq as well lets the range shuffle split an id that is sent very often.
-            lambda: warehouse.report_export.replace(report.orderBy("id_transacao", "seq")),
-        )
+    # Valid sales of refused deliveries count too: they will be sent again with the same keys.
+    postal, holidays = refresh_lookups(warehouse, valid_sales(run.tally.read()))
+    sales, lookups = run.sales.read(), (postal.entries, holidays.entries)
+    held_back = refused_deliveries(add_lookups(sales, *lookups), "unresolved", refusals.LOOKUP_FAILED)
+    run.unresolved.replace(held_back)
+    accepted = without_refused(sales, run.unresolved.read())
+    reported = run.report.replace(enrich_sales(accepted, engagement, *lookups, run_instant))
+    # Sorting by seq as well lets the range shuffle split an id that is sent very often.
+    warehouse.report_export.replace(run.report.read().orderBy("id_transacao", "seq"))
     return {
         "report_location": warehouse.report_export.locations()[0],
         "registros_transformados": reported,

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # One run compiles more classes than the default keeps, and a stream needs them for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

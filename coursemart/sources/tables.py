@@ -3,12 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_WORTHWHILE_SPEED_UP = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns it was stored with, so that jobs can check them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of raw text records that are about to be parsed; see `spread`."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(scan: DataFrame, unique_column: str = "seq") -> DataFrame:
+    """Deal a scan out to all cores if it has so few splits that most of them would idle.
+
+    Parsing text costs several times as much as moving it, and a day's delivery is often a single
+    file. A large input has enough splits and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() * _WORTHWHILE_SPEED_UP > cores:
+        return scan
+    return scan.repartition(cores, unique_column)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """An input table as a stream of the files it has and gains."""
     # The braces make the path a glob, which the file source accepts for a single file too.

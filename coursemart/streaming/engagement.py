@@ -23,7 +23,7 @@ from coursemart.schemas import (
 )
 from coursemart.session import checkpoint, in_parallel, new_work_folder
 from coursemart.sources.published import KeyedTable
-from coursemart.sources.tables import stream_table
+from coursemart.sources.tables import spread, stream_table
 from coursemart.streaming.job import StreamJob
 
 SALES = schema_of(
@@ -58,7 +58,7 @@ class LatestEngagement(StreamJob):
         self.table = _engagement_table(spark, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_newer(self.table, latest_engagement(batch), batch_id)
+        _upsert_newer(self.table, latest_engagement(spread(batch)), batch_id)
 
 
 def interleave(sales: DataFrame, engagement: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ class SalesWithEngagement(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sales, observations = (
-            batch.where(F.col(side).isNotNull()).select(f"{side}.*")
+            spread(batch.where(F.col(side).isNotNull()).select(f"{side}.*"))
             for side in ("sale", "observation")
         )
         latest_sales = keep_latest(clean_sales(sales).select(*SALES.names), SALE_KEY)

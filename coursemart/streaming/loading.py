@@ -13,7 +13,7 @@ from coursemart.plans.warehouse import REPLAY_INSTANT, FactTable, Warehouse
 from coursemart.schemas import LONG, REFUSALS, SALE_KEY, SALES_FEED, TEXT, schema_of
 from coursemart.session import checkpoint, in_parallel, new_work_folder
 from coursemart.sources.published import KeyedTable
-from coursemart.sources.tables import read_table, stream_table
+from coursemart.sources.tables import read_feed, spread, stream_table
 from coursemart.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ class IncrementalLoad(StreamJob):
         feeds = Feeds(batch, self._engagement)
         run = stages.RunTables(self.spark, f"{self.folder}/batches/{batch_id}", feeds)
         stamp = self._run_instant or datetime.now(UTC)
-        stages.stage_sales(batch, run)
+        stages.stage_sales(spread(batch), run)
         summary = stages.transform(run, self._engagement, self._warehouse, stamp)
         summary |= stages.load(run, self._target)
         verdict, _ = in_parallel(
@@ -77,6 +77,6 @@ def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Stream the sales feed into a copy of the stored state, and return the target."""
     folder = work_dir or new_work_folder(spark, "incremental")
     warehouse = Warehouse.from_tables(spark, data_dir, folder)
-    job = IncrementalLoad(warehouse, read_table(spark, data_dir, "engagement_feed"), REPLAY_INSTANT)
+    job = IncrementalLoad(warehouse, read_feed(spark, data_dir, "engagement_feed"), REPLAY_INSTANT)
     job.catch_up(stream_table(spark, data_dir, "transaction_feed", SALES_FEED))
     return warehouse.target.read()

@@ -28,7 +28,7 @@ from coursemart.schemas import (
 )
 from coursemart.session import checkpoint, new_work_folder
 from coursemart.sources.published import KeyedTable, LogTable, PublishedTable
-from coursemart.sources.tables import stream_table
+from coursemart.sources.tables import spread, stream_table
 from coursemart.streaming.job import StreamJob
 
 DAILY_TOTALS = schema_of(data_transacao=DATE, sale_count=LONG, unpriced_count=LONG, revenue=TOTAL)
@@ -66,7 +66,8 @@ class DailyRevenue(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._sales.read()
-        latest = checkpoint(keep_latest(clean_sales(batch).select(*stored.columns), SALE_KEY))
+        records = clean_sales(spread(batch)).select(*stored.columns)
+        latest = checkpoint(keep_latest(records, SALE_KEY))
         added = checkpoint(newer_than_stored(latest, stored, SALE_KEY))
         taken_out = stored_versions(stored, added, SALE_KEY)
         totals = (
@@ -105,7 +106,7 @@ class SaleChanges(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._sales.read()
-        records = checkpoint(clean_sales(batch).select(*stored.columns))
+        records = checkpoint(clean_sales(spread(batch)).select(*stored.columns))
         known = stored_versions(stored, records, SALE_KEY)
         unseen = newer_than_stored(records, stored, SALE_KEY)
         timeline = known.withColumn("is_new", F.lit(False)).unionByName(
