@@ -16,15 +16,11 @@ from coursemart.session import checkpoint, in_parallel, new_work_folder
 from coursemart.sources import cache_files
 from coursemart.sources.lookups import Lookup, Refresh
 from coursemart.sources.published import PublishedTable
-from coursemart.sources.services import LiveService, Service
+from coursemart.sources.services import LIVE_HOLIDAY_SERVICE, LIVE_POSTAL_SERVICE, Service
 from coursemart.sources.tables import read_table
-from coursemart.sources.web import HOLIDAY_URL, POSTAL_URL, http_get
 
 log = logging.getLogger(__name__)
 
-LIVE_POSTAL_SERVICE = LiveService(http_get(POSTAL_URL))
-LIVE_HOLIDAY_SERVICE = LiveService(http_get(HOLIDAY_URL), tasks=1)
-
 
 def _needed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_keys(sale_records(spark, data_dir))
@@ -124,6 +120,12 @@ def enrich_from_live_services(
     )
 
 
+def corrupt_cache_files_table(spark: SparkSession, folder: str) -> PublishedTable:
+    """The files that the last import into the warehouse in ``folder`` could not use."""
+    schema = schema_of(file_id=LONG, cache_kind=TEXT)
+    return PublishedTable(spark, f"{folder}/corrupt_cache_files", schema)
+
+
 def import_lookup_caches(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -137,16 +139,13 @@ def import_lookup_caches(
     kind, key = F.col("cache_kind"), F.col("lookup_key")
     codes = entries.where(kind == cache_files.POSTAL).withColumn("cep", key)
     years = entries.where((kind == cache_files.HOLIDAY) & key.rlike(whole("[1-9][0-9]{0,3}")))
-    corrupt = PublishedTable(
-        spark, f"{folder}/corrupt_cache_files", schema_of(file_id=LONG, cache_kind=TEXT)
-    )
-    postal = warehouse.postal_lookup(spark, folder, LIVE_POSTAL_SERVICE)
-    holidays = warehouse.holiday_lookup(spark, folder, LIVE_HOLIDAY_SERVICE)
+    corrupt = corrupt_cache_files_table(spark, folder)
+    stored = warehouse.Warehouse.open(spark, folder)
     sizes = in_parallel(
         spark,
         lambda: corrupt.replace(parsed.where(F.col("entries").isNull())),
-        lambda: postal.add(codes),
-        lambda: holidays.add(years.withColumn("ano", key.try_cast("long"))),
+        lambda: stored.postal.add(codes),
+        lambda: stored.holidays.add(years.withColumn("ano", key.try_cast("long"))),
     )
     log.info("%d cache files were corrupt; the lookups hold %d codes and %d years", *sizes)
     return _dates_as_text(entries)

@@ -10,7 +10,12 @@ from coursemart.schemas import FACT, REPORT, SALE_KEY
 from coursemart.sources.lookups import HOLIDAY_YEARS, POSTAL_CODES, Lookup
 from coursemart.sources.published import KeyedTable
 from coursemart.sources.report_csv import CsvExport
-from coursemart.sources.services import RecordedService, Service
+from coursemart.sources.services import (
+    LIVE_HOLIDAY_SERVICE,
+    LIVE_POSTAL_SERVICE,
+    RecordedService,
+    Service,
+)
 from coursemart.sources.tables import read_table
 
 # The stamp of jobs that replay a folder of tables, fixed so that their results repeat.
@@ -73,8 +78,8 @@ class Warehouse:
         cls,
         spark: SparkSession,
         folder: str,
-        postal_service: Service,
-        holiday_service: Service,
+        postal_service: Service = LIVE_POSTAL_SERVICE,
+        holiday_service: Service = LIVE_HOLIDAY_SERVICE,
         target: FactTable | None = None,
     ) -> Self:
         """The warehouse in ``folder``, whose fact table is there too unless ``target`` is given."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.schemas import INT, TEXT, schema_of
-from coursemart.sources.web import Fetch, RequestPolicy
+from coursemart.sources.web import HOLIDAY_URL, POSTAL_URL, Fetch, RequestPolicy, http_get
 
 ANSWER = schema_of(requests=INT, http_status=INT, response_body=TEXT)
 
@@ -49,6 +49,10 @@ class LiveService:
         return keys.repartition(self.tasks, *keys.columns).mapInPandas(ask_service, schema)
 
 
+LIVE_POSTAL_SERVICE = LiveService(http_get(POSTAL_URL))
+LIVE_HOLIDAY_SERVICE = LiveService(http_get(HOLIDAY_URL), tasks=1)
+
+
 @dataclass(frozen=True)
 class RecordedService:
     """Replays a log of answers, as if each key were asked under ``policy``.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coursemart.session import SHARED_FOLDER_SETTING, build_session
+from tests.odd_tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -30,3 +31,13 @@ def spark(tmp_path_factory) -> SparkSession:
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,8 +1,9 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.definitions import sql_definition
+from coursemart.operators.sequences import HOT_KEY_ROWS_SETTING
+
+# Settings under which even tiny keys count as hot, and are really cut into several slices.
+SPLIT_SMALL_KEYS = {HOT_KEY_ROWS_SETTING: 6, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -42,6 +47,22 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def failing(function: Callable, times: int = 1) -> Callable:
+    """``function``, except that its first calls stop before doing anything."""
+    calls = count()
+
+    def fail_at_first(*args, **kwargs):
+        if next(calls) < times:
+            raise Stopped
+        return function(*args, **kwargs)
+
+    return fail_at_first
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
@@ -52,9 +73,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """``result`` has the columns, types and rows of the SQL definition ``name``."""
-    assert_same_table(result.toArrow(), duck(data_dir).sql(sql_definition(name)).to_arrow_table())
+def defined(name: str, data_dir: str) -> pa.Table:
+    """The result of the SQL definition ``name`` on the tables in ``data_dir``."""
+    return duck(data_dir).sql(sql_definition(name)).to_arrow_table()
+
+
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """``result`` has the columns, types and rows of that definition; returns how many rows."""
+    expected = defined(name, data_dir)
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
