@@ -1,7 +1,7 @@
 """Segments of students who buy and study alike, found by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.analytics.students import student_lifetime_summary
@@ -23,25 +23,32 @@ def segment_students(lifetimes: DataFrame, segments: int, folder: str) -> DataFr
     """
     logs = {name: F.log1p(F.greatest(source, F.lit(0))) for name, source in FEATURES.items()}
     students = checkpoint(lifetimes.withColumns(logs).select(STUDENT, *FEATURES))
-    if students.isEmpty():
-        return students.withColumn("segment", F.lit(0))
-
     moments = (
         F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(name)
         for name in FEATURES
     )
     scaling = students.agg(*moments).first().asDict(recursive=True)
-    standardized = {
-        name: (F.col(name) - scale["mean"]) / scale["deviation"] if scale["deviation"] else F.lit(0.0)
-        for name, scale in scaling.items()
-    }
-    points = students.withColumns(standardized).select("*", feature_vector(map(F.col, FEATURES)))
-    model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    points = students.withColumns({name: _z_score(name, **scaling[name]) for name in FEATURES})
+    segmented, centres = _cluster(points, segments)
+    model = {"scaling": scaling, "centres": centres}
+    RecordFolder(points.sparkSession, folder).write("segments", model)
+    return segmented
+
+
+def _z_score(name: str, mean: float | None, deviation: float | None) -> Column:
+    return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+
+
+def _cluster(points: DataFrame, segments: int) -> tuple[DataFrame, list[list[float]]]:
+    # Spark's k-means fails when there are fewer distinct points than segments.
+    possible = points.select(*FEATURES).distinct().limit(segments).count()
+    if possible < 2:
+        return points.withColumn("segment", F.lit(0)), [[0.0] * len(FEATURES)]
+    vectors = points.select("*", feature_vector(map(F.col, FEATURES)))
+    k_means = KMeans(k=possible, seed=_SEED, maxIter=50, tol=0.01, predictionCol="segment")
+    model = k_means.fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
-    RecordFolder(points.sparkSession, folder).write(
-        "segments", {"scaling": scaling, "centres": centres}
-    )
-    return model.transform(points).drop("features")
+    return model.transform(vectors).drop("features"), centres
 
 
 def student_segments(

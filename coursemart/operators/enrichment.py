@@ -70,8 +70,6 @@ def add_lookups(sales: DataFrame, postal_lookup: DataFrame, holiday_lookup: Data
 
 def mask_and_stamp(sales: DataFrame, run_instant: datetime) -> DataFrame:
     """Replace the clear taxpayer id by its mask, and stamp every row with the same instant."""
-    if run_instant.tzinfo is None:
-        raise ValueError("The run instant needs a time zone")
     finishing = {
         "cpf_aluno": mask_standard_tax_id(F.col("cpf_padronizado")),
         "data_processamento_utc": F.lit(run_instant),

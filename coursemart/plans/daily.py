@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def run_daily_job(
     folder = f"{warehouse.folder}/runs/{run_id}"
     tables = RunTables(warehouse.spark, folder, feeds)
     finished = RecordFolder(warehouse.spark, f"{folder}/finished")
-    stamp = run_instant or datetime.now(UTC)
+    stamp = stages.run_stamp(run_instant)
     steps = {
         "extract": lambda: stages.extract(feeds, tables),
         "transform": lambda: stages.transform(tables, tables.engagement.read(), warehouse, stamp),
@@ -170,6 +170,6 @@ def sales_report(
     tables = RunTables(spark, folder, feeds)
     stages.extract(feeds, tables)
     warehouse = Warehouse.from_tables(spark, data_dir, folder)
-    result = stages.transform(tables, tables.engagement.read(), warehouse, run_instant)
-    log.info("Transformed: %s", result)
+    stamp = stages.run_stamp(run_instant)
+    log.info("Report: %s", stages.transform(tables, tables.engagement.read(), warehouse, stamp))
     return tables.report.read().select("seq", *REPORT.names)

@@ -34,13 +34,16 @@ def quarantine_table(warehouse: Warehouse, feeds: Feeds) -> PublishedTable:
     return PublishedTable(warehouse.spark, f"{warehouse.folder}/quarantine", schema)
 
 
-def run_with_quarantine(feeds: Feeds, warehouse: Warehouse, run_instant: datetime) -> dict:
+def run_with_quarantine(
+    feeds: Feeds, warehouse: Warehouse, run_instant: datetime | None = None
+) -> dict:
     """Judge each sale alone: quarantine it with the first reason that applies, or upsert it."""
+    stamp = stages.run_stamp(run_instant)
     checked = check_sales(feeds.sales).drop("raw")
     engagement = latest_engagement(feeds.engagement)
     needed = checkpoint(lookup_keys(valid_sales(checked)).distinct())
     postal, holidays = stages.refresh_lookups(warehouse, needed)
-    enriched = enrich_sales(checked, engagement, postal.entries, holidays.entries, run_instant)
+    enriched = enrich_sales(checked, engagement, postal.entries, holidays.entries, stamp)
     reason = (
         F.when(F.col("bad_fields") != "", refusals.INVALID)
         .when(F.col("unresolved") != "", refusals.LOOKUP_FAILED)

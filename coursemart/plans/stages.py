@@ -4,7 +4,7 @@ A stage returns the counts and locations that it adds to the run's summary.
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,13 @@ def findings_table(spark: SparkSession, folder: str) -> PublishedTable:
     return PublishedTable(spark, f"{folder}/audit", AUDIT_FINDINGS)
 
 
+def run_stamp(run_instant: datetime | None) -> datetime:
+    """The instant with which a run stamps its rows: the given one, or else now."""
+    if run_instant and not run_instant.tzinfo:
+        raise ValueError("The run instant needs a time zone")
+    return run_instant or datetime.now(UTC)
+
+
 def extract(feeds: Feeds, run: RunTables) -> dict:
     """Clean both feeds into the stage tables, refusing each delivery that has an invalid sale."""
     engagement = latest_engagement(feeds.engagement)

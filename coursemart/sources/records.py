@@ -12,6 +12,7 @@ class RecordFolder:
     """A folder of named records. Each is written once, and appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._path_of(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,7 +1,7 @@
 """The daily job's stages, run on each batch of deliveries as it arrives."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +61,7 @@ class IncrementalLoad(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         feeds = Feeds(batch, self._engagement)
         run = stages.RunTables(self.spark, f"{self.folder}/batches/{batch_id}", feeds)
-        stamp = self._run_instant or datetime.now(UTC)
+        stamp = stages.run_stamp(self._run_instant)
         stages.stage_sales(spread(batch), run)
         summary = stages.transform(run, self._engagement, self._warehouse, stamp)
         summary |= stages.load(run, self._target)

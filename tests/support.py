@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,11 @@ def failing(function: Callable, times: int = 1) -> Callable:
     return fail_at_first
 
 
+def stored_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in ``data_dir``."""
     connection = duckdb.connect()

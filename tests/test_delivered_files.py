@@ -5,8 +5,6 @@ import io
 import json
 from datetime import timedelta
 
-import pyarrow.parquet as pq
-
 from coursemart.functions.text import MISSING_TOKENS
 from coursemart.operators.sales import ALIASES, REQUIRED
 from coursemart.plans import files, lookups, warehouse
@@ -14,15 +12,11 @@ from coursemart.schemas import FILE_VERDICTS, LOCATION
 from coursemart.sources.delivered import ENGAGEMENT_FIELDS, SALES_FIELDS
 from coursemart.sources.published import PublishedTable
 from tests.odd_tables import ARRIVAL, delivered, write_tables
-from tests.support import tuples
+from tests.support import stored_rows, tuples
 
 HEADER = b"id_transacao;cpf_aluno;data_transacao;valor;curso;cep_cobranca"
 
 
-def _contents(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
-
-
 def test_verdicts_on_sales_files(spark, tmp_path):
     everything = ",".join(sorted(REQUIRED))
     expected = {
@@ -112,7 +106,7 @@ def test_engagement_records_keep_numbers_as_written(spark, tmp_path):
 def test_sample_sales_files_read_as_with_the_csv_module(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     expected = []
-    for file in _contents(data_dir, "transaction_files"):
+    for file in stored_rows(data_dir, "transaction_files"):
         text = io.StringIO(file["file_bytes"].decode("latin-1"), newline="")
         try:
             header, *records = filter(None, csv.reader(text, delimiter=";", strict=True))
@@ -131,7 +125,7 @@ def test_sample_sales_files_read_as_with_the_csv_module(spark, data_root):
 def test_sample_engagement_files_read_as_with_the_json_module(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     expected = []
-    for file in _contents(data_dir, "engagement_files"):
+    for file in stored_rows(data_dir, "engagement_files"):
         try:
             records = json.loads(file["file_bytes"], parse_int=str, parse_float=str)
         except ValueError:
@@ -176,7 +170,7 @@ def test_the_oldest_sound_cache_file_supplies_each_entry(spark, tmp_path):
 def test_sample_cache_files_merge_as_dictionaries_do(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     expected = {}
-    in_order = sorted(_contents(data_dir, "cache_files"), key=lambda f: (f["saved_at"], f["file_id"]))
+    in_order = sorted(stored_rows(data_dir, "cache_files"), key=lambda f: (f["saved_at"], f["file_id"]))
     for file in in_order:
         try:
             entries = json.loads(file["file_bytes"])
