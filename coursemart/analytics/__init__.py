@@ -1 +1,11 @@
-"""Read-only reports on sales, students and the feeds."""
+"""Read-only analyses of sales, students and the feeds.
+
+`coursemart.analytics.reports` runs them on a folder of tables. The other modules take DataFrames,
+whose parameter names say what they hold:
+
+``facts``         rows of the fact table, from a folder of tables or from a warehouse
+``records``       cleaned sales in all their versions, as from `clean_sales`
+``sales``         the last of these records for each sale
+``observations``  cleaned engagement in all its versions, as from `usable_observations`
+``engagement``    the last of these for each student and month, as from `latest_engagement`
+"""

@@ -1,12 +1,11 @@
 """Sales that pass validation but deserve a second look."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.medians import medians
-from coursemart.plans.cleaning import sales_in_force
 from coursemart.session import checkpoint
 
 # The combinations of published values by which a student might be recognised.
@@ -17,16 +16,16 @@ EXPOSURES = {
 }
 
 
-def _charges(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The current sales of a named course for a positive amount, computed once for reuse."""
-    paid = sales_in_force(spark, data_dir).where((F.col("valor") > 0) & F.col("curso").isNotNull())
+def _charges(sales: DataFrame, *columns: str) -> DataFrame:
+    """The sales of a named course for a positive amount, computed once for reuse."""
+    paid = sales.where((F.col("valor") > 0) & F.col("curso").isNotNull())
     return checkpoint(paid.select("id_transacao", *columns))
 
 
-def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_charges(sales: DataFrame) -> DataFrame:
     """Sales that repeat the student, day, course and amount of a sale with a smaller id."""
     alike = ["cpf_padronizado", "data_transacao", "curso", "valor"]
-    charges = _charges(spark, data_dir, *alike)
+    charges = _charges(sales, *alike)
     groups = (
         charges.groupBy(*alike)
         .agg(F.min("id_transacao").alias("first_id"), F.count("*").alias("group_size"))
@@ -39,9 +38,9 @@ def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amount_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+def outlying_amounts(sales: DataFrame, factor: int) -> DataFrame:
     """Sales whose amount is more than ``factor`` times below or above their course's median."""
-    charges = _charges(spark, data_dir, "curso", "valor")
+    charges = _charges(sales, "curso", "valor")
     usual = medians(charges, ["curso"], "valor").select(
         "curso", F.col("lower_median").alias("median_valor")
     )
@@ -51,15 +50,14 @@ def amount_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> Dat
     return judged.dropna(subset="direction")
 
 
-def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymity_groups(sales: DataFrame) -> DataFrame:
     """For each of the `EXPOSURES`, how many groups of sales hide 1, 2, ... distinct students."""
     combinations = [
         F.struct(F.lit(name).alias("exposed"), F.array(*columns).alias("published"))
         for name, columns in EXPOSURES.items()
     ]
     return (
-        sales_in_force(spark, data_dir)
-        .withColumn("mask", mask_standard_tax_id(F.col("cpf_padronizado")))
+        sales.withColumn("mask", mask_standard_tax_id(F.col("cpf_padronizado")))
         .select("cpf_padronizado", F.inline(F.array(*combinations)))
         .groupBy("exposed", "published")
         .agg(F.count_distinct("cpf_padronizado").alias("students"), F.count("*").alias("sales"))

@@ -1,40 +1,23 @@
 """What re-sent, corrected and late records did to the sales."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.dates import month_number, month_of, utc_day
 from coursemart.functions.numbers import total
 from coursemart.operators.as_of import join_as_of
 from coursemart.operators.components import component_roots
-from coursemart.operators.engagement import usable_observations
-from coursemart.operators.history import version_history
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.versions import keep_latest
-from coursemart.plans.cleaning import sale_records, sales_in_force
 from coursemart.schemas import AMOUNT, METRICS, SALE_KEY, STUDENT_MONTH
-from coursemart.session import checkpoint, new_work_folder
-from coursemart.sources.published import PublishedTable
-from coursemart.sources.tables import read_feed, read_table
+from coursemart.session import checkpoint
 
 
-def sale_version_history(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Write the history that upserts overwrite, every version of every sale, and return it."""
-    history = version_history(sale_records(spark, data_dir))
-    folder = work_dir or new_work_folder(spark, "history")
-    table = PublishedTable(spark, f"{folder}/sale_versions", history.schema)
-    table.replace(history)
-    return table.read()
-
-
-def late_engagement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales whose engagement changed after they arrived: the only ones that need reloading."""
-    sales = sales_in_force(spark, data_dir).select(*SALE_KEY, *STUDENT_MONTH, "received_at", "seq")
-    observations = usable_observations(read_feed(spark, data_dir, "engagement_feed"))
+def outdated_engagement(sales: DataFrame, observations: DataFrame) -> DataFrame:
+    """The sales whose metrics on arrival, ``old_*``, differ from the final ones, ``new_*``."""
+    arrivals = sales.select(*SALE_KEY, *STUDENT_MONTH, "received_at", "seq")
     state = F.struct("seq", *METRICS)
-    compared = join_as_of(sales, observations, STUDENT_MONTH, "received_at", state).select(
+    compared = join_as_of(arrivals, observations, STUDENT_MONTH, "received_at", state).select(
         *SALE_KEY,
         "mes_referencia",
         F.col("known.horas_assistidas").alias("old_horas"),
@@ -47,16 +30,13 @@ def late_engagement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(sales: DataFrame, facts: DataFrame) -> DataFrame:
     """By month, the sales on which feed and fact table agree, differ, or that only one has."""
     amount = F.col("valor").cast(AMOUNT).alias("valor")
     compared = F.struct("data_transacao", amount, "curso", "cep_cobranca")
     in_feed, in_fact = (
         rows.select(*SALE_KEY, F.col("mes_referencia").alias(f"{side}_month"), compared.alias(side))
-        for side, rows in (
-            ("feed", sales_in_force(spark, data_dir)),
-            ("fact", read_table(spark, data_dir, "fato_vendas")),
-        )
+        for side, rows in (("feed", sales), ("fact", facts))
     )
     feed, fact = F.col("feed"), F.col("fact")
     finding = (
@@ -77,7 +57,7 @@ def reconcile_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatements(records: DataFrame) -> DataFrame:
     """Each month's totals when it closed, on day 2 of the next month, and as they are now.
 
     A record counts in its month's close if it came in time and nothing that replaces it did, so
@@ -85,7 +65,7 @@ def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     of arrival, which bounds the window of a sale by the calendar.
     """
     earliest_close = month_number(month_of(F.date_sub(utc_day(F.col("received_at")), 1)))
-    records = sale_records(spark, data_dir).select(
+    arrivals = records.select(
         *SALE_KEY, "seq", "mes_referencia", "valor", earliest_close.alias("arrived_for")
     )
     later_records = (
@@ -98,7 +78,7 @@ def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     was_closed = (F.col("arrived_for") <= month) & (is_latest | (replaced_for > month))
     valor = F.col("valor")
     return (
-        keep_latest(records, [*SALE_KEY, "mes_referencia", "arrived_for"])
+        keep_latest(arrivals, [*SALE_KEY, "mes_referencia", "arrived_for"])
         .withColumn("replaced_for", F.min("arrived_for").over(later_records))
         .groupBy("mes_referencia")
         .agg(
@@ -111,9 +91,9 @@ def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def linked_tax_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_tax_ids(records: DataFrame) -> DataFrame:
     """Group the taxpayer ids that are tied, directly or in a chain, by sharing a sale id."""
-    buyers = checkpoint(sale_records(spark, data_dir).select(*SALE_KEY, "cpf_padronizado").distinct())
+    buyers = checkpoint(records.select(*SALE_KEY, "cpf_padronizado").distinct())
     # Linking each id to its sale's smallest one connects them all without listing every pair.
     smallest = (
         buyers.groupBy(*SALE_KEY)

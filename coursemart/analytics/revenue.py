@@ -1,22 +1,16 @@
 """Revenue reports on the fact table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import ratio, total
 from coursemart.operators.enrichment import add_holiday_flag
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.medians import medians
-from coursemart.sources.tables import read_table
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fato_vendas")
-
-
-def monthly_course_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_month_and_course(facts: DataFrame) -> DataFrame:
     """Sales, revenue, average amount and share of the month, for each month and course."""
-    facts = _facts(spark, data_dir)
     courses = facts.groupBy("mes_referencia", "curso").agg(
         F.count("*").alias("sale_count"),
         F.count("valor").alias("priced_count"),
@@ -31,13 +25,13 @@ def monthly_course_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_location(facts: DataFrame) -> DataFrame:
     """Sales, revenue and distinct postal codes by district, city, state and in total."""
     place = ("uf", "cidade", "bairro")
-    level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in place[::-1]), F.lit("total"))
+    finest_first = (F.when(F.grouping(name) == 0, name) for name in reversed(place))
+    level = F.coalesce(*finest_first, F.lit("total"))
     return (
-        _facts(spark, data_dir)
-        .groupBy(*place, "cep_cobranca")
+        facts.groupBy(*place, "cep_cobranca")
         .agg(F.count("*").alias("sales"), F.sum("valor").alias("valor"))
         .rollup(*place)
         .agg(
@@ -50,16 +44,13 @@ def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def holiday_sales_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each state, sales per holiday against sales per ordinary day, by the cached calendar."""
-    facts = _facts(spark, data_dir)
-    holidays = read_table(spark, data_dir, "holiday_cache")
+def holiday_effect(facts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """For each state, sales per holiday against sales per ordinary day, by the holiday lookup."""
     holiday = F.col("is_holiday")
     span = facts.agg(F.sequence(F.min("data_transacao"), F.max("data_transacao")).alias("days"))
     calendar = span.select(F.explode("days").alias("data_transacao"))
-    day_counts = add_holiday_flag(calendar, holidays, "is_holiday").agg(
-        F.struct(F.count_if(holiday).alias("holiday_days"), F.count_if(~holiday).alias("other_days"))
-    )
+    kinds = (F.count_if(holiday).alias("holiday_days"), F.count_if(~holiday).alias("other_days"))
+    day_counts = add_holiday_flag(calendar, holidays, "is_holiday").agg(F.struct(*kinds))
     daily = facts.groupBy("uf", "data_transacao").count()
     per_holiday = ratio(F.col("holiday_sales"), F.col("holiday_days"))
     per_other_day = ratio(F.col("other_sales"), F.col("other_days"))
@@ -77,13 +68,12 @@ def holiday_sales_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_courses_by_state(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def top_courses(facts: DataFrame, top: int) -> DataFrame:
     """The ``top`` courses by revenue in each state and year; ties go to the smaller name."""
     # Spark applies the rank limit in every task before the window's shuffle.
     by_revenue = Window.partitionBy("ano", "uf").orderBy(F.desc("revenue"), "curso")
     return (
-        _facts(spark, data_dir)
-        .where("data_transacao IS NOT NULL AND uf IS NOT NULL AND curso IS NOT NULL")
+        facts.where("data_transacao IS NOT NULL AND uf IS NOT NULL AND curso IS NOT NULL")
         .where(F.col("valor").isNotNull())
         .groupBy(F.year("data_transacao").alias("ano"), "uf", "curso")
         .agg(total("valor").alias("revenue"), F.count("*").alias("sale_count"))
@@ -93,7 +83,7 @@ def top_courses_by_state(spark: SparkSession, data_dir: str, top: int = 5) -> Da
     )
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend(facts: DataFrame) -> DataFrame:
     """Each state's daily revenue without gaps, with trailing-week and month-to-date totals.
 
     The windows run over one row per state and day, so the calendar bounds them.
@@ -101,8 +91,7 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = F.col("data_transacao")
     next_sale = F.lead(sold).over(Window.partitionBy("uf").orderBy(sold))
     days = (
-        _facts(spark, data_dir)
-        .where(sold.isNotNull())
+        facts.where(sold.isNotNull())
         .groupBy("uf", sold)
         .agg(F.count("*").alias("sales"), total("valor").alias("valor"))
         .withColumn("until", F.coalesce(F.date_sub(next_sale, 1), sold))
@@ -122,9 +111,8 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def course_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_by_course(facts: DataFrame) -> DataFrame:
     """How much each course's buyers studied in the month of purchase, and what idle ones paid."""
-    facts = _facts(spark, data_dir)
     hours = F.col("horas_assistidas")
     courses = facts.groupBy("curso").agg(
         F.count("*").alias("sale_count"),
@@ -133,7 +121,8 @@ def course_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         total(F.when(hours.isNull() | (hours <= 0), F.col("valor"))).alias("idle_revenue"),
     )
     middle = (F.col("lower_median") + F.col("upper_median")) / 2
-    return join_lookup(courses, medians(facts, ["curso"], "percentual_conclusao"), ["curso"]).select(
+    completion = medians(facts, ["curso"], "percentual_conclusao")
+    return join_lookup(courses, completion, ["curso"]).select(
         "curso",
         "sale_count",
         "measured_count",

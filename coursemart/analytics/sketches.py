@@ -1,13 +1,8 @@
 """Estimates from mergeable summaries of fixed size, which spare a shuffle of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.plans.cleaning import sale_records
-from coursemart.session import new_work_folder
-from coursemart.sources.published import PublishedTable
-from coursemart.sources.tables import read_table
-
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB.
 _LOG2_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
@@ -22,33 +17,28 @@ WATCHED_COLUMNS = ("cpf_padronizado", "cep_cobranca", "curso")
 DOMINANT_SHARE = 0.0075
 
 
-def approx_distinct_buyers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Store a sketch of each month's buyers; from these, estimate each month, year and ``all``."""
-    monthly = (
-        sale_records(spark, data_dir)
-        .groupBy("mes_referencia")
-        .agg(F.hll_sketch_agg("cpf_padronizado", _LOG2_REGISTERS).alias("sketch"))
-    )
-    folder = work_dir or new_work_folder(spark, "buyers")
-    sketches = PublishedTable(spark, f"{folder}/buyer_sketches", monthly.schema)
-    sketches.replace(monthly)
+def monthly_buyer_sketches(records: DataFrame) -> DataFrame:
+    """A HyperLogLog ``sketch`` of each month's buyers."""
+    sketch = F.hll_sketch_agg("cpf_padronizado", _LOG2_REGISTERS)
+    return records.groupBy("mes_referencia").agg(sketch.alias("sketch"))
+
+
+def buyers_per_period(sketches: DataFrame) -> DataFrame:
+    """From `monthly_buyer_sketches` alone, the distinct buyers of each month, year and ``all``."""
     month = F.col("mes_referencia")
+    periods = F.array(month, month.substr(1, 4), F.lit("all"))
     return (
-        sketches.read()
-        .withColumn("period_label", F.explode(F.array(month, month.substr(1, 4), F.lit("all"))))
+        sketches.withColumn("period_label", F.explode(periods))
         .groupBy("period_label")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_quantiles(facts: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the amounts of each state and month."""
     estimates = F.percentile_approx("valor", list(QUANTILES.values()), _RANK_ACCURACY)
     return (
-        read_table(spark, data_dir, "fato_vendas")
-        .where(F.col("valor").isNotNull())
+        facts.where(F.col("valor").isNotNull())
         .groupBy("uf", "mes_referencia")
         .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[at] for at, name in enumerate(QUANTILES)})
@@ -56,8 +46,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The taxpayer ids, postal codes and courses that hold about 1% of the sales feed or more.
+def dominant_values(records: DataFrame) -> DataFrame:
+    """The taxpayer ids, postal codes and courses that hold about 1% of the records or more.
 
     The tasks' frequent-value sketches are merged in two steps, so no task receives all of them.
     """
@@ -65,8 +55,7 @@ def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        sale_records(spark, data_dir)
-        .unpivot([], list(WATCHED_COLUMNS), "column_name", "value")
+        records.unpivot([], list(WATCHED_COLUMNS), "column_name", "value")
         .withColumn("merging_task", F.spark_partition_id() % _MERGING_TASKS)
         .groupBy("column_name", "merging_task")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))

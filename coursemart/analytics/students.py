@@ -4,27 +4,23 @@ Cleaned engagement has one row per student and month, so the calendar bounds a w
 student's months. A student's sales have no such bound: a reseller buys under one taxpayer id.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.dates import is_real_month, month_number, month_of
 from coursemart.functions.numbers import ratio, total
 from coursemart.operators.as_of import join_as_of
-from coursemart.operators.engagement import in_real_months, study_months, usable_observations
+from coursemart.operators.engagement import in_real_months, study_months
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.sequences import Sequences
-from coursemart.plans.cleaning import clean_engagement, sales_in_force
 from coursemart.schemas import METRICS, STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
-from coursemart.sources.tables import read_feed
 
 
-def engagement_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month text, how many students and sales meet their engagement, and how many do not."""
-    sold = sales_in_force(spark, data_dir).select(*STUDENT_MONTH, F.lit(True).alias("is_sale"))
-    observed = usable_observations(read_feed(spark, data_dir, "engagement_feed")).select(
-        *STUDENT_MONTH, F.lit(False).alias("is_sale")
-    )
+def join_coverage(sales: DataFrame, observations: DataFrame) -> DataFrame:
+    """For each month text, how many students and sales do and do not meet their engagement."""
+    sold = sales.select(*STUDENT_MONTH, F.lit(True).alias("is_sale"))
+    observed = observations.select(*STUDENT_MONTH, F.lit(False).alias("is_sale"))
     bought, studied = F.col("sales") > 0, F.col("studied")
     return (
         sold.union(observed)
@@ -42,14 +38,13 @@ def engagement_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_known_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_recent_engagement(sales: DataFrame, observations: DataFrame) -> DataFrame:
     """Each sale with its student's most recent engagement up to the month of the sale."""
-    sales = sales_in_force(spark, data_dir).select(
+    sold = sales.select(
         "id_transacao", STUDENT, "seq", month_number(F.col("mes_referencia")).alias("month_no")
     )
-    months = in_real_months(usable_observations(read_feed(spark, data_dir, "engagement_feed")))
     state = F.struct("month_no", "seq", "mes_referencia", *METRICS)
-    return join_as_of(sales, months, [STUDENT], "month_no", state).select(
+    return join_as_of(sold, in_real_months(observations), [STUDENT], "month_no", state).select(
         "id_transacao",
         F.col("known.mes_referencia").alias("engagement_month"),
         (F.col("month_no") - F.col("known.month_no")).alias("months_back"),
@@ -57,21 +52,17 @@ def last_known_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def student_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetimes(sales: DataFrame, engagement: DataFrame) -> DataFrame:
     """One row of purchases and study history for each student who has either."""
-    purchases = (
-        sales_in_force(spark, data_dir)
-        .groupBy(STUDENT)
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.count_distinct("curso").alias("course_count"),
-            total("valor").alias("total_spent"),
-            F.min("data_transacao").alias("first_sale"),
-            F.max("data_transacao").alias("last_sale"),
-        )
+    purchases = sales.groupBy(STUDENT).agg(
+        F.count("*").alias("sale_count"),
+        F.count_distinct("curso").alias("course_count"),
+        total("valor").alias("total_spent"),
+        F.min("data_transacao").alias("first_sale"),
+        F.max("data_transacao").alias("last_sale"),
     )
     study = (
-        study_months(clean_engagement(spark, data_dir))
+        study_months(engagement)
         .groupBy(STUDENT)
         .agg(
             F.count("*").alias("study_months"),
@@ -82,16 +73,14 @@ def student_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.join(study, STUDENT, "full").fillna(0)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention(sales: DataFrame, engagement: DataFrame) -> DataFrame:
     """The share of each month's first-time buyers who study 0, 1, 2, ... months later."""
     cohorts = checkpoint(
-        sales_in_force(spark, data_dir)
-        .groupBy(STUDENT)
-        .agg(month_of(F.min("data_transacao")).alias("cohort_month"))
+        sales.groupBy(STUDENT).agg(month_of(F.min("data_transacao")).alias("cohort_month"))
     )
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     return (
-        study_months(clean_engagement(spark, data_dir))
+        study_months(engagement)
         .join(cohorts, STUDENT)
         .withColumn("months_since", F.col("month_no") - month_number(F.col("cohort_month")))
         .where(F.col("months_since") >= 0)
@@ -102,14 +91,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaks(engagement: DataFrame) -> DataFrame:
     """Each student's unbroken runs of study months, and the pause before each run."""
     in_order = Window.partitionBy(STUDENT).orderBy("month_no")
     # Month minus position is constant along a run, and grows by the length of each pause.
     run = F.col("run")
     pause = run - F.lag(run).over(Window.partitionBy(STUDENT).orderBy(run))
     return (
-        study_months(clean_engagement(spark, data_dir))
+        study_months(engagement)
         .withColumn("run", F.col("month_no") - F.row_number().over(in_order))
         .groupBy(STUDENT, run)
         .agg(
@@ -123,11 +112,11 @@ def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def next_course_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_paths(sales: DataFrame) -> DataFrame:
     """For each course, which course students buy directly after it, how often and how soon."""
     order = ["data_transacao", "id_transacao"]
-    sales = sales_in_force(spark, data_dir).select(STUDENT, *order, "curso").dropna(subset="curso")
-    steps = Sequences.of(sales, [STUDENT], order).with_previous("last", ["curso", "data_transacao"])
+    named = sales.select(STUDENT, *order, "curso").dropna(subset="curso")
+    steps = Sequences.of(named, [STUDENT], order).with_previous("last", ["curso", "data_transacao"])
     paths = checkpoint(
         steps.rows()
         .where(F.col("last").isNotNull())

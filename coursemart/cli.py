@@ -1,23 +1,23 @@
 """The command line: one command for each job that a scheduler would start."""
 
 import argparse
+import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from coursemart.errors import DataError
-from coursemart.plans import stages
-from coursemart.plans.auditing import repair_masks
+from coursemart.jobs import table_jobs
+from coursemart.plans import repairs, stages
 from coursemart.plans.daily import Retry, run_daily_job
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.loading import load_reports
-from coursemart.plans.lookups import backfill_locations
 from coursemart.plans.quarantine import run_with_quarantine
-from coursemart.plans.warehouse import Warehouse
+from coursemart.plans.warehouse import Warehouse, fact_table
 from coursemart.session import build_session
 from coursemart.sources.database import DatabaseTable
 from coursemart.sources.report_csv import read_report_files
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coursemart").setLevel(logging.INFO)
     try:
-        summary = args.command(args, _warehouse(build_session(), args))
+        summary = args.command(args)
     except DataError as error:
         log.error("%s", error)
         return 1
@@ -44,9 +44,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if summary.get("broken_rule") else 0
 
 
-def _daily(args: argparse.Namespace, warehouse: Warehouse) -> dict:
-    read = Feeds.from_exports if args.bulk else Feeds.from_folders
-    feeds = read(warehouse.spark, args.sales, args.engagement)
+def _daily(args: argparse.Namespace) -> dict:
+    """Clean, enrich, mask, load and audit delivered files."""
+    warehouse = _warehouse(args)
+    if args.bulk or args.line_delimited:
+        feeds = Feeds.from_exports(
+            warehouse.spark, args.sales, args.engagement, args.line_delimited
+        )
+    else:
+        feeds = Feeds.from_folders(warehouse.spark, args.sales, args.engagement)
     now = datetime.now(UTC)
     if args.quarantine:
         return run_with_quarantine(feeds, warehouse, now)
@@ -55,26 +61,66 @@ def _daily(args: argparse.Namespace, warehouse: Warehouse) -> dict:
     return {"run_id": run_id} | run_daily_job(feeds, warehouse, run_id, now, retry).summary
 
 
-def _load(args: argparse.Namespace, warehouse: Warehouse) -> dict:
+def _load(args: argparse.Namespace) -> dict:
+    """Upsert finished report CSVs, and audit the fact table."""
+    warehouse = _warehouse(args)
     reports = read_report_files(warehouse.spark, args.reports)
-    return load_reports(reports, warehouse.target, warehouse.folder) | _audit(args, warehouse)
+    return load_reports(reports, warehouse.target, warehouse.folder) | _audit(args)
 
 
-def _audit(_: argparse.Namespace, warehouse: Warehouse) -> dict:
+def _audit(args: argparse.Namespace) -> dict:
+    """Audit the fact table."""
+    warehouse = _warehouse(args)
     findings = stages.findings_table(warehouse.spark, warehouse.folder)
     return stages.audit_target(warehouse.target, findings)
 
 
-def _repair_masks(args: argparse.Namespace, warehouse: Warehouse) -> dict:
-    return {"repaired": repair_masks(warehouse.target).count()} | _audit(args, warehouse)
+def _repair_masks(args: argparse.Namespace) -> dict:
+    """Mask or clear exposed taxpayer ids, and audit the fact table."""
+    return {"repaired": repairs.repair_masks(_warehouse(args).target).count()} | _audit(args)
 
 
-def _backfill_locations(_: argparse.Namespace, warehouse: Warehouse) -> dict:
-    return {"filled": backfill_locations(warehouse.target, warehouse.postal).count()}
+def _redact_text(args: argparse.Namespace) -> dict:
+    """Mask the taxpayer ids that were typed into free text."""
+    return {"redacted": repairs.redact_free_text(_warehouse(args).target).count()}
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    target = None
+def _backfill_locations(args: argparse.Namespace) -> dict:
+    """Locate the stored sales that have no location."""
+    warehouse = _warehouse(args)
+    return {"filled": repairs.backfill_locations(warehouse.target, warehouse.postal).count()}
+
+
+def _correct_holidays(args: argparse.Namespace) -> dict:
+    """Correct the stored holiday flags by the holiday lookup."""
+    warehouse = _warehouse(args)
+    corrected = repairs.correct_holiday_flags(warehouse.target, warehouse.holidays.entries())
+    return {"corrected": corrected.count()}
+
+
+def _compact(args: argparse.Namespace) -> dict:
+    """Fold recent changes into the Parquet fact table, and list the folders it no longer uses."""
+    target = fact_table(build_session(), args.warehouse)
+    target.compact()
+    return {"current": target.locations(), "superseded": target.superseded_locations()}
+
+
+def _jobs(_: argparse.Namespace) -> dict:
+    """List the jobs that the command run can start."""
+    return {name: inspect.getdoc(job).partition("\n")[0] for name, job in table_jobs().items()}
+
+
+def _run(args: argparse.Namespace) -> dict:
+    """Run a job on a folder of tables, and write its result as Parquet."""
+    job = table_jobs()[args.job]
+    keeps_tables = "work_dir" in inspect.signature(job).parameters
+    options = {"work_dir": args.work_dir} if keeps_tables else {}
+    job(build_session(), args.tables, **options).write.parquet(args.output)
+    return {"output": args.output}
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    spark, target = build_session(), None
     if args.database:
         given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
         target = DatabaseTable(spark, args.database, properties=given)
@@ -88,35 +134,53 @@ def _service(spark: SparkSession, source: str) -> Service:
     return RecordedService(spark.read.parquet(source))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _warehouse_options() -> argparse.ArgumentParser:
     service_help = "URL with {key}, or a Parquet table of recorded answers (default: %(default)s)"
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--warehouse", required=True, help="folder for all that the jobs keep")
-    common.add_argument("--database", help="JDBC URL, to keep the fact table in a database")
-    common.add_argument("--postal-service", default=POSTAL_URL, help=service_help)
-    common.add_argument("--holiday-service", default=HOLIDAY_URL, help=service_help)
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder for all that the jobs keep")
+    options.add_argument("--database", help="JDBC URL, to keep the fact table in a database")
+    options.add_argument("--postal-service", default=POSTAL_URL, help=service_help)
+    options.add_argument("--holiday-service", default=HOLIDAY_URL, help=service_help)
+    return options
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    on_warehouse = _warehouse_options()
 
-    def add(name: str, command, purpose: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
+    def add(name: str, command: Callable[[argparse.Namespace], dict], *parents):
+        purpose = command.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(command=command)
         return added
 
-    daily = add("daily", _daily, "clean, enrich, mask, load and audit delivered files")
+    daily = add("daily", _daily, on_warehouse)
     daily.add_argument("--sales", required=True, help="file, folder or glob of Latin-1 CSV")
     daily.add_argument("--engagement", required=True, help="file, folder or glob of JSON")
-    daily.add_argument("--bulk", action="store_true", help="files are large and share their columns")
+    daily.add_argument("--bulk", action="store_true", help="large files that share their columns")
+    daily.add_argument(
+        "--line-delimited", action="store_true", help="bulk files with one record on each line"
+    )
     daily.add_argument("--quarantine", action="store_true", help="refuse rows, not deliveries")
     daily.add_argument("--run-id", help="give the id of a stopped run to resume it")
     daily.add_argument("--retries", type=int, default=Retry.times, help="for each stage")
     daily.add_argument("--retry-wait", type=float, default=Retry.wait_seconds, help="in seconds")
 
-    load = add("load", _load, "upsert finished report CSVs and audit the fact table")
+    load = add("load", _load, on_warehouse)
     load.add_argument("--reports", required=True, help="file, folder or glob of UTF-8 CSV")
 
-    add("audit", _audit, "audit the fact table")
-    add("repair-masks", _repair_masks, "mask or clear exposed taxpayer ids, and audit")
-    add("backfill-locations", _backfill_locations, "locate the stored sales that have no location")
+    add("audit", _audit, on_warehouse)
+    add("repair-masks", _repair_masks, on_warehouse)
+    add("redact-text", _redact_text, on_warehouse)
+    add("backfill-locations", _backfill_locations, on_warehouse)
+    add("correct-holidays", _correct_holidays, on_warehouse)
+    add("compact", _compact).add_argument("--warehouse", required=True, help="its folder")
+
+    add("jobs", _jobs)
+    run = add("run", _run)
+    run.add_argument("job", choices=table_jobs(), metavar="job", help="see the command jobs")
+    run.add_argument("--tables", required=True, help="folder of the <name>.parquet input tables")
+    run.add_argument("--output", required=True, help="new folder for the result")
+    run.add_argument("--work-dir", help="folder for what the job keeps; reuse it to resume")
     return parser

@@ -49,20 +49,39 @@ _MICROS_PER_MINUTE = 60_000_000
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_date(text: Column, formats: Sequence[str] = STRICT_FORMATS + LOOSE_FORMATS) -> Column:
+def parse_date(text: Column, loose_formats: Sequence[str] = LOOSE_FORMATS) -> Column:
+    """A sale date in one of the `STRICT_FORMATS`, or failing that ``loose_formats``, or null."""
+    return F.coalesce(parse_strict_date(text), parse_by_formats(text, loose_formats))
+
+
+def parse_strict_date(text: Column) -> Column:
+    """A date in one of the `STRICT_FORMATS`; else null.
+
+    Nearly all dates are zero-padded. A cast reads those for half the cost of a formatter.
+    """
+    turned = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    padded = F.when(text.rlike(_shape("dd/MM/yyyy")), turned).when(
+        text.rlike(_shape("yyyy-MM-dd")), text
+    )
+    return F.coalesce(padded.try_cast("date"), parse_by_formats(text, STRICT_FORMATS))
+
+
+def parse_by_formats(text: Column, formats: Sequence[str]) -> Column:
     """The date from the first format that fits the trimmed text and names a real day; else null.
 
     A failed parse costs Spark a Java exception, so a format is tried only on text of its shape.
     """
     trimmed = trim_spaces(text)
-    return F.coalesce(
-        *(F.when(text.rlike(_shape(form)), F.try_to_date(trimmed, form)) for form in formats)
+    readings = (
+        F.when(text.rlike(_shape(form, UNICODE_SPACES)), F.try_to_date(trimmed, form))
+        for form in formats
     )
+    return F.coalesce(*readings, F.lit(None))
 
 
-def _shape(date_format: str) -> str:
+def _shape(date_format: str, padding: str = "") -> str:
     elements = (run[0] for run in re.finditer(r"([A-Za-z])\1*|.", date_format))
-    return whole("".join(_ELEMENTS.get(part, re.escape(part)) for part in elements), UNICODE_SPACES)
+    return whole("".join(_ELEMENTS.get(part, re.escape(part)) for part in elements), padding)
 
 
 def parse_iso_date(text: Column) -> Column:

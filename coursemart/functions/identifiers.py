@@ -9,20 +9,28 @@ TAX_ID_DIGITS = 11
 POSTAL_CODE_DIGITS = 8
 
 _GROUPS = "([0-9]{3})([0-9]{3})([0-9]{3})([0-9]{2})"
+_BARE = whole("[0-9]{11}")
 _STANDARD = whole(r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}")
 _MASKED = whole(r"\*\*\*\.[0-9]{3}\.[0-9]{3}-\*\*")
 # A punctuated or a bare id that is not part of a longer number. Groups hold digits 4-6 and 7-9.
 _CLEAR_IN_TEXT = (
     r"(?<![0-9])[0-9]{3}(?:\.([0-9]{3})\.([0-9]{3})-|([0-9]{3})([0-9]{3}))[0-9]{2}(?![0-9])"
 )
+_USUAL_POSTAL_CODE = whole("[0-9]{5}-?[0-9]{3}")
 
 
 def standard_tax_id(text: Column) -> Column:
-    """``ddd.ddd.ddd-dd`` from eleven digits, or from ten whose leading zero was lost; else null."""
+    """``ddd.ddd.ddd-dd`` from eleven digits, or from ten that lost a leading zero; else null.
+
+    The two usual spellings are recognised first, which spares them the search for digits.
+    """
     digits = digits_of(text)
-    punctuated = F.regexp_replace(F.lpad(digits, TAX_ID_DIGITS, "0"), _GROUPS, "$1.$2.$3-$4")
-    return F.when(text.rlike(_STANDARD), text).when(
-        F.length(digits).isin(TAX_ID_DIGITS - 1, TAX_ID_DIGITS), punctuated
+    from_digits = F.regexp_replace(F.lpad(digits, TAX_ID_DIGITS, "0"), _GROUPS, "$1.$2.$3-$4")
+    dotted = F.concat_ws(".", text.substr(1, 3), text.substr(4, 3), text.substr(7, 3))
+    return (
+        F.when(text.rlike(_STANDARD), text)
+        .when(text.rlike(_BARE), F.concat_ws("-", dotted, text.substr(10, 2)))
+        .when(F.length(digits).isin(TAX_ID_DIGITS - 1, TAX_ID_DIGITS), from_digits)
     )
 
 
@@ -58,9 +66,11 @@ def redact_tax_ids(text: Column) -> Column:
 
 def standard_postal_code(text: Column) -> Column:
     """The last eight digits, padded with leading zeros; null without any digit."""
-    digits = F.nullif(digits_of(text), F.lit(""))
-    padded = F.concat(F.lit("0" * POSTAL_CODE_DIGITS), digits)
-    return padded.substr(-POSTAL_CODE_DIGITS, POSTAL_CODE_DIGITS)
+    unhyphenated = F.replace(text, F.lit("-"))
+    padded = F.concat(F.lit("0" * POSTAL_CODE_DIGITS), digits_of(text))
+    return F.when(text.rlike(_USUAL_POSTAL_CODE), unhyphenated).when(
+        text.rlike("[0-9]"), padded.substr(-POSTAL_CODE_DIGITS, POSTAL_CODE_DIGITS)
+    )
 
 
 def postal_code_treatment(text: Column) -> Column:

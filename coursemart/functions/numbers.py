@@ -13,6 +13,7 @@ from coursemart.schemas import AMOUNT, TOTAL
 
 _PLAIN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _NUMBER = rf"{_PLAIN}(?:[eE][+-]?[0-9]++)?"
+_USUAL_AMOUNT = whole(r"(?:R\$ )?[0-9]++[.,][0-9]{2}")
 _NEGLIGIBLE = 1e-40
 
 
@@ -27,12 +28,15 @@ def parse_decimal(text: Column, data_type: DecimalType) -> Column:
 def parse_amount(text: Column) -> Column:
     """An amount in reais, as in ``R$ 1.234,56`` or ``1234.56``; null for anything else.
 
-    Dots group thousands only when a comma is present, so ``1.234`` is 1.23.
+    Dots group thousands only when a comma is present, so ``1.234`` is 1.23. Ungrouped reais and
+    centavos, the usual spelling, take a shorter way.
     """
+    comma, point = F.lit(","), F.lit(".")
+    usual = F.replace(F.replace(text, F.lit("R$ ")), comma, point).try_cast(AMOUNT)
     bare = F.replace(F.replace(text, F.lit("R$")), F.lit(" "))
-    with_point = F.replace(F.replace(bare, F.lit(".")), F.lit(","), F.lit("."))
-    plain = F.when(text.contains(","), with_point).otherwise(bare)
-    return parse_decimal(trim_spaces(plain), AMOUNT)
+    plain = F.when(text.contains(","), F.replace(F.replace(bare, point), comma, point))
+    general = parse_decimal(trim_spaces(plain.otherwise(bare)), AMOUNT)
+    return F.when(text.rlike(_USUAL_AMOUNT), usual).otherwise(general)
 
 
 def parse_metric(text: Column) -> Column:

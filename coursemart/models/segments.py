@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.analytics.students import student_lifetime_summary
+from coursemart.analytics.reports import student_lifetime_summary
 from coursemart.models.scoring import feature_vector, new_model_folder
 from coursemart.schemas import STUDENT
 from coursemart.session import checkpoint

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursemart.errors import AuditError
-from coursemart.functions.identifiers import is_masked
+from coursemart.functions.identifiers import count_clear_tax_ids, is_masked, redact_tax_ids
+from coursemart.operators.enrichment import add_holiday_flag
+from coursemart.schemas import FREE_TEXT
 
 FORBIDDEN_COLUMN = "nome_aluno"
 
@@ -55,3 +57,23 @@ def require_audit_passed(table: DataFrame) -> None:
     broken = first_broken_rule(audit(table).collect())
     if broken:
         raise AuditError(f"Rule {broken.rule_name} has {broken.violations} violations")
+
+
+def leaked_tax_ids(facts: DataFrame) -> DataFrame:
+    """Each free text with clear taxpayer ids: its ``column_name``, ``hits`` and ``redacted``."""
+    text = F.col("text")
+    return (
+        facts.unpivot("id_transacao", list(FREE_TEXT), "column_name", "text")
+        .withColumn("hits", count_clear_tax_ids(text))
+        .where(F.col("hits") > 0)
+        .withColumn("redacted", redact_tax_ids(text))
+        .drop("text")
+    )
+
+
+def misflagged_holidays(facts: DataFrame, holiday_lookup: DataFrame) -> DataFrame:
+    """The sales of known years whose holiday flag is missing or wrong, with a ``correct_flag``."""
+    correct = F.col("correct_flag")
+    return add_holiday_flag(facts, holiday_lookup, "correct_flag").where(
+        correct.isNotNull() & ~correct.eqNullSafe(F.col("venda_em_feriado"))
+    )

@@ -12,22 +12,23 @@ from coursemart.operators.joins import join_lookup
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
 
 
+def _sale_year() -> Column:
+    return F.year("data_transacao").cast("long")
+
+
 def lookup_keys(sales: DataFrame, *others: Column | str) -> DataFrame:
     """The postal code (``cep``) and the year (``ano``) that each sale needs, and ``others``."""
-    year = F.year("data_transacao").cast("long")
-    return sales.select(F.col("cep_cobranca").alias("cep"), year.alias("ano"), *others)
+    return sales.select(F.col("cep_cobranca").alias("cep"), _sale_year().alias("ano"), *others)
 
 
 def add_engagement(sales: DataFrame, engagement: DataFrame) -> DataFrame:
-    """Add the metrics of the buyer's month, or nulls. ``engagement`` is unique per student-month."""
+    """Add the metrics of the buyer's month, or nulls, from one row per student and month."""
     return join_lookup(sales, engagement.select(*STUDENT_MONTH, *METRICS), STUDENT_MONTH)
 
 
 def add_location(sales: DataFrame, postal_lookup: DataFrame) -> DataFrame:
-    """Add city, state and district. ``postal_code_known`` is null if the lookup lacks the code."""
-    locations = postal_lookup.select(
-        F.col("cep").alias("cep_cobranca"), *LOCATION, F.lit(True).alias("postal_code_known")
-    )
+    """Add the city, state and district of the billing code, or nulls."""
+    locations = postal_lookup.select(F.col("cep").alias("cep_cobranca"), *LOCATION)
     return join_lookup(sales, locations, ["cep_cobranca"])
 
 
@@ -55,16 +56,18 @@ def add_holiday_flag(
     )
 
 
-def add_lookups(sales: DataFrame, postal_lookup: DataFrame, holiday_lookup: DataFrame) -> DataFrame:
-    """Add location and holiday flag. ``unresolved`` names the columns that a lookup does not know."""
-    unresolved = {
-        "data_transacao": F.col("venda_em_feriado").isNull(),
-        "cep_cobranca": F.col("postal_code_known").isNull(),
-    }
+def mark_unresolved(
+    sales: DataFrame, failed_codes: DataFrame, failed_years: DataFrame
+) -> DataFrame:
+    """Add ``unresolved``, which names the columns whose key a lookup service failed to resolve."""
+    codes = failed_codes.select(F.col("cep").alias("cep_cobranca"), F.lit(True).alias("_no_code"))
+    years = failed_years.select(F.col("ano").alias("_year"), F.lit(True).alias("_no_year"))
+    marked = join_lookup(sales.withColumn("_year", _sale_year()), years, ["_year"])
+    unresolved = {"data_transacao": F.col("_no_year"), "cep_cobranca": F.col("_no_code")}
     return (
-        add_holiday_flag(add_location(sales, postal_lookup), holiday_lookup)
+        join_lookup(marked, codes, ["cep_cobranca"])
         .withColumn("unresolved", names_where(unresolved))
-        .drop("postal_code_known")
+        .drop("_year", "_no_year", "_no_code")
     )
 
 
@@ -84,6 +87,6 @@ def enrich_sales(
     holiday_lookup: DataFrame,
     run_instant: datetime,
 ) -> DataFrame:
-    """Turn each cleaned sale into exactly one report row, with the ``unresolved`` of its lookups."""
-    enriched = add_lookups(add_engagement(sales, engagement), postal_lookup, holiday_lookup)
-    return mask_and_stamp(enriched, run_instant)
+    """Turn each cleaned sale into exactly one report row."""
+    located = add_location(add_engagement(sales, engagement), postal_lookup)
+    return mask_and_stamp(add_holiday_flag(located, holiday_lookup), run_instant)

@@ -25,8 +25,12 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
     ``incoming`` must be unique on ``keys``: see `keep_latest` and `require_unique`.
     """
-    untouched = join_lookup(stored, incoming.select(*keys), keys, "left_anti")
-    return untouched.unionByName(incoming.select(*stored.columns))
+    return without_keys(stored, incoming, keys).unionByName(incoming.select(*stored.columns))
+
+
+def without_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not among those of ``incoming``, which is unique on them."""
+    return join_lookup(stored, incoming.select(*keys), keys, "left_anti")
 
 
 def stored_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

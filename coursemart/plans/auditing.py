@@ -1,32 +1,25 @@
-"""Auditing stored tables, explaining what an audit found, and repairing it."""
+"""Auditing stored tables, and explaining what an audit found."""
 
-import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions import identifiers
-from coursemart.operators.audit import audit, exposes_tax_id
+from coursemart.operators.audit import audit, exposes_tax_id, leaked_tax_ids, misflagged_holidays
 from coursemart.operators.profile import profile_columns
 from coursemart.operators.versions import repeated_keys
-from coursemart.plans import stages
-from coursemart.plans.loading import load_reports
-from coursemart.plans.warehouse import FactTable, fact_table
 from coursemart.schemas import SALE_KEY
-from coursemart.session import checkpoint, new_work_folder
-from coursemart.sources.tables import read_feed, read_table
-
-log = logging.getLogger(__name__)
+from coursemart.sources.tables import read_table
 
 MASKED_TABLES = ("fato_vendas", "pending_report")
 SALES_TABLES = (*MASKED_TABLES, "transaction_feed")
-FREE_TEXT_COLUMNS = ("curso", "cidade", "bairro")
+
+_Check = Callable[[DataFrame], DataFrame]
 
 
 def _for_each_table(
-    spark: SparkSession, data_dir: str, names: Sequence[str], check: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, names: Sequence[str], check: _Check
 ) -> DataFrame:
     results = (
         check(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
@@ -42,7 +35,7 @@ def audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale ids that repeat within each audited table."""
-    return _for_each_table(spark, data_dir, SALES_TABLES, lambda rows: repeated_keys(rows, SALE_KEY))
+    return _for_each_table(spark, data_dir, SALES_TABLES, partial(repeated_keys, keys=SALE_KEY))
 
 
 def list_unmasked_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,42 +52,15 @@ def profile_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "fato_vendas"))
 
 
-def repair_masks(target: FactTable) -> DataFrame:
-    """Mask each exposed taxpayer id, or clear it if it cannot be masked; return the changed rows.
-
-    The files of a Parquet target hold the exposed ids until it is compacted and its superseded
-    locations are expired.
-    """
-    exposed = target.read().where(exposes_tax_id())
-    masked = identifiers.mask_tax_id(F.col("cpf_aluno"))
-    repaired = checkpoint(exposed.withColumn("cpf_aluno", masked))
-    target.upsert(repaired)
-    return repaired
-
-
-def repair_tax_id_masks(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Load the pending reports, repair the masks and audit; return each sale's ``treatment``."""
-    folder = work_dir or new_work_folder(spark, "repair")
-    target = fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
-    load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
-    treatment = F.when(F.col("cpf_aluno").isNull(), "cleared").otherwise("masked")
-    treated = repair_masks(target).select("id_transacao", treatment.alias("treatment"))
-    target.compact()
-    log.info("Audited: %s", stages.audit_target(target, stages.findings_table(spark, folder)))
-    stored = target.read().select("id_transacao", "cpf_aluno")
-    return stored.join(treated, "id_transacao", "left").fillna({"treatment": "kept"})
-
-
 def tax_ids_in_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each free text of the fact table that holds clear taxpayer ids, and its redacted form."""
-    text = F.col("text")
-    return (
-        read_table(spark, data_dir, "fato_vendas")
-        .unpivot("id_transacao", list(FREE_TEXT_COLUMNS), "column_name", "text")
-        .withColumn("hits", identifiers.count_clear_tax_ids(text))
-        .where(F.col("hits") > 0)
-        .withColumn("redacted", identifiers.redact_tax_ids(text))
-        .drop("text")
+    return leaked_tax_ids(read_table(spark, data_dir, "fato_vendas"))
+
+
+def recheck_holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales whose holiday flag is missing or disagrees with the cached calendar."""
+    misflagged = misflagged_holidays(
+        read_table(spark, data_dir, "fato_vendas"), read_table(spark, data_dir, "holiday_cache")
     )
+    stored_flag = F.col("venda_em_feriado").alias("stored_flag")
+    return misflagged.select(*SALE_KEY, "data_transacao", stored_flag, "correct_flag")

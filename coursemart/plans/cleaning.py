@@ -15,7 +15,7 @@ from coursemart.operators.engagement import discarded_observations, latest_engag
 from coursemart.operators.versions import keep_latest
 from coursemart.schemas import SALE_KEY
 from coursemart.session import new_work_folder
-from coursemart.sources.published import PublishedTable
+from coursemart.sources.published import publish
 from coursemart.sources.tables import read_feed
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,8 @@ def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     reading = F.when(strict.isNotNull(), "strict").when(date.isNotNull(), "loose").otherwise("none")
     return (
         _sales_feed(spark, data_dir)
-        .withColumn("strict", dates.parse_date(raw, dates.STRICT_FORMATS))
-        .withColumn("date", F.coalesce(strict, dates.parse_date(raw, dates.LOOSE_FORMATS)))
+        .withColumn("strict", dates.parse_strict_date(raw))
+        .withColumn("date", F.coalesce(strict, dates.parse_by_formats(raw, dates.LOOSE_FORMATS)))
         .select(
             "seq",
             date.alias("data_transacao"),
@@ -107,14 +107,11 @@ def sales_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sale_records`, reporting how many rows were left out.
-
-    Each action on the result publishes the count as metric ``invalid_rows`` of the observation
-    ``clean_transactions``, at no extra pass over the feed.
-    """
-    checked = sales.check_sales(_sales_feed(spark, data_dir)).drop("raw")
-    invalid_rows = F.count_if(F.col("bad_fields") != "").alias("invalid_rows")
-    return sales.valid_sales(checked.observe("clean_transactions", invalid_rows)).select(
+    """`sale_records`, after logging how many invalid rows are left out."""
+    checked = sales.check_sales(_sales_feed(spark, data_dir))
+    invalid_rows = checked.where(F.col("bad_fields") != "").count()
+    log.log(logging.WARNING if invalid_rows else logging.INFO, "%d invalid sales", invalid_rows)
+    return sales.valid_sales(checked).select(
         "seq", "delivery_id", "received_at", "id_transacao", *_SALE_COLUMNS
     )
 
@@ -132,9 +129,7 @@ def invalid_sales(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         "seq", "delivery_id", *(f"raw.{field}" for field in sales.ESSENTIAL), "bad_fields"
     )
     folder = work_dir or new_work_folder(spark, "invalid-sales")
-    quarantine = PublishedTable(spark, f"{folder}/invalid_sales", invalid.schema)
-    log.info("Quarantined %d invalid sales in %s", quarantine.replace(invalid), quarantine.path)
-    return quarantine.read()
+    return publish(invalid, f"{folder}/invalid_sales")
 
 
 def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:

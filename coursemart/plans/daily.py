@@ -18,7 +18,7 @@ from coursemart.schemas import METRICS, REPORT, STUDENT_MONTH
 from coursemart.session import new_work_folder
 from coursemart.sources.records import RecordFolder
 from coursemart.sources.services import RecordedService
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_files, read_table
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +56,14 @@ class Retry:
 
 # A replay of stored tables depends on no outside service whose recovery is worth a long wait.
 REPLAY_RETRY = Retry(wait_seconds=1)
+REPLAY_RUN_ID = REPLAY_INSTANT.date().isoformat()
 
 
 @dataclass(frozen=True)
 class Run:
     """A finished run: its tables, and the counts and locations that its stages reported."""
 
+    warehouse: Warehouse
     tables: RunTables
     summary: dict
 
@@ -102,34 +104,47 @@ def run_daily_job(
             finished.write(name, result)
         log.info("Run %s finished %s: %s", run_id, name, result)
         summary |= result
-    run = Run(tables, summary)
+    run = Run(warehouse, tables, summary)
     if run.failed:
         log.error("Run %s failed its audit on rule %s", run_id, summary["broken_rule"])
     return run
 
 
-def _replay(feeds: Feeds, warehouse: Warehouse) -> Run:
-    run_id = REPLAY_INSTANT.date().isoformat()
+def _replay(feeds: Feeds, warehouse: Warehouse, run_id: str) -> Run:
     return run_daily_job(feeds, warehouse, run_id, REPLAY_INSTANT, REPLAY_RETRY)
 
 
-def daily_sales_etl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the daily job on the feed tables against a copy of the stored state; return the target."""
-    folder = work_dir or new_work_folder(spark, "daily")
-    warehouse = Warehouse.from_tables(spark, data_dir, folder)
-    _replay(Feeds.from_tables(spark, data_dir), warehouse)
-    return warehouse.target.read()
+def _replay_tables(spark: SparkSession, data_dir: str, work_dir: str | None, run_id: str) -> Run:
+    warehouse = Warehouse.from_tables(spark, data_dir, work_dir or new_work_folder(spark, "daily"))
+    return _replay(Feeds.from_tables(spark, data_dir), warehouse, run_id)
+
 
+def daily_sales_etl(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = REPLAY_RUN_ID
+) -> DataFrame:
+    """Run the daily job on the feed tables and a copy of the stored state; return the target."""
+    return _replay_tables(spark, data_dir, work_dir, run_id).warehouse.target.read()
 
-def run_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the daily job as `daily_sales_etl` does, and return the counts of its stages in one row."""
-    folder = work_dir or new_work_folder(spark, "daily")
-    run = _replay(Feeds.from_tables(spark, data_dir), Warehouse.from_tables(spark, data_dir, folder))
-    counts = (F.lit(run.summary[name]).cast("long").alias(name) for name in RUN_COUNTS)
+
+def run_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = REPLAY_RUN_ID
+) -> DataFrame:
+    """The counts of each stage of a `daily_sales_etl` run, which is finished first if need be."""
+    summary = _replay_tables(spark, data_dir, work_dir, run_id).summary
+    counts = (F.lit(summary[name]).cast("long").alias(name) for name in RUN_COUNTS)
     return spark.range(1, numPartitions=1).select(*counts)
 
 
-def file_drop_etl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def delivery_refusals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = REPLAY_RUN_ID
+) -> DataFrame:
+    """The deliveries that a `daily_sales_etl` run refused: why, and for which rows and columns."""
+    return _replay_tables(spark, data_dir, work_dir, run_id).tables.refusals()
+
+
+def file_drop_etl(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = REPLAY_RUN_ID
+) -> DataFrame:
     """Run the daily job for the first time, on delivered files and an empty warehouse."""
     warehouse = Warehouse.open(
         spark,
@@ -138,11 +153,10 @@ def file_drop_etl(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         RecordedService(read_table(spark, data_dir, "holiday_responses")),
     )
     feeds = Feeds.from_files(
-        read_table(spark, data_dir, "transaction_files"),
-        read_table(spark, data_dir, "engagement_files"),
+        read_files(spark, data_dir, "transaction_files"),
+        read_files(spark, data_dir, "engagement_files"),
     )
-    _replay(feeds, warehouse)
-    return warehouse.target.read()
+    return _replay(feeds, warehouse, run_id).warehouse.target.read()
 
 
 def extract_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -34,10 +34,20 @@ class Feeds:
         )
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, sales_path: str, engagement_path: str) -> Self:
-        """Latin-1 CSV and JSON exports of any size. A missing column fails the whole run."""
+    def from_exports(
+        cls,
+        spark: SparkSession,
+        sales_path: str,
+        engagement_path: str,
+        line_delimited: bool = False,
+    ) -> Self:
+        """Latin-1 CSV and JSON exports of any size. A missing column fails the whole run.
+
+        If they are ``line_delimited``, with one record on each line, Spark can split large files.
+        """
         return cls(
-            read_sales_export(spark, sales_path), read_engagement_export(spark, engagement_path)
+            read_sales_export(spark, sales_path, multiline=not line_delimited),
+            read_engagement_export(spark, engagement_path, json_lines=line_delimited),
         )
 
     @classmethod

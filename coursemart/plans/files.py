@@ -8,17 +8,17 @@ from coursemart.schemas import FILE_VERDICTS
 from coursemart.session import checkpoint, new_work_folder
 from coursemart.sources import delivered
 from coursemart.sources.published import PublishedTable
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_files
 
 log = logging.getLogger(__name__)
 
 
 def _sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered.parse_sales_files(read_table(spark, data_dir, "transaction_files"))
+    return delivered.parse_sales_files(read_files(spark, data_dir, "transaction_files"))
 
 
 def _engagement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered.parse_engagement_files(read_table(spark, data_dir, "engagement_files"))
+    return delivered.parse_engagement_files(read_files(spark, data_dir, "engagement_files"))
 
 
 def _record_skipped(parsed: DataFrame, feed: str, work_dir: str | None) -> None:

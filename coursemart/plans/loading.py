@@ -11,7 +11,7 @@ from coursemart.operators.conform import conform_text, conform_typed
 from coursemart.operators.refusals import refused_deliveries, without_refused
 from coursemart.operators.versions import changed_columns, keep_latest
 from coursemart.plans import stages
-from coursemart.plans.warehouse import FactTable, fact_table
+from coursemart.plans.warehouse import FactTable, copy_of_fact_table
 from coursemart.schemas import FACT, REFUSALS, SALE_KEY
 from coursemart.session import cached, checkpoint, new_work_folder, runs_in_one_process
 from coursemart.sources.database import DatabaseTable
@@ -54,7 +54,7 @@ def conform_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the pending reports into a copy of the fact table, and return that table."""
     folder = work_dir or new_work_folder(spark, "load")
-    target = fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
+    target = copy_of_fact_table(spark, data_dir, folder)
     load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
     return target.read()
 

@@ -1,4 +1,7 @@
-"""Filling the postal and holiday lookups, and checking stored sales against them."""
+"""Filling the postal and holiday lookups.
+
+Jobs that take a ``service`` ask the answers recorded in ``data_dir`` unless they are given another.
+"""
 
 import logging
 
@@ -7,17 +10,16 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import whole
 from coursemart.operators.answers import FAILED
-from coursemart.operators.enrichment import add_holiday_flag, lookup_keys
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.enrichment import lookup_keys
 from coursemart.plans import warehouse
 from coursemart.plans.cleaning import sale_records
 from coursemart.schemas import LOCATION, LONG, TEXT, schema_of
 from coursemart.session import checkpoint, in_parallel, new_work_folder
 from coursemart.sources import cache_files
 from coursemart.sources.lookups import Lookup, Refresh
-from coursemart.sources.published import PublishedTable
+from coursemart.sources.published import PublishedTable, publish
 from coursemart.sources.services import LIVE_HOLIDAY_SERVICE, LIVE_POSTAL_SERVICE, Service
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_files, read_table
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +28,18 @@ def _needed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_keys(sale_records(spark, data_dir))
 
 
-def _postal(spark: SparkSession, data_dir: str, work_dir: str | None) -> Lookup:
+def _postal(
+    spark: SparkSession, data_dir: str, work_dir: str | None, service: Service | None
+) -> Lookup:
     folder = work_dir or new_work_folder(spark, "lookups")
-    return warehouse.recorded_postal_lookup(spark, data_dir, folder)
+    return warehouse.cached_postal_lookup(spark, data_dir, folder, service)
 
 
-def _holidays(spark: SparkSession, data_dir: str, work_dir: str | None) -> Lookup:
+def _holidays(
+    spark: SparkSession, data_dir: str, work_dir: str | None, service: Service | None
+) -> Lookup:
     folder = work_dir or new_work_folder(spark, "lookups")
-    return warehouse.recorded_holiday_lookup(spark, data_dir, folder)
+    return warehouse.cached_holiday_lookup(spark, data_dir, folder, service)
 
 
 def _marking_new(refresh: Refresh) -> DataFrame:
@@ -68,32 +74,34 @@ def find_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_postal_codes(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Ask the recorded postal service for each uncached code of the sales; return its answers."""
-    return _postal(spark, data_dir, work_dir).resolve(_needed(spark, data_dir))
+    """Ask the postal service for each uncached code of the sales; return its stored answers."""
+    return _postal(spark, data_dir, work_dir, service).resolve(_needed(spark, data_dir))
 
 
 def resolve_holiday_years(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Ask the recorded holiday service for each uncached year of the sales; return its answers."""
-    return _dates_as_text(_holidays(spark, data_dir, work_dir).resolve(_needed(spark, data_dir)))
+    """Ask the holiday service for each uncached year of the sales; return its stored answers."""
+    lookup = _holidays(spark, data_dir, work_dir, service)
+    return _dates_as_text(lookup.resolve(_needed(spark, data_dir)))
 
 
 def refresh_postal_lookup(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
     """Save the postal cache extended by the codes of the sales, and return it with ``is_new``."""
-    return _marking_new(_postal(spark, data_dir, work_dir).refresh(_needed(spark, data_dir)))
+    lookup = _postal(spark, data_dir, work_dir, service)
+    return _marking_new(lookup.refresh(_needed(spark, data_dir)))
 
 
 def refresh_holiday_lookup(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
     """Save the holiday cache extended by the years of the sales, and return it with ``is_new``."""
-    refresh = _holidays(spark, data_dir, work_dir).refresh(_needed(spark, data_dir))
-    return _dates_as_text(_marking_new(refresh))
+    lookup = _holidays(spark, data_dir, work_dir, service)
+    return _dates_as_text(_marking_new(lookup.refresh(_needed(spark, data_dir))))
 
 
 def enrich_from_live_services(
@@ -105,12 +113,8 @@ def enrich_from_live_services(
 ) -> DataFrame:
     """Extend both caches from the web; return what became of each code and year asked for."""
     folder = work_dir or new_work_folder(spark, "live-lookups")
-    postal = warehouse.postal_lookup(
-        spark, folder, postal_service, read_table(spark, data_dir, "postal_cache")
-    )
-    holidays = warehouse.holiday_lookup(
-        spark, folder, holiday_service, read_table(spark, data_dir, "holiday_cache")
-    )
+    postal = _postal(spark, data_dir, folder, postal_service)
+    holidays = _holidays(spark, data_dir, folder, holiday_service)
     needed = checkpoint(_needed(spark, data_dir).distinct())
     codes, years = in_parallel(
         spark, lambda: postal.refresh(needed).answers, lambda: holidays.refresh(needed).answers
@@ -131,11 +135,12 @@ def import_lookup_caches(
 ) -> DataFrame:
     """Merge old JSON lookup files into a warehouse's lookups; return each entry and its file.
 
-    Corrupt files are recorded in the table ``corrupt_cache_files`` and otherwise ignored.
+    The entries of both kinds are published together in ``imported_entries``, and each lookup then
+    takes those that it lacks. Corrupt files are recorded in ``corrupt_cache_files``.
     """
     folder = work_dir or new_work_folder(spark, "import")
-    parsed = checkpoint(cache_files.parse_cache_files(read_table(spark, data_dir, "cache_files")))
-    entries = checkpoint(cache_files.oldest_entries(parsed))
+    parsed = checkpoint(cache_files.parse_cache_files(read_files(spark, data_dir, "cache_files")))
+    entries = publish(cache_files.oldest_entries(parsed), f"{folder}/imported_entries")
     kind, key = F.col("cache_kind"), F.col("lookup_key")
     codes = entries.where(kind == cache_files.POSTAL).withColumn("cep", key)
     years = entries.where((kind == cache_files.HOLIDAY) & key.rlike(whole("[1-9][0-9]{0,3}")))
@@ -152,15 +157,16 @@ def import_lookup_caches(
 
 
 def stale_postal_entries(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
     """The cached codes that the service now answers differently, and their ``stored_sales``."""
     cache = read_table(spark, data_dir, "postal_cache")
-    answers = _postal(spark, data_dir, work_dir).ask(cache).where(F.col("outcome") != FAILED)
+    answers = _postal(spark, data_dir, work_dir, service).ask(cache)
     old, new = (
         rows.select("cep", F.struct(*LOCATION).alias(age))
-        for age, rows in (("old", cache), ("new", answers))
+        for age, rows in (("old", cache), ("new", answers.where(F.col("outcome") != FAILED)))
     )
+    both = (F.col(age)[name].alias(f"{age}_{name}") for age in ("old", "new") for name in LOCATION)
     stored_sales = (
         read_table(spark, data_dir, "fato_vendas")
         .groupBy(F.col("cep_cobranca").alias("cep"))
@@ -170,44 +176,5 @@ def stale_postal_entries(
         old.join(new, "cep")
         .where(F.col("old") != F.col("new"))
         .join(stored_sales, "cep", "left")
-        .select(
-            "cep",
-            *(F.col(age)[name].alias(f"{age}_{name}") for age in ("old", "new") for name in LOCATION),
-            F.zeroifnull("stored_sales").alias("stored_sales"),
-        )
-    )
-
-
-def backfill_locations(target: warehouse.FactTable, postal: Lookup) -> DataFrame:
-    """Give a location to the stored sales that have none at all; return the rows that changed."""
-    unlocated = target.read().where(F.coalesce(*LOCATION).isNull()).drop(*LOCATION)
-    entries = postal.refresh(unlocated.select(F.col("cep_cobranca").alias("cep"))).entries
-    located = entries.dropna("all", subset=LOCATION).withColumnRenamed("cep", "cep_cobranca")
-    filled = checkpoint(join_lookup(unlocated, located, ["cep_cobranca"], "inner"))
-    target.upsert(filled)
-    return filled
-
-
-def backfill_fact_locations(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """`backfill_locations` on a copy of the fact table; return each location and ``was_filled``."""
-    folder = work_dir or new_work_folder(spark, "backfill")
-    target = warehouse.fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
-    filled = backfill_locations(target, _postal(spark, data_dir, folder))
-    return (
-        target.read()
-        .select("id_transacao", "cep_cobranca", *LOCATION)
-        .join(filled.select("id_transacao", F.lit(True).alias("was_filled")), "id_transacao", "left")
-        .fillna({"was_filled": False})
-    )
-
-
-def recheck_holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sales whose holiday flag is missing or disagrees with the cached calendar."""
-    stored = read_table(spark, data_dir, "fato_vendas").select(
-        "id_transacao", "data_transacao", F.col("venda_em_feriado").alias("stored_flag")
+        .select("cep", *both, F.zeroifnull("stored_sales").alias("stored_sales"))
     )
-    flagged = add_holiday_flag(stored, read_table(spark, data_dir, "holiday_cache"), "correct_flag")
-    correct = F.col("correct_flag")
-    return flagged.where(correct.isNotNull() & ~correct.eqNullSafe(F.col("stored_flag")))

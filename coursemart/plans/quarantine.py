@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators import refusals
-from coursemart.operators.columns import rename_aliases
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
-from coursemart.operators.enrichment import enrich_sales, lookup_keys
-from coursemart.operators.sales import ALIASES, REQUIRED, check_sales, valid_sales
+from coursemart.operators.enrichment import enrich_sales, lookup_keys, mark_unresolved
+from coursemart.operators.sales import REQUIRED, check_sales, valid_sales
 from coursemart.operators.versions import keep_latest
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
@@ -39,35 +38,54 @@ def run_with_quarantine(
 ) -> dict:
     """Judge each sale alone: quarantine it with the first reason that applies, or upsert it."""
     stamp = stages.run_stamp(run_instant)
-    checked = check_sales(feeds.sales).drop("raw")
+    judged = checkpoint(_judge_rows(feeds, warehouse, stamp))
+    is_accepted = F.col("reason").isNull()
+    set_aside = judged.where(~is_accepted).select("seq", "delivery_id", "raw.*", "reason")
+    accepted = judged.where(is_accepted).select("seq", *FACT.names)
+    quarantined, _ = in_parallel(
+        warehouse.spark,
+        lambda: quarantine_table(warehouse, feeds).replace(set_aside),
+        lambda: warehouse.target.upsert(keep_latest(accepted, SALE_KEY)),
+    )
+    findings = stages.findings_table(warehouse.spark, warehouse.folder)
+    return {"quarantined": quarantined} | stages.audit_target(warehouse.target, findings)
+
+
+def _judge_rows(feeds: Feeds, warehouse: Warehouse, stamp: datetime) -> DataFrame:
+    """Every sale as a fact row; one that cannot be loaded has a ``reason`` and its ``raw`` text."""
+    checked = check_sales(feeds.sales)
     engagement = latest_engagement(feeds.engagement)
     needed = checkpoint(lookup_keys(valid_sales(checked)).distinct())
     postal, holidays = stages.refresh_lookups(warehouse, needed)
-    enriched = enrich_sales(checked, engagement, postal.entries, holidays.entries, stamp)
+    marked = mark_unresolved(checked, postal.failed, holidays.failed)
+    enriched = enrich_sales(marked, engagement, postal.entries, holidays.entries, stamp)
     reason = (
         F.when(F.col("bad_fields") != "", refusals.INVALID)
         .when(F.col("unresolved") != "", refusals.LOOKUP_FAILED)
         .when(F.col("bad_columns") != "", refusals.TOO_LARGE)
     )
-    judged = checkpoint(conform_typed(enriched).select("seq", *FACT.names, reason.alias("reason")))
-    reasons = judged.select("seq", "reason").dropna(subset="reason")
-    set_aside = rename_aliases(feeds.sales, ALIASES).join(reasons, "seq")
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    quarantined, _ = in_parallel(
-        warehouse.spark,
-        lambda: quarantine_table(warehouse, feeds).replace(set_aside),
-        lambda: warehouse.target.upsert(keep_latest(accepted, SALE_KEY)),
+    raw = F.when(reason.isNotNull(), F.col("raw"))
+    return conform_typed(enriched).select(
+        "seq", "delivery_id", *FACT.names, reason.alias("reason"), raw.alias("raw")
     )
-    findings = stages.findings_table(warehouse.spark, warehouse.folder)
-    return {"quarantined": quarantined} | stages.audit_target(warehouse.target, findings)
+
+
+def _replay(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[Warehouse, Feeds]:
+    folder = work_dir or new_work_folder(spark, "quarantine")
+    warehouse = Warehouse.from_tables(spark, data_dir, folder)
+    feeds = Feeds.from_tables(spark, data_dir)
+    log.info("Loaded with quarantine: %s", run_with_quarantine(feeds, warehouse, REPLAY_INSTANT))
+    return warehouse, feeds
 
 
 def etl_with_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """`run_with_quarantine` on the feed tables and a copy of the stored state; return the target."""
-    folder = work_dir or new_work_folder(spark, "quarantine")
-    warehouse = Warehouse.from_tables(spark, data_dir, folder)
-    summary = run_with_quarantine(Feeds.from_tables(spark, data_dir), warehouse, REPLAY_INSTANT)
-    log.info("Loaded with quarantine: %s", summary)
+    """Load the feed tables row by row into a copy of the stored state; return the target."""
+    warehouse, _ = _replay(spark, data_dir, work_dir)
     return warehouse.target.read()
+
+
+def quarantined_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load as `etl_with_quarantine` does; return the rows set aside, for their senders to fix."""
+    return quarantine_table(*_replay(spark, data_dir, work_dir)).read()

@@ -13,7 +13,7 @@ from coursemart.operators import refusals
 from coursemart.operators.audit import audit, first_broken_rule
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
-from coursemart.operators.enrichment import add_lookups, enrich_sales, lookup_keys
+from coursemart.operators.enrichment import enrich_sales, lookup_keys, mark_unresolved
 from coursemart.operators.refusals import refused_deliveries, without_refused
 from coursemart.operators.sales import check_sales, valid_sales
 from coursemart.operators.versions import keep_latest
@@ -102,7 +102,9 @@ def stage_sales(feed: DataFrame, run: RunTables, *other_writes: Callable[[], int
     if_invalid = F.when(F.col("bad_fields") != "", F.col("delivery_id")).alias("delivery_id")
     keys = lookup_keys(checked, "bad_fields", if_invalid)
     run.tally.replace(keys.groupBy(*keys.columns).count())
-    run.invalid.replace(refused_deliveries(run.tally.read(), "bad_fields", refusals.INVALID, "count"))
+    run.invalid.replace(
+        refused_deliveries(run.tally.read(), "bad_fields", refusals.INVALID, counts="count")
+    )
     accepted = without_refused(valid_sales(checked), run.invalid.read())
     return in_parallel(feed.sparkSession, lambda: run.sales.replace(accepted), *other_writes)
 
@@ -122,11 +124,13 @@ def transform(
     """Enrich and mask the staged sales into the report, holding back what a lookup failed for."""
     # Valid sales of refused deliveries count too: they will be sent again with the same keys.
     postal, holidays = refresh_lookups(warehouse, valid_sales(run.tally.read()))
-    sales, lookups = run.sales.read(), (postal.entries, holidays.entries)
-    held_back = refused_deliveries(add_lookups(sales, *lookups), "unresolved", refusals.LOOKUP_FAILED)
-    run.unresolved.replace(held_back)
+    sales = run.sales.read()
+    marked = mark_unresolved(sales, postal.failed, holidays.failed)
+    run.unresolved.replace(refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED))
     accepted = without_refused(sales, run.unresolved.read())
-    reported = run.report.replace(enrich_sales(accepted, engagement, *lookups, run_instant))
+    reported = run.report.replace(
+        enrich_sales(accepted, engagement, postal.entries, holidays.entries, run_instant)
+    )
     # Sorting by seq as well lets the range shuffle split an id that is sent very often.
     warehouse.report_export.replace(run.report.read().orderBy("id_transacao", "seq"))
     return {

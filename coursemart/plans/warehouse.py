@@ -6,7 +6,7 @@ from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemart.schemas import FACT, REPORT, SALE_KEY
+from coursemart.schemas import FACT, HOLIDAY_CACHE, POSTAL_LOOKUP, REPORT, SALE_KEY
 from coursemart.sources.lookups import HOLIDAY_YEARS, POSTAL_CODES, Lookup
 from coursemart.sources.published import KeyedTable
 from coursemart.sources.report_csv import CsvExport
@@ -16,7 +16,7 @@ from coursemart.sources.services import (
     RecordedService,
     Service,
 )
-from coursemart.sources.tables import read_table
+from coursemart.sources.tables import read_cache, read_table
 
 # The stamp of jobs that replay a folder of tables, fixed so that their results repeat.
 REPLAY_INSTANT = datetime(2025, 1, 2, tzinfo=UTC)
@@ -37,6 +37,11 @@ def fact_table(spark: SparkSession, folder: str, initial: DataFrame | None = Non
     return KeyedTable(spark, f"{folder}/fato_vendas", FACT, SALE_KEY, initial)
 
 
+def copy_of_fact_table(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
+    """A fact table in ``folder`` that starts with the rows of the one in ``data_dir``."""
+    return fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
+
+
 def postal_lookup(
     spark: SparkSession, folder: str, service: Service, initial: DataFrame | None = None
 ) -> Lookup:
@@ -51,16 +56,22 @@ def holiday_lookup(
     return Lookup(spark, f"{folder}/holiday_lookup", HOLIDAY_YEARS, service, initial)
 
 
-def recorded_postal_lookup(spark: SparkSession, data_dir: str, folder: str) -> Lookup:
-    """A postal lookup that starts from the cache in ``data_dir`` and asks its recorded service."""
-    service = RecordedService(read_table(spark, data_dir, "postal_responses"))
-    return postal_lookup(spark, folder, service, read_table(spark, data_dir, "postal_cache"))
+def cached_postal_lookup(
+    spark: SparkSession, data_dir: str, folder: str, service: Service | None = None
+) -> Lookup:
+    """A lookup that starts from the cache in ``data_dir``; the default service is its recording."""
+    service = service or RecordedService(read_table(spark, data_dir, "postal_responses"))
+    cache = read_cache(spark, data_dir, "postal_cache", POSTAL_LOOKUP)
+    return postal_lookup(spark, folder, service, cache)
 
 
-def recorded_holiday_lookup(spark: SparkSession, data_dir: str, folder: str) -> Lookup:
-    """A holiday lookup that starts from the cache in ``data_dir`` and asks its recorded service."""
-    service = RecordedService(read_table(spark, data_dir, "holiday_responses"))
-    return holiday_lookup(spark, folder, service, read_table(spark, data_dir, "holiday_cache"))
+def cached_holiday_lookup(
+    spark: SparkSession, data_dir: str, folder: str, service: Service | None = None
+) -> Lookup:
+    """A lookup that starts from the cache in ``data_dir``; the default service is its recording."""
+    service = service or RecordedService(read_table(spark, data_dir, "holiday_responses"))
+    cache = read_cache(spark, data_dir, "holiday_cache", HOLIDAY_CACHE)
+    return holiday_lookup(spark, folder, service, cache)
 
 
 @dataclass(frozen=True)
@@ -97,9 +108,9 @@ class Warehouse:
         return cls(
             spark,
             folder,
-            recorded_postal_lookup(spark, data_dir, folder),
-            recorded_holiday_lookup(spark, data_dir, folder),
-            fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas")),
+            cached_postal_lookup(spark, data_dir, folder),
+            cached_holiday_lookup(spark, data_dir, folder),
+            copy_of_fact_table(spark, data_dir, folder),
         )
 
     @property

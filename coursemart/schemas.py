@@ -42,6 +42,7 @@ STUDENT = "cpf_padronizado"
 STUDENT_MONTH = (STUDENT, "mes_referencia")
 METRICS = ("horas_assistidas", "percentual_conclusao")
 LOCATION = ("cidade", "uf", "bairro")
+FREE_TEXT = ("curso", "cidade", "bairro")
 SALE_VALUES = ("cpf_padronizado", "data_transacao", "valor", "curso", "cep_cobranca")
 
 SALES_FEED = schema_of(
@@ -89,6 +90,7 @@ STAGED_ENGAGEMENT = schema_of(
 
 POSTAL_LOOKUP = schema_of(cep=TEXT, cidade=TEXT, uf=TEXT, bairro=TEXT)
 HOLIDAY_LOOKUP = schema_of(ano=LONG, datas=ArrayType(TEXT))
+HOLIDAY_CACHE = schema_of(HOLIDAY_LOOKUP, datas=ArrayType(DATE))
 
 FACT = schema_of(
     id_transacao=TEXT,

@@ -1,8 +1,9 @@
 """Delivered files, each judged and read by its own header or keys.
 
 Spark's CSV reader binds all files to one header and cannot refuse a single file, so these arrive
-as rows of ``file_id`` and ``file_bytes`` and are split by expressions. Files are the unit of
-parallelism; for one too large for a task, see `coursemart.sources.exports`.
+as rows of ``file_id`` and ``file_bytes`` and are split by expressions. One task judges a file and
+cuts it into records; those of a long file are then dealt out to other tasks. For files too large
+for a task to hold, see `coursemart.sources.exports`.
 """
 
 from collections.abc import Sequence
@@ -34,9 +35,13 @@ ENGAGEMENT_FIELDS = (*engagement.REQUIRED, *METRICS)
 # matching takes linear time and no stack, however long a field or a file is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD_END = r"(?:\r?\n|\z)"
+_RECORD = rf"({_FIELD}(?:;{_FIELD})*+){_RECORD_END}"
+_FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
+_LONG_FILE_RECORDS = 1_000
+
 
 def list_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` as ``file_id``, ``file_name``, ``received_at`` and ``file_bytes``."""
@@ -54,22 +59,15 @@ def list_delivered_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_sales_files(files: DataFrame) -> DataFrame:
     """Replace the bytes of each sales CSV by its ``verdict``, ``missing_columns`` and content."""
-    text = F.col("text")
+    text, header = F.col("text"), F.col("header")
+    first_record = F.nullif(F.regexp_extract(text, _FIRST_RECORD, 1), F.lit(""))
+    names = F.transform(_fields_of(first_record), _column_name)
+    decoded = files.withColumn("text", F.decode("file_bytes", SALES_ENCODING)).drop("file_bytes")
+    readable = F.regexp_like(text, _records_no_wider_than(F.size(header)))
+    judged = _judged(decoded.withColumn("header", names), F.when(readable, header), sales.REQUIRED)
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    quotes_close = text.rlike(whole(f"(?:{_RECORD})*+"))
-    split = with_columns_once(
-        files.withColumn("text", F.decode("file_bytes", SALES_ENCODING)).drop("file_bytes"),
-        {"lines": F.when(quotes_close, F.transform(lines, _fields_of))},
-    )
-    content = split.withColumns(
-        {
-            "header": F.transform(F.get("lines", 0), _column_name),
-            "records": F.slice("lines", 2, F.array_size("lines")),
-        }
-    )
-    width = F.array_size("header")
-    readable = width.isNotNull() & F.forall("records", lambda fields: F.size(fields) <= width)
-    return _judged(content.drop("text", "lines"), F.when(readable, F.col("header")), sales.REQUIRED)
+    records = F.filter(lines, lambda _, place: place > 0)
+    return judged.withColumn("records", F.when(F.col("verdict") == OK, records)).drop("text")
 
 
 def parse_engagement_files(files: DataFrame) -> DataFrame:
@@ -95,24 +93,32 @@ def skipped_files(parsed: DataFrame, feed: str) -> DataFrame:
 def sales_records(parsed: DataFrame) -> DataFrame:
     """The all-text records of the sound files of `parse_sales_files`, numbered by ``record_no``."""
     places = {f"_place_{name}": F.array_position("header", name) - 1 for name in SALES_FIELDS}
-    picked = _numbered_records(parsed.withColumns(places).drop("header")).withColumns(
-        {name: F.get("fields", F.col(f"_place_{name}").cast("int")) for name in SALES_FIELDS}
-    )
+    picked = {name: F.get("fields", F.col(f"_place_{name}").cast("int")) for name in SALES_FIELDS}
     return (
-        picked.withColumns({name: _unquoted(F.col(name)) for name in SALES_FIELDS})
+        _numbered_records(parsed.withColumns(places).drop("header"))
+        .withColumn("fields", _fields_of(F.col("record")))
+        .withColumns(picked)
+        .withColumns({name: _unquoted(F.col(name)) for name in SALES_FIELDS})
         .withColumns({name: null_if_missing(F.col(name)) for name in SALES_FIELDS})
-        .drop("fields", *places)
+        .drop("record", "fields", *places)
     )
 
 
 def engagement_records(parsed: DataFrame) -> DataFrame:
     """The all-text records of the sound files of `parse_engagement_files`, with ``record_no``."""
-    values = {name: F.col("fields")[place] for place, name in enumerate(ENGAGEMENT_FIELDS)}
-    return _numbered_records(parsed).withColumns(values).drop("fields")
+    values = {name: F.col("record")[place] for place, name in enumerate(ENGAGEMENT_FIELDS)}
+    return _numbered_records(parsed).withColumns(values).drop("record")
+
+
+def _records_no_wider_than(width: Column) -> Column:
+    """The pattern of a whole file whose quotes all close and whose records fit that many fields."""
+    record = f"{_FIELD}(?:;{_FIELD}){{0,%d}}+{_RECORD_END}"
+    return F.when(width > 0, F.format_string(whole(f"(?:{record})*+"), width - 1))
 
 
-def _fields_of(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"))
+def _fields_of(record: Column) -> Column:
+    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ";"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -143,7 +149,11 @@ def _judged(files: DataFrame, columns: Column, required: Sequence[str]) -> DataF
 
 def _numbered_records(parsed: DataFrame) -> DataFrame:
     sound = parsed.where(F.col("verdict") == OK).drop("verdict", "missing_columns")
-    exploded = sound.select(
-        *sound.drop("records").columns, F.posexplode("records").alias("record_no", "fields")
+    each_record = F.posexplode("records").alias("record_no", "record")
+    is_long = F.size("records") > _LONG_FILE_RECORDS
+    of_short, of_long = (
+        sound.where(condition).select(*sound.drop("records").columns, each_record)
+        for condition in (~is_long, is_long)
     )
-    return exploded.withColumn("record_no", F.col("record_no").cast("long") + 1)
+    records = of_short.union(of_long.repartition("file_id", "record_no"))
+    return records.withColumn("record_no", F.col("record_no").cast("long") + 1)

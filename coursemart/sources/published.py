@@ -6,6 +6,7 @@ make up the table. Readers follow the last commit. Nothing is ever deleted; see
 `PublishedTable.superseded_locations`. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,15 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemart.errors import ColumnError, CorruptTableError
-from coursemart.operators.versions import upsert
+from coursemart.operators.versions import upsert, without_keys
+from coursemart.session import checkpoint
 from coursemart.sources.records import RecordFolder
 
+log = logging.getLogger(__name__)
+
 
 class Part(NamedTuple):
-    """One data folder of a table."""
+    """One data folder of a table. Its rows may override those of other parts with their keys."""
 
     folder: str
     rows: int
+    overrides: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,8 @@ class Commit:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 class PublishedTable:
@@ -160,6 +166,13 @@ class PublishedTable:
             raise
 
 
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the table at ``path``, and return them as read back from it."""
+    table = PublishedTable(rows.sparkSession, path, rows.schema)
+    log.info("Published %d rows in %s", table.replace(rows), path)
+    return table.read()
+
+
 class LogTable(PublishedTable):
     """A table that only grows."""
 
@@ -176,8 +189,8 @@ class KeyedTable(PublishedTable):
     """A table with one row per key.
 
     A day's changes are tiny next to the history, so an upsert does not rewrite the table. It
-    rewrites only a second part that holds the recent changes and overrides the first on reading.
-    The two are folded into one when the changes outgrow ``FOLD_SHARE`` of the rest.
+    rewrites only the part that holds the recent changes and overrides the history on reading.
+    The history is rewritten when the changes outgrow ``FOLD_SHARE`` of it.
     """
 
     FOLD_SHARE = 0.1
@@ -194,29 +207,38 @@ class KeyedTable(PublishedTable):
         self.keys = keys
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys and replace the rows of existing ones. ``rows`` are unique on the keys."""
+        """Insert new keys and replace the rows of existing ones.
+
+        ``rows`` must be unique on the keys. They are evaluated once.
+        """
         if self.has_batch(batch_id):
             return
-        parts = self._current_parts()
-        if not parts:
-            self.replace(upsert(self.read(), rows, self.keys), batch_id)
-            return
-        base, *recent = parts
+        history, recent = _history_and_recent(self._current_parts())
         if recent:
-            rows = upsert(self._load(self.schema, recent), rows, self.keys)
+            rows = upsert(self._load(self.schema, recent), checkpoint(rows), self.keys)
         changes = self._write(rows)
-        if changes.rows > self.FOLD_SHARE * base.rows:
-            self.replace(self._assemble(self.schema, [base, changes]), batch_id)
+        stored = self._load(self.schema, history) if history else self._initial
+        if stored is None:
+            parts = [changes]
+        elif changes.rows < self.FOLD_SHARE * sum(part.rows for part in history):
+            parts = [*history, changes._replace(overrides=True)]
         else:
-            self._commit([base, changes], batch_id)
+            untouched = without_keys(stored, self._load(self.schema, [changes]), self.keys)
+            parts = [self._write(untouched), changes]
+        self._commit(parts, batch_id)
 
     def compact(self) -> None:
         """Fold the recent changes in now, so that no current file holds a replaced row."""
         commit = self._last_commit()
-        if commit and len(commit.parts) > 1:
+        if commit and any(part.overrides for part in commit.parts):
             self._commit([self._write(self.read())], commit.batch_id)
 
     def _assemble(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        base, *recent = parts
-        stored = self._load(schema, [base])
+        history, recent = _history_and_recent(parts)
+        stored = self._load(schema, history)
         return upsert(stored, self._load(schema, recent), self.keys) if recent else stored
+
+
+def _history_and_recent(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
+    history = [part for part in parts if not part.overrides]
+    return history, [part for part in parts if part.overrides]

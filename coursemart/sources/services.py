@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.schemas import INT, TEXT, schema_of
-from coursemart.sources.web import HOLIDAY_URL, POSTAL_URL, Fetch, RequestPolicy, http_get
+from coursemart.sources.web import (
+    HOLIDAY_URL,
+    POSTAL_URL,
+    CircuitBreaker,
+    Fetch,
+    RequestPolicy,
+    http_get,
+)
 
 ANSWER = schema_of(requests=INT, http_status=INT, response_body=TEXT)
 
@@ -40,10 +47,11 @@ class LiveService:
         schema = schema_of(keys.schema, ANSWER)
 
         def ask_service(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            breaker = CircuitBreaker(fetch, policy)
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
                     asked = batch.iloc[:, 0].tolist()
-                    answers = pool.map(lambda key: (key, *policy.ask(fetch, key)), asked)
+                    answers = pool.map(lambda key: (key, *breaker.ask(key)), asked)
                     yield pd.DataFrame(answers, columns=schema.names, dtype=object)
 
         return keys.repartition(self.tasks, *keys.columns).mapInPandas(ask_service, schema)
@@ -73,7 +81,8 @@ class RecordedService:
             .where(requests <= self.policy.retries + 1)
         )
         answer = F.struct(*ANSWER.names)
-        first_final = F.min_by(answer, F.when(~status.isin(*self.policy.passing_statuses), requests))
+        is_final = ~status.isin(*self.policy.passing_statuses)
+        first_final = F.min_by(answer, F.when(is_final, requests))
         last_used = within_reach.groupBy(key).agg(
             F.coalesce(first_final, F.max_by(answer, requests)).alias("answer")
         )

@@ -1,8 +1,12 @@
 """The input tables: a folder in which each is a Parquet file or directory ``<name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coursemart.session import checkpoint
+from coursemart.sources.published import empty_table
+
 _WORTHWHILE_SPEED_UP = 4
 
 
@@ -16,6 +20,25 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of whole files that are about to be parsed; see `spread`."""
+    return spread(read_table(spark, data_dir, name), "file_id")
+
+
+def read_cache(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """An input table that can be rebuilt, so that a missing or corrupt file reads as no rows.
+
+    The rows are checkpointed: a file that fails only once must not give two readers two answers.
+    """
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", True)
+    try:
+        return checkpoint(reader.parquet(f"{data_dir}/{name}.parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, schema)
+
+
 def spread(scan: DataFrame, unique_column: str = "seq") -> DataFrame:
     """Deal a scan out to all cores if it has so few splits that most of them would idle.
 

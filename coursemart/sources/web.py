@@ -4,6 +4,7 @@ The module is shipped with the tasks and must not import the rest of the package
 """
 
 import sys
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,27 +26,62 @@ _HEADERS = {"Accept": "application/json", "User-Agent": "coursemart"}
 Fetch = Callable[[object, float], tuple[int | None, str | None]]
 """Takes a key and a timeout in seconds; gives a status, None if nothing came, and a body."""
 
+Answer = tuple[int, int | None, str | None]
+"""The number of requests made for a key, and the last status and body."""
+
 
 @dataclass(frozen=True)
 class RequestPolicy:
-    """How patiently a service is asked. Only silence and the passing statuses are retried."""
+    """How patiently a service is asked. Only silence and the passing statuses are retried.
+
+    Once ``outage_keys`` keys in a row have used up their retries, the service is taken to be down.
+    """
 
     timeout_seconds: float = 10
     retries: int = 3
     first_wait_seconds: float = 1
     passing_statuses: tuple[int, ...] = (429, 500, 502, 503, 504)
+    outage_keys: int = 20
+
+    def is_passing(self, status: int | None) -> bool:
+        """Whether asking again may give a better answer."""
+        return status is None or status in self.passing_statuses
 
-    def ask(self, fetch: Fetch, key: object) -> tuple[int, int | None, str | None]:
-        """The number of requests made for ``key``, and the last status and body. Waits double."""
+    def ask(self, fetch: Fetch, key: object) -> Answer:
+        """Ask for ``key`` until the answer is final or the retries are used up. Waits double."""
         requests = 1
         status, body = fetch(key, self.timeout_seconds)
-        while requests <= self.retries and (status is None or status in self.passing_statuses):
+        while requests <= self.retries and self.is_passing(status):
             time.sleep(self.first_wait_seconds * 2 ** (requests - 1))
             status, body = fetch(key, self.timeout_seconds)
             requests += 1
         return requests, status, body
 
 
+class CircuitBreaker:
+    """Asks under ``policy`` until the service is down, and then fails each key without a request.
+
+    Waiting out every key's retries during an outage would hold a cluster for days. Failed keys are
+    not stored, so the next run asks for them again. The threads of one task share one breaker.
+    """
+
+    def __init__(self, fetch: Fetch, policy: RequestPolicy):
+        self._fetch = fetch
+        self._policy = policy
+        self._failures_in_a_row = 0
+        self._counting = threading.Lock()
+
+    def ask(self, key: object) -> Answer:
+        """The service's answer for ``key``, or an empty one after no requests."""
+        if self._failures_in_a_row >= self._policy.outage_keys:
+            return 0, None, None
+        requests, status, body = self._policy.ask(self._fetch, key)
+        with self._counting:
+            failed = self._policy.is_passing(status)
+            self._failures_in_a_row = self._failures_in_a_row + 1 if failed else 0
+        return requests, status, body
+
+
 def http_get(url_template: str) -> Fetch:
     """A `Fetch` that sends a GET request to the URL with ``{key}`` filled in."""
 

@@ -1,16 +1,18 @@
 """The queries that have an SQL definition, each with the name of that definition."""
 
-from coursemart.analytics import anomalies, corrections, revenue, students
-from coursemart.plans import auditing, cleaning, daily, loading, lookups, quarantine
+from coursemart.analytics import reports
+from coursemart.plans import auditing, cleaning, daily, loading, lookups, quarantine, repairs
 from coursemart.streaming import engagement, sales
-from coursemart.streaming.loading import incremental_load
+from coursemart.streaming.incremental import incremental_load
 
 _UNDER_OWN_NAME = (
     daily.daily_sales_etl,
     daily.extract_job,
     daily.sales_report,
     daily.run_metrics,
+    daily.delivery_refusals,
     quarantine.etl_with_quarantine,
+    quarantine.quarantined_sales,
     loading.load_job,
     loading.database_load_job,
     loading.conform_report_rows,
@@ -32,34 +34,36 @@ _UNDER_OWN_NAME = (
     lookups.refresh_postal_lookup,
     lookups.refresh_holiday_lookup,
     lookups.stale_postal_entries,
-    lookups.backfill_fact_locations,
-    lookups.recheck_holiday_flags,
+    repairs.backfill_fact_locations,
+    auditing.recheck_holiday_flags,
     auditing.audit_job,
     auditing.list_duplicate_keys,
     auditing.list_unmasked_tax_ids,
-    auditing.repair_tax_id_masks,
+    repairs.repair_tax_id_masks,
+    repairs.redact_fact_free_text,
+    repairs.repair_holiday_flags,
     auditing.tax_ids_in_free_text,
     auditing.profile_fact_columns,
-    anomalies.reidentification_risk,
-    anomalies.double_charge_suspects,
-    anomalies.amount_outliers,
-    corrections.sale_version_history,
-    corrections.late_engagement_updates,
-    corrections.reconcile_feed_to_fact,
-    corrections.monthly_restatements,
-    corrections.linked_tax_id_groups,
-    revenue.monthly_course_revenue,
-    revenue.revenue_by_location,
-    revenue.holiday_sales_effect,
-    revenue.top_courses_by_state,
-    revenue.daily_revenue_trend,
-    revenue.course_engagement_summary,
-    students.engagement_join_coverage,
-    students.last_known_engagement,
-    students.student_lifetime_summary,
-    students.cohort_retention,
-    students.study_streaks,
-    students.next_course_paths,
+    reports.reidentification_risk,
+    reports.double_charge_suspects,
+    reports.amount_outliers,
+    reports.sale_version_history,
+    reports.late_engagement_updates,
+    reports.reconcile_feed_to_fact,
+    reports.monthly_restatements,
+    reports.linked_tax_id_groups,
+    reports.monthly_course_revenue,
+    reports.revenue_by_location,
+    reports.holiday_sales_effect,
+    reports.top_courses_by_state,
+    reports.daily_revenue_trend,
+    reports.course_engagement_summary,
+    reports.engagement_join_coverage,
+    reports.last_known_engagement,
+    reports.student_lifetime_summary,
+    reports.cohort_retention,
+    reports.study_streaks,
+    reports.next_course_paths,
 )
 
 DEFINED = {query: query.__name__ for query in _UNDER_OWN_NAME} | {

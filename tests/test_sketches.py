@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from coursemart.analytics import sketches
+from coursemart.analytics import reports, sketches
 from tests.support import defined, stored_rows, tuples
 
 
@@ -19,7 +19,7 @@ def test_distinct_buyers(spark, data_dir):
     for row in defined("clean_transactions", data_dir).to_pylist():
         for period in (row["mes_referencia"], row["mes_referencia"][:4], "all"):
             buyers[period].add(row["cpf_padronizado"])
-    estimates = tuples(sketches.approx_distinct_buyers(spark, data_dir))
+    estimates = tuples(reports.approx_distinct_buyers(spark, data_dir))
     assert [period for period, _ in estimates] == sorted(buyers)
     for period, estimate in estimates:
         assert estimate == pytest.approx(len(buyers[period]), rel=0.05, abs=3)
@@ -30,7 +30,7 @@ def test_amount_quantiles(spark, data_dir):
     for row in stored_rows(data_dir, "fato_vendas"):
         if row["valor"] is not None:
             amounts[row["uf"], row["mes_referencia"]].append(row["valor"])
-    estimates = sketches.approx_amount_quantiles(spark, data_dir).collect()
+    estimates = reports.approx_amount_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(amounts)
     for row in estimates:
         ordered = sorted(amounts[row.uf, row.mes_referencia])
@@ -47,7 +47,7 @@ def test_dominant_values(spark, data_dir):
         for column in sketches.WATCHED_COLUMNS
         for value in sales[column].drop_null().to_pylist()
     )
-    listed = {row[:2]: row[2] for row in tuples(sketches.approx_dominant_values(spark, data_dir))}
+    listed = {row[:2]: row[2] for row in tuples(reports.approx_dominant_values(spark, data_dir))}
     assert all(value in listed for value, rows in exact.items() if rows > 0.01 * len(sales))
     for value, estimate in listed.items():
         assert exact[value] >= 0.005 * len(sales)
