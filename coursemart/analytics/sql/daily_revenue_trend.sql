@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT uf, unnest(generate_series(min(data_transacao), max(data_transacao), INTERVAL 1 DAY))::DATE
+    SELECT uf,
+           unnest(generate_series(min(data_transacao), max(data_transacao), INTERVAL 1 DAY))::DATE
                    AS sale_day
     FROM fato_vendas GROUP BY uf
 ), series AS (

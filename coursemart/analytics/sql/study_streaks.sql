@@ -1,7 +1,8 @@
 -- uses: dated_engagement
 WITH paused AS (
     SELECT *, date_diff(
-        'month', lag(month_start) OVER (PARTITION BY cpf_padronizado ORDER BY month_start), month_start
+        'month', lag(month_start) OVER (PARTITION BY cpf_padronizado ORDER BY month_start),
+        month_start
     ) - 1 AS pause
     FROM dated_engagement WHERE horas_assistidas > 0
 ), numbered AS (

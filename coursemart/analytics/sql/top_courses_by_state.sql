@@ -1,5 +1,6 @@
 WITH courses AS (
-    SELECT year(data_transacao)::INT AS ano, uf, curso, sum(valor) AS revenue, count(*) AS sale_count
+    SELECT year(data_transacao)::INT AS ano, uf, curso,
+           sum(valor) AS revenue, count(*) AS sale_count
     FROM fato_vendas
     WHERE data_transacao IS NOT NULL AND uf IS NOT NULL AND curso IS NOT NULL AND valor IS NOT NULL
     GROUP BY ALL

@@ -56,5 +56,5 @@ def total(amount: Column | str) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient in double precision, where decimal division would round; null for a zero divisor."""
+    """A quotient as a double, since decimal division would round; null for a zero divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

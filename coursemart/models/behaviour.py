@@ -46,7 +46,7 @@ def monthly_activity(sales: DataFrame, engagement: DataFrame) -> DataFrame:
 
 
 def dropout_examples(activity: DataFrame) -> DataFrame:
-    """Each study month with ``features`` from it and earlier months, and whether ``dropped_out``."""
+    """Each study month with ``features`` from it and earlier months, and ``dropped_out``."""
     months = Window.partitionBy(STUDENT).orderBy("month_no")
     so_far = months.rangeBetween(Window.unboundedPreceding, 0)
     studied, effort = F.col("hours") > 0, F.log1p("hours")

@@ -57,7 +57,9 @@ def forecast_states(facts: DataFrame, holidays: DataFrame, start: date, days: in
     )
 
 
-def _national_forecast(history: DataFrame, holidays: DataFrame, start: date, end: date) -> DataFrame:
+def _national_forecast(
+    history: DataFrame, holidays: DataFrame, start: date, end: date
+) -> DataFrame:
     day = F.col("data_transacao")
     national = history.groupBy(day).agg(F.sum("count").alias("sales"))
     sale_days = F.sort_array(F.collect_list(day))
@@ -96,7 +98,8 @@ def forecast_daily_sales(
     days: int = 28,
 ) -> DataFrame:
     """`forecast_states` on the fact table, recording the summed errors of forecast and baseline."""
-    facts, holidays = (read_table(spark, data_dir, name) for name in ("fato_vendas", "holiday_cache"))
+    facts = read_table(spark, data_dir, "fato_vendas")
+    holidays = read_table(spark, data_dir, "holiday_cache")
     forecast = checkpoint(forecast_states(facts, holidays, start, days))
     errors = (
         F.sum(F.abs(F.col("actual_sales") - F.col(name))).alias(f"{name}_error")

@@ -35,12 +35,15 @@ class Recommender:
 
     def __init__(self, history: DataFrame, count: int = 5):
         self._count = count
-        owned = history.groupBy(*_OWNERSHIP).agg((-F.unix_date(F.max("data_transacao"))).alias("age"))
+        age = -F.unix_date(F.max("data_transacao"))
+        owned = history.groupBy(*_OWNERSHIP).agg(age.alias("age"))
+        if_recent = F.when(F.col("recency") <= RECENT_COURSES, F.col("curso"))
         self._owned = checkpoint(
             Sequences.of(owned, [STUDENT], ["age", "curso"])
             .with_previous("after", ["curso"])
             .with_running_sum("recency", F.lit(1))
             .with_overall("owned", F.count("*"))
+            .with_overall("anchors", F.collect_list(if_recent))
             .rows()
         )
         self._popular, self._related = in_parallel(
@@ -51,9 +54,9 @@ class Recommender:
 
     def offers(self) -> DataFrame:
         """The best courses that each student lacks, with ``offer_rank`` from 1."""
-        places = self._places(RECENT_COURSES)
+        places = self._places().select(STUDENT, "place", F.explode("anchors").alias("anchor"))
         related = join_lookup(places, self._related, ["anchor", "place"], "inner")
-        return self._best(related.unionByName(self._popular_candidates()))
+        return self._best(related.drop("anchor").unionByName(self._popular_candidates()))
 
     def most_bought_offers(self) -> DataFrame:
         """The yardstick: the courses with the most buyers that each student lacks."""
@@ -61,15 +64,16 @@ class Recommender:
 
     def new_purchases(self, later_sales: DataFrame) -> DataFrame:
         """The later purchases that an offer could hit: a known course, new to a known student."""
-        bought = later_sales.select(*_OWNERSHIP).distinct().join(self._owned, _OWNERSHIP, "left_anti")
+        bought = later_sales.select(*_OWNERSHIP).distinct()
+        new = bought.join(self._owned, _OWNERSHIP, "left_anti")
         students = self._owned.where(F.col("recency") == 1).select(STUDENT)
-        by_known = join_lookup(bought, students, [STUDENT], "left_semi")
+        by_known = join_lookup(new, students, [STUDENT], "left_semi")
         return join_lookup(by_known, self._popular, ["curso"], "left_semi")
 
     def _rank_by_buyers(self) -> DataFrame:
-        courses = self._owned.groupBy("curso").agg((-F.count("*")).alias("fewer"), F.lit(0).alias("all"))
-        ranked = Sequences.of(courses, ["all"], ["fewer", "curso"]).with_running_sum("place", F.lit(1))
-        return ranked.rows().select("place", "curso")
+        courses = self._owned.groupBy("curso").agg((-F.count("*")).alias("fewer"))
+        one_list = Sequences.of(courses.withColumn("list", F.lit(0)), ["list"], ["fewer", "curso"])
+        return one_list.with_running_sum("place", F.lit(1)).rows().select("place", "curso")
 
     def _rank_by_affinity(self) -> DataFrame:
         ends = (F.col("curso"), F.col("after.curso"))
@@ -88,16 +92,19 @@ class Recommender:
         affinity = F.col("moves") / (F.col("all_moves") + PRIOR_MOVES)
         return ranked.rows().select("anchor", "place", "curso", affinity.alias("score"))
 
-    def _places(self, recent_courses: int) -> DataFrame:
-        """The places to look up, for each of a student's most recent courses, the ``anchor``."""
-        return self._owned.where(F.col("recency") <= recent_courses).select(
-            STUDENT,
-            F.col("curso").alias("anchor"),
-            F.explode(F.sequence(F.lit(1), F.col("owned") + self._count)).alias("place"),
-        )
+    def _places(self) -> DataFrame:
+        """The places of a ranked list to look up for each student.
+
+        Each owned course gives one place and the oldest gives the rest, so that the places of a
+        reseller are as widely spread as their courses.
+        """
+        recency = F.col("recency")
+        extra = F.when(recency == F.col("owned"), self._count).otherwise(0)
+        places = F.explode(F.sequence(recency, recency + extra)).alias("place")
+        return self._owned.select(STUDENT, "anchors", places)
 
     def _popular_candidates(self) -> DataFrame:
-        candidates = join_lookup(self._places(1), self._popular, ["place"], "inner")
+        candidates = join_lookup(self._places().drop("anchors"), self._popular, ["place"], "inner")
         return candidates.withColumn("score", -F.col("place").cast("double"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:
@@ -113,7 +120,10 @@ class Recommender:
 
 
 def recommend_courses(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cutoff: date = date(2024, 10, 1),
 ) -> DataFrame:
     """Write and return five offers per student from the sales before ``cutoff``.
 
@@ -141,5 +151,6 @@ def recommend_courses(
         lambda: students(bought.join(offers.read(), _OWNERSHIP)),
         lambda: students(bought.join(recommender.most_bought_offers(), _OWNERSHIP)),
     )
-    record_evaluation(spark, folder, {"tested": tested, "hits": hits, "most_bought_hits": yardstick})
+    figures = {"tested": tested, "hits": hits, "most_bought_hits": yardstick}
+    record_evaluation(spark, folder, figures)
     return offers.read()

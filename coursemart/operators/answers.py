@@ -37,8 +37,9 @@ def flatten_postal_answers(answers: DataFrame) -> DataFrame:
         .when(_has_status(HTTPStatus.NOT_FOUND), NOT_FOUND)
         .otherwise(FAILED)
     )
+    given = {key: F.nullif(string_value(address[key]), F.lit("")) for key in keys}
     parts = [
-        F.coalesce(*(F.nullif(string_value(address[key]), F.lit("")) for key in choices)).alias(name)
+        F.coalesce(*(given[key] for key in choices)).alias(name)
         for name, choices in ADDRESS_KEYS.items()
     ]
     return answers.withColumn("address", body).select(

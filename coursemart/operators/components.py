@@ -15,7 +15,7 @@ from coursemart.session import new_work_folder
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For a two-column table of links, each ``node`` with the smallest node it reaches, its ``root``.
+    """For a two-column table of links, each ``node`` and the smallest it reaches, its ``root``.
 
     Roots themselves are not listed. Every pass is written to the shared folder, which cuts the
     lineage and, unlike a checkpoint, also resets Spark's ever-growing size estimates.

@@ -33,7 +33,7 @@ def add_location(sales: DataFrame, postal_lookup: DataFrame) -> DataFrame:
 
 
 def holiday_calendar(holiday_lookup: DataFrame) -> DataFrame:
-    """Each year ``ano`` with its distinct ``holidays``; dates listed under another year are ignored.
+    """Each year ``ano`` with its distinct ``holidays``, without dates of other years.
 
     Whatever the lookup holds, this is at most 9,999 rows of at most 366 dates.
     """
@@ -62,7 +62,8 @@ def mark_unresolved(
     """Add ``unresolved``, which names the columns whose key a lookup service failed to resolve."""
     codes = failed_codes.select(F.col("cep").alias("cep_cobranca"), F.lit(True).alias("_no_code"))
     years = failed_years.select(F.col("ano").alias("_year"), F.lit(True).alias("_no_year"))
-    marked = join_lookup(sales.withColumn("_year", _sale_year()), years, ["_year"])
+    # A sale's year has four digits, so there are fewer than 10,000 of them to broadcast.
+    marked = sales.withColumn("_year", _sale_year()).join(F.broadcast(years), "_year", "left")
     unresolved = {"data_transacao": F.col("_no_year"), "cep_cobranca": F.col("_no_code")}
     return (
         join_lookup(marked, codes, ["cep_cobranca"])

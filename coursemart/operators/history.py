@@ -8,7 +8,7 @@ from coursemart.schemas import SALE_KEY, SALE_VALUES
 
 
 def version_starts(sales: DataFrame) -> Sequences:
-    """The cleaned records that differ from their sale's previous one, whose values are in ``old``."""
+    """The cleaned records that differ from their sale's previous one, whose values are ``old``."""
     records = Sequences.of(sales, SALE_KEY, ["seq"]).with_previous("old", SALE_VALUES)
     return records.where(~F.col("old").eqNullSafe(F.struct(*SALE_VALUES)))
 

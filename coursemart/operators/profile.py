@@ -39,9 +39,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
         )
     )
     described = describe_columns(table)
+    counts = ("total_rows", "null_rows", "distinct_values")
     return described.join(statistics, "column_no", "left").select(
         *described.columns,
-        *(F.zeroifnull(name).alias(name) for name in ("total_rows", "null_rows", "distinct_values")),
+        *(F.zeroifnull(name).alias(name) for name in counts),
         F.when(F.col("data_type") == "string", F.col("max_length")).alias("max_length"),
     )
 

@@ -10,13 +10,13 @@ from coursemart.functions.text import names_where
 from coursemart.operators.joins import join_lookup
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``seq`` of each key, nulls included.
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    """The whole row with the greatest ``order`` of each key, nulls included.
 
     Spark applies a limit on ``row_number`` in every task before the shuffle, so a hot key leaves
-    each task as one row. Rows with equal ``seq`` must be copies.
+    each task as one row. Rows of a key that are equal in ``order`` must be copies.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("seq")))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
@@ -33,14 +33,15 @@ def without_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return join_lookup(stored, incoming.select(*keys), keys, "left_anti")
 
 
-def stored_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is incoming. A small batch spares the table a shuffle."""
-    return join_lookup(stored, incoming.select(*keys).distinct(), keys, "left_semi")
+def with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among those of ``wanted``, in which it may repeat."""
+    found = stored.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    return found.select(*stored.columns)
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is new, or whose ``seq`` is greater than the stored one."""
-    known = stored_versions(stored, incoming, keys).select(*keys, F.col("seq").alias("_stored"))
+    known = stored.select(*keys, F.col("seq").alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.col("seq") > F.col("_stored"))
     return join_lookup(incoming, known, keys).where(is_newer).drop("_stored")
 
@@ -60,5 +61,5 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def changed_columns(old: Column, names: Sequence[str]) -> Column:
-    """Those of ``names`` whose column differs from the field of struct ``old``, joined by commas."""
+    """The ``names`` whose column differs from the field of struct ``old``, joined by commas."""
     return names_where({name: ~F.col(name).eqNullSafe(old[name]) for name in names})

@@ -57,7 +57,7 @@ def standardize_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's date and month, and whether a strict format, a loose one or none could read it."""
+    """Each sale's date and month, and whether a strict format, a loose one or none read it."""
     raw, strict, date = F.col("data_transacao"), F.col("strict"), F.col("date")
     reading = F.when(strict.isNotNull(), "strict").when(date.isNotNull(), "loose").otherwise("none")
     return (

@@ -80,7 +80,7 @@ def database_load_job(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `load_job` would do to each sale it takes: insert it, update it or only stamp it again."""
+    """What `load_job` would do to each sale it takes: insert, update or only stamp it again."""
     conformed = checkpoint(_as_deliveries(read_feed(spark, data_dir, "pending_report")))
     refused = refused_deliveries(conformed, "bad_columns", refusals.BAD_VALUE)
     incoming = keep_latest(without_refused(conformed, refused), SALE_KEY)

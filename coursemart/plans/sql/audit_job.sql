@@ -3,7 +3,8 @@ WITH name_columns AS (
     SELECT 'fato_vendas' AS table_name, count(*) AS name_columns
     FROM (DESCRIBE fato_vendas) WHERE column_name = 'nome_aluno'
     UNION ALL
-    SELECT 'pending_report', count(*) FROM (DESCRIBE pending_report) WHERE column_name = 'nome_aluno'
+    SELECT 'pending_report', count(*) FROM (DESCRIBE pending_report)
+    WHERE column_name = 'nome_aluno'
     UNION ALL
     SELECT 'transaction_feed', count(*)
     FROM (DESCRIBE transaction_feed) WHERE column_name = 'nome_aluno'

@@ -3,7 +3,8 @@
 -- uses: standardize_dates, standardize_amounts
 WITH cleaned AS (
     SELECT seq, delivery_id, received_at,
-           CASE WHEN id_transacao NOT IN (FROM missing_tokens) THEN id_transacao END AS id_transacao,
+           CASE WHEN id_transacao NOT IN (FROM missing_tokens) THEN id_transacao END
+               AS id_transacao,
            cpf_padronizado, dates.data_transacao, mes_referencia, valor,
            CASE WHEN plano_adquirido NOT IN (FROM missing_tokens) THEN plano_adquirido END AS curso,
            codes.cep_cobranca

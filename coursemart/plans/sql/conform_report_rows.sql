@@ -22,7 +22,8 @@ WITH given AS (
            END AS venda_em_feriado,
            CASE WHEN regexp_full_match(horas_assistidas, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN try_cast(horas_assistidas AS DECIMAL(10, 2)) END AS horas_assistidas,
-           CASE WHEN regexp_full_match(percentual_conclusao, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           CASE WHEN regexp_full_match(percentual_conclusao,
+                                       '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN try_cast(percentual_conclusao AS DECIMAL(5, 2)) END AS percentual_conclusao,
            CASE WHEN regexp_full_match(
                     data_processamento_utc,

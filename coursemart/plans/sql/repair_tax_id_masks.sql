@@ -7,6 +7,7 @@ WITH judged AS (
 )
 SELECT id_transacao,
        CASE treatment WHEN 'kept' THEN cpf_aluno
-                      WHEN 'masked' THEN '***.' || d[4:6] || '.' || d[7:9] || '-**' END AS cpf_aluno,
+                      WHEN 'masked' THEN '***.' || d[4:6] || '.' || d[7:9] || '-**'
+       END AS cpf_aluno,
        treatment
 FROM judged

@@ -19,5 +19,6 @@ SELECT ano, CASE WHEN complete THEN 'found' ELSE 'failed' END AS outcome,
        coalesce(requests, 1)::INT AS requests,
        CASE WHEN complete THEN coalesce(array_to_string(list_sort(list_distinct(dates)), ','), '')
        END AS datas
-FROM (SELECT year(data_transacao) AS ano FROM clean_transactions EXCEPT SELECT ano FROM holiday_cache)
+FROM (SELECT year(data_transacao) AS ano FROM clean_transactions
+      EXCEPT SELECT ano FROM holiday_cache)
 LEFT JOIN flattened USING (ano)

@@ -32,5 +32,6 @@ WITH shapes (priority, pattern, year_at, month_at, day_at) AS (
     FROM readings WHERE sold IS NOT NULL GROUP BY written
 )
 SELECT seq, sold AS data_transacao, strftime(sold, '%Y-%m') AS mes_referencia,
-       CASE WHEN priority <= 4 THEN 'strict' WHEN priority > 4 THEN 'loose' ELSE 'none' END AS reading
+       CASE WHEN priority <= 4 THEN 'strict' WHEN priority > 4 THEN 'loose'
+            ELSE 'none' END AS reading
 FROM trimmed LEFT JOIN chosen USING (written)

@@ -1,6 +1,7 @@
 -- uses: winning_report_rows
 WITH compared AS (
-    SELECT id_transacao, a.id_transacao IS NULL AS is_new, a.valor AS old_valor, b.valor AS new_valor,
+    SELECT id_transacao, a.id_transacao IS NULL AS is_new,
+           a.valor AS old_valor, b.valor AS new_valor,
            concat_ws(',',
         if(a.cpf_aluno IS DISTINCT FROM b.cpf_aluno, 'cpf_aluno', NULL),
         if(a.data_transacao IS DISTINCT FROM b.data_transacao, 'data_transacao', NULL),

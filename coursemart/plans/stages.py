@@ -3,7 +3,6 @@
 A stage returns the counts and locations that it adds to the run's summary.
 """
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import enrich_sales, lookup_keys, mark_unresolved
 from coursemart.operators.refusals import refused_deliveries, without_refused
-from coursemart.operators.sales import check_sales, valid_sales
+from coursemart.operators.sales import check_sales, clean_sales, valid_sales
 from coursemart.operators.versions import keep_latest
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import FactTable, Warehouse
@@ -78,35 +77,40 @@ def run_stamp(run_instant: datetime | None) -> datetime:
 def extract(feeds: Feeds, run: RunTables) -> dict:
     """Clean both feeds into the stage tables, refusing each delivery that has an invalid sale."""
     engagement = latest_engagement(feeds.engagement)
-    if feeds.skipped_files is not None:
-        run.skipped_files.replace(feeds.skipped_files)
-    staged_sales, staged_engagement = stage_sales(
-        feeds.sales, run, lambda: run.engagement.replace(engagement)
+    skipped = 0 if feeds.skipped_files is None else run.skipped_files.replace(feeds.skipped_files)
+    refused = refuse_invalid(feeds.sales, run)
+    staged_sales, staged_engagement = in_parallel(
+        engagement.sparkSession,
+        lambda: stage_sales(feeds.sales, run),
+        lambda: run.engagement.replace(engagement),
     )
     return {
         "sales_location": run.sales.locations()[0],
         "engagement_location": run.engagement.locations()[0],
         "transacoes_extraidas": staged_sales,
         "engajamentos_extraidos": staged_engagement,
+        "skipped_files": skipped,
+        "refused_invalid": refused,
     }
 
 
-def stage_sales(feed: DataFrame, run: RunTables, *other_writes: Callable[[], int]) -> list[int]:
-    """Record the refused deliveries, then stage the rest side by side with ``other_writes``.
+def refuse_invalid(feed: DataFrame, run: RunTables) -> int:
+    """Record the deliveries that have an invalid sale, and return how many there are.
 
-    Returns the row counts of all these writes, that of the sales first.
+    Cleaning twice is cheaper than keeping a copy of the feed. This first pass reads only the
+    essential fields, and reduces them to a tally of what the gate and the lookups need to know.
     """
-    checked = check_sales(feed)
-    # Cleaning twice is cheaper than keeping a copy of the feed. This first pass reads only the
-    # essential fields, and reduces them to what the gate and the lookups need to know.
     if_invalid = F.when(F.col("bad_fields") != "", F.col("delivery_id")).alias("delivery_id")
-    keys = lookup_keys(checked, "bad_fields", if_invalid)
+    keys = lookup_keys(check_sales(feed), "bad_fields", if_invalid)
     run.tally.replace(keys.groupBy(*keys.columns).count())
-    run.invalid.replace(
+    return run.invalid.replace(
         refused_deliveries(run.tally.read(), "bad_fields", refusals.INVALID, counts="count")
     )
-    accepted = without_refused(valid_sales(checked), run.invalid.read())
-    return in_parallel(feed.sparkSession, lambda: run.sales.replace(accepted), *other_writes)
+
+
+def stage_sales(feed: DataFrame, run: RunTables) -> int:
+    """Stage the deliveries that `refuse_invalid` let through, and return their count of rows."""
+    return run.sales.replace(without_refused(clean_sales(feed), run.invalid.read()))
 
 
 def refresh_lookups(warehouse: Warehouse, needed: DataFrame) -> list[Refresh]:
@@ -126,7 +130,9 @@ def transform(
     postal, holidays = refresh_lookups(warehouse, valid_sales(run.tally.read()))
     sales = run.sales.read()
     marked = mark_unresolved(sales, postal.failed, holidays.failed)
-    run.unresolved.replace(refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED))
+    held_back = run.unresolved.replace(
+        refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED)
+    )
     accepted = without_refused(sales, run.unresolved.read())
     reported = run.report.replace(
         enrich_sales(accepted, engagement, postal.entries, holidays.entries, run_instant)
@@ -138,6 +144,7 @@ def transform(
         "registros_transformados": reported,
         "ceps_em_cache": postal.size,
         "anos_feriados_em_cache": holidays.size,
+        "refused_lookup_failed": held_back,
     }
 
 
@@ -151,14 +158,14 @@ def load_conformed(
     conformed: DataFrame, target: FactTable, refused: PublishedTable, reason: str
 ) -> dict:
     """Record the deliveries with ``bad_columns``, and upsert each id's last row among the rest."""
-    refused.replace(refused_deliveries(conformed, "bad_columns", reason))
+    refusal_count = refused.replace(refused_deliveries(conformed, "bad_columns", reason))
     accepted = without_refused(conformed, refused.read()).select("seq", *FACT.names)
     _, loaded = in_parallel(
         conformed.sparkSession,
         lambda: target.upsert(keep_latest(accepted, SALE_KEY)),
         accepted.count,
     )
-    return {"registros_carregados": loaded}
+    return {"registros_carregados": loaded, f"refused_{reason}": refusal_count}
 
 
 def audit_target(target: FactTable, findings: PublishedTable) -> dict:

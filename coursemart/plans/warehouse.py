@@ -7,8 +7,8 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.schemas import FACT, HOLIDAY_CACHE, POSTAL_LOOKUP, REPORT, SALE_KEY
+from coursemart.sources.keyed import KeyedTable
 from coursemart.sources.lookups import HOLIDAY_YEARS, POSTAL_CODES, Lookup
-from coursemart.sources.published import KeyedTable
 from coursemart.sources.report_csv import CsvExport
 from coursemart.sources.services import (
     LIVE_HOLIDAY_SERVICE,

@@ -32,7 +32,7 @@ TOTAL = DecimalType(38, 2)
 
 
 def schema_of(*bases: StructType, **columns: DataType) -> StructType:
-    """The columns of ``bases``, then ``columns``; a repeated name keeps its place but is retyped."""
+    """The columns of ``bases``, then ``columns``; a repeated name is retyped in its place."""
     types = {field.name: field.dataType for base in bases for field in base} | columns
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # One run compiles more classes than the default keeps, and a stream needs them for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, each streaming query would compile all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -92,7 +92,7 @@ class Lookup:
         return self.ask(self._misses(needed, self.entries()))
 
     def refresh(self, needed: DataFrame) -> Refresh:
-        """`resolve`, and save the new entries. Failed keys are left for a later run to ask again."""
+        """`resolve`, and save the new entries. Failed keys are left for a later run."""
         known = self.entries()
         answers = self.ask(self._misses(needed, known))
         size = self._save(known, answers.where(F.col("outcome") != FAILED))

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemart.errors import ColumnError, CorruptTableError
-from coursemart.operators.versions import upsert, without_keys
-from coursemart.session import checkpoint
 from coursemart.sources.records import RecordFolder
 
 log = logging.getLogger(__name__)
 
+_DATA_PREFIX = "data-"
+
 
 class Part(NamedTuple):
-    """One data folder of a table. Its rows may override those of other parts with their keys."""
+    """One data folder of a table. In a keyed table, it may override rows of the parts before it."""
 
     folder: str
     rows: int
@@ -63,6 +63,7 @@ class PublishedTable:
         self.schema = schema
         self._initial = initial
         self._commits = RecordFolder(spark, f"{path}/_commits")
+        self._seen_commits = 0
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
@@ -92,9 +93,13 @@ class PublishedTable:
         return self._locations(commit.parts) if commit else []
 
     def superseded_locations(self) -> list[str]:
-        """The data folders that only earlier states use; safe to expire once their readers end."""
-        parts = [part for name in self._commits.names() for part in self._read_commit(name).parts]
-        return sorted(set(self._locations(parts)).difference(self.locations()))
+        """The data folders that earlier states and unfinished writes left behind.
+
+        They are safe to expire while no job writes the table or still reads an earlier state.
+        """
+        names = RecordFolder(self.spark, self.path).listing()
+        stored = {f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX)}
+        return sorted(stored.difference(self.locations()))
 
     def is_intact(self) -> bool:
         """Whether every row of the last commit can still be read. This scans the table."""
@@ -125,7 +130,7 @@ class PublishedTable:
     def _write(self, rows: DataFrame) -> Part:
         rows = rows.select(*self.schema.names)
         self._require_declared(rows.schema)
-        folder = f"data-{uuid.uuid4().hex}"
+        folder = _DATA_PREFIX + uuid.uuid4().hex
         written = Observation()
         self._save(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}")
         return Part(folder, written.get.get("rows", 0))
@@ -144,13 +149,20 @@ class PublishedTable:
         return commit.parts
 
     def _commit(self, parts: Sequence[Part], batch_id: int | None) -> None:
-        number = max(map(int, self._commits.names()), default=0) + 1
         record = {"schema": self.schema.jsonValue(), "parts": list(parts), "batch_id": batch_id}
-        self._commits.write(f"{number:010d}", record)
+        self._commits.write(_commit_name(self._count_commits() + 1), record)
+
+    def _count_commits(self) -> int:
+        # A stream commits thousands of times, so the folder is listed only once.
+        count = self._seen_commits or max(map(int, self._commits.names()), default=0)
+        while self._commits.has(_commit_name(count + 1)):
+            count += 1
+        self._seen_commits = count
+        return count
 
     def _last_commit(self) -> Commit | None:
-        names = self._commits.names()
-        return self._read_commit(names[-1]) if names else None
+        count = self._count_commits()
+        return self._read_commit(_commit_name(count)) if count else None
 
     def _read_commit(self, name: str) -> Commit:
         damaged = CorruptTableError(f"Commit {name} of {self.path} is damaged")
@@ -166,6 +178,10 @@ class PublishedTable:
             raise
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}"
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path``, and return them as read back from it."""
     table = PublishedTable(rows.sparkSession, path, rows.schema)
@@ -183,62 +199,3 @@ class LogTable(PublishedTable):
         """Add ``rows`` without touching those already stored."""
         if not self.has_batch(batch_id):
             self._commit([*self._current_parts(), self._write(rows)], batch_id)
-
-
-class KeyedTable(PublishedTable):
-    """A table with one row per key.
-
-    A day's changes are tiny next to the history, so an upsert does not rewrite the table. It
-    rewrites only the part that holds the recent changes and overrides the history on reading.
-    The history is rewritten when the changes outgrow ``FOLD_SHARE`` of it.
-    """
-
-    FOLD_SHARE = 0.1
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        initial: DataFrame | None = None,
-    ):
-        super().__init__(spark, path, schema, initial)
-        self.keys = keys
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys and replace the rows of existing ones.
-
-        ``rows`` must be unique on the keys. They are evaluated once.
-        """
-        if self.has_batch(batch_id):
-            return
-        history, recent = _history_and_recent(self._current_parts())
-        if recent:
-            rows = upsert(self._load(self.schema, recent), checkpoint(rows), self.keys)
-        changes = self._write(rows)
-        stored = self._load(self.schema, history) if history else self._initial
-        if stored is None:
-            parts = [changes]
-        elif changes.rows < self.FOLD_SHARE * sum(part.rows for part in history):
-            parts = [*history, changes._replace(overrides=True)]
-        else:
-            untouched = without_keys(stored, self._load(self.schema, [changes]), self.keys)
-            parts = [self._write(untouched), changes]
-        self._commit(parts, batch_id)
-
-    def compact(self) -> None:
-        """Fold the recent changes in now, so that no current file holds a replaced row."""
-        commit = self._last_commit()
-        if commit and any(part.overrides for part in commit.parts):
-            self._commit([self._write(self.read())], commit.batch_id)
-
-    def _assemble(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        history, recent = _history_and_recent(parts)
-        stored = self._load(schema, history)
-        return upsert(stored, self._load(schema, recent), self.keys) if recent else stored
-
-
-def _history_and_recent(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
-    history = [part for part in parts if not part.overrides]
-    return history, [part for part in parts if part.overrides]

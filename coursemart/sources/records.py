@@ -3,6 +3,7 @@
 import json
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _SUFFIX = ".json"
@@ -17,19 +18,25 @@ class RecordFolder:
         self._folder = self._path_of(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of all records, sorted."""
+    def listing(self) -> list[str]:
+        """The names of all that is in the folder, records or not, sorted."""
         if not self._files.exists(self._folder):
             return []
-        files = (status.getPath().getName() for status in self._files.listStatus(self._folder))
-        return sorted(name.removesuffix(_SUFFIX) for name in files if name.endswith(_SUFFIX))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._folder))
+
+    def names(self) -> list[str]:
+        """The names of all records, sorted."""
+        return [name.removesuffix(_SUFFIX) for name in self.listing() if name.endswith(_SUFFIX)]
+
+    def has(self, name: str) -> bool:
+        """Whether there is a record of that name."""
+        return self._files.exists(self._location(name))
 
     def read(self, name: str) -> dict | None:
         """The record of that name, or None if there is none."""
-        path = self._path_of(self._folder, name + _SUFFIX)
-        if not self._files.exists(path):
+        if not self.has(name):
             return None
-        stream = self._files.open(path)
+        stream = self._files.open(self._location(name))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -43,6 +50,8 @@ class RecordFolder:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        path = self._path_of(self._folder, name + _SUFFIX)
-        if self._files.exists(path) or not self._files.rename(draft, path):
-            raise FileExistsError(path.toString())
+        if self.has(name) or not self._files.rename(draft, self._location(name)):
+            raise FileExistsError(f"{self.path}/{name}{_SUFFIX}")
+
+    def _location(self, name: str) -> JavaObject:
+        return self._path_of(self._folder, name + _SUFFIX)

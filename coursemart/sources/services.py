@@ -27,7 +27,7 @@ class Service(Protocol):
     """Anything that can answer for a table of keys."""
 
     def answer(self, keys: DataFrame) -> DataFrame:
-        """Add the `ANSWER` columns to one column of distinct keys: the last answer used for each."""
+        """Add the `ANSWER` columns to a column of distinct keys: the last answer for each."""
 
 
 @dataclass(frozen=True)

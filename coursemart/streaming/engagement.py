@@ -8,7 +8,7 @@ from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import add_engagement
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.sales import clean_sales
-from coursemart.operators.versions import keep_latest, newer_than_stored, stored_versions
+from coursemart.operators.versions import keep_latest, newer_than_stored
 from coursemart.schemas import (
     AMOUNT,
     DOUBLE,
@@ -22,7 +22,7 @@ from coursemart.schemas import (
     schema_of,
 )
 from coursemart.session import checkpoint, in_parallel, new_work_folder
-from coursemart.sources.published import KeyedTable
+from coursemart.sources.keyed import KeyedTable
 from coursemart.sources.tables import spread, stream_table
 from coursemart.streaming.job import StreamJob
 
@@ -44,9 +44,12 @@ def _engagement_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _upsert_newer(table: KeyedTable, latest: DataFrame, batch_id: int) -> DataFrame:
-    """Store those of a batch's ``latest`` rows that beat the stored ones; return all their keys."""
+    """Store those of a batch's ``latest`` rows that beat the stored ones.
+
+    The keys of all are returned, since a repeated batch finds its own rows already stored.
+    """
     latest = checkpoint(latest)
-    table.upsert(newer_than_stored(latest, table.read(), table.keys), batch_id)
+    table.upsert(newer_than_stored(latest, table.find(latest), table.keys), batch_id)
     return latest.select(*table.keys)
 
 
@@ -92,10 +95,9 @@ class SalesWithEngagement(StreamJob):
             lambda: _upsert_newer(self._sales, latest_sales, batch_id),
             lambda: _upsert_newer(self._engagement, latest_engagement(observations), batch_id),
         )
-        marked = join_lookup(self._sales.read(), sent.withColumn("sent", F.lit(True)), SALE_KEY)
-        marked = join_lookup(marked, observed.withColumn("observed", F.lit(True)), STUDENT_MONTH)
-        touched = checkpoint(marked.where(F.col("sent") | F.col("observed")))
-        engagement = stored_versions(self._engagement.read(), touched, STUDENT_MONTH)
+        of_observed = join_lookup(self._sales.versions(), observed, STUDENT_MONTH, "left_semi")
+        touched = checkpoint(self._sales.find(sent.union(of_observed.select(*SALE_KEY))))
+        engagement = self._engagement.find(touched)
         masked = mask_standard_tax_id(F.col("cpf_padronizado"))
         self.joined.upsert(
             add_engagement(touched, engagement).withColumn("cpf_aluno", masked), batch_id

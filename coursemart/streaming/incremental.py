@@ -12,7 +12,7 @@ from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import REPLAY_INSTANT, FactTable, Warehouse
 from coursemart.schemas import LONG, REFUSALS, SALE_KEY, SALES_FEED, TEXT, schema_of
 from coursemart.session import checkpoint, in_parallel, new_work_folder
-from coursemart.sources.published import KeyedTable
+from coursemart.sources.keyed import KeyedTable
 from coursemart.sources.tables import read_feed, spread, stream_table
 from coursemart.streaming.job import StreamJob
 
@@ -30,7 +30,7 @@ class _InFeedOrder:
         return self._target.read()
 
     def upsert(self, rows: DataFrame) -> None:
-        newer = checkpoint(newer_than_stored(rows, self._positions.read(), SALE_KEY))
+        newer = checkpoint(newer_than_stored(rows, self._positions.find(rows), SALE_KEY))
         # In this order, a stop between the two writes only repeats the first.
         self._target.upsert(newer)
         self._positions.upsert(newer)
@@ -59,10 +59,11 @@ class IncrementalLoad(StreamJob):
         self._run_instant = run_instant
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = Feeds(batch, self._engagement)
+        feeds = Feeds(spread(batch), self._engagement)
         run = stages.RunTables(self.spark, f"{self.folder}/batches/{batch_id}", feeds)
         stamp = stages.run_stamp(self._run_instant)
-        stages.stage_sales(spread(batch), run)
+        stages.refuse_invalid(feeds.sales, run)
+        stages.stage_sales(feeds.sales, run)
         summary = stages.transform(run, self._engagement, self._warehouse, stamp)
         summary |= stages.load(run, self._target)
         verdict, _ = in_parallel(

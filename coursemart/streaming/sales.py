@@ -7,12 +7,7 @@ from coursemart.functions.dates import utc_day
 from coursemart.functions.numbers import ratio, total
 from coursemart.operators.history import version_starts
 from coursemart.operators.sales import check_sales, clean_sales
-from coursemart.operators.versions import (
-    changed_columns,
-    keep_latest,
-    newer_than_stored,
-    stored_versions,
-)
+from coursemart.operators.versions import changed_columns, keep_latest, newer_than_stored
 from coursemart.schemas import (
     AMOUNT,
     DATE,
@@ -27,7 +22,8 @@ from coursemart.schemas import (
     schema_of,
 )
 from coursemart.session import checkpoint, new_work_folder
-from coursemart.sources.published import KeyedTable, LogTable, PublishedTable
+from coursemart.sources.keyed import KeyedTable
+from coursemart.sources.published import LogTable, PublishedTable
 from coursemart.sources.tables import spread, stream_table
 from coursemart.streaming.job import StreamJob
 
@@ -57,7 +53,7 @@ def _last_versions(spark: SparkSession, folder: str, *values: str) -> KeyedTable
 
 
 class DailyRevenue(StreamJob):
-    """Keeps ``totals`` by sale date: a new version of a sale is added, and its old one taken out."""
+    """Keeps ``totals`` by sale date: a sale's new version is added, and its old one taken out."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -65,11 +61,11 @@ class DailyRevenue(StreamJob):
         self._sales = _last_versions(spark, folder, "data_transacao", "valor")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._sales.read()
-        records = clean_sales(spread(batch)).select(*stored.columns)
+        records = clean_sales(spread(batch)).select(*self._sales.schema.names)
         latest = checkpoint(keep_latest(records, SALE_KEY))
-        added = checkpoint(newer_than_stored(latest, stored, SALE_KEY))
-        taken_out = stored_versions(stored, added, SALE_KEY)
+        known = checkpoint(self._sales.find(latest))
+        added = newer_than_stored(latest, known, SALE_KEY)
+        taken_out = known.join(added, list(SALE_KEY), "left_semi")
         totals = (
             self.totals.read()
             .unionByName(_contributions(added, 1))
@@ -105,10 +101,10 @@ class SaleChanges(StreamJob):
         self._sales = _last_versions(spark, folder, *SALE_VALUES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._sales.read()
-        records = checkpoint(clean_sales(spread(batch)).select(*stored.columns))
-        known = stored_versions(stored, records, SALE_KEY)
-        unseen = newer_than_stored(records, stored, SALE_KEY)
+        records = checkpoint(clean_sales(spread(batch)).select(*self._sales.schema.names))
+        known = checkpoint(self._sales.find(records))
+        # Spark drops a join with an empty side only after the shuffle, and then splits no hot key.
+        unseen = records if known.isEmpty() else newer_than_stored(records, known, SALE_KEY)
         timeline = known.withColumn("is_new", F.lit(False)).unionByName(
             unseen.withColumn("is_new", F.lit(True))
         )

@@ -14,10 +14,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import BinaryType
 
 from coursemart import schemas
-from coursemart.schemas import DATE, FACT, INSTANT, INT, LONG, TEXT, schema_of
+from coursemart.schemas import FACT, INSTANT, INT, LONG, TEXT, schema_of
 
 _ANSWERS = {"attempt": LONG, "http_status": INT, "response_body": TEXT}
 SCHEMAS = {
@@ -28,7 +28,7 @@ SCHEMAS = {
     "postal_responses": schema_of(cep=TEXT, **_ANSWERS),
     "holiday_responses": schema_of(ano=LONG, **_ANSWERS),
     "postal_cache": schemas.POSTAL_LOOKUP,
-    "holiday_cache": schema_of(ano=LONG, datas=ArrayType(DATE)),
+    "holiday_cache": schemas.HOLIDAY_CACHE,
     "cache_files": schema_of(
         file_id=LONG, cache_kind=TEXT, saved_at=INSTANT, file_bytes=BinaryType()
     ),
@@ -132,7 +132,10 @@ def delivered(*contents: bytes) -> list[dict]:
     ]
 
 
-_COURSES = ("Redes", "redes", "Redes ", 'A "B", C;', "linha\r\n2", "Ａ", "\U0001f393", "NA", "", None)
+_NAMED_COURSES = ("Redes", "redes", "Redes ", 'A "B", C;', "linha\r\n2", "Ａ", "\U0001f393")
+_COURSES = (*_NAMED_COURSES, "NA", "", None)
+_AMOUNTS = ("R$ 80,00", "80", "8e1", "R$\xa01.200,505", "0,125", "-5", "0", "x", None)
+_PLACES = (("Vila Alta", "ZA"), ("Vila Alta", "ZB"), ("11122233344", "za"), (None, None))
 _CODES = [f"0400000{digit}" for digit in range(1, 7)]
 
 
@@ -172,7 +175,7 @@ def _odd_sale(dice: random.Random, seq: int) -> dict:
     day = date(2023, 12, 25) + timedelta(7 * dice.randrange(16))
     written = day.strftime(dice.choice(("%Y-%m-%d", "\xa0%d/%m/%Y 7:05", "%d %b %Y", "%Y%m%d")))
     key = "S1" if dice.random() < 1 / 3 else f"S{dice.randrange(400)}"
-    amount = dice.choice(("R$ 80,00", "80", "8e1", "R$\xa01.200,505", "0,125", "-5", "0", "x", None))
+    amount = dice.choice(_AMOUNTS)
     if dice.random() < 0.15:
         return sale(seq, id_transacao=key, delivery_id=seq // 15, received_at=_arrival(dice))
     return sale(
@@ -205,7 +208,7 @@ def _odd_observation(dice: random.Random, seq: int) -> dict:
 def _odd_fact(dice: random.Random, key: str) -> dict:
     day = date(2021, 12, 20) + timedelta(dice.randrange(45))
     remarks = ("cpf 111.222.333-44 e\n11122233344", "111222333445", "9111.222.333-44")
-    place = dice.choice((("Vila Alta", "ZA"), ("Vila Alta", "ZB"), ("11122233344", "za"), (None, None)))
+    place = dice.choice(_PLACES)
     row = fact(
         key,
         cpf_aluno=_rarely(dice, "***.222.333-**", "", "***.222.333-**\n", "111.222.333-44"),
@@ -251,6 +254,7 @@ def _odd_report_row(dice: random.Random, seq: int) -> dict:
 def _lookup_tables() -> dict[str, list[dict]]:
     address = {"city": "", "cidade": "Vila Alta", "state": "ZA", "neighborhood": 5, "bairro": "Sul"}
     busy = [(503, None), (None, None), (429, "x")]
+    christmas = date(2021, 12, 25)
     return {
         "postal_cache": [
             {"cep": _CODES[0], "cidade": "Vila Alta", "uf": "ZA", "bairro": "Centro"},
@@ -268,7 +272,7 @@ def _lookup_tables() -> dict[str, list[dict]]:
             *answers("cep", "00000009", (200, {"state": "Zeta"})),
         ],
         "holiday_cache": [
-            {"ano": 2021, "datas": [date(2021, 12, 25), date(2022, 1, 3), None, date(2021, 12, 25)]},
+            {"ano": 2021, "datas": [christmas, date(2022, 1, 3), None, christmas]},
             {"ano": 2022, "datas": [date(2022, 1, 20), date(2022, 1, 1)]},
             {"ano": 2023, "datas": [date(2023, 12, 25), date(2024, 1, 8)]},
         ],

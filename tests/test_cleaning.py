@@ -12,7 +12,7 @@ from coursemart.operators.audit import require_audit_passed
 from coursemart.operators.conform import conform_text, conform_typed
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.versions import require_unique, upsert
-from coursemart.plans.cleaning import recover_free_form_dates
+from coursemart.plans.cleaning import clean_transactions, recover_free_form_dates
 from coursemart.schemas import ENGAGEMENT_FEED, FACT, METRICS, SALE_KEY, SALES_FEED
 from tests.odd_tables import SCHEMAS, fact, observation, report_row, sale, write_tables
 from tests.support import tuples
@@ -62,10 +62,18 @@ def test_the_gate_fails_with_the_count_of_invalid_rows(feed):
         sales.require_accepted(deliveries)
 
 
+def test_cleaning_reports_how_many_rows_it_leaves_out(spark, tmp_path, caplog):
+    rows = [sale(1), sale(2, id_transacao="NA"), sale(3, cpf_aluno="?", cep_cobranca=None)]
+    cleaned = clean_transactions(spark, write_tables(tmp_path, transaction_feed=rows))
+    assert tuples(cleaned, "seq") == [(1,)]
+    assert "2 invalid sales" in caplog.text
+
+
 def test_only_unread_dates_get_a_proposal(spark, tmp_path):
     texts = ("05/03/2024", "5 de março de 2024", "pendente", None)
     rows = [sale(seq, data_transacao=written) for seq, written in enumerate(texts)]
-    assert tuples(recover_free_form_dates(spark, write_tables(tmp_path, transaction_feed=rows))) == [
+    data_dir = write_tables(tmp_path, transaction_feed=rows)
+    assert tuples(recover_free_form_dates(spark, data_dir)) == [
         (1, "5 de março de 2024", date(2024, 3, 5), "2024-03", 1),
         (2, "pendente", None, None, None),
     ]

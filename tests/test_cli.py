@@ -5,10 +5,11 @@ import json
 import pytest
 
 from coursemart.cli import main
-from coursemart.plans.warehouse import fact_table
-from coursemart.schemas import FACT
+from coursemart.plans.warehouse import Warehouse, fact_table
+from coursemart.schemas import FACT, HOLIDAY_LOOKUP
+from tests.catalog import DEFINED
 from tests.odd_tables import answers, fact, write_tables
-from tests.support import tuples
+from tests.support import assert_matches_definition, tuples
 
 SALES = (
     "id_transacao;cpf_aluno;nome_aluno;data_transacao;valor_brl;plano_adquirido;cep_cobranca\n"
@@ -55,7 +56,9 @@ def deliver(tmp_path):
     return options
 
 
-@pytest.mark.parametrize("mode", [[], ["--bulk"], ["--bulk", "--quarantine"]], ids=str)
+@pytest.mark.parametrize(
+    "mode", [[], ["--bulk"], ["--line-delimited"], ["--bulk", "--quarantine"]], ids=str
+)
 def test_daily(run, deliver, target, mode):
     status, summary = run("daily", *deliver(SALES), *mode)
     assert (status, summary["total_registros_destino"]) == (0, 1)
@@ -85,3 +88,35 @@ def test_audit_repair_and_backfill(spark, run, target):
     assert run("repair-masks")[1]["repaired"] == 0
     assert [run("backfill-locations") for _ in range(2)] == [(0, {"filled": 1}), (0, {"filled": 0})]
     assert tuples(target.read(), "cpf_aluno", "cidade") == [("***.222.333-**", "Vila Alta")]
+
+
+def test_a_redacted_id_is_in_no_current_file_after_compacting(spark, run, target, tmp_path, capsys):
+    rows = [fact(str(number)) for number in range(30)] + [fact("leak", curso="de 55566677788")]
+    target.upsert(spark.createDataFrame(rows, FACT))
+    (leaking_folder,) = target.locations()
+    assert [run("redact-text")[1] for _ in range(2)] == [{"redacted": 1}, {"redacted": 0}]
+    assert main(["compact", f"--warehouse={tmp_path}/warehouse"]) == 0
+    folders = json.loads(capsys.readouterr().out)
+    courses = spark.read.parquet(*folders["current"]).select("curso").distinct()
+    assert tuples(courses) == [("Redes",), ("de ***.666.777-**",)]
+    assert leaking_folder in folders["superseded"]
+    on_disk = map(str, (tmp_path / "warehouse" / "fato_vendas").glob("data-*"))
+    assert sorted(folders["current"] + folders["superseded"]) == sorted(on_disk)
+
+
+def test_holiday_flags_are_corrected_from_the_lookup(spark, run, target, tmp_path):
+    target.upsert(spark.createDataFrame([fact("a")], FACT))
+    calendar = spark.createDataFrame([(2022, ["2022-05-09"])], HOLIDAY_LOOKUP)
+    Warehouse.open(spark, f"{tmp_path}/warehouse").holidays.add(calendar)
+    assert run("correct-holidays") == (0, {"corrected": 1})
+    assert tuples(target.read(), "venda_em_feriado") == [(True,)]
+
+
+def test_any_listed_job_runs_on_a_folder_of_tables(spark, awkward_dir, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert {query.__name__ for query in DEFINED} <= json.loads(capsys.readouterr().out).keys()
+
+    paths = [f"--tables={awkward_dir}", f"--output={tmp_path}/out", f"--work-dir={tmp_path}/work"]
+    assert main(["run", "invalid_sales", *paths]) == 0
+    assert_matches_definition(spark.read.parquet(f"{tmp_path}/out"), "invalid_sales", awkward_dir)
+    assert (tmp_path / "work" / "invalid_sales").is_dir()

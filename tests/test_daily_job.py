@@ -78,11 +78,13 @@ def test_a_run_loads_good_deliveries_and_accounts_for_the_others(setup):
     assert tuples(warehouse.holidays.entries()) == [(2024, ["2024-04-21"])]
     assert tuples(run.tables.findings.read(), "passed") == [(True,)] * 3
     assert (_counts(run), run.failed) == (COUNTS, False)
+    assert [count for name, count in run.summary.items() if name.startswith("refused_")] == [1] * 3
 
     (report,) = Path(run.summary["report_location"]).glob("*.csv")
     header, *lines = report.read_text().splitlines()
     assert header.split(",") == FACT.names
-    assert [line.partition(",")[0] for line in lines] == ["new", "new", "old"]
+    # S9 and S10 are reported: only the load finds that their delivery is too large.
+    assert [line.partition(",")[0] for line in lines] == ["S10", "S9", "new", "new", "old"]
     assert not any("111" in line or "Inventado" in line for line in lines)
     assert "nome_aluno" not in run.tables.sales.read().columns
 

@@ -52,7 +52,8 @@ def test_a_failure_leaves_the_table_as_it_was(spark, url, facts, monkeypatch):
     with pytest.raises(Py4JJavaError):
         table.upsert(facts(fact("a", curso="changed"), fact("b")))
     assert tuples(table.read(), "id_transacao", "curso") == [("a", "Redes")]
-    own_tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    listing = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    own_tables = spark.read.jdbc(url, listing)
     assert tuples(own_tables) == [("FATO_VENDAS",)]
 
 

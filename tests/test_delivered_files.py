@@ -3,8 +3,11 @@
 import csv
 import io
 import json
+from collections import Counter
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from coursemart.functions.text import MISSING_TOKENS
 from coursemart.operators.sales import ALIASES, REQUIRED
 from coursemart.plans import files, lookups, warehouse
@@ -12,7 +15,7 @@ from coursemart.schemas import FILE_VERDICTS, LOCATION
 from coursemart.sources.delivered import ENGAGEMENT_FIELDS, SALES_FIELDS
 from coursemart.sources.published import PublishedTable
 from tests.odd_tables import ARRIVAL, delivered, write_tables
-from tests.support import stored_rows, tuples
+from tests.support import SPLIT_SMALL_KEYS, settings, stored_rows, tuples
 
 HEADER = b"id_transacao;cpf_aluno;data_transacao;valor;curso;cep_cobranca"
 
@@ -89,6 +92,16 @@ def test_long_fields_and_long_files_are_read_whole(spark, tmp_path):
     assert records.where("record_no = 1").first().curso == 'a"\n' * 200_000
 
 
+def test_the_records_of_a_long_file_are_dealt_out_to_many_tasks(spark, tmp_path):
+    content = HEADER + b"".join(b"\n%d" % number for number in range(1, 4001))
+    data_dir = write_tables(tmp_path, transaction_files=delivered(content))
+    with settings(spark, SPLIT_SMALL_KEYS):
+        records = files.read_transaction_files(spark, data_dir)
+        placed = tuples(records.select("record_no", "id_transacao", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == [(number, str(number)) for number in range(1, 4001)]
+    assert max(Counter(task for _, _, task in placed).values()) < 1000
+
+
 def test_engagement_records_keep_numbers_as_written(spark, tmp_path):
     content = (
         b'[{"cpf_aluno": 11122233344.0, "mes_referencia": "", "horas_assistidas": 1.50E1},\n'
@@ -117,7 +130,7 @@ def test_sample_sales_files_read_as_with_the_csv_module(spark, data_root):
         if too_wide or len(set(names)) < len(names) or not set(REQUIRED) <= set(names):
             continue
         for number, record in enumerate(records, 1):
-            given = {name: value for name, value in zip(names, record) if value not in MISSING_TOKENS}
+            given = {name: text for name, text in zip(names, record) if text not in MISSING_TOKENS}
             expected.append((file["file_id"], number, *map(given.get, SALES_FIELDS)))
     assert tuples(files.read_transaction_files(spark, data_dir)) == sorted(expected)
 
@@ -149,8 +162,8 @@ def test_the_oldest_sound_cache_file_supplies_each_entry(spark, tmp_path):
         ("weather", 9, b"{}"),
     ]
     rows = [
-        {"file_id": at, "cache_kind": kind, "saved_at": ARRIVAL - timedelta(age), "file_bytes": text}
-        for at, (kind, age, text) in enumerate(contents, 1)
+        {"file_id": at, "cache_kind": kind, "saved_at": ARRIVAL - timedelta(age), "file_bytes": raw}
+        for at, (kind, age, raw) in enumerate(contents, 1)
     ]
     folder = str(tmp_path / "warehouse")
     imported = lookups.import_lookup_caches(spark, write_tables(tmp_path, cache_files=rows), folder)
@@ -170,7 +183,8 @@ def test_the_oldest_sound_cache_file_supplies_each_entry(spark, tmp_path):
 def test_sample_cache_files_merge_as_dictionaries_do(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     expected = {}
-    in_order = sorted(stored_rows(data_dir, "cache_files"), key=lambda f: (f["saved_at"], f["file_id"]))
+    stored = stored_rows(data_dir, "cache_files")
+    in_order = sorted(stored, key=lambda file: (file["saved_at"], file["file_id"]))
     for file in in_order:
         try:
             entries = json.loads(file["file_bytes"])

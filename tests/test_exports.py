@@ -48,7 +48,7 @@ def test_exported_reports_load_unchanged(spark, tmp_path, facts):
     export.replace(facts)
     target = fact_table(spark, str(tmp_path))
     loaded = load_reports(read_report_files(spark, export.locations()[0]), target, str(tmp_path))
-    assert loaded == {"registros_carregados": 2 * len(TEXTS)}
+    assert loaded == {"registros_carregados": 2 * len(TEXTS), "refused_bad_value": 0}
     assert tuples(target.read()) == tuples(facts)
 
 
@@ -81,7 +81,8 @@ def test_a_sales_export_is_read_as_text(spark, tmp_path):
     content = 'id_transacao;curso;cep_cobranca\r\n007;"Ação; ""A""\nB";N/A\r\n\r\n 8 ;a\\b\r\n'
     (tmp_path / "sales.csv").write_bytes(content.encode("latin-1"))
     rows = read_sales_export(spark, str(tmp_path)).orderBy("seq").drop("seq", "delivery_id")
-    assert list(map(tuple, rows.collect())) == [("007", 'Ação; "A"\nB', None), (" 8 ", "a\\b", None)]
+    records = list(map(tuple, rows.collect()))
+    assert records == [("007", 'Ação; "A"\nB', None), (" 8 ", "a\\b", None)]
 
 
 def test_record_order_survives_the_splitting_of_a_file(spark, tmp_path):

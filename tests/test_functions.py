@@ -58,9 +58,8 @@ def test_masking_needs_exactly_eleven_digits(check):
 
 def test_a_mask_allows_nothing_around_it(check):
     offenders = ("***.222.333-**\n", " ***.222.333-**", "xxx.222.333-xx", "***.２22.333-**", "")
-    check(
-        identifiers.is_masked, {"***.222.333-**": True, None: None} | dict.fromkeys(offenders, False)
-    )
+    passing = {"***.222.333-**": True, None: None}
+    check(identifiers.is_masked, passing | dict.fromkeys(offenders, False))
 
 
 def test_redaction_leaves_longer_numbers_alone(check):
@@ -144,7 +143,14 @@ def test_free_form_dates(check):
         "20240301103000",
         "01032024",
     )
-    no_dates = ("pendente", "março de 2024", "1 de março", "31 Fev 2024", "31/02/2024", "1.2.3.2024")
+    no_dates = (
+        "pendente",
+        "março de 2024",
+        "1 de março",
+        "31 Fev 2024",
+        "31/02/2024",
+        "1.2.3.2024",
+    )
     check(
         parse_free_form_date,
         dict.fromkeys(first_of_march, date(2024, 3, 1))
@@ -184,7 +190,19 @@ def test_amounts(check):
         "0e999": "0.00",
         "9999999999999999,994": "9999999999999999.99",
     }
-    junk = ("1.234.567", "1,2,3", "r$ 5", "-R$\xa068,86", "inf", "NaN", "12d", "1e16", "R$ -", "", None)
+    junk = (
+        "1.234.567",
+        "1,2,3",
+        "r$ 5",
+        "-R$\xa068,86",
+        "inf",
+        "NaN",
+        "12d",
+        "1e16",
+        "R$ -",
+        "",
+        None,
+    )
     check(
         numbers.parse_amount,
         {raw: Decimal(amount) for raw, amount in amounts.items()} | dict.fromkeys(junk),
@@ -193,12 +211,15 @@ def test_amounts(check):
 
 def test_amounts_round_as_exact_decimals_do(check):
     dice = random.Random(3)
-    exact = [Decimal(dice.randint(-(10**14), 10**14)).scaleb(-dice.randint(1, 5)) for _ in range(500)]
+    exact = [
+        Decimal(dice.randint(-(10**14), 10**14)).scaleb(-dice.randint(1, 5)) for _ in range(500)
+    ]
+    cent = Decimal("0.01")
     to_brazilian = str.maketrans(",.", ".,")
     check(
         numbers.parse_amount,
         {
-            f"R$ {amount:,f}".translate(to_brazilian): amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+            f"R$ {amount:,f}".translate(to_brazilian): amount.quantize(cent, ROUND_HALF_UP)
             for amount in exact
         },
     )
@@ -217,7 +238,15 @@ def test_nan_becomes_null(check):
 
 
 def test_json_is_read_strictly(check):
-    not_objects = ('{"a": "x"} y', '{"a": "x"},{}', "{'a': 'x'}", '[{"a": "x"}]', '{"a":', "null", "")
+    not_objects = (
+        '{"a": "x"} y',
+        '{"a": "x"},{}',
+        "{'a': 'x'}",
+        '[{"a": "x"}]',
+        '{"a":',
+        "null",
+        "",
+    )
     check(
         lambda raw: parse_object(raw, "a").isNotNull(),
         {" {}\n": True, '{"b": [1]}': True} | dict.fromkeys((*not_objects, None), False),

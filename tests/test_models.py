@@ -37,13 +37,15 @@ def sample(data_root) -> str:
 
 @pytest.fixture(scope="module")
 def without_future(sample, tmp_path_factory) -> str:
-    """The sample without sales and engagement from the cutoff on, nor the last four weeks of facts."""
+    """The sample without the feeds from the cutoff on, or the last four weeks of facts."""
     sales = defined("current_sales", sample).to_pylist()
     earlier = {row["seq"] for row in sales if row["data_transacao"] < CUTOFF}
-    observations, facts = (stored_rows(sample, name) for name in ("engagement_feed", "fato_vendas"))
+    feed, observations, facts = (
+        stored_rows(sample, name) for name in ("transaction_feed", "engagement_feed", "fato_vendas")
+    )
     return write_tables(
         tmp_path_factory.mktemp("past"),
-        transaction_feed=[r for r in stored_rows(sample, "transaction_feed") if r["seq"] in earlier],
+        transaction_feed=[row for row in feed if row["seq"] in earlier],
         engagement_feed=[row for row in observations if (row["mes_referencia"] or "") < "2024-10"],
         fato_vendas=[row for row in facts if (row["data_transacao"] or CUTOFF) < date(2022, 12, 4)],
         holiday_cache=stored_rows(sample, "holiday_cache"),
@@ -55,7 +57,8 @@ def _evaluation(folder: Path) -> dict:
 
 
 def _roc_area(outcomes: pd.Series, scores: pd.Series) -> float:
-    return (np.sign(np.subtract.outer(*(scores[k].values for k in (outcomes, ~outcomes)))).mean() + 1) / 2
+    differences = np.subtract.outer(scores[outcomes].values, scores[~outcomes].values)
+    return (np.sign(differences).mean() + 1) / 2
 
 
 def _assert_unmoved(full: pd.DataFrame, past: pd.DataFrame, keys: list[str], score: str) -> None:
@@ -104,12 +107,14 @@ def test_repurchase(spark, sample, without_future, tmp_path):
     sales = defined("current_sales", sample).to_pandas()
     returned = set(sales[STUDENT][sales.data_transacao.between(CUTOFF, date(2024, 12, 31))])
     assert sorted(zip(scored[STUDENT], scored.bought_again)) == sorted(
-        (student, student in returned) for student in set(sales[STUDENT][sales.data_transacao < CUTOFF])
+        (student, student in returned)
+        for student in set(sales[STUDENT][sales.data_transacao < CUTOFF])
     )
     area = _roc_area(scored.bought_again, scored.chance)
     assert area >= 0.67
     assert _evaluation(tmp_path)["roc_area"] == pytest.approx(area, abs=1e-3)
-    _assert_unmoved(scored, predict_repurchase(spark, without_future).toPandas(), [STUDENT], "chance")
+    past = predict_repurchase(spark, without_future).toPandas()
+    _assert_unmoved(scored, past, [STUDENT], "chance")
 
 
 def _courses_by_student(sales: pd.DataFrame) -> dict[str, list[str]]:
@@ -117,7 +122,8 @@ def _courses_by_student(sales: pd.DataFrame) -> dict[str, list[str]]:
     recent_first = sales.dropna(subset="curso").sort_values(
         ["data_transacao", "curso"], ascending=[False, True]
     )
-    return {student: list(dict.fromkeys(rows.curso)) for student, rows in recent_first.groupby(STUDENT)}
+    by_student = recent_first.groupby(STUDENT)
+    return {student: list(dict.fromkeys(rows.curso)) for student, rows in by_student}
 
 
 def _offers_by_scoring_every_course(owned: dict[str, list[str]], anchors: int) -> list[tuple]:
@@ -174,7 +180,8 @@ def test_forecast(spark, sample, without_future, tmp_path):
         assert day.baseline == sum(sold[day.uf, earlier] for earlier in weeks_before) / 28
 
     errors = {
-        f"{name}_error": (days[name] - days.actual_sales).abs().sum() for name in ("forecast", "baseline")
+        f"{name}_error": (days[name] - days.actual_sales).abs().sum()
+        for name in ("forecast", "baseline")
     }
     assert errors["forecast_error"] <= 0.9 * errors["baseline_error"]
     assert _evaluation(tmp_path) == pytest.approx(errors)
@@ -184,7 +191,8 @@ def test_forecast(spark, sample, without_future, tmp_path):
 
 def test_a_mistyped_year_does_not_bend_the_forecast(spark, sample, tmp_path):
     facts = stored_rows(sample, "fato_vendas")
-    stray = fact("stray", uf=next(row["uf"] for row in facts if row["uf"]), data_transacao=date(1922, 5, 9))
+    state = next(row["uf"] for row in facts if row["uf"])
+    stray = fact("stray", uf=state, data_transacao=date(1922, 5, 9))
     data_dir = write_tables(
         tmp_path, fato_vendas=[*facts, stray], holiday_cache=stored_rows(sample, "holiday_cache")
     )
@@ -203,7 +211,9 @@ def test_completion(spark, sample, without_future, tmp_path):
 
     held_out = rows[rows.mes_referencia >= "2024-10"]
     average = rows.observed[rows.mes_referencia < "2024-10"].mean()
-    error, yardstick = ((held_out.observed - guess).abs().mean() for guess in (held_out.predicted, average))
+    error, yardstick = (
+        (held_out.observed - guess).abs().mean() for guess in (held_out.predicted, average)
+    )
     assert error <= 0.6 * yardstick
     assert list(_evaluation(tmp_path).values()) == pytest.approx([error, yardstick])
     past = impute_completion(spark, without_future).toPandas()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from coursemart.errors import ColumnError, CorruptTableError
 from coursemart.schemas import LONG, TEXT, schema_of
-from coursemart.sources.published import KeyedTable, LogTable, PublishedTable
+from coursemart.sources.keyed import KeyedTable
+from coursemart.sources.published import LogTable, PublishedTable
 from coursemart.sources.records import RecordFolder
 from tests.support import tuples
 
@@ -58,6 +59,19 @@ def test_small_upserts_spare_the_history_until_they_add_up(spark, tmp_path, rows
     assert history[0] == history[1] == history[2] != history[3]
 
 
+def test_many_small_upserts_read_as_a_dictionary_would(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MOST_RECENT_PARTS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], initial=rows(0, 200, "old"))
+    expected, parts = dict.fromkeys(range(200), "old"), []
+    for start, end, value in ((0, 1, "a"), (0, 3, "b"), (9, 9, "c"), (2, 4, None), (1, 3, "d")):
+        table.upsert(rows(start, end, value))
+        expected |= dict.fromkeys(range(start, end), value)
+        parts.append(len(table.locations()))
+        assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(table.find(rows(-2, 5, None))) == sorted(expected.items())[:5]
+    assert parts == [2, 3, 3, 4, 3]
+
+
 def test_compacting_leaves_no_replaced_row_in_current_files(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(rows(0, 50, "a"))

@@ -11,7 +11,8 @@ from tests.support import defined, stored_rows, tuples
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, awkward_dir, empty_dir) -> str:
-    return {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def test_distinct_buyers(spark, data_dir):
