@@ -18,11 +18,13 @@ from coursemart.plans.feeds import Feeds
 from coursemart.plans.loading import load_reports
 from coursemart.plans.quarantine import run_with_quarantine
 from coursemart.plans.warehouse import Warehouse, fact_table
-from coursemart.session import build_session
+from coursemart.session import build_session, checkpoint
+from coursemart.sources import delivered
 from coursemart.sources.database import DatabaseTable
 from coursemart.sources.report_csv import read_report_files
 from coursemart.sources.services import LiveService, RecordedService, Service
 from coursemart.sources.web import HOLIDAY_URL, POSTAL_URL, http_get
+from coursemart.streaming.incremental import DroppedFilesLoad
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +63,17 @@ def _daily(args: argparse.Namespace) -> dict:
     return {"run_id": run_id} | run_daily_job(feeds, warehouse, run_id, now, retry).summary
 
 
+def _catch_up(args: argparse.Namespace) -> dict:
+    """As daily, but load only the sales files that no earlier call has seen."""
+    warehouse = _warehouse(args)
+    files = delivered.list_delivered_files(warehouse.spark, args.engagement)
+    parsed = checkpoint(delivered.parse_engagement_files(files))
+    job = DroppedFilesLoad(warehouse, delivered.as_engagement_feed(parsed, delivered.ARRIVAL_ORDER))
+    job.catch_up(delivered.stream_delivered_files(warehouse.spark, args.sales))
+    skipped = delivered.skipped_files(parsed, "engagement").count()
+    return {"skipped_engagement_files": skipped} | job.last_summary
+
+
 def _load(args: argparse.Namespace) -> dict:
     """Upsert finished report CSVs, and audit the fact table."""
     warehouse = _warehouse(args)
@@ -155,9 +168,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    daily = add("daily", _daily, on_warehouse)
-    daily.add_argument("--sales", required=True, help="file, folder or glob of Latin-1 CSV")
-    daily.add_argument("--engagement", required=True, help="file, folder or glob of JSON")
+    on_files = argparse.ArgumentParser(add_help=False)
+    on_files.add_argument("--sales", required=True, help="folder or glob of Latin-1 CSV")
+    on_files.add_argument("--engagement", required=True, help="folder or glob of JSON")
+
+    daily = add("daily", _daily, on_warehouse, on_files)
     daily.add_argument("--bulk", action="store_true", help="large files that share their columns")
     daily.add_argument(
         "--line-delimited", action="store_true", help="bulk files with one record on each line"
@@ -167,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retries", type=int, default=Retry.times, help="for each stage")
     daily.add_argument("--retry-wait", type=float, default=Retry.wait_seconds, help="in seconds")
 
+    add("catch-up", _catch_up, on_warehouse, on_files)
+
     load = add("load", _load, on_warehouse)
     load.add_argument("--reports", required=True, help="file, folder or glob of UTF-8 CSV")
 

@@ -7,7 +7,7 @@ filled in from today's date.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The names and abbreviations of each month, January first, in lower case.
+# The names and abbreviations of each month, January first.
 MONTH_NAMES = (
     "janeiro january jan",
     "fevereiro february fev feb",
@@ -22,16 +22,13 @@ MONTH_NAMES = (
     "novembro november nov",
     "dezembro december dez dec",
 )
-_MONTH_NUMBERS = {
-    name: number for number, names in enumerate(MONTH_NAMES, 1) for name in names.split()
-}
 
 _PLACEHOLDERS = {
     "Y": "(?<year>[1-9][0-9]{3})",
     "y": "(?<year>[1-9][0-9]{3}|[0-9]{2})",
     "M": "(?<month>[0-9]{1,2})",
     "MM": "(?<month>[0-9]{2})",
-    "Month": rf"(?<!\p{{L}})(?<month>{'|'.join(_MONTH_NUMBERS)})(?!\p{{L}})",
+    "Month": "<(?<month>[0-9]{1,2})>",
     "D": "(?<day>[0-9]{1,2})(?![0-9])(?:st|nd|rd|th|º|°)?",
     "DD": "(?<day>[0-9]{2})",
     "sep": r"[\h./-]{1,3}",
@@ -54,19 +51,26 @@ _TIME_OF_DAY = (
 )
 
 
+def _simplified(text: Column) -> Column:
+    """``text`` without times of day, and with each month's name as its number in ``<>``."""
+    text = F.regexp_replace(text, f"(?i){_TIME_OF_DAY}", " ")
+    for number, names in enumerate(MONTH_NAMES, 1):
+        any_name = "|".join(names.split())
+        text = F.regexp_replace(text, rf"(?iu)(?<!\p{{L}})(?:{any_name})(?!\p{{L}})", f"<{number}>")
+    return text
+
+
 def _date_in_text(text: Column, shape: str) -> Column:
     # The look-arounds keep a shape from starting or ending inside a longer run of numbers.
-    pattern = (
-        rf"(?s)\A.*?(?<![0-9])(?<![0-9][./-]){shape.format_map(_PLACEHOLDERS)}(?![./-]?[0-9]).*"
-    )
-    year, month, day = (
-        F.regexp_replace(text, pattern, f"${{{part}}}") for part in ("year", "month", "day")
-    )
-    if "{Month}" in shape:
-        numbers = ",".join(f"{name}:{number}" for name, number in _MONTH_NUMBERS.items())
-        month = F.str_to_map(F.lit(numbers))[month]
-    iso = F.concat_ws("-", F.lpad(year, 4, "20"), month, day)
-    return F.when(text.rlike(pattern), iso.try_cast("date"))
+    date = shape.format_map(_PLACEHOLDERS)
+    pattern = rf"(?is)\A.*?(?<![0-9])(?<![0-9][./-]){date}(?![./-]?[0-9]).*"
+    iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    with_century = F.when(iso.substr(3, 1) == "-", F.concat(F.lit("20"), iso)).otherwise(iso)
+    return F.when(text.rlike(pattern), with_century.try_cast("date"))
+
+
+def _first_date(simplified: Column) -> Column:
+    return F.coalesce(*(_date_in_text(simplified, shape) for shape in _SHAPES))
 
 
 def parse_free_form_date(text: Column) -> Column:
@@ -75,5 +79,5 @@ def parse_free_form_date(text: Column) -> Column:
     Other words and times of day are ignored. Ambiguous numbers are read day first, and a year of
     two digits is in this century. Null if the text names no real day.
     """
-    dated = F.regexp_replace(F.lower(text), _TIME_OF_DAY, " ")
-    return F.coalesce(*(_date_in_text(dated, shape) for shape in _SHAPES))
+    # As the argument of a lambda, the text is simplified once and not once for each shape.
+    return F.transform(F.array(_simplified(text)), _first_date)[0]

@@ -23,11 +23,7 @@ def segment_students(lifetimes: DataFrame, segments: int, folder: str) -> DataFr
     """
     logs = {name: F.log1p(F.greatest(source, F.lit(0))) for name, source in FEATURES.items()}
     students = checkpoint(lifetimes.withColumns(logs).select(STUDENT, *FEATURES))
-    moments = (
-        F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(name)
-        for name in FEATURES
-    )
-    scaling = students.agg(*moments).first().asDict(recursive=True)
+    scaling = students.agg(*map(_moments, FEATURES)).first().asDict(recursive=True)
     points = students.withColumns({name: _z_score(name, **scaling[name]) for name in FEATURES})
     segmented, centres = _cluster(points, segments)
     model = {"scaling": scaling, "centres": centres}
@@ -35,6 +31,12 @@ def segment_students(lifetimes: DataFrame, segments: int, folder: str) -> DataFr
     return segmented
 
 
+def _moments(name: str) -> Column:
+    # Merging the tasks' partial results can give equal values a deviation just above zero.
+    deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+    return F.struct(F.avg(name).alias("mean"), deviation.alias("deviation")).alias(name)
+
+
 def _z_score(name: str, mean: float | None, deviation: float | None) -> Column:
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 

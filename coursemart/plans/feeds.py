@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coursemart.session import checkpoint, in_parallel
 from coursemart.sources import delivered
@@ -18,12 +17,12 @@ class Feeds:
     """Raw sales and engagement as text.
 
     Both have a ``seq`` of any orderable type, greater for later records; sales also have a
-    ``delivery_id``. ``skipped_files`` holds the verdicts on files that could not be used.
+    ``delivery_id``. ``files`` holds the name of each delivered file and the verdict on it.
     """
 
     sales: DataFrame
     engagement: DataFrame
-    skipped_files: DataFrame | None = None
+    files: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -56,7 +55,7 @@ class Feeds:
         return cls.from_files(
             delivered.list_delivered_files(spark, sales_path),
             delivered.list_delivered_files(spark, engagement_path),
-            file_order=("received_at", "file_name"),
+            file_order=delivered.ARRIVAL_ORDER,
         )
 
     @classmethod
@@ -72,12 +71,9 @@ class Feeds:
             lambda: checkpoint(delivered.parse_sales_files(sales_files)),
             lambda: checkpoint(delivered.parse_engagement_files(engagement_files)),
         )
-        seq = F.struct(*file_order, "record_no").alias("seq")
-        skipped = delivered.skipped_files(sales, "transactions")
+        verdicts = delivered.file_verdicts(sales, "transactions")
         return cls(
-            delivered.sales_records(sales).select(
-                seq, F.col("file_id").alias("delivery_id"), *delivered.SALES_FIELDS
-            ),
-            delivered.engagement_records(engagement).select(seq, *delivered.ENGAGEMENT_FIELDS),
-            skipped.unionByName(delivered.skipped_files(engagement, "engagement")),
+            delivered.as_sales_feed(sales, file_order),
+            delivered.as_engagement_feed(engagement, file_order),
+            verdicts.union(delivered.file_verdicts(engagement, "engagement")),
         )

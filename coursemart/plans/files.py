@@ -32,7 +32,8 @@ def _record_skipped(parsed: DataFrame, feed: str, work_dir: str | None) -> None:
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each file of both feeds: ok, unreadable, alias_clash or missing_columns."""
     sales = delivered.file_verdicts(_sales_files(spark, data_dir), "transactions")
-    return sales.union(delivered.file_verdicts(_engagement_files(spark, data_dir), "engagement"))
+    engagement = delivered.file_verdicts(_engagement_files(spark, data_dir), "engagement")
+    return sales.union(engagement).drop("file_name")
 
 
 def read_transaction_files(

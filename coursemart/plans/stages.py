@@ -32,6 +32,7 @@ from coursemart.schemas import (
     schema_of,
 )
 from coursemart.session import in_parallel
+from coursemart.sources.delivered import OK
 from coursemart.sources.lookups import Refresh
 from coursemart.sources.published import PublishedTable
 
@@ -51,7 +52,7 @@ class RunTables:
         self.engagement = table("stage_engagement", STAGED_ENGAGEMENT, seq=engagement_seq)
         self.tally = table("tally", _TALLY)
         self.report = table("report", REPORT, seq=sales_seq, delivery_id=LONG)
-        self.skipped_files = table("skipped_files", FILE_VERDICTS)
+        self.files = table("files", FILE_VERDICTS)
         self.invalid = table("refused_invalid", REFUSALS)
         self.unresolved = table("refused_lookup_failed", REFUSALS)
         self.too_large = table("refused_too_large", REFUSALS)
@@ -77,7 +78,7 @@ def run_stamp(run_instant: datetime | None) -> datetime:
 def extract(feeds: Feeds, run: RunTables) -> dict:
     """Clean both feeds into the stage tables, refusing each delivery that has an invalid sale."""
     engagement = latest_engagement(feeds.engagement)
-    skipped = 0 if feeds.skipped_files is None else run.skipped_files.replace(feeds.skipped_files)
+    skipped = 0 if feeds.files is None else record_files(feeds.files, run)
     refused = refuse_invalid(feeds.sales, run)
     staged_sales, staged_engagement = in_parallel(
         engagement.sparkSession,
@@ -94,6 +95,12 @@ def extract(feeds: Feeds, run: RunTables) -> dict:
     }
 
 
+def record_files(files: DataFrame, run: RunTables) -> int:
+    """Record the verdict on each file, whose id is that of its delivery; count the skipped ones."""
+    run.files.replace(files)
+    return run.files.read().where(F.col("verdict") != OK).count()
+
+
 def refuse_invalid(feed: DataFrame, run: RunTables) -> int:
     """Record the deliveries that have an invalid sale, and return how many there are.
 

@@ -7,6 +7,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.schemas import FACT, HOLIDAY_CACHE, POSTAL_LOOKUP, REPORT, SALE_KEY
+from coursemart.session import in_parallel
 from coursemart.sources.keyed import KeyedTable
 from coursemart.sources.lookups import HOLIDAY_YEARS, POSTAL_CODES, Lookup
 from coursemart.sources.report_csv import CsvExport
@@ -105,13 +106,13 @@ class Warehouse:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
         """A warehouse in ``folder`` that starts as a copy of the state stored in ``data_dir``."""
-        return cls(
+        postal, holidays, target = in_parallel(
             spark,
-            folder,
-            cached_postal_lookup(spark, data_dir, folder),
-            cached_holiday_lookup(spark, data_dir, folder),
-            copy_of_fact_table(spark, data_dir, folder),
+            lambda: cached_postal_lookup(spark, data_dir, folder),
+            lambda: cached_holiday_lookup(spark, data_dir, folder),
+            lambda: copy_of_fact_table(spark, data_dir, folder),
         )
+        return cls(spark, folder, postal, holidays, target)
 
     @property
     def report_export(self) -> CsvExport:

@@ -120,7 +120,9 @@ FACT_TEXT_LIMITS = {
 REPORT = schema_of(FACT, valor=AMOUNT, horas_assistidas=DOUBLE, percentual_conclusao=DOUBLE)
 
 REFUSALS = schema_of(delivery_id=LONG, reason=TEXT, bad_rows=LONG, bad_columns=TEXT)
-FILE_VERDICTS = schema_of(feed=TEXT, file_id=LONG, verdict=TEXT, missing_columns=TEXT)
+FILE_VERDICTS = schema_of(
+    feed=TEXT, file_id=LONG, file_name=TEXT, verdict=TEXT, missing_columns=TEXT
+)
 AUDIT_FINDINGS = schema_of(
     rule_name=TEXT,
     violations=LONG,

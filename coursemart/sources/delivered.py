@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from coursemart.functions.text import null_if_missing, whole
 from coursemart.operators import engagement, sales
 from coursemart.operators.columns import with_columns_once
-from coursemart.schemas import METRICS
+from coursemart.schemas import FILE_VERDICTS, METRICS
 from coursemart.sources.exports import SALES_ENCODING
 from coursemart.sources.json_documents import decode_record_list
 
 OK = "ok"
+ARRIVAL_ORDER = ("received_at", "file_name")
 
 SALES_FIELDS = (
     "id_transacao",
@@ -41,20 +42,17 @@ _FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 _LONG_FILE_RECORDS = 1_000
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def list_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` as ``file_id``, ``file_name``, ``received_at`` and ``file_bytes``."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.col("path").alias("file_name"),
-            F.col("modificationTime").alias("received_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    return _as_delivered(spark.read.format("binaryFile").load(path))
+
+
+def stream_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """`list_delivered_files` as a stream. A file counts once, so each needs a name of its own."""
+    return _as_delivered(spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(path))
 
 
 def parse_sales_files(files: DataFrame) -> DataFrame:
@@ -81,8 +79,8 @@ def parse_engagement_files(files: DataFrame) -> DataFrame:
 
 
 def file_verdicts(parsed: DataFrame, feed: str) -> DataFrame:
-    """One row for each parsed file: ``feed``, ``file_id``, ``verdict`` and ``missing_columns``."""
-    return parsed.select(F.lit(feed).alias("feed"), "file_id", "verdict", "missing_columns")
+    """The `FILE_VERDICTS` columns of each parsed file of that ``feed``."""
+    return parsed.withColumn("feed", F.lit(feed)).select(*FILE_VERDICTS.names)
 
 
 def skipped_files(parsed: DataFrame, feed: str) -> DataFrame:
@@ -110,6 +108,27 @@ def engagement_records(parsed: DataFrame) -> DataFrame:
     return _numbered_records(parsed).withColumns(values).drop("record")
 
 
+def as_sales_feed(parsed: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """`sales_records` with a ``seq`` that follows ``file_order``; each file is one delivery."""
+    seq = F.struct(*file_order, "record_no").alias("seq")
+    return sales_records(parsed).select(seq, F.col("file_id").alias("delivery_id"), *SALES_FIELDS)
+
+
+def as_engagement_feed(parsed: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """`engagement_records` with a ``seq`` that follows ``file_order``."""
+    seq = F.struct(*file_order, "record_no").alias("seq")
+    return engagement_records(parsed).select(seq, *ENGAGEMENT_FIELDS)
+
+
+def _as_delivered(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def _records_no_wider_than(width: Column) -> Column:
     """The pattern of a whole file whose quotes all close and whose records fit that many fields."""
     record = f"{_FIELD}(?:;{_FIELD}){{0,%d}}+{_RECORD_END}"

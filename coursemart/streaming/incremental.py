@@ -10,9 +10,11 @@ from coursemart.operators.versions import newer_than_stored
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import REPLAY_INSTANT, FactTable, Warehouse
-from coursemart.schemas import LONG, REFUSALS, SALE_KEY, SALES_FEED, TEXT, schema_of
+from coursemart.schemas import FILE_VERDICTS, REFUSALS, SALE_KEY, SALES_FEED, TEXT, schema_of
 from coursemart.session import checkpoint, in_parallel, new_work_folder
+from coursemart.sources import delivered
 from coursemart.sources.keyed import KeyedTable
+from coursemart.sources.published import LogTable
 from coursemart.sources.tables import read_feed, spread, stream_table
 from coursemart.streaming.job import StreamJob
 
@@ -50,28 +52,53 @@ class IncrementalLoad(StreamJob):
         spark, folder = self.spark, self.folder
         self.refusals = KeyedTable(spark, f"{folder}/refusals", REFUSALS, ["delivery_id"])
         self.findings = stages.findings_table(spark, folder)
-        positions = schema_of(id_transacao=TEXT, seq=LONG)
-        self._target = _InFeedOrder(
-            warehouse.target, KeyedTable(spark, f"{folder}/positions", positions, SALE_KEY)
-        )
+        self.last_summary: dict = {}
         self._warehouse = warehouse
         self._engagement = checkpoint(latest_engagement(engagement))
         self._run_instant = run_instant
 
+    def raw_sales(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The sales of a micro-batch, with ``seq`` and ``delivery_id``."""
+        return spread(batch)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = Feeds(spread(batch), self._engagement)
-        run = stages.RunTables(self.spark, f"{self.folder}/batches/{batch_id}", feeds)
+        sales = self.raw_sales(batch, batch_id)
+        folder = f"{self.folder}/batches/{batch_id}"
+        run = stages.RunTables(self.spark, folder, Feeds(sales, self._engagement))
+        target = _InFeedOrder(self._warehouse.target, self._positions(sales))
         stamp = stages.run_stamp(self._run_instant)
-        stages.refuse_invalid(feeds.sales, run)
-        stages.stage_sales(feeds.sales, run)
-        summary = stages.transform(run, self._engagement, self._warehouse, stamp)
-        summary |= stages.load(run, self._target)
+
+        summary = {"refused_invalid": stages.refuse_invalid(sales, run)}
+        summary["transacoes_extraidas"] = stages.stage_sales(sales, run)
+        summary |= stages.transform(run, self._engagement, self._warehouse, stamp)
+        summary |= stages.load(run, target)
         verdict, _ = in_parallel(
             self.spark,
-            lambda: stages.audit_target(self._target, self.findings),
+            lambda: stages.audit_target(target, self.findings),
             lambda: self.refusals.upsert(run.refusals(), batch_id),
         )
-        log.info("Batch %d: %s", batch_id, summary | verdict)
+        self.last_summary = summary | verdict
+        log.info("Batch %d: %s", batch_id, self.last_summary)
+
+    def _positions(self, sales: DataFrame) -> KeyedTable:
+        schema = schema_of(id_transacao=TEXT, seq=sales.schema["seq"].dataType)
+        return KeyedTable(self.spark, f"{self.folder}/positions", schema, SALE_KEY)
+
+
+class DroppedFilesLoad(IncrementalLoad):
+    """`IncrementalLoad` for `stream_delivered_files`: each sales CSV is one delivery.
+
+    The name of each file and the verdict on it are appended to ``files``.
+    """
+
+    @property
+    def files(self) -> LogTable:
+        return LogTable(self.spark, f"{self.folder}/files", FILE_VERDICTS)
+
+    def raw_sales(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = checkpoint(delivered.parse_sales_files(batch))
+        self.files.append(delivered.file_verdicts(parsed, "transactions"), batch_id)
+        return delivered.as_sales_feed(parsed, delivered.ARRIVAL_ORDER)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 
 from coursemart.cli import main
 from coursemart.plans.warehouse import Warehouse, fact_table
-from coursemart.schemas import FACT, HOLIDAY_LOOKUP
+from coursemart.schemas import FACT, FILE_VERDICTS, HOLIDAY_LOOKUP
+from coursemart.sources.published import LogTable
 from tests.catalog import DEFINED
 from tests.odd_tables import answers, fact, write_tables
 from tests.support import assert_matches_definition, tuples
@@ -68,6 +69,27 @@ def test_daily(run, deliver, target, mode):
     )
 
 
+def test_catching_up_loads_only_new_files(spark, run, target, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (tmp_path / "engagement.json").write_text(json.dumps(ENGAGEMENT))
+    options = (f"--sales={drop}", f"--engagement={tmp_path}/engagement.json")
+    (drop / "b.csv").write_text(SALES, encoding="latin-1")
+    (drop / "c.csv").write_text(SALES.replace("007", "008"), encoding="latin-1")
+    assert run("catch-up", *options)[1]["registros_carregados"] == 2
+
+    (drop / "a.csv").write_text(SALES.replace("Automação", "Redes"), encoding="latin-1")
+    (drop / "d.csv").write_text(SALES.replace("cep_cobranca", "cep"), encoding="latin-1")
+    assert run("catch-up", *options)[1]["registros_carregados"] == 1
+    assert tuples(target.read(), "id_transacao", "curso", "horas_assistidas") == [
+        ("007", "Redes", 6.5),
+        ("008", "Automação", 6.5),
+    ]
+    files = LogTable(spark, f"{tmp_path}/warehouse/incremental/files", FILE_VERDICTS).read()
+    verdicts = [verdict for _, verdict in tuples(files, "file_name", "verdict")]
+    assert verdicts == ["ok", "ok", "ok", "missing_columns"]
+
+
 def test_a_report_can_be_loaded_elsewhere(spark, run, deliver, target, tmp_path):
     _, summary = run("daily", *deliver(SALES))
     status, loaded = run("load", f"--reports={summary['report_location']}", warehouse="other")

@@ -13,7 +13,7 @@ from coursemart.models.behaviour import predict_dropout, predict_repurchase
 from coursemart.models.completion import impute_completion
 from coursemart.models.forecast import forecast_daily_sales
 from coursemart.models.offers import PRIOR_MOVES, RECENT_COURSES, recommend_courses
-from coursemart.models.segments import FEATURES, student_segments
+from coursemart.models.segments import FEATURES, segment_students, student_segments
 from coursemart.schemas import STUDENT, STUDENT_MONTH
 from tests.odd_tables import fact, observation, sale, write_tables
 from tests.support import SPLIT_SMALL_KEYS, defined, settings, stored_rows, tuples
@@ -86,6 +86,14 @@ def test_segments(spark, sample, tmp_path):
     np.testing.assert_allclose(saved["centres"], means, atol=0.05)
 
 
+def test_a_feature_that_all_students_share_is_zero(spark, tmp_path):
+    lifetimes = spark.range(1000, numPartitions=23).selectExpr(
+        f"string(id) AS {STUDENT}", "2 AS sale_count", "80.5 AS total_spent", "id AS total_hours"
+    )
+    students = segment_students(lifetimes, 5, str(tmp_path))
+    assert set(tuples(students, "z_sales", "z_spent")) == {(0.0, 0.0)}
+
+
 def test_dropout(spark, sample, without_future, tmp_path):
     scored = predict_dropout(spark, sample, str(tmp_path)).toPandas()
     months = defined("dated_engagement", sample).to_pandas().query("horas_assistidas > 0")
