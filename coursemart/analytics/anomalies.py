@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.operators.joins import join_lookup
 from coursemart.operators.medians import medians
-from coursemart.session import checkpoint
+from coursemart.session import checkpoint, measured
 
 # The combinations of published values by which a student might be recognised.
 EXPOSURES = {
@@ -46,7 +46,7 @@ def outlying_amounts(sales: DataFrame, factor: int) -> DataFrame:
     )
     valor, median = F.col("valor"), F.col("median_valor")
     direction = F.when(valor * factor < median, "low").when(valor > median * factor, "high")
-    judged = join_lookup(charges, usual, ["curso"]).withColumn("direction", direction)
+    judged = join_lookup(charges, measured(usual), ["curso"]).withColumn("direction", direction)
     return judged.dropna(subset="direction")
 
 

@@ -33,9 +33,9 @@ def parse_amount(text: Column) -> Column:
     """
     comma, point = F.lit(","), F.lit(".")
     usual = F.replace(F.replace(text, F.lit("R$ ")), comma, point).try_cast(AMOUNT)
-    bare = F.replace(F.replace(text, F.lit("R$")), F.lit(" "))
-    plain = F.when(text.contains(","), F.replace(F.replace(bare, point), comma, point))
-    general = parse_decimal(trim_spaces(plain.otherwise(bare)), AMOUNT)
+    bare = trim_spaces(F.replace(F.replace(text, F.lit("R$")), F.lit(" ")))
+    with_point = F.replace(F.replace(bare, point), comma, point)
+    general = parse_decimal(F.when(text.contains(","), with_point).otherwise(bare), AMOUNT)
     return F.when(text.rlike(_USUAL_AMOUNT), usual).otherwise(general)
 
 

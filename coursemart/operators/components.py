@@ -5,13 +5,11 @@ needs O(log^2 n) passes however long the chains are, and never adds edges. Each
 per node and a many-to-one join, so a hub's neighbours are never gathered in one place.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.operators.joins import join_lookup
-from coursemart.session import new_work_folder
+from coursemart.session import measured
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,16 +18,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves are not listed. Every pass is written to the shared folder, which cuts the
     lineage and, unlike a checkpoint, also resets Spark's ever-growing size estimates.
     """
-    spark = links.sparkSession
-    folder = new_work_folder(spark, "components")
     ends = links.columns
-    edges = _distinct_edges(links.select(F.greatest(*ends), F.least(*ends)))
-    for step in count():
-        edges.write.parquet(f"{folder}/{step}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
-        if _forms_stars(edges):
-            return edges.toDF("node", "root")
-        edges = _small_star(_large_star(edges))
+    edges = measured(_distinct_edges(links.select(F.greatest(*ends), F.least(*ends))))
+    while not _forms_stars(edges):
+        edges = measured(_small_star(_large_star(edges)))
+    return edges.toDF("node", "root")
 
 
 def _distinct_edges(pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursemart.operators.joins import join_lookup
-from coursemart.session import checkpoint
+from coursemart.session import checkpoint, measured
 
 HOT_KEY_ROWS_SETTING = "spark.coursemart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -39,7 +39,7 @@ class Sequences:
         """
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         rows = checkpoint(rows)
-        hot = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+        hot = measured(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
         if hot.isEmpty():
             return cls(tuple(keys), tuple(order), rows, None)
         sliced = (

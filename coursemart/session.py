@@ -71,6 +71,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """`checkpoint` as a Parquet table, so that Spark plans with its true size, not an estimate.
+
+    If ``rows`` turn out small, a join with them then spares the other side its shuffle.
+    """
+    path = new_work_folder(rows.sparkSession, "measured")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions of one block; lost parts are recomputed."""

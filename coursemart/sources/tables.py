@@ -7,8 +7,6 @@ from pyspark.sql.types import StructType
 from coursemart.session import checkpoint
 from coursemart.sources.published import empty_table
 
-_WORTHWHILE_SPEED_UP = 4
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns it was stored with, so that jobs can check them."""
@@ -21,8 +19,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of whole files that are about to be parsed; see `spread`."""
-    return spread(read_table(spark, data_dir, name), "file_id")
+    """An input table of whole files that are about to be parsed; see `spread_files`."""
+    return spread_files(read_table(spark, data_dir, name))
 
 
 def read_cache(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
@@ -39,14 +37,23 @@ def read_cache(spark: SparkSession, data_dir: str, name: str, schema: StructType
         return empty_table(spark, schema)
 
 
-def spread(scan: DataFrame, unique_column: str = "seq") -> DataFrame:
+def spread(records: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has so few splits that most of them would idle.
 
     Parsing text costs several times as much as moving it, and a day's delivery is often a single
     file. A large input has enough splits and is not shuffled.
     """
+    return _spread(records, "seq", enough_splits_per_core=0.25)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """`spread` for whole files. Their row groups are so large that most small splits get none."""
+    return _spread(files, "file_id", enough_splits_per_core=1)
+
+
+def _spread(scan: DataFrame, unique_column: str, enough_splits_per_core: float) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * _WORTHWHILE_SPEED_UP > cores:
+    if scan.rdd.getNumPartitions() > cores * enough_splits_per_core:
         return scan
     return scan.repartition(cores, unique_column)
 

@@ -9,7 +9,7 @@ from coursemart.schemas import DELIVERED_FILES, LONG, STAGED_SALES, TEXT, schema
 from coursemart.session import checkpoint, new_work_folder
 from coursemart.sources.delivered import OK, parse_sales_files, sales_records
 from coursemart.sources.published import LogTable
-from coursemart.sources.tables import spread, stream_table
+from coursemart.sources.tables import spread_files, stream_table
 from coursemart.streaming.job import StreamJob
 
 LEDGER = schema_of(
@@ -34,7 +34,7 @@ class FileIntake(StreamJob):
         self.ledger = LogTable(spark, f"{folder}/ledger", LEDGER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = spread(batch, "file_id").join(self.ledger.read(), "file_id", "left_anti")
+        unseen = spread_files(batch).join(self.ledger.read(), "file_id", "left_anti")
         parsed = checkpoint(parse_sales_files(unseen.select("file_id", "file_bytes")))
         records = checkpoint(check_sales(sales_records(parsed)).drop("raw"))
         entries = checkpoint(_ledger_entries(parsed, records))
