@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.identifiers import mask_standard_tax_id
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.operators.medians import medians
 from coursemart.session import checkpoint, measured
 
@@ -32,7 +32,8 @@ def double_charges(sales: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        join_lookup(charges, groups, alike, "inner")
+        SaltedJoin.fitted_to(charges, alike)
+        .join(charges, groups, "inner", row_id="id_transacao")
         .where(F.col("id_transacao") != F.col("first_id"))
         .select("id_transacao", "first_id", "group_size", "data_transacao", "valor")
     )

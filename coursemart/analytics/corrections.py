@@ -7,9 +7,9 @@ from coursemart.functions.dates import month_number, month_of, utc_day
 from coursemart.functions.numbers import total
 from coursemart.operators.as_of import join_as_of
 from coursemart.operators.components import component_roots
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.operators.versions import keep_latest
-from coursemart.schemas import AMOUNT, METRICS, SALE_KEY, STUDENT_MONTH
+from coursemart.schemas import AMOUNT, METRICS, SALE_KEY, STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
 
 
@@ -93,22 +93,23 @@ def restatements(records: DataFrame) -> DataFrame:
 
 def linked_tax_ids(records: DataFrame) -> DataFrame:
     """Group the taxpayer ids that are tied, directly or in a chain, by sharing a sale id."""
-    buyers = checkpoint(records.select(*SALE_KEY, "cpf_padronizado").distinct())
+    buyers = checkpoint(records.select(*SALE_KEY, STUDENT).distinct())
     # Linking each id to its sale's smallest one connects them all without listing every pair.
     smallest = (
         buyers.groupBy(*SALE_KEY)
-        .agg(F.min("cpf_padronizado").alias("smallest"), F.count("*").alias("buyers"))
+        .agg(F.min(STUDENT).alias("smallest"), F.count("*").alias("buyers"))
         .where(F.col("buyers") > 1)
     )
-    links = join_lookup(buyers, smallest, SALE_KEY, "inner").select("cpf_padronizado", "smallest")
-    roots = component_roots(links).toDF("cpf_padronizado", "group_id")
+    by_sale = SaltedJoin.fitted_to(buyers, SALE_KEY)
+    links = by_sale.join(buyers, smallest, "inner", row_id=STUDENT).select(STUDENT, "smallest")
+    roots = component_roots(links).toDF(STUDENT, "group_id")
     others = roots.groupBy("group_id").count()
     members = (
-        buyers.select("cpf_padronizado")
+        buyers.select(STUDENT)
         .distinct()
-        .join(roots, "cpf_padronizado", "left")
-        .withColumn("group_id", F.coalesce("group_id", "cpf_padronizado"))
+        .join(roots, STUDENT, "left")
+        .withColumn("group_id", F.coalesce("group_id", STUDENT))
     )
     return join_lookup(members, others, ["group_id"]).select(
-        "cpf_padronizado", "group_id", (F.zeroifnull("count") + 1).alias("group_size")
+        STUDENT, "group_id", (F.zeroifnull("count") + 1).alias("group_size")
     )

@@ -7,9 +7,10 @@ from coursemart.functions.dates import is_real_month, month_number, month_of
 from coursemart.functions.identifiers import standard_tax_id
 from coursemart.functions.numbers import parse_metric
 from coursemart.operators.columns import default_columns, require_columns, with_columns_once
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.versions import keep_latest
 from coursemart.schemas import METRICS, STAGED_ENGAGEMENT, STUDENT_MONTH
+from coursemart.session import checkpoint
 
 REQUIRED = ("cpf_aluno", "mes_referencia")
 
@@ -37,7 +38,7 @@ def latest_engagement(feed: DataFrame) -> DataFrame:
 
 def discarded_observations(feed: DataFrame) -> DataFrame:
     """The observations that `latest_engagement` drops: ``seq``, ``reason`` and ``kept_seq``."""
-    observations = standardize_engagement(feed).select("seq", *STUDENT_MONTH)
+    observations = checkpoint(standardize_engagement(feed).select("seq", *STUDENT_MONTH))
     kept = observations.dropna().groupBy(*STUDENT_MONTH).agg(F.max("seq").alias("kept_seq"))
     reason = (
         F.when(F.col("cpf_padronizado").isNull(), "bad_tax_id")
@@ -45,7 +46,8 @@ def discarded_observations(feed: DataFrame) -> DataFrame:
         .otherwise("superseded")
     )
     return (
-        join_lookup(observations, kept, STUDENT_MONTH)
+        SaltedJoin.fitted_to(observations, STUDENT_MONTH)
+        .join(observations, kept)
         .where(~F.col("seq").eqNullSafe(F.col("kept_seq")))
         .select("seq", reason.alias("reason"), "kept_seq")
     )

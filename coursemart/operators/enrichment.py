@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import parse_iso_date
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.functions.text import names_where
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
+from coursemart.session import in_parallel
 
 
 def _sale_year() -> Column:
@@ -21,15 +22,20 @@ def lookup_keys(sales: DataFrame, *others: Column | str) -> DataFrame:
     return sales.select(F.col("cep_cobranca").alias("cep"), _sale_year().alias("ano"), *others)
 
 
-def add_engagement(sales: DataFrame, engagement: DataFrame) -> DataFrame:
+def add_engagement(
+    sales: DataFrame, engagement: DataFrame, by_student: SaltedJoin | None = None
+) -> DataFrame:
     """Add the metrics of the buyer's month, or nulls, from one row per student and month."""
-    return join_lookup(sales, engagement.select(*STUDENT_MONTH, *METRICS), STUDENT_MONTH)
+    by_student = by_student or SaltedJoin.fitted_to(sales, STUDENT_MONTH)
+    return by_student.join(sales, engagement.select(*STUDENT_MONTH, *METRICS))
 
 
-def add_location(sales: DataFrame, postal_lookup: DataFrame) -> DataFrame:
+def add_location(
+    sales: DataFrame, postal_lookup: DataFrame, by_code: SaltedJoin | None = None
+) -> DataFrame:
     """Add the city, state and district of the billing code, or nulls."""
-    locations = postal_lookup.select(F.col("cep").alias("cep_cobranca"), *LOCATION)
-    return join_lookup(sales, locations, ["cep_cobranca"])
+    by_code = by_code or SaltedJoin.fitted_to(sales, ["cep_cobranca"])
+    return by_code.join(sales, postal_lookup.select(F.col("cep").alias("cep_cobranca"), *LOCATION))
 
 
 def holiday_calendar(holiday_lookup: DataFrame) -> DataFrame:
@@ -88,6 +94,14 @@ def enrich_sales(
     holiday_lookup: DataFrame,
     run_instant: datetime,
 ) -> DataFrame:
-    """Turn each cleaned sale into exactly one report row."""
-    located = add_location(add_engagement(sales, engagement), postal_lookup)
+    """Turn each cleaned sale into exactly one report row.
+
+    ``sales`` are first searched for hot keys, so they should be stored or checkpointed.
+    """
+    by_student, by_code = in_parallel(
+        sales.sparkSession,
+        lambda: SaltedJoin.fitted_to(sales, STUDENT_MONTH),
+        lambda: SaltedJoin.fitted_to(sales, ["cep_cobranca"]),
+    )
+    located = add_location(add_engagement(sales, engagement, by_student), postal_lookup, by_code)
     return mask_and_stamp(add_holiday_flag(located, holiday_lookup), run_instant)

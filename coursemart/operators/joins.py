@@ -1,15 +1,28 @@
-"""The many-to-one join behind every enrichment."""
+"""The many-to-one joins behind every enrichment."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS_SETTING = "spark.coursemart.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
+_SALTS = 1_024
+_MOST_SALTED_KEYS = 500
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """A key is hot if it has more rows than this."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be very hot, with a ``lookup`` that is unique on ``keys``.
+    """Join ``rows``, in which a key may be hot, with a ``lookup`` that is unique on ``keys``.
 
     A null key matches a null key. There is no broadcast hint, because lookups grow with the data:
     Spark broadcasts one only when its measured size allows. Otherwise adaptive execution splits
@@ -22,3 +35,34 @@ def join_lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+@dataclass(frozen=True)
+class SaltedJoin:
+    """`join_lookup` for keys that are expected to be hot, such as a reseller's.
+
+    Adaptive execution splits only partitions that pass the session's thresholds. This join always
+    deals out the rows of the hottest keys, and repeats their lookup rows to match. Any further hot
+    key has under 0.2% of the rows, and is left to adaptive execution.
+    """
+
+    keys: Sequence[str]
+    hot_hashes: Sequence[int]
+
+    @classmethod
+    def fitted_to(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Find the hot keys with one pass over ``rows``, which should be cheap to read."""
+        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("rows"))
+        hot = counts.where(F.col("rows") > hot_key_rows(rows.sparkSession))
+        return cls(keys, [key.hash for key in hot.orderBy(F.desc("rows")).take(_MOST_SALTED_KEYS)])
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "left", row_id: str = "seq"
+    ) -> DataFrame:
+        """Join with a salt from column ``row_id``, so that a retried task deals rows alike."""
+        if not self.hot_hashes:
+            return join_lookup(rows, lookup, self.keys, how)
+        salts = F.when(F.xxhash64(*self.keys).isin(*self.hot_hashes), _SALTS).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_lookup(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")

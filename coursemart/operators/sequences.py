@@ -13,12 +13,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import hot_key_rows, join_lookup
 from coursemart.session import checkpoint, measured
 
-HOT_KEY_ROWS_SETTING = "spark.coursemart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
 _Aggregate = Callable[[Column], Column]
 
 
@@ -37,7 +34,7 @@ class Sequences:
 
         A key is hot if it has more rows than the setting ``spark.coursemart.hotKeyRows`` allows.
         """
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        limit = hot_key_rows(rows.sparkSession)
         rows = checkpoint(rows)
         hot = measured(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
         if hot.isEmpty():
@@ -82,8 +79,10 @@ class Sequences:
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
         sliced = checkpoint(self.sliced)
+        slice_keys = (*self.keys, "_slice")
         overall = sliced.groupBy(*self.keys).agg(aggregate.alias(name))
-        return replace(self, ordinary=ordinary, sliced=join_lookup(sliced, overall, self.keys))
+        of_slices = join_lookup(sliced.select(*slice_keys).distinct(), overall, self.keys)
+        return replace(self, ordinary=ordinary, sliced=join_lookup(sliced, of_slices, slice_keys))
 
     def _with_neighbour(self, name: str, columns: Sequence[str], backwards: bool) -> Self:
         at_edge = F.min_by if backwards else F.max_by

@@ -53,8 +53,8 @@ def run_with_quarantine(
 
 def _judge_rows(feeds: Feeds, warehouse: Warehouse, stamp: datetime) -> DataFrame:
     """Every sale as a fact row; one that cannot be loaded has a ``reason`` and its ``raw`` text."""
-    checked = check_sales(feeds.sales)
     engagement = latest_engagement(feeds.engagement)
+    checked = checkpoint(check_sales(feeds.sales))
     needed = checkpoint(lookup_keys(valid_sales(checked)).distinct())
     postal, holidays = stages.refresh_lookups(warehouse, needed)
     marked = mark_unresolved(checked, postal.failed, holidays.failed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.identifiers import mask_tax_id, redact_tax_ids
 from coursemart.operators.audit import exposes_tax_id, misflagged_holidays
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.plans import stages
 from coursemart.plans.loading import load_reports
 from coursemart.plans.warehouse import FactTable, cached_postal_lookup, copy_of_fact_table
@@ -43,7 +43,8 @@ def backfill_locations(target: FactTable, postal: Lookup) -> DataFrame:
     unlocated = target.read().where(F.coalesce(*LOCATION).isNull()).drop(*LOCATION)
     entries = postal.refresh(unlocated.select(F.col("cep_cobranca").alias("cep"))).entries
     located = entries.dropna("all", subset=LOCATION).withColumnRenamed("cep", "cep_cobranca")
-    return _apply(target, join_lookup(unlocated, located, ["cep_cobranca"], "inner"))
+    by_code = SaltedJoin.fitted_to(unlocated, ["cep_cobranca"])
+    return _apply(target, by_code.join(unlocated, located, "inner", row_id="id_transacao"))
 
 
 def correct_holiday_flags(target: FactTable, holidays: DataFrame) -> DataFrame:

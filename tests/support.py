@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.definitions import sql_definition
-from coursemart.operators.sequences import HOT_KEY_ROWS_SETTING
+from coursemart.operators.joins import HOT_KEY_ROWS_SETTING
 
 # Settings under which even tiny keys count as hot, and are really cut into several slices.
 SPLIT_SMALL_KEYS = {HOT_KEY_ROWS_SETTING: 6, "spark.sql.adaptive.coalescePartitions.enabled": False}

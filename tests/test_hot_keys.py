@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from coursemart.operators import joins
 from coursemart.operators.as_of import join_as_of
 from coursemart.operators.components import component_roots
 from coursemart.operators.medians import medians
@@ -70,6 +71,18 @@ def test_sequences(spark):
     assert tuples(result, *columns) == sorted(expected)
 
 
+@pytest.mark.usefixtures("either_way")
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join(spark, how, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_SALTED_KEYS", 2)
+    rows, names = _rows(6), {"hot": "a", None: "b", "k1": "c", "unused": "d"}
+    table = spark.createDataFrame(rows, "key string, seq int, value int")
+    lookup = spark.createDataFrame(list(names.items()), "key string, name string")
+    joined = joins.SaltedJoin.fitted_to(table, ["key"]).join(table, lookup, how)
+    expected = [(seq, names.get(key)) for key, seq, _ in rows if how == "left" or key in names]
+    assert tuples(joined, "seq", "name") == sorted(expected)
+
+
 @pytest.mark.usefixtures("either_way")
 def test_medians(spark):
     rows = _rows(2)

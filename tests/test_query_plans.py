@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.operators.enrichment import add_engagement
+from coursemart.operators.joins import HOT_KEY_ROWS_SETTING
 from coursemart.operators.versions import keep_latest
 from coursemart.plans import cleaning, loading
 from coursemart.schemas import METRICS, STUDENT_MONTH
@@ -14,14 +15,14 @@ from tests.support import settings
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
-# No side is small enough to broadcast, and a few kilobytes make a partition large.
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": 32,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+NO_BROADCASTS = {"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": -1}
+# A few kilobytes make a partition large enough to split.
+ADAPTIVE_SPLITS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
+SALT_ALONE = {HOT_KEY_ROWS_SETTING: 1000, "spark.sql.adaptive.enabled": False}
 
 
 @pytest.fixture
@@ -60,7 +61,8 @@ def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, plan_of):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_the_sales_of_a_hot_student_are_joined_in_many_tasks(spark, plan_of):
+@pytest.mark.parametrize("splitting", [ADAPTIVE_SPLITS, SALT_ALONE], ids=["adaptive", "salted"])
+def test_the_sales_of_a_hot_student_are_joined_in_many_tasks(spark, splitting):
     seq = F.col("id")
     rows = spark.range(90_000, numPartitions=8).select(
         seq.alias("seq"),
@@ -68,9 +70,8 @@ def test_the_sales_of_a_hot_student_are_joined_in_many_tasks(spark, plan_of):
         F.lit("2024-03").alias("mes_referencia"),
     )
     engagement = keep_latest(rows.withColumns(dict.fromkeys(METRICS, F.col("seq"))), STUDENT_MONTH)
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, NO_BROADCASTS | splitting):
         joined = add_engagement(rows, engagement).withColumn("task", F.spark_partition_id())
         hot = joined.toPandas().query("cpf_padronizado == '0'")
-    assert "skew=true" in plan_of(joined)
-    assert set(hot.horas_assistidas) == {89_997}
+    assert hot.horas_assistidas.tolist() == [89_997] * 30_000
     assert hot.task.value_counts().max() <= len(hot) / 4
