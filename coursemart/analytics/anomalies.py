@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.identifiers import mask_standard_tax_id
-from coursemart.operators.joins import SaltedJoin, join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.medians import medians
 from coursemart.session import checkpoint, measured
 
@@ -47,8 +47,9 @@ def outlying_amounts(sales: DataFrame, factor: int) -> DataFrame:
     )
     valor, median = F.col("valor"), F.col("median_valor")
     direction = F.when(valor * factor < median, "low").when(valor > median * factor, "high")
-    judged = join_lookup(charges, measured(usual), ["curso"]).withColumn("direction", direction)
-    return judged.dropna(subset="direction")
+    by_course = SaltedJoin.fitted_to(charges, ["curso"])
+    with_median = by_course.join(charges, measured(usual), row_id="id_transacao")
+    return with_median.withColumn("direction", direction).dropna(subset="direction")
 
 
 def anonymity_groups(sales: DataFrame) -> DataFrame:

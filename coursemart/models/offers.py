@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.models.scoring import new_model_folder, record_evaluation
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.operators.sequences import Sequences
 from coursemart.plans.cleaning import sales_in_force
 from coursemart.schemas import INT, STUDENT, TEXT, schema_of
-from coursemart.session import checkpoint, in_parallel
+from coursemart.session import checkpoint, in_parallel, measured
 from coursemart.sources.published import PublishedTable
 
 OFFERS = schema_of(cpf_padronizado=TEXT, offer_rank=INT, curso=TEXT)
@@ -46,16 +46,18 @@ class Recommender:
             .with_overall("anchors", F.collect_list(if_recent))
             .rows()
         )
-        self._popular, self._related = in_parallel(
+        self._popular, self._related, self._by_place = in_parallel(
             history.sparkSession,
-            lambda: checkpoint(self._rank_by_buyers()),
-            lambda: checkpoint(self._rank_by_affinity()),
+            lambda: measured(self._rank_by_buyers()),
+            lambda: measured(self._rank_by_affinity()),
+            lambda: SaltedJoin.fitted_to(self._places(), ["place"]),
         )
 
     def offers(self) -> DataFrame:
         """The best courses that each student lacks, with ``offer_rank`` from 1."""
         places = self._places().select(STUDENT, "place", F.explode("anchors").alias("anchor"))
-        related = join_lookup(places, self._related, ["anchor", "place"], "inner")
+        by_anchor = SaltedJoin.fitted_to(places, ["anchor", "place"])
+        related = by_anchor.join(places, self._related, "inner", row_id=STUDENT)
         return self._best(related.drop("anchor").unionByName(self._popular_candidates()))
 
     def most_bought_offers(self) -> DataFrame:
@@ -104,7 +106,8 @@ class Recommender:
         return self._owned.select(STUDENT, "anchors", places)
 
     def _popular_candidates(self) -> DataFrame:
-        candidates = join_lookup(self._places().drop("anchors"), self._popular, ["place"], "inner")
+        places = self._places().drop("anchors")
+        candidates = self._by_place.join(places, self._popular, "inner", row_id=STUDENT)
         return candidates.withColumn("score", -F.col("place").cast("double"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:

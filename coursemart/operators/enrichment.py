@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import parse_iso_date
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.functions.text import names_where
-from coursemart.operators.joins import SaltedJoin, join_lookup
+from coursemart.operators.joins import SaltedJoin, broadcast_if_few, join_lookup
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
 from coursemart.session import in_parallel
 
@@ -72,7 +72,7 @@ def mark_unresolved(
     marked = sales.withColumn("_year", _sale_year()).join(F.broadcast(years), "_year", "left")
     unresolved = {"data_transacao": F.col("_no_year"), "cep_cobranca": F.col("_no_code")}
     return (
-        join_lookup(marked, codes, ["cep_cobranca"])
+        join_lookup(marked, broadcast_if_few(codes, codes.count()), ["cep_cobranca"])
         .withColumn("unresolved", names_where(unresolved))
         .drop("_year", "_no_year", "_no_code")
     )

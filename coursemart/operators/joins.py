@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.coursemart.hotKeyRows"
@@ -12,11 +12,27 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SALTS = 1_024
 _MOST_SALTED_KEYS = 500
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """A key is hot if it has more rows than this."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``key_hash`` and the count of ``rows`` of each key with more than the setting allows.
+
+    A key that merely shares the hash of a hot one is treated as hot too, which does no harm.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    counts = rows.groupBy(key_hash(keys).alias("key_hash")).agg(F.count("*").alias("rows"))
+    return counts.where(F.col("rows") > limit)
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """Eight bytes that stand for a key of any length."""
+    return F.xxhash64(*keys)
+
+
+def broadcast_if_few(short_keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` keys of a few bytes each for broadcasting, unless they are too many."""
+    return F.broadcast(short_keys) if count <= _MOST_BROADCAST_KEYS else short_keys
 
 
 def join_lookup(
@@ -52,17 +68,18 @@ class SaltedJoin:
     @classmethod
     def fitted_to(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Find the hot keys with one pass over ``rows``, which should be cheap to read."""
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("rows"))
-        hot = counts.where(F.col("rows") > hot_key_rows(rows.sparkSession))
-        return cls(keys, [key.hash for key in hot.orderBy(F.desc("rows")).take(_MOST_SALTED_KEYS)])
+        hottest = hot_keys(rows, keys).orderBy(F.desc("rows")).take(_MOST_SALTED_KEYS)
+        return cls(keys, [key.key_hash for key in hottest])
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "left", row_id: str = "seq"
     ) -> DataFrame:
         """Join with a salt from column ``row_id``, so that a retried task deals rows alike."""
+        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
+            raise TypeError(f"The keys {self.keys} must have the same types to hash alike")
         if not self.hot_hashes:
             return join_lookup(rows, lookup, self.keys, how)
-        salts = F.when(F.xxhash64(*self.keys).isin(*self.hot_hashes), _SALTS).otherwise(1)
+        salts = F.when(key_hash(self.keys).isin(*self.hot_hashes), _SALTS).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_lookup(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import broadcast_if_few, join_lookup
 from coursemart.schemas import FACT
 
 INVALID = "invalid"
@@ -33,6 +33,7 @@ def refused_deliveries(
     )
 
 
-def without_refused(rows: DataFrame, refusals: DataFrame) -> DataFrame:
+def without_refused(rows: DataFrame, refusals: DataFrame, refusal_count: int) -> DataFrame:
     """The rows of the deliveries that were not refused."""
-    return join_lookup(rows, refusals.select("delivery_id"), ["delivery_id"], "left_anti")
+    refused = broadcast_if_few(refusals.select("delivery_id"), refusal_count)
+    return join_lookup(rows, refused, ["delivery_id"], "left_anti")

@@ -13,8 +13,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import hot_key_rows, join_lookup
-from coursemart.session import checkpoint, measured
+from coursemart.operators.joins import broadcast_if_few, hot_keys, join_lookup, key_hash
+from coursemart.session import checkpoint
 
 _Aggregate = Callable[[Column], Column]
 
@@ -34,17 +34,18 @@ class Sequences:
 
         A key is hot if it has more rows than the setting ``spark.coursemart.hotKeyRows`` allows.
         """
-        limit = hot_key_rows(rows.sparkSession)
         rows = checkpoint(rows)
-        hot = measured(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-        if hot.isEmpty():
+        hot = checkpoint(hot_keys(rows, keys).select("key_hash"))
+        hot_count = hot.count()
+        if not hot_count:
             return cls(tuple(keys), tuple(order), rows, None)
+        hot, is_hot = broadcast_if_few(hot, hot_count), key_hash(keys) == F.col("key_hash")
         sliced = (
-            join_lookup(rows, hot, keys, "left_semi")
+            rows.join(hot, is_hot, "left_semi")
             .repartitionByRange(*keys, *order)
             .withColumn("_slice", F.spark_partition_id())
         )
-        return cls(tuple(keys), tuple(order), join_lookup(rows, hot, keys, "left_anti"), sliced)
+        return cls(tuple(keys), tuple(order), rows.join(hot, is_hot, "left_anti"), sliced)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

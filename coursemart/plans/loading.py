@@ -13,7 +13,7 @@ from coursemart.operators.versions import changed_columns, keep_latest
 from coursemart.plans import stages
 from coursemart.plans.warehouse import FactTable, copy_of_fact_table
 from coursemart.schemas import FACT, REFUSALS, SALE_KEY
-from coursemart.session import cached, checkpoint, measured, new_work_folder, runs_in_one_process
+from coursemart.session import cached, checkpoint, new_work_folder, runs_in_one_process
 from coursemart.sources.database import DatabaseTable
 from coursemart.sources.published import PublishedTable
 from coursemart.sources.report_csv import CsvExport
@@ -82,8 +82,8 @@ def database_load_job(spark: SparkSession, data_dir: str, work_dir: str | None =
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `load_job` would do to each sale it takes: insert, update or only stamp it again."""
     conformed = checkpoint(_as_deliveries(read_feed(spark, data_dir, "pending_report")))
-    refused = measured(refused_deliveries(conformed, "bad_columns", refusals.BAD_VALUE))
-    incoming = keep_latest(without_refused(conformed, refused), SALE_KEY)
+    refused = checkpoint(refused_deliveries(conformed, "bad_columns", refusals.BAD_VALUE))
+    incoming = keep_latest(without_refused(conformed, refused, refused.count()), SALE_KEY)
     compared = [name for name in FACT.names if name not in (*SALE_KEY, "data_processamento_utc")]
     stored = read_table(spark, data_dir, "fato_vendas").select(
         *SALE_KEY, F.struct(*compared).alias("old")

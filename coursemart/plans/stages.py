@@ -117,7 +117,7 @@ def refuse_invalid(feed: DataFrame, run: RunTables) -> int:
 
 def stage_sales(feed: DataFrame, run: RunTables) -> int:
     """Stage the deliveries that `refuse_invalid` let through, and return their count of rows."""
-    return run.sales.replace(without_refused(clean_sales(feed), run.invalid.read()))
+    return run.sales.replace(_accepted(clean_sales(feed), run.invalid))
 
 
 def refresh_lookups(warehouse: Warehouse, needed: DataFrame) -> list[Refresh]:
@@ -140,7 +140,7 @@ def transform(
     held_back = run.unresolved.replace(
         refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED)
     )
-    accepted = without_refused(sales, run.unresolved.read())
+    accepted = _accepted(sales, run.unresolved)
     reported = run.report.replace(
         enrich_sales(accepted, engagement, postal.entries, holidays.entries, run_instant)
     )
@@ -166,7 +166,7 @@ def load_conformed(
 ) -> dict:
     """Record the deliveries with ``bad_columns``, and upsert each id's last row among the rest."""
     refusal_count = refused.replace(refused_deliveries(conformed, "bad_columns", reason))
-    accepted = without_refused(conformed, refused.read()).select("seq", *FACT.names)
+    accepted = _accepted(conformed, refused).select("seq", *FACT.names)
     _, loaded = in_parallel(
         conformed.sparkSession,
         lambda: target.upsert(keep_latest(accepted, SALE_KEY)),
@@ -185,3 +185,7 @@ def audit_target(target: FactTable, findings: PublishedTable) -> dict:
         "ids_distintos": recorded[0].distinct_ids,
         "broken_rule": broken.rule_name if broken else None,
     }
+
+
+def _accepted(rows: DataFrame, refused: PublishedTable) -> DataFrame:
+    return without_refused(rows, refused.read(), refused.stored_rows())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemart.operators.versions import keep_latest, upsert, with_keys, without_keys
-from coursemart.sources.published import Part, PublishedTable
+from coursemart.sources.published import Part, PublishedTable, size_of
 
 
 class KeyedTable(PublishedTable):
@@ -42,7 +42,7 @@ class KeyedTable(PublishedTable):
             return
         history, recent = _history_and_recent(self._current_parts())
         recent.append(self._write(rows))
-        if _size(recent) >= self.FOLD_SHARE * _size(history):
+        if size_of(recent) >= self.FOLD_SHARE * size_of(history):
             history, recent = self._folded(history, recent), []
         elif len(recent) > self.MOST_RECENT_PARTS:
             recent = [self._merged(recent)]
@@ -102,7 +102,3 @@ class KeyedTable(PublishedTable):
 def _history_and_recent(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
     history = [part for part in parts if not part.overrides]
     return history, [part for part in parts if part.overrides]
-
-
-def _size(parts: Sequence[Part]) -> int:
-    return sum(part.rows for part in parts)

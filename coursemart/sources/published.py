@@ -42,6 +42,11 @@ class Commit:
     batch_id: int | None
 
 
+def size_of(parts: Sequence[Part]) -> int:
+    """The number of rows in ``parts``."""
+    return sum(part.rows for part in parts)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -74,6 +79,10 @@ class PublishedTable:
             return empty_table(self.spark, self.schema)
         return self._initial.select(*self.schema.names)
 
+    def stored_rows(self) -> int:
+        """How many rows the current data folders hold. This reads no data."""
+        return size_of(self._current_parts())
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make ``rows`` the whole table, and return how many were written."""
         if self.has_batch(batch_id):
@@ -113,7 +122,7 @@ class PublishedTable:
         reader = self.spark.read.schema(commit.schema).option("ignoreCorruptFiles", True)
         stored = reader.parquet(f"{self.path}/{folders}", pathGlobFilter="*.parquet")
         readable, _ = stored.agg(F.count("*"), F.max(F.xxhash64(*stored.columns))).first()
-        return readable == sum(part.rows for part in commit.parts)
+        return readable == size_of(commit.parts)
 
     def _save(self, rows: DataFrame, location: str) -> None:
         rows.write.parquet(location)

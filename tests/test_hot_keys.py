@@ -83,6 +83,12 @@ def test_salted_join(spark, how, monkeypatch):
     assert tuples(joined, "seq", "name") == sorted(expected)
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
+    wide = spark.range(3)
+    with pytest.raises(TypeError, match="same types"):
+        joins.SaltedJoin(["id"], []).join(wide, wide.select(F.col("id").cast("int")))
+
+
 @pytest.mark.usefixtures("either_way")
 def test_medians(spark):
     rows = _rows(2)

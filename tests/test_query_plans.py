@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coursemart.operators.enrichment import add_engagement
 from coursemart.operators.joins import HOT_KEY_ROWS_SETTING
+from coursemart.operators.refusals import without_refused
 from coursemart.operators.versions import keep_latest
 from coursemart.plans import cleaning, loading
 from coursemart.schemas import METRICS, STUDENT_MONTH
@@ -61,6 +62,15 @@ def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, plan_of):
     assert "WindowGroupLimit" in before_shuffle
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(2, True), (10**7, False)])
+def test_refusals_are_broadcast_only_while_they_are_few(spark, plan_of, count, is_broadcast):
+    rows, refusals = (spark.range(size).toDF("delivery_id") for size in (3, 2))
+    with settings(spark, NO_BROADCASTS):
+        accepted = without_refused(rows, refusals, count)
+        assert ("Broadcast" in plan_of(accepted)) == is_broadcast
+        assert accepted.collect() == [(2,)]
+
+
 @pytest.mark.parametrize("splitting", [ADAPTIVE_SPLITS, SALT_ALONE], ids=["adaptive", "salted"])
 def test_the_sales_of_a_hot_student_are_joined_in_many_tasks(spark, splitting):
     seq = F.col("id")
