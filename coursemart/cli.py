@@ -8,6 +8,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from coursemart.errors import DataError
@@ -33,13 +34,13 @@ _CREDENTIALS = {"user": "COURSEMART_DATABASE_USER", "password": "COURSEMART_DATA
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print its summary as JSON. The status is 1 if the data broke a rule."""
+    """Run one command and print its summary as JSON. The status is 1 for bad paths or data."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coursemart").setLevel(logging.INFO)
     try:
         summary = args.command(args)
-    except DataError as error:
+    except (DataError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     print(json.dumps(summary, indent=2))

@@ -1,5 +1,7 @@
 """Segments of students who buy and study alike, found by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +9,13 @@ from pyspark.sql import functions as F
 from coursemart.analytics.reports import student_lifetime_summary
 from coursemart.models.scoring import feature_vector, new_model_folder
 from coursemart.schemas import STUDENT
-from coursemart.session import checkpoint
+from coursemart.session import checkpoint, in_parallel
 from coursemart.sources.records import RecordFolder
 
 # Each feature, and the lifetime figure whose logarithm it standardizes.
 FEATURES = {"z_sales": "sale_count", "z_spent": "total_spent", "z_hours": "total_hours"}
-_SEED = 20_250_102
+# A single start often settles in a clearly worse optimum, so the best of several is kept.
+_SEEDS = (1, 2, 3)
 
 
 def segment_students(lifetimes: DataFrame, segments: int, folder: str) -> DataFrame:
@@ -47,8 +50,9 @@ def _cluster(points: DataFrame, segments: int) -> tuple[DataFrame, list[list[flo
     if possible < 2:
         return points.withColumn("segment", F.lit(0)), [[0.0] * len(FEATURES)]
     vectors = points.select("*", feature_vector(map(F.col, FEATURES)))
-    k_means = KMeans(k=possible, seed=_SEED, maxIter=50, tol=0.01, predictionCol="segment")
-    model = k_means.fit(vectors)
+    k_means = KMeans(k=possible, maxIter=50, tol=0.01, predictionCol="segment")
+    fits = (partial(k_means.copy().setSeed(seed).fit, vectors) for seed in _SEEDS)
+    model = min(in_parallel(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     return model.transform(vectors).drop("features"), centres
 

@@ -87,21 +87,24 @@ def mask_and_stamp(sales: DataFrame, run_instant: datetime) -> DataFrame:
     return sales.withColumns(finishing).drop("cpf_padronizado")
 
 
+def fit_joins(sales: DataFrame) -> list[SaltedJoin]:
+    """The joins by student and by postal code, for ``sales`` that are stored or checkpointed."""
+    return in_parallel(
+        sales.sparkSession,
+        lambda: SaltedJoin.fitted_to(sales, STUDENT_MONTH),
+        lambda: SaltedJoin.fitted_to(sales, ["cep_cobranca"]),
+    )
+
+
 def enrich_sales(
     sales: DataFrame,
     engagement: DataFrame,
     postal_lookup: DataFrame,
     holiday_lookup: DataFrame,
     run_instant: datetime,
+    joins: list[SaltedJoin] | None = None,
 ) -> DataFrame:
-    """Turn each cleaned sale into exactly one report row.
-
-    ``sales`` are first searched for hot keys, so they should be stored or checkpointed.
-    """
-    by_student, by_code = in_parallel(
-        sales.sparkSession,
-        lambda: SaltedJoin.fitted_to(sales, STUDENT_MONTH),
-        lambda: SaltedJoin.fitted_to(sales, ["cep_cobranca"]),
-    )
+    """Turn each cleaned sale into exactly one report row. ``joins`` default to `fit_joins`."""
+    by_student, by_code = joins or fit_joins(sales)
     located = add_location(add_engagement(sales, engagement, by_student), postal_lookup, by_code)
     return mask_and_stamp(add_holiday_flag(located, holiday_lookup), run_instant)

@@ -12,7 +12,7 @@ from coursemart.operators import refusals
 from coursemart.operators.audit import audit, first_broken_rule
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
-from coursemart.operators.enrichment import enrich_sales, lookup_keys, mark_unresolved
+from coursemart.operators.enrichment import enrich_sales, fit_joins, lookup_keys, mark_unresolved
 from coursemart.operators.refusals import refused_deliveries, without_refused
 from coursemart.operators.sales import check_sales, clean_sales, valid_sales
 from coursemart.operators.versions import keep_latest
@@ -134,15 +134,17 @@ def transform(
 ) -> dict:
     """Enrich and mask the staged sales into the report, holding back what a lookup failed for."""
     # Valid sales of refused deliveries count too: they will be sent again with the same keys.
-    postal, holidays = refresh_lookups(warehouse, valid_sales(run.tally.read()))
-    sales = run.sales.read()
+    needed, sales = valid_sales(run.tally.read()), run.sales.read()
+    (postal, holidays), joins = in_parallel(
+        warehouse.spark, lambda: refresh_lookups(warehouse, needed), lambda: fit_joins(sales)
+    )
     marked = mark_unresolved(sales, postal.failed, holidays.failed)
     held_back = run.unresolved.replace(
         refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED)
     )
     accepted = _accepted(sales, run.unresolved)
     reported = run.report.replace(
-        enrich_sales(accepted, engagement, postal.entries, holidays.entries, run_instant)
+        enrich_sales(accepted, engagement, postal.entries, holidays.entries, run_instant, joins)
     )
     # Sorting by seq as well lets the range shuffle split an id that is sent very often.
     warehouse.report_export.replace(run.report.read().orderBy("id_transacao", "seq"))

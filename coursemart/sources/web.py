@@ -22,6 +22,7 @@ POSTAL_URL = "https://brasilapi.com.br/api/cep/v2/{key}"
 HOLIDAY_URL = "https://brasilapi.com.br/api/feriados/v1/{key}"
 
 _HEADERS = {"Accept": "application/json", "User-Agent": "coursemart"}
+_LONGEST_PAUSE_SECONDS = 120
 
 Fetch = Callable[[object, float], tuple[int | None, str | None]]
 """Takes a key and a timeout in seconds; gives a status, None if nothing came, and a body."""
@@ -83,7 +84,10 @@ class CircuitBreaker:
 
 
 def http_get(url_template: str) -> Fetch:
-    """A `Fetch` that sends a GET request to the URL with ``{key}`` filled in."""
+    """A `Fetch` that sends a GET request to the URL with ``{key}`` filled in.
+
+    If a refusal names a number of seconds in ``Retry-After``, the calling thread pauses that long.
+    """
 
     def fetch(key: object, timeout: float) -> tuple[int | None, str | None]:
         request = Request(url_template.format(key=quote(str(key), safe="")), headers=_HEADERS)
@@ -92,6 +96,9 @@ def http_get(url_template: str) -> Fetch:
                 return response.status, response.read().decode(errors="replace")
         except HTTPError as refusal:
             refusal.close()
+            pause = refusal.headers.get("Retry-After", "")
+            if pause.isdecimal():
+                time.sleep(min(int(pause), _LONGEST_PAUSE_SECONDS))
             return refusal.code, None
         except (OSError, HTTPException):
             return None, None

@@ -101,6 +101,11 @@ def test_a_missing_column_fails_a_bulk_run(run, deliver):
     assert run("daily", "--bulk", *deliver(SALES.replace("cep_cobranca", "cep"))) == (1, {})
 
 
+def test_a_wrong_path_fails_with_its_name(run, tmp_path, caplog):
+    assert run("load", f"--reports={tmp_path}/nowhere") == (1, {})
+    assert "nowhere" in caplog.text
+
+
 def test_audit_repair_and_backfill(spark, run, target):
     damaged = fact("a", cpf_aluno="111 222 333 44", cidade=None, uf=None, bairro=None)
     target.upsert(spark.createDataFrame([damaged], FACT))
