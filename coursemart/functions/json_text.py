@@ -1,21 +1,26 @@
 """Strict reading of JSON text.
 
-On its own, ``from_json`` accepts single quotes, ignores whatever follows the first value and
-turns any value into text. A service's answer must not be trusted that far.
+On its own, ``from_json`` accepts single quotes, ignores whatever follows the first value, keeps
+what it could read of broken text and turns any value into a string. A service's answer must not be
+trusted that far.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def _single_value(text: Column, opening: str, value_type: str) -> Column:
     # Inside an array the parser has to reach the closing null, so trailing text is an error.
-    values = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STRICT
-    )
-    return F.when(text.rlike(rf"\A\s*\{opening}") & (F.size(values) == 2), F.get(values, 0))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"items array<{value_type}>, broken string", _STRICT)
+    is_sound = parsed["broken"].isNull() & (F.size(parsed["items"]) == 2)
+    return F.when(text.rlike(rf"\A\s*\{opening}") & is_sound, F.get(parsed["items"], 0))
 
 
 def _object_type(keys: tuple[str, ...]) -> str:

@@ -11,6 +11,8 @@ from coursemart.functions.text import null_if_missing
 
 SALES_ENCODING = "ISO-8859-1"
 SALES_SEPARATOR = ";"
+# Quotes inside a quoted field are doubled. By default a backslash, and NUL too, would be special.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def read_sales_export(spark: SparkSession, path: str, multiline: bool = True) ->
         sep=SALES_SEPARATOR,
         encoding=SALES_ENCODING,
         header=True,
-        escape='"',
         multiLine=multiline,
         enforceSchema=False,
+        **DOUBLED_QUOTES,
     )
     return with_file_position(scan).withColumns(
         {name: null_if_missing(F.col(f"`{name}`")) for name in scan.columns}

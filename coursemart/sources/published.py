@@ -118,6 +118,7 @@ class PublishedTable:
             return False
         if not commit:
             return True
+        # With the commits in it, the glob matches something even if all data folders are gone.
         folders = "{" + ",".join(part.folder for part in commit.parts) + ",_commits}"
         reader = self.spark.read.schema(commit.schema).option("ignoreCorruptFiles", True)
         stored = reader.parquet(f"{self.path}/{folders}", pathGlobFilter="*.parquet")
@@ -199,12 +200,19 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 class LogTable(PublishedTable):
-    """A table that only grows."""
+    """A table that only grows. Beyond ``MOST_PARTS`` data folders, the smaller half are merged."""
+
+    MOST_PARTS = 64
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, schema)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` without touching those already stored."""
-        if not self.has_batch(batch_id):
-            self._commit([*self._current_parts(), self._write(rows)], batch_id)
+        """Add ``rows`` to those already stored."""
+        if self.has_batch(batch_id):
+            return
+        parts = sorted([*self._current_parts(), self._write(rows)], key=lambda part: part.rows)
+        if len(parts) > self.MOST_PARTS:
+            half = len(parts) // 2
+            parts = [self._write(self._load(self.schema, parts[:half])), *parts[half:]]
+        self._commit(parts, batch_id)

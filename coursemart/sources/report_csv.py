@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from coursemart.operators.joins import join_lookup
 from coursemart.schemas import FACT, TEXT, schema_of
-from coursemart.sources.exports import with_file_position
+from coursemart.sources.exports import DOUBLED_QUOTES, with_file_position
 from coursemart.sources.published import Part, PublishedTable
 
-# Spark's defaults would trim spaces, escape quotes with a backslash and cut microseconds.
+# Spark's defaults would trim spaces and cut microseconds.
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
+    **DOUBLED_QUOTES,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",

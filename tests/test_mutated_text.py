@@ -1,20 +1,26 @@
 """The parsers agree with plain Python on thousands of made-up, deliberately corrupted texts."""
 
+import json
 import math
 import random
 import re
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursemart.functions import dates, identifiers, numbers
+from coursemart.operators.answers import flatten_holiday_answers, flatten_postal_answers
 from coursemart.operators.sales import REQUIRED
 from coursemart.plans import files
-from tests.odd_tables import delivered, write_tables
+from coursemart.plans.loading import export_fact_sorted
+from tests.odd_tables import delivered, fact, write_tables
 from tests.support import evaluate, tuples
 
 NOISE = [*"0123456789" * 2, *"./-,:+ eET\t\n\xa0 ٣x", "R$", ""]
+JSON_NOISE = [*"{}[],:\"'\\ \n0x", "null", "true", '""', "{}", ',"city":"C"', ',"date":"d"', ""]
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 DATE_PARTS = {
@@ -75,13 +81,24 @@ def _metric(text: str) -> float | None:
     return float(text) if is_number and math.isfinite(float(text)) else None
 
 
-def _mutations(seeds: str) -> set[str]:
+def _instant_micros(text: str) -> int | None:
+    shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)"
+    if not re.fullmatch(shape, text, re.ASCII):
+        return None
+    try:
+        instant = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return (instant - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
+def _mutations(seeds: str, noise: Sequence[str] = NOISE) -> set[str]:
     dice, texts = random.Random(7), set()
     for _ in range(20_000):
         letters = list(dice.choice(seeds.split("|")))
         for _ in range(dice.randint(1, 3)):
             at = dice.randint(0, len(letters))
-            letters[at : at + dice.randint(0, 2)] = dice.choice(NOISE)
+            letters[at : at + dice.randint(0, 2)] = dice.choice(noise)
         texts.add("".join(letters))
     return texts
 
@@ -95,8 +112,13 @@ def _mutations(seeds: str) -> set[str]:
         (dates.parse_date, _date, "3/4/2024 7:05|2024-4-3T23:59:59|3.4.2024|3/4/24|3 May 2024"),
         (numbers.parse_amount, _amount, "R$ 80,00|80.00|-R$ 1.234,565|1e3|999999999999999,99"),
         (numbers.parse_metric, _metric, "6.5|-1e308|40"),
+        (
+            lambda text: F.unix_micros(dates.parse_iso_instant(text)),
+            _instant_micros,
+            "2024-02-29T23:59:59.12345-03:30|0001-01-01T00:00:00Z|1582-10-10T02:00:00+13:00",
+        ),
     ],
-    ids=["tax_id", "postal_code", "plain_date", "loose_date", "amount", "metric"],
+    ids=["tax_id", "postal_code", "plain_date", "loose_date", "amount", "metric", "instant"],
 )
 def test_values(spark, function, in_python, seeds):
     found = evaluate(spark, function, _mutations(seeds))
@@ -142,3 +164,53 @@ def test_sales_files(spark, tmp_path):
     data_dir = write_tables(tmp_path, transaction_files=delivered(*contents))
     found = files.read_transaction_files(spark, data_dir)
     assert tuples(found, "file_id", "record_no", *REQUIRED) == expected
+
+
+def _decoded(body: str) -> object:
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
+def _city(body: str) -> tuple:
+    address = _decoded(body)
+    if not isinstance(address, dict):
+        return "failed", None
+    names = (address.get(key) for key in ("city", "cidade"))
+    return "found", next((name for name in names if name and isinstance(name, str)), None)
+
+
+def _holidays(body: str) -> tuple:
+    listed = _decoded(body)
+    if not isinstance(listed, list):
+        return "failed", None
+    days = [holiday.get("date") if isinstance(holiday, dict) else None for holiday in listed]
+    if not all(isinstance(day, str) for day in days):
+        return "failed", None
+    return "found", sorted(set(days))
+
+
+@pytest.mark.parametrize(
+    ("flatten", "in_python", "seeds"),
+    [
+        (flatten_postal_answers, _city, '{"city":"A","cidade":"B","x":{"city":[1]}}|{"city":7}'),
+        (flatten_holiday_answers, _holidays, '[{"date":"b","x":[1]},{"date":"a"}]|[]'),
+    ],
+    ids=["postal", "holiday"],
+)
+def test_service_answers(spark, flatten, in_python, seeds):
+    rows = [(body, body, 1, 200, body) for body in _mutations(seeds, JSON_NOISE)]
+    columns = "cep string, ano string, requests int, http_status int, response_body string"
+    answers = flatten(spark.createDataFrame(rows, columns)).drop("requests").collect()
+    assert {row[0]: row[1:3] for row in answers if row[1:3] != in_python(row[0])} == {}
+
+
+def test_any_text_survives_an_export(spark, tmp_path):
+    dice = random.Random(9)
+    pieces = (*'a ,"\\#\'\t\n\r\x00\x1a\x85\u2028\ufeff\uffff\U0001f393', "\r\n", "NA", '""')
+    texts = sorted({"".join(dice.choices(pieces, k=dice.randint(1, 5))) for _ in range(8000)})
+    data_dir = write_tables(tmp_path, fato_vendas=[fact(text, curso=text) for text in texts])
+    exported = tuples(export_fact_sorted(spark, data_dir), "row_no", "id_transacao", "curso")
+    assert len(exported) == len(texts)
+    assert {text: row for text, row in zip(texts, exported) if row[1:] != (text, text)} == {}

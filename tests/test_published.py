@@ -88,6 +88,15 @@ def test_a_repeated_batch_is_ignored(spark, tmp_path, rows):
     assert tuples(table.read(), "id") == [(0,), (1,)]
 
 
+def test_a_log_keeps_every_row_in_a_bounded_number_of_folders(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(LogTable, "MOST_PARTS", 3)
+    table = LogTable(spark, str(tmp_path), SCHEMA)
+    for size in range(6):
+        table.append(rows(0, size, "a"))
+    assert len(table.locations()) == 3
+    assert tuples(table.read(), "id") == sorted((n,) for size in range(6) for n in range(size))
+
+
 def test_the_columns_of_an_existing_table_are_never_altered(spark, tmp_path, rows):
     wider = KeyedTable(spark, str(tmp_path), schema_of(SCHEMA, note=TEXT), ["id"])
     wider.upsert(rows(0, 1, "a").withColumn("note", F.lit("n")))
