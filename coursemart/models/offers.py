@@ -8,6 +8,7 @@ Students are never paired with all courses. Someone who owns k courses finds the
 the first k + n of each ranked list, so only those places are looked up, and the result is exact.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -111,11 +112,14 @@ class Recommender:
         return candidates.withColumn("score", -F.col("place").cast("double"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:
+        # Owned courses are struck out in the same grouping, which is cheaper than an anti join.
+        owned = self._owned.select(*_OWNERSHIP, F.lit(math.inf).alias("score"))
         by_score = Window.partitionBy(STUDENT).orderBy(F.desc("score"), "curso")
         return (
-            candidates.groupBy(*_OWNERSHIP)
+            owned.union(candidates.select(*owned.columns))
+            .groupBy(*_OWNERSHIP)
             .agg(F.max("score").alias("score"))
-            .join(self._owned, _OWNERSHIP, "left_anti")
+            .where(F.col("score") < math.inf)
             .withColumn("offer_rank", F.row_number().over(by_score))
             .where(F.col("offer_rank") <= self._count)
             .select(*OFFERS.names)

@@ -13,7 +13,7 @@ from coursemart.operators.versions import changed_columns, keep_latest
 from coursemart.plans import stages
 from coursemart.plans.warehouse import FactTable, copy_of_fact_table
 from coursemart.schemas import FACT, REFUSALS, SALE_KEY
-from coursemart.session import cached, checkpoint, new_work_folder, runs_in_one_process
+from coursemart.session import checkpoint, new_work_folder, runs_in_one_process
 from coursemart.sources.database import DatabaseTable
 from coursemart.sources.published import PublishedTable
 from coursemart.sources.report_csv import CsvExport
@@ -35,14 +35,13 @@ def load_reports(reports: DataFrame, target: FactTable, folder: str) -> dict:
     A report with any bad value is refused whole, and recorded in ``folder`` with its bad columns.
     """
     refused = refused_reports_table(reports.sparkSession, folder)
-    with cached(_as_deliveries(reports)) as conformed:
-        result = stages.load_conformed(conformed, target, refused, refusals.BAD_VALUE)
+    result = stages.load_conformed(_conformed(reports), target, refused, refusals.BAD_VALUE)
     log.info("Loaded: %s", result)
     return result
 
 
-def _as_deliveries(reports: DataFrame) -> DataFrame:
-    return conform_text(reports).withColumnRenamed("report_id", "delivery_id")
+def _conformed(reports: DataFrame) -> DataFrame:
+    return checkpoint(conform_text(reports).withColumnRenamed("report_id", "delivery_id"))
 
 
 def conform_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def database_load_job(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `load_job` would do to each sale it takes: insert, update or only stamp it again."""
-    conformed = checkpoint(_as_deliveries(read_feed(spark, data_dir, "pending_report")))
+    conformed = _conformed(read_feed(spark, data_dir, "pending_report"))
     refused = checkpoint(refused_deliveries(conformed, "bad_columns", refusals.BAD_VALUE))
     incoming = keep_latest(without_refused(conformed, refused, refused.count()), SALE_KEY)
     compared = [name for name in FACT.names if name not in (*SALE_KEY, "data_processamento_utc")]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import broadcast_if_few
 from coursemart.schemas import FACT, TEXT, schema_of
+from coursemart.session import checkpoint
 from coursemart.sources.exports import DOUBLED_QUOTES, with_file_position
 from coursemart.sources.published import Part, PublishedTable
 
@@ -32,22 +33,21 @@ class CsvExport(PublishedTable):
     def read_numbered(self) -> DataFrame:
         """The export with each record's place in it, from 1, as a first column ``row_no``.
 
-        Records are numbered within their file, and files are offset by the records before them.
-        Only the list of files, not the records, passes through a single task.
+        One task reads a whole file and gives its records consecutive ids, so each file needs only
+        a shift. The records are not shuffled, and only the list of files passes through one task.
         """
         name = F.col("_metadata.file_name")
         numbers = (F.regexp_extract(name, form, 1) for form in (r"^part-(\d+)", r"-c(\d+)\.csv$"))
-        records = self.read().withColumns(
-            {
-                "_file": F.array(*numbers).cast("array<int>"),
-                "_line": F.monotonically_increasing_id(),
-            }
-        )
-        before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-        offsets = records.groupBy("_file").count().select("_file", before.alias("_offset"))
-        place = F.row_number().over(Window.partitionBy("_file").orderBy("_line"))
-        return join_lookup(records.withColumn("_place", place), offsets, ["_file"]).select(
-            (F.col("_offset") + F.col("_place")).alias("row_no"), *self.schema.names
+        position = {
+            "_file": F.array(*numbers).cast("array<int>"),
+            "_id": F.monotonically_increasing_id(),
+        }
+        records = checkpoint(self.read().withColumns(position))
+        files = records.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_id").alias("last"))
+        shift = F.sum("rows").over(Window.orderBy("_file")) - F.col("last")
+        shifts = checkpoint(files.select("_file", shift.alias("_shift")))
+        return records.join(broadcast_if_few(shifts, shifts.count()), "_file").select(
+            (F.col("_id") + F.col("_shift")).alias("row_no"), *self.schema.names
         )
 
     def _save(self, rows: DataFrame, location: str) -> None:
