@@ -78,7 +78,7 @@ def _catch_up(args: argparse.Namespace) -> dict:
 def _load(args: argparse.Namespace) -> dict:
     """Upsert finished report CSVs, and audit the fact table."""
     warehouse = _warehouse(args)
-    reports = read_report_files(warehouse.spark, args.reports)
+    reports = read_report_files(warehouse.spark, args.reports, args.by_folder)
     return load_reports(reports, warehouse.target, warehouse.folder) | _audit(args)
 
 
@@ -187,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, on_warehouse)
     load.add_argument("--reports", required=True, help="file, folder or glob of UTF-8 CSV")
+    load.add_argument("--by-folder", action="store_true", help="a folder's files are one report")
 
     add("audit", _audit, on_warehouse)
     add("repair-masks", _repair_masks, on_warehouse)

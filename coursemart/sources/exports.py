@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.text import null_if_missing
+from coursemart.schemas import TEXT, schema_of
 
 SALES_ENCODING = "ISO-8859-1"
 SALES_SEPARATOR = ";"
@@ -52,7 +53,11 @@ def read_sales_export(spark: SparkSession, path: str, multiline: bool = True) ->
 def read_engagement_export(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """UTF-8 JSON arrays of observations, or splittable JSON Lines, as all-text rows.
 
-    The keys are discovered rather than declared, so that a missing one can be reported.
+    The keys are discovered rather than declared, so that a missing one can be reported. An export
+    without records is an empty feed.
     """
-    scan = spark.read.json(path, multiLine=not json_lines, primitivesAsString=True, mode="FAILFAST")
+    reader = spark.read.options(multiLine=not json_lines, primitivesAsString=True, mode="FAILFAST")
+    scan = reader.json(path)
+    if not scan.columns and scan.isEmpty():
+        scan = reader.schema(schema_of(cpf_aluno=TEXT, mes_referencia=TEXT)).json(path)
     return with_file_position(scan)

@@ -59,11 +59,17 @@ class CsvExport(PublishedTable):
         return reader.csv(self._locations(parts), lineSep="\n")
 
 
-def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """Report CSVs as all-text rows with ``seq`` and ``report_id``; each file is one report.
+def read_report_files(spark: SparkSession, path: str, by_folder: bool = False) -> DataFrame:
+    """Report CSVs as all-text rows with ``seq`` and ``report_id``.
 
-    A file whose header is not the fact table's 14 columns in order fails the read.
+    Each file is one report or, ``by_folder``, a part of one, as in a `CsvExport`. A file whose
+    header is not the fact table's 14 columns in order fails the read.
     """
     all_text = schema_of(**dict.fromkeys(FACT.names, TEXT))
     records = spark.read.schema(all_text).options(**_FORMAT, **_READING).csv(path)
-    return with_file_position(records).withColumnRenamed("delivery_id", "report_id")
+    reports = with_file_position(records).withColumnRenamed("delivery_id", "report_id")
+    if not by_folder:
+        return reports
+    file = F.col("seq.path")
+    folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)))
+    return reports.withColumn("report_id", F.xxhash64(folder))

@@ -52,17 +52,34 @@ def test_exported_reports_load_unchanged(spark, tmp_path, facts):
     assert tuples(target.read()) == tuples(facts)
 
 
+def _write_reports(folder: Path, reports: dict[str, list[dict]]) -> None:
+    for name, rows in reports.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        with (folder / name).open("w", newline="") as file:
+            writer = csv.DictWriter(file, FACT.names, extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(rows)
+
+
+def test_a_report_in_several_files_is_refused_whole(spark, tmp_path):
+    reports = {
+        "may/1.csv": [report_row(0, "a")],
+        "june/1.csv": [report_row(0, "b")],
+        "june/2.csv": [report_row(0, "c", uf="ZAB")],
+    }
+    _write_reports(tmp_path, reports)
+    target = fact_table(spark, str(tmp_path))
+    load_reports(read_report_files(spark, f"{tmp_path}/*", by_folder=True), target, str(tmp_path))
+    assert tuples(target.read(), "id_transacao") == [("a",)]
+
+
 def test_each_report_file_is_one_batch_and_later_names_win(spark, tmp_path):
     reports = {
         "1.csv": [report_row(0, "007", curso="first"), report_row(0, "007", curso="second")],
         "2.csv": [report_row(0, "007", curso="refused"), report_row(0, "b", uf="ZAB")],
         "0.csv": [report_row(0, "007", curso="oldest"), report_row(0, "c", curso="a\nb")],
     }
-    for name, rows in reports.items():
-        with (tmp_path / name).open("w", newline="") as file:
-            writer = csv.DictWriter(file, FACT.names, extrasaction="ignore")
-            writer.writeheader()
-            writer.writerows(rows)
+    _write_reports(tmp_path, reports)
     folder = f"{tmp_path}/warehouse"
     target = fact_table(spark, folder)
     load_reports(read_report_files(spark, f"{tmp_path}/*.csv"), target, folder)
@@ -105,3 +122,9 @@ def test_the_last_record_of_an_engagement_export_wins(spark, tmp_path, json_line
     with settings(spark, SMALL_SPLITS):
         latest = latest_engagement(read_engagement_export(spark, str(tmp_path), json_lines))
         assert tuples(latest.drop("seq")) == [("011.222.333-44", "2024-03", 1.0, None)]
+
+
+@pytest.mark.parametrize(("content", "json_lines"), [("[]", False), ("", True)])
+def test_an_engagement_export_may_be_empty(spark, tmp_path, content, json_lines):
+    (tmp_path / "engagement.json").write_text(content)
+    assert latest_engagement(read_engagement_export(spark, str(tmp_path), json_lines)).isEmpty()
