@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursemart.session import checkpoint, in_parallel
 from coursemart.sources import delivered
 from coursemart.sources.exports import read_engagement_export, read_sales_export
-from coursemart.sources.tables import read_feed
+from coursemart.sources.tables import read_feed, spread
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,8 @@ class Feeds:
         If they are ``line_delimited``, with one record on each line, Spark can split large files.
         """
         return cls(
-            read_sales_export(spark, sales_path, multiline=not line_delimited),
-            read_engagement_export(spark, engagement_path, json_lines=line_delimited),
+            spread(read_sales_export(spark, sales_path, multiline=not line_delimited)),
+            spread(read_engagement_export(spark, engagement_path, json_lines=line_delimited)),
         )
 
     @classmethod
