@@ -65,7 +65,8 @@ class KeyedTable(PublishedTable):
         """Fold the recent changes in now, so that no current file holds a replaced row."""
         history, recent = _history_and_recent(self._current_parts())
         if recent:
-            self._commit(self._folded(history, recent), self._last_commit().batch_id)
+            batch_id = self._read_commit(self._seen_commits).batch_id
+            self._commit(self._folded(history, recent), batch_id)
 
     def _assemble(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         history, recent = _history_and_recent(parts)

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes first and writes afterwards, so a stop in between loses the table.
 Here each write goes to a new data folder, and a small commit record then names the folders that
 make up the table. Readers follow the last commit. Nothing is ever deleted; see
-`PublishedTable.superseded_locations`. A table has one writer at a time.
+`PublishedTable.superseded_locations`. If two writes overlap, the later commit fails.
 """
 
 import logging
@@ -87,6 +87,7 @@ class PublishedTable:
         """Make ``rows`` the whole table, and return how many were written."""
         if self.has_batch(batch_id):
             return 0
+        self._look_for_commits()
         part = self._write(rows)
         self._commit([part], batch_id)
         return part.rows
@@ -143,7 +144,10 @@ class PublishedTable:
         folder = _DATA_PREFIX + uuid.uuid4().hex
         written = Observation()
         self._save(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}")
-        return Part(folder, written.get.get("rows", 0))
+        count = written.get.get("rows")
+        if count is None:
+            count = self._load(self.schema, [Part(folder, 0)]).count()
+        return Part(folder, count)
 
     def _require_declared(self, schema: StructType) -> None:
         found, declared = schema.simpleString(), self.schema.simpleString()
@@ -159,10 +163,11 @@ class PublishedTable:
         return commit.parts
 
     def _commit(self, parts: Sequence[Part], batch_id: int | None) -> None:
+        """Follow the commit that was seen last; fail if another writer has done so already."""
         record = {"schema": self.schema.jsonValue(), "parts": list(parts), "batch_id": batch_id}
-        self._commits.write(_commit_name(self._count_commits() + 1), record)
+        self._commits.write(_commit_name(self._seen_commits + 1), record)
 
-    def _count_commits(self) -> int:
+    def _look_for_commits(self) -> int:
         # A stream commits thousands of times, so the folder is listed only once.
         count = self._seen_commits or max(map(int, self._commits.names()), default=0)
         while self._commits.has(_commit_name(count + 1)):
@@ -171,13 +176,13 @@ class PublishedTable:
         return count
 
     def _last_commit(self) -> Commit | None:
-        count = self._count_commits()
-        return self._read_commit(_commit_name(count)) if count else None
+        count = self._look_for_commits()
+        return self._read_commit(count) if count else None
 
-    def _read_commit(self, name: str) -> Commit:
-        damaged = CorruptTableError(f"Commit {name} of {self.path} is damaged")
+    def _read_commit(self, number: int) -> Commit:
+        damaged = CorruptTableError(f"Commit {number} of {self.path} is damaged")
         try:
-            record = self._commits.read(name)
+            record = self._commits.read(_commit_name(number))
             parts = [Part(*part) for part in record["parts"]]
             return Commit(StructType.fromJson(record["schema"]), parts, record["batch_id"])
         except (ValueError, KeyError, TypeError) as error:

@@ -48,6 +48,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     assert tuples(table.read()) == [(0, "old"), (1, "old")]
 
 
+def test_overlapping_upserts_fail_rather_than_lose_rows(spark, tmp_path, rows, monkeypatch):
+    slow, fast = (KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]) for _ in range(2))
+
+    def overtaken(written, location):
+        fast.upsert(rows(0, 1, "fast"))
+        written.write.parquet(location)
+
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
+        patch.setattr(slow, "_save", overtaken)
+        slow.upsert(rows(1, 2, "slow"))
+    slow.upsert(rows(1, 2, "slow"))
+    assert tuples(fast.read()) == [(0, "fast"), (1, "slow")]
+
+
 def test_small_upserts_spare_the_history_until_they_add_up(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     expected, history = {}, []
