@@ -34,7 +34,11 @@ class Sequences:
 
         A key is hot if it has more rows than the setting ``spark.coursemart.hotKeyRows`` allows.
         """
-        rows = checkpoint(rows)
+        return cls.of_stored(checkpoint(rows), keys, order)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """`of` without the checkpoint, for ``rows`` that are cheap to read again."""
         hot = checkpoint(hot_keys(rows, keys).select("key_hash"))
         hot_count = hot.count()
         if not hot_count:
