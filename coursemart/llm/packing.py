@@ -68,30 +68,24 @@ def pack_pieces(
     groups = stored.count() // group_size + 1
     identity = ("doc_id", "start", "salt")
     group = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(groups))
-    # Until its piece is placed, ``sequence_id`` is that of the first sequence of its group.
-    ordered = (
-        stored.withColumn("sequence_id", F.shiftleft(group, _SEQUENCES_PER_GROUP_BITS))
-        .repartition("sequence_id")
-        .sortWithinPartitions("sequence_id", F.desc("length"), *identity)
-    )
+    grouped = stored.select(group.alias("group"), "length", *identity, F.struct("*").alias("piece"))
+    ordered = grouped.repartition("group").sortWithinPartitions("group", F.desc("length"), *identity)
+    schema = StructType([grouped.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
         for batch in batches:
             sequences, offsets = [], []
-            for first, length in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist()):
-                if first != current:
-                    current, bins = first, FirstFit(capacity)
+            for own, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
+                if own != current:
+                    current, bins = own, FirstFit(capacity)
                 number, offset = bins.place(length or 0)
-                sequences.append(first + number)
+                sequences.append(own << _SEQUENCES_PER_GROUP_BITS | number)
                 offsets.append(offset)
-            yield (
-                batch.drop_columns("sequence_id")
-                .append_column("sequence_id", pa.array(sequences, pa.int64()))
-                .append_column("offset", pa.array(offsets, pa.int64()))
-            )
+            places = (pa.array(values, pa.int64()) for values in (sequences, offsets))
+            yield pa.record_batch([batch["piece"], *places], names=schema.names)
 
-    return ordered.mapInArrow(place, StructType(list(ordered.schema)).add("offset", "long"))
+    return ordered.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
