@@ -2,13 +2,14 @@
 
 Most states sell too little per day to show a pattern of their own. So one Poisson regression
 learns weekday, month, holiday and growth from the national series, and each state gets its share
-of the past year. Facts are counted per state and day first; all else is bounded by the calendar.
+of sales. Both use all of the history, with weights that fade with age. Facts are counted per state
+and day first; all else is bounded by the calendar.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import ratio
@@ -19,8 +20,10 @@ from coursemart.sources.tables import read_table
 
 _DAYS_PER_YEAR = 365
 _BASELINE_DAYS = 28
-# A longer silence separates stray, mistyped dates from the period in which the business ran.
+# The days of a longer silence are unrecorded, as after a mistyped year, and not days of no demand.
 _LONGEST_LULL_DAYS = 28
+_SHARE_HALF_LIFE_DAYS = _DAYS_PER_YEAR
+_PATTERN_HALF_LIFE_DAYS = 2 * _DAYS_PER_YEAR
 _PENALTY = 0.01
 
 
@@ -35,13 +38,13 @@ def forecast_states(facts: DataFrame, holidays: DataFrame, start: date, days: in
     )
     history = daily.where(day < start)
     age = F.datediff(F.lit(start), day)
-    last_year = F.sum(F.when(age <= _DAYS_PER_YEAR, sales))
+    weighted = F.sum(sales * _recency(start, _SHARE_HALF_LIFE_DAYS))
     last_weeks = F.sum(F.when(age <= _BASELINE_DAYS, sales).otherwise(0))
     end = start + timedelta(days - 1)
     states = (
         history.groupBy("uf")
-        .agg(last_year.alias("last_year"), (last_weeks / _BASELINE_DAYS).alias("baseline"))
-        .withColumn("share", ratio(F.col("last_year"), history.agg(last_year).scalar()))
+        .agg(weighted.alias("weighted"), (last_weeks / _BASELINE_DAYS).alias("baseline"))
+        .withColumn("share", ratio(F.col("weighted"), history.agg(weighted).scalar()))
         .withColumn("data_transacao", F.explode(F.sequence(F.lit(start), F.lit(end))))
     )
     return (
@@ -57,18 +60,25 @@ def forecast_states(facts: DataFrame, holidays: DataFrame, start: date, days: in
     )
 
 
+def _recency(start: date, half_life_days: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(start), "data_transacao") / half_life_days)
+
+
 def _national_forecast(
     history: DataFrame, holidays: DataFrame, start: date, end: date
 ) -> DataFrame:
     day = F.col("data_transacao")
     national = history.groupBy(day).agg(F.sum("count").alias("sales"))
-    sale_days = F.sort_array(F.collect_list(day))
-    openings = F.filter(
-        "days",
-        lambda sold, at: (at == 0) | (F.datediff(sold, F.get("days", at - 1)) > _LONGEST_LULL_DAYS),
-    )
-    calendar = national.agg(sale_days.alias("days")).select(
-        F.explode(F.sequence(F.array_max(openings), F.lit(end))).alias("data_transacao")
+
+    def with_quiet_days(sold: Column, place: Column) -> Column:
+        following = F.coalesce(F.get("days", place + 1), F.lit(start))
+        is_lull = F.datediff(following, sold) <= _LONGEST_LULL_DAYS
+        return F.sequence(sold, F.when(is_lull, F.date_sub(following, 1)).otherwise(sold))
+
+    past = F.flatten(F.transform("days", with_quiet_days))
+    ahead = F.when(F.size("days") > 0, F.sequence(F.lit(start), F.lit(end)))
+    calendar = national.agg(F.sort_array(F.collect_list(day)).alias("days")).select(
+        F.explode(F.concat(past, ahead)).alias("data_transacao")
     )
     features = [
         F.datediff(day, F.lit(start)) / _DAYS_PER_YEAR,
@@ -80,11 +90,12 @@ def _national_forecast(
         add_holiday_flag(calendar, holidays, "is_holiday")
         .join(national, "data_transacao", "left")
         .select(day, feature_vector(features), F.zeroifnull("sales").alias("label"))
+        .withColumn("weight", _recency(start, _PATTERN_HALF_LIFE_DAYS))
     )
     if series.isEmpty():
         return series.select(day, F.lit(0.0).alias("national"))
     regression = GeneralizedLinearRegression(
-        family="poisson", regParam=_PENALTY, tol=1e-3, predictionCol="national"
+        family="poisson", regParam=_PENALTY, tol=1e-3, weightCol="weight", predictionCol="national"
     )
     model = regression.fit(series.where(day < start))
     return model.transform(series.where(day >= start)).select(day, "national")

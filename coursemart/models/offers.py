@@ -1,11 +1,12 @@
 """Recommending courses from what others bought.
 
-A course's score for a student is its greatest affinity to any of the student's last few courses.
-Affinity is how often buyers moved directly between the two courses. Courses without any affinity
-follow in order of popularity.
+A course's score for a student is its greatest affinity to any course that the student owns, divided
+by the root of that course's place from the latest. Affinity is how often buyers moved directly
+between the two courses. Courses without any affinity follow in order of popularity.
 
-Students are never paired with all courses. Someone who owns k courses finds their best n among
-the first k + n of each ranked list, so only those places are looked up, and the result is exact.
+Students are never paired with all courses, nor their courses with each other. Someone who owns k
+courses finds their best n among the first k + n of each ranked list of observed moves, so only
+those places are looked up, and the result is exact.
 """
 
 import math
@@ -24,7 +25,6 @@ from coursemart.sources.published import PublishedTable
 
 OFFERS = schema_of(cpf_padronizado=TEXT, offer_rank=INT, curso=TEXT)
 
-RECENT_COURSES = 3
 # Added to a course's moves, so that the few buyers of a rare course do not look like a rule.
 PRIOR_MOVES = 20
 
@@ -38,13 +38,11 @@ class Recommender:
         self._count = count
         age = -F.unix_date(F.max("data_transacao"))
         owned = history.groupBy(*_OWNERSHIP).agg(age.alias("age"))
-        if_recent = F.when(F.col("recency") <= RECENT_COURSES, F.col("curso"))
         self._owned = checkpoint(
             Sequences.of(owned, [STUDENT], ["age", "curso"])
             .with_previous("after", ["curso"])
             .with_running_sum("recency", F.lit(1))
             .with_overall("owned", F.count("*"))
-            .with_overall("anchors", F.collect_list(if_recent))
             .rows()
         )
         self._popular, self._related, self._by_place = in_parallel(
@@ -56,10 +54,21 @@ class Recommender:
 
     def offers(self) -> DataFrame:
         """The best courses that each student lacks, with ``offer_rank`` from 1."""
-        places = self._places().select(STUDENT, "place", F.explode("anchors").alias("anchor"))
-        by_anchor = SaltedJoin.fitted_to(places, ["anchor", "place"])
-        related = by_anchor.join(places, self._related, "inner", row_id=STUDENT)
-        return self._best(related.drop("anchor").unionByName(self._popular_candidates()))
+        anchors = self._owned.withColumnRenamed("curso", "anchor")
+        lengths = self._related.groupBy("anchor").agg(F.max("place").alias("listed"))
+        reach = F.least("listed", F.col("owned") + self._count)
+        places = (
+            SaltedJoin.fitted_to(anchors, ["anchor"])
+            .join(anchors, lengths, "inner", row_id=STUDENT)
+            .select(STUDENT, "anchor", "recency", F.explode(F.sequence(F.lit(1), reach)).alias("place"))
+        )
+        related = (
+            SaltedJoin.fitted_to(places, ["anchor", "place"])
+            .join(places, self._related, "inner", row_id=STUDENT)
+            .withColumn("score", F.col("score") / F.sqrt("recency"))
+            .drop("anchor", "recency")
+        )
+        return self._best(related.unionByName(self._popular_candidates()))
 
     def most_bought_offers(self) -> DataFrame:
         """The yardstick: the courses with the most buyers that each student lacks."""
@@ -96,7 +105,7 @@ class Recommender:
         return ranked.rows().select("anchor", "place", "curso", affinity.alias("score"))
 
     def _places(self) -> DataFrame:
-        """The places of a ranked list to look up for each student.
+        """The places of the popularity list to look up for each student.
 
         Each owned course gives one place and the oldest gives the rest, so that the places of a
         reseller are as widely spread as their courses.
@@ -104,11 +113,10 @@ class Recommender:
         recency = F.col("recency")
         extra = F.when(recency == F.col("owned"), self._count).otherwise(0)
         places = F.explode(F.sequence(recency, recency + extra)).alias("place")
-        return self._owned.select(STUDENT, "anchors", places)
+        return self._owned.select(STUDENT, places)
 
     def _popular_candidates(self) -> DataFrame:
-        places = self._places().drop("anchors")
-        candidates = self._by_place.join(places, self._popular, "inner", row_id=STUDENT)
+        candidates = self._by_place.join(self._places(), self._popular, "inner", row_id=STUDENT)
         return candidates.withColumn("score", -F.col("place").cast("double"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.numbers import ratio
 from coursemart.session import new_work_folder
 from coursemart.sources.records import RecordFolder
 
 log = logging.getLogger(__name__)
 
 _PENALTY = 0.001
-_SCORE_DECIMALS = 4
 
 
 def new_model_folder(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -61,14 +60,8 @@ def learn_and_score(
 
 
 def roc_area(scored: DataFrame, outcome: str, score: str) -> float | None:
-    """The chance that a true row outscores a false one; None unless both kinds occur.
-
-    Probabilities are rounded to four places, so the final step sees at most 10,001 rows.
-    """
-    levels = scored.groupBy(F.round(score, _SCORE_DECIMALS).alias("level")).agg(
-        F.count_if(outcome).cast("double").alias("trues"),
-        F.count_if(~F.col(outcome)).cast("double").alias("falses"),
-    )
-    beaten = F.sum("falses").over(Window.orderBy("level")) - F.col("falses") / 2
-    wins = levels.withColumn("wins", F.col("trues") * beaten)
-    return wins.agg(ratio(F.sum("wins"), F.sum("trues") * F.sum("falses"))).first()[0]
+    """The exact chance that a true row outscores a false one; None unless both kinds occur."""
+    pairs = scored.select(score, F.col(outcome).cast("double").alias("label")).dropna()
+    if pairs.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(pairs)

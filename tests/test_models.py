@@ -1,6 +1,7 @@
 """The models beat simple yardsticks on held-out data, and never see that data."""
 
 import json
+import math
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from coursemart.models.behaviour import predict_dropout, predict_repurchase
 from coursemart.models.completion import impute_completion
 from coursemart.models.forecast import forecast_daily_sales
-from coursemart.models.offers import PRIOR_MOVES, RECENT_COURSES, recommend_courses
+from coursemart.models.offers import PRIOR_MOVES, recommend_courses
 from coursemart.models.segments import FEATURES, segment_students, student_segments
 from coursemart.schemas import STUDENT, STUDENT_MONTH
 from tests.odd_tables import fact, observation, sale, write_tables
@@ -134,22 +135,25 @@ def _courses_by_student(sales: pd.DataFrame) -> dict[str, list[str]]:
     return {student: list(dict.fromkeys(rows.curso)) for student, rows in by_student}
 
 
-def _offers_by_scoring_every_course(owned: dict[str, list[str]], anchors: int) -> list[tuple]:
+def _offers_by_scoring_every_course(owned: dict[str, list[str]], by_affinity=True) -> list[tuple]:
     buyers = Counter(course for courses in owned.values() for course in courses)
     steps = [step for courses in owned.values() for step in zip(courses, courses[1:])]
     moves = Counter(steps + [step[::-1] for step in steps])
     all_moves = Counter(course for step in steps for course in step)
 
     def merit(recent: list[str], course: str) -> tuple:
-        affinities = (moves[own, course] / (all_moves[own] + PRIOR_MOVES) for own in recent)
-        affinity = max(affinities, default=0)
+        affinities = (
+            moves[own, course] / (all_moves[own] + PRIOR_MOVES) / math.sqrt(recency)
+            for recency, own in enumerate(recent, 1)
+        )
+        affinity = max(affinities) if by_affinity else 0
         return -affinity, 0 if affinity else -buyers[course], course
 
     return sorted(
         (student, rank, course)
         for student, courses in owned.items()
         for rank, (_, _, course) in enumerate(
-            sorted(merit(courses[:anchors], lacking) for lacking in buyers.keys() - courses)[:5], 1
+            sorted(merit(courses, lacking) for lacking in buyers.keys() - courses)[:5], 1
         )
     )
 
@@ -159,11 +163,11 @@ def test_offers(spark, sample, tmp_path):
     sales = defined("current_sales", sample).to_pandas()
     owned = _courses_by_student(sales[sales.data_transacao < CUTOFF])
     bought = _courses_by_student(sales[sales.data_transacao >= CUTOFF])
-    assert offers == _offers_by_scoring_every_course(owned, RECENT_COURSES)
+    assert offers == _offers_by_scoring_every_course(owned)
 
     hits, yardstick = (
         len({student for student, _, course in offered if course in bought.get(student, ())})
-        for offered in (offers, _offers_by_scoring_every_course(owned, anchors=0))
+        for offered in (offers, _offers_by_scoring_every_course(owned, by_affinity=False))
     )
     assert hits >= 1.5 * yardstick
     recorded = _evaluation(tmp_path)
@@ -175,7 +179,32 @@ def test_offers_when_few_courses_are_left_and_keys_are_hot(spark, awkward_dir):
     owned = _courses_by_student(sales[sales.data_transacao < CUTOFF])
     with settings(spark, SPLIT_SMALL_KEYS):
         offers = tuples(recommend_courses(spark, awkward_dir))
-    assert offers == _offers_by_scoring_every_course(owned, RECENT_COURSES)
+    assert offers == _offers_by_scoring_every_course(owned)
+
+
+def test_a_course_bought_long_ago_can_move_an_offer(spark, tmp_path):
+    histories = [("old", "a", "b", "c"), ("old", "sequel"), *[("popular",)] * 3]
+    feed = [
+        sale(10 * who + day, cpf_aluno=f"{who:011d}", data_transacao=f"{day}/3/2024", **course)
+        for who, courses in enumerate(histories)
+        for day, course in enumerate(({"plano_adquirido": name} for name in courses), 1)
+    ]
+    offers = tuples(recommend_courses(spark, write_tables(tmp_path, transaction_feed=feed)))
+    assert [course for *_, course in offers[:2]] == ["sequel", "popular"]
+
+
+def test_sales_before_a_long_gap_move_the_forecast(spark, tmp_path):
+    def daily_sales(state: str, first_day: str, per_day: int) -> list[dict]:
+        days = pd.date_range(first_day, periods=30).date.repeat(per_day)
+        return [fact(f"{state}{at}", uf=state, data_transacao=day) for at, day in enumerate(days)]
+
+    recent, old = daily_sales("ZA", "2022-11-04", 2), daily_sales("ZB", "2021-11-04", 20)
+    alone, with_old = (
+        forecast_daily_sales(spark, write_tables(tmp_path / name, fato_vendas=facts)).toPandas()
+        for name, facts in (("alone", recent), ("both", old + recent))
+    )
+    assert with_old.forecast.sum() != pytest.approx(alone.forecast.sum(), rel=0.05)
+    assert (with_old.forecast > 0).all()
 
 
 def test_forecast(spark, sample, without_future, tmp_path):
