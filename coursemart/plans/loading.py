@@ -1,7 +1,7 @@
 """Loading finished reports into the fact table, and exporting it."""
 
+import hashlib
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,21 +58,24 @@ def load_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     return target.read()
 
 
-def database_load_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Copy the fact table to a new database table, load the pending reports, audit and return it.
+def database_load_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Load the pending reports into a database ``table``; audit and return it.
 
-    The database is that of the setting ``spark.coursemart.database.url``. Without it, a local
-    session uses an in-memory database inside its own process.
+    The table's default name follows from ``work_dir`` or ``data_dir``, so a second call reuses it.
+    While empty, it is first filled from the fact table. The database is that of the setting
+    ``spark.coursemart.database.url``; without it, a local session uses one in its own memory.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if not url and not runs_in_one_process(spark):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach")
     folder = work_dir or new_work_folder(spark, "database-load")
-    target = DatabaseTable(
-        spark, url or "jdbc:derby:memory:coursemart;create=true", f"fato_vendas_{uuid.uuid4().hex}"
-    )
-    history = conform_typed(read_table(spark, data_dir, "fato_vendas"))
-    target.upsert(history.where(F.col("bad_columns") == ""))
+    table = table or f"fato_vendas_{hashlib.sha256((work_dir or data_dir).encode()).hexdigest():.16}"
+    target = DatabaseTable(spark, url or "jdbc:derby:memory:coursemart;create=true", table)
+    if target.read().isEmpty():
+        history = conform_typed(read_table(spark, data_dir, "fato_vendas"))
+        target.upsert(history.where(F.col("bad_columns") == ""))
     load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
     log.info("Audited: %s", stages.audit_target(target, stages.findings_table(spark, folder)))
     return target.read().select(*FACT.names)

@@ -5,11 +5,15 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from coursemart.plans.loading import DATABASE_URL_SETTING, database_load_job
 from coursemart.schemas import FACT
 from coursemart.sources.database import DatabaseTable, Derby, PostgreSQL
-from tests.odd_tables import fact
-from tests.support import tuples
+from tests.odd_tables import fact, report_row, write_tables
+from tests.support import settings, tuples
+
+OWN_TABLES = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
 
 
 @pytest.fixture
@@ -52,9 +56,22 @@ def test_a_failure_leaves_the_table_as_it_was(spark, url, facts, monkeypatch):
     with pytest.raises(Py4JJavaError):
         table.upsert(facts(fact("a", curso="changed"), fact("b")))
     assert tuples(table.read(), "id_transacao", "curso") == [("a", "Redes")]
-    listing = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
-    own_tables = spark.read.jdbc(url, listing)
-    assert tuples(own_tables) == [("FATO_VENDAS",)]
+    assert tuples(spark.read.jdbc(url, OWN_TABLES)) == [("FATO_VENDAS",)]
+
+
+def test_a_stray_date_does_not_skew_the_read(spark, url, facts):
+    days = [None, date(1922, 1, 1), *(date(2022, 5, day) for day in range(1, 19))]
+    table = DatabaseTable(spark, url, connections=4)
+    table.upsert(facts(*(fact(str(day), data_transacao=day) for day in days)))
+    assert tuples(table.read().groupBy(F.spark_partition_id()).count(), "count") == [(5,)] * 4
+
+
+def test_loading_twice_uses_one_table(spark, url, tmp_path):
+    data_dir = write_tables(tmp_path, fato_vendas=[fact("a")], pending_report=[report_row(1, "b")])
+    with settings(spark, {DATABASE_URL_SETTING: url}):
+        for _ in range(2):
+            assert tuples(database_load_job(spark, data_dir), "id_transacao") == [("a",), ("b",)]
+    assert spark.read.jdbc(url, OWN_TABLES).count() == 1
 
 
 def test_the_postgresql_statements_cover_every_column():
