@@ -6,6 +6,7 @@ import struct
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from pathlib import Path
+from string import ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +23,9 @@ _PIECES_PER_BATCH = 1_000
 
 _MOST_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 32
-_STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[A-Za-z].)")
-_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SIGN = r"[!-/:-@\[-`{-~]"
+_SIGN_AFTER_LETTER = re.compile(f"{_SIGN}(?<=[A-Za-z].)".encode())
+_LATIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]++)({_SIGN}*+)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,37 +55,51 @@ class TextEncoder:
 class WordEncoder(dict):
     """Gives the ids of `TextEncoder` several times faster, by remembering those of each word.
 
-    It suits a tokenizer that drops white space and encodes each run of letters on its own. A new
-    word of Latin letters goes straight to the tokenizer's model, spelled as its normalizer and
-    pre-tokenizer spell each letter. Any other word passes through the whole tokenizer.
+    It suits a tokenizer that drops white space and encodes each run of letters on its own. Words
+    are remembered without the case and trailing signs that make no difference to it. A new word of
+    Latin letters goes straight to the tokenizer's model, spelled as its normalizer and pre-tokenizer
+    spell each letter. Any other word, and any text that names a special token, takes the long way.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self._whole = TextEncoder(definition)
-        letters = filter(_LATIN_LETTERS.match, map(chr, range(256)))
+        self._tokenizer = tokenizer = self._whole.tokenizer
+        self._model = tokenizer.model
+        letters = filter(_LATIN_WORD.match, map(chr, range(256)))
         self._spelling = {ord(letter): self._spell(letter) for letter in letters}
+        self._case = bytes.maketrans(ascii_uppercase.encode(), self._normal(ascii_uppercase).encode())
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().translate(self._case) for token in added]
 
     def encode(self, text: bytes) -> bytes:
         """The ids of all words in order."""
-        words = _STOP_AFTER_LETTER.sub(rb" \g<0>", text).split()
+        folded = text.translate(self._case)
+        if any(token in folded for token in self._special):
+            return self._whole.encode(text)
+        words = _SIGN_AFTER_LETTER.sub(rb" \g<0>", folded).split()
         return b"".join(map(self.__getitem__, words))
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if _LATIN_LETTERS.fullmatch(text):
-            tokens = self._whole.tokenizer.model.tokenize(text.translate(self._spelling))
-            ids = pack_ids([token.id for token in tokens])
-        else:
+        latin = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not latin:
             ids = self._whole.encode(word)
+        elif latin[2]:
+            ids = self[latin[1].encode()] + self[latin[2].encode()]
+        else:
+            tokens = self._model.tokenize(latin[1].translate(self._spelling))
+            ids = pack_ids([token.id for token in tokens])
         if len(self) < _MOST_CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
+    def _normal(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        return text if normalizer is None else normalizer.normalize_str(text)
+
     def _spell(self, letter: str) -> str:
-        tokenizer = self._whole.tokenizer
-        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
-        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(letter))
+        return "".join(part for part, _ in parts)
 
 
 def tokenize_pieces(
