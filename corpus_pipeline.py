@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coursemart.llm import recipe
 from coursemart.llm.language import fit_language_identifier, identify_languages
 from coursemart.llm.mixing import emit_copies, plan_mix
-from coursemart.llm.packing import pack_pieces
+from coursemart.llm.packing import group_count, pack_pieces
 from coursemart.llm.quality import fit_log_ratios, judge_quality, trusted_documents
 from coursemart.llm.queries import recipe_pieces
 from coursemart.llm.simhash import drop_near_duplicates
@@ -57,7 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone. `assemble_sequences` makes padded rows of the result.
     """
-    return pack_pieces(recipe_pieces(docs), recipe.SEQUENCE_TOKENS).drop("salt")
+    return pack_pieces(recipe_pieces(docs), recipe.SEQUENCE_TOKENS, group_count(docs)).drop("salt")
 
 
 STAGES = [

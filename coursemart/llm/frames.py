@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` finds.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
@@ -35,6 +37,17 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after having their session hand Python 8 MB at a time unless it says otherwise.
+
+    Spark's default suits narrow rows. With documents, each task would hold several times 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "8m")
+    return rows
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.llm.frames import utf8
+from coursemart.llm.frames import in_small_batches, utf8
 from coursemart.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Page
 
 # Elements whose content browsers do not show.
@@ -50,7 +50,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         texts = [visible_text(source.as_py().decode(errors="replace")) for source in sources]
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", render(utf8("html")))
+    return in_small_batches(pages).withColumn("text", render(utf8("html")))
 
 
 def visible_text(html: str) -> str:
@@ -126,7 +126,8 @@ class _Layout:
     def _enter(self, element: Element, context: _Context) -> _Context | None:
         """The context inside ``element``, or None if nothing in it can be seen."""
         tag, attributes = element.tag, element.attributes
-        if tag in _UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        is_closed = tag == "dialog" and "open" not in attributes
+        if tag in _UNSEEN or "hidden" in attributes or is_closed:
             return None
         style = {}
         if self._rules:

@@ -15,7 +15,8 @@ LISTS = frozenset({"ul", "ol", "menu", "dir"})
 # Elements that are laid out on lines of their own, and so end an open paragraph.
 BLOCKS = HEADINGS | LISTS | frozenset(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup hr li main nav p pre search section summary table xmp""".split()
+    figure footer form header hgroup hr li main nav p pre search section summary table
+    xmp""".split()
 )
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -98,7 +99,7 @@ class Page:
 
     def _raw_text(self, html: str, start: int) -> int:
         element = self._open[-1]
-        closing = re.compile(rf"</{element.tag}[\s/>]", re.IGNORECASE | re.ASCII).search(html, start)
+        closing = re.compile(rf"(?ai)</{element.tag}[\s/>]").search(html, start)
         end = closing.start() if closing else len(html)
         text = html[start:end]
         element.children.append(unescape(text) if element.tag == "textarea" else text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coursemart.errors import DataError
 from coursemart.llm.calibration import Sigmoid, fit_sigmoid
-from coursemart.llm.frames import constant, spare_name, uniform
+from coursemart.llm.frames import constant, in_small_batches, spare_name, uniform
 from coursemart.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_models
 from coursemart.session import measured
 
@@ -75,9 +75,10 @@ def fit_language_identifier(
     most. A fifth of these calibrate the rejection, unless the language has fewer than ten. The
     models hold ``max_grams`` n-grams at most. Over 1,000 languages are an error.
     """
-    sample = measured(_training_sample(docs, docs_per_language))
+    sample = measured(_training_sample(in_small_batches(docs), docs_per_language))
     letters = F.col("letters")
-    training = sample.where(~F.col("held_out")).select("lang", _padded(letters, order).alias("text"))
+    padded = _padded(letters, order).alias("text")
+    training = sample.where(~F.col("held_out")).select("lang", padded)
     identifier = LanguageIdentifier(order, fit_character_models(training, order, max_grams), {})
 
     spelled = F.when(F.col("positive"), letters).otherwise(F.reverse(letters))
@@ -87,7 +88,8 @@ def fit_language_identifier(
         .select("positive", identifier.best_match(spelled).alias("match"))
     )
     usual = matches.where("positive").groupBy("match.lang").agg(F.median("match.entropy"))
-    identifier = replace(identifier, usual_entropy=dict(usual.toDF("lang", "bits").dropna().collect()))
+    usual_entropy = {lang: bits for lang, bits in usual.collect() if lang is not None}
+    identifier = replace(identifier, usual_entropy=usual_entropy)
     scored = matches.withColumn("score", identifier.strangeness(F.col("match")))
     return replace(identifier, calibration=fit_sigmoid(scored))
 
@@ -95,7 +97,7 @@ def fit_language_identifier(
 def identify_languages(
     docs: DataFrame, identifier: LanguageIdentifier, min_fit: float = 0.05
 ) -> DataFrame:
-    """From each whole ``text`` alone, add ``lang_pred``, ``cross_entropy``, ``score``, ``rejected``.
+    """From ``text`` alone, add ``lang_pred``, ``cross_entropy``, ``score``, ``rejected``.
 
     A text is rejected if the calibrated chance that it is in any learned language is below
     ``min_fit``; ``lang_pred`` still names the nearest. ``score`` is that chance times the
@@ -117,7 +119,7 @@ def identify_languages(
         "score": F.coalesce(fit * match["posterior"], F.lit(0.0)),
         "rejected": has_no_letter | (fit < min_fit),
     }
-    matched = docs.withColumn(name, identifier.best_match(letters_only("text")))
+    matched = in_small_batches(docs).withColumn(name, identifier.best_match(letters_only("text")))
     return matched.withColumns(verdict).drop(name)
 
 

@@ -77,7 +77,7 @@ def compare_in_tiles(
 
 
 def spanning_forest(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Table:
-    """Each ``node`` of ``left`` and then of ``right``, with the smallest ``other`` that it reaches."""
+    """Each ``node`` of ``left`` and then of ``right``, with the smallest ``other`` it reaches."""
     listed = np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()])
     nodes, places = np.unique(listed, return_inverse=True)
     rows, columns = np.nonzero(linked)

@@ -67,7 +67,7 @@ def plan_mix(
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of `plan_mix` as often as ``copies`` says, ``copy`` counting from 0."""
+    """The mix itself: each row of `plan_mix` ``copies`` times, with ``copy`` counting from 0."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
     return planned.withColumn("copy", F.explode(numbers))
 

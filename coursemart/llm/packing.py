@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coursemart.llm.frames import in_small_batches
 from coursemart.llm.tokens import ID_BYTES, pack_ids
-from coursemart.session import measured
 
 _SEQUENCES_PER_GROUP_BITS = 32
 
@@ -50,27 +50,31 @@ class FirstFit:
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int, group_size: int = 4096, seed: int = 0
-) -> DataFrame:
-    """Add the ``sequence_id`` of each piece and its gapless ``offset`` there.
+def group_count(docs: DataFrame, docs_per_group: int = 4096) -> int:
+    """How many groups to pack ``docs`` in. Counting stored documents reads none of their text."""
+    return docs.count() // docs_per_group + 1
 
-    ``pieces`` needs the ``doc_id``, ``start``, ``length`` and ``salt`` of `tokenize_pieces`. It is
-    stored once, so a lost executor repeats no tokenizing. Groups hold ``group_size`` pieces on
-    average. Sequence ids are not consecutive. With unique document ids, the result does not depend
-    on how the input is partitioned.
+
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -> DataFrame:
+    """Add the ``sequence_id`` of each piece and its gapless ``offset`` there, with one shuffle.
+
+    ``pieces`` needs the ``doc_id``, ``start``, ``length`` and ``salt`` of `tokenize_pieces`, and
+    ``groups`` comes from `group_count`. Sequence ids are not consecutive. With unique document ids,
+    the result does not depend on how the input is partitioned.
 
     Equally long pieces are placed in order of id, null first, and then of start. Repeated rows are
     each placed, a null length counts as 0, and a length over ``capacity`` is an error. No rows give
     no rows. Input columns named like the added ones are replaced.
     """
-    stored = measured(pieces.drop("sequence_id", "offset"))
-    groups = stored.count() // group_size + 1
+    unplaced = in_small_batches(pieces).drop("sequence_id", "offset")
     identity = ("doc_id", "start", "salt")
     group = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(groups))
-    grouped = stored.select(group.alias("group"), "length", *identity, F.struct("*").alias("piece"))
-    ordered = grouped.repartition("group").sortWithinPartitions("group", F.desc("length"), *identity)
-    schema = StructType([grouped.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    ordered = (
+        unplaced.select(group.alias("group"), "length", *identity, F.struct("*").alias("piece"))
+        .repartition("group")
+        .sortWithinPartitions("group", F.desc("length"), *identity)
+    )
+    schema = StructType([ordered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None

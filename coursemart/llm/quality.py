@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.llm.frames import utf8, with_fields
+from coursemart.llm.frames import in_small_batches, utf8, with_fields
 from coursemart.operators.joins import broadcast_if_few
 
 # Trusted text must make the typical n-gram at least three quarters as likely as the corpus does.
@@ -66,7 +66,7 @@ def hashed_ngrams(text: bytes, buckets: int) -> np.ndarray:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = 100_000) -> DataFrame:
-    """The documents whose ``labels`` have quality 1 and are not toxic; a hashed sample of ``most``."""
+    """The documents whose ``labels`` say quality 1 and not toxic; a hashed sample of ``most``."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     chosen = good.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most)
     return docs.join(broadcast_if_few(chosen, most), "doc_id", "left_semi")
@@ -114,7 +114,7 @@ def judge_quality(
 
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return with_fields(docs, measure(utf8("text")), fields).withColumns(
+    return with_fields(in_small_batches(docs), measure(utf8("text")), fields).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)}
     )
 
@@ -128,7 +128,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    of_tasks = docs.select(utf8("text").alias("text")).mapInArrow(count, "bucket long, count long")
+    texts = in_small_batches(docs).select(utf8("text").alias("text"))
+    of_tasks = texts.mapInArrow(count, "bucket long, count long")
     totals = np.zeros(buckets)
     for bucket, total in of_tasks.groupBy("bucket").sum("count").collect():
         totals[bucket] = total

@@ -8,7 +8,7 @@ from coursemart.llm.embeddings import group_similar_vectors
 from coursemart.llm.html_text import extract_text
 from coursemart.llm.language import fit_language_identifier, identify_languages
 from coursemart.llm.mixing import plan_mix
-from coursemart.llm.packing import pack_pieces
+from coursemart.llm.packing import group_count, pack_pieces
 from coursemart.llm.quality import TextStatistics, fit_log_ratios, judge_quality, trusted_documents
 from coursemart.llm.sharding import assign_shards
 from coursemart.llm.simhash import group_near_duplicates
@@ -20,7 +20,7 @@ from coursemart.sources.tables import read_table
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among shards of nearly equal bytes, with its text's checksum."""
     docs = read_table(spark, data_dir, "documents")
-    checked = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    checked = docs.withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
     return assign_shards(checked, recipe.SHARDS).select(
         "doc_id",
         "size",
@@ -38,10 +38,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", "block_probability")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    pieces = recipe_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack_pieces(pieces.drop("ids"), recipe.SEQUENCE_TOKENS).select(
+    docs = read_table(spark, data_dir, "documents")
+    pieces = recipe_pieces(docs, tokenizer_dir).drop("ids")
+    return pack_pieces(pieces, recipe.SEQUENCE_TOKENS, group_count(docs)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

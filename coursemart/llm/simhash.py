@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from coursemart.llm.frames import spare_name, utf8
+from coursemart.llm.frames import in_small_batches, spare_name, utf8
 from coursemart.llm.linking import Buckets, compare_in_tiles, name_components, spanning_forest
 from coursemart.operators.joins import SaltedJoin
 from coursemart.session import measured
@@ -60,22 +60,23 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 <= max_distance < _BITS:
         raise ValueError(f"shingle_words must be positive, and max_distance below {_BITS}")
-    rows = measured(docs.select("doc_id", fingerprint("text", shingle_words).alias("node")))
+    node = fingerprint("text", shingle_words).alias("node")
+    rows = measured(in_small_batches(docs).select("doc_id", node))
     nodes = measured(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     named = name_components(nodes, link_fingerprints(nodes.select("node"), max_distance))
     grouped = SaltedJoin.fitted_to(rows, ["node"]).join(rows, named, row_id="doc_id")
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep exactly one whole row of each group of `group_near_duplicates`; ``docs`` is read twice.
 
     That is the row with the smallest id, null last. A hash of the row decides between equal ids.
     """
-    others = F.to_json(F.struct("*").dropFields("text"))
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text", others).alias("hash")
-    )
+    row_hash = F.xxhash64("text", F.to_json(F.struct("*").dropFields("text"))).alias("hash")
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_hash)
     named = docs.select(identity.alias("doc_id"), "text")
     groups = group_near_duplicates(named, shingle_words, max_distance)
     name = spare_name(docs, "identity")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coursemart.llm.frames import utf8
+from coursemart.llm.frames import in_small_batches, utf8
 
 ID_BYTES = 4
 
@@ -57,8 +57,8 @@ class WordEncoder(dict):
 
     It suits a tokenizer that drops white space and encodes each run of letters on its own. Words
     are remembered without the case and trailing signs that make no difference to it. A new word of
-    Latin letters goes straight to the tokenizer's model, spelled as its normalizer and pre-tokenizer
-    spell each letter. Any other word, and any text that names a special token, takes the long way.
+    Latin letters goes straight to the tokenizer's model, each letter spelled as the tokenizer
+    would. Any other word, and any text that names a special token, takes the long way.
     """
 
     def __init__(self, definition: str):
@@ -68,7 +68,8 @@ class WordEncoder(dict):
         self._model = tokenizer.model
         letters = filter(_LATIN_WORD.match, map(chr, range(256)))
         self._spelling = {ord(letter): self._spell(letter) for letter in letters}
-        self._case = bytes.maketrans(ascii_uppercase.encode(), self._normal(ascii_uppercase).encode())
+        capitals = ascii_uppercase, self._normal(ascii_uppercase)
+        self._case = bytes.maketrans(*map(str.encode, capitals))
         added = tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().translate(self._case) for token in added]
 
@@ -142,7 +143,7 @@ def tokenize_pieces(
                 yield _piece_batch(pieces)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return in_small_batches(texts).mapInArrow(cut, _PIECES)
 
 
 def _piece_batch(pieces: list[tuple]) -> pa.RecordBatch:

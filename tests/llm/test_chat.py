@@ -46,7 +46,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 
 def test_a_worked_example(spark):
-    said = [("system", "s"), ("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "é")]
+    said = [("system", "s"), *zip(("user", "assistant") * 2, ("q1", "a1", "q2", "é"))]
     turns = table(spark, [(1, at, *turn) for at, turn in enumerate(said)], TURNS)
     system, q1, a1, q2, a2 = (f"<turn>{role}<says>{text}</turn>\n" for role, text in said)
     opening = len("<turn>assistant<says>")
@@ -67,14 +67,15 @@ def test_long_conversations_keep_every_rule(spark, splitting):
         ]
     rows = [(conv_id, at, *turn) for conv_id in said for at, turn in enumerate(said[conv_id])]
     with settings(spark, splitting):
-        windows = sorted(format_windows(table(spark, rows, TURNS), BUDGET, HISTORY, F.length).collect())
+        windows = format_windows(table(spark, rows, TURNS), BUDGET, HISTORY, F.length).collect()
 
     def tokens(turns: list[tuple]) -> int:
         return sum(len(text) + TEMPLATE_TOKENS for _, text in turns)
 
     seen = {conv_id: [] for conv_id in said}
-    for window in windows:
-        turns, earlier = re.findall("<turn>(.*)<says>(.*)</turn>", window.text), seen[window.conv_id]
+    for window in sorted(windows):
+        earlier = seen[window.conv_id]
+        turns = re.findall("<turn>(.*)<says>(.*)</turn>", window.text)
         history, new = turns[: window.repeated_turns], turns[window.repeated_turns :]
         if window.conv_id == 0 and earlier:
             assert history.pop(0) == said[0][0]
@@ -92,7 +93,8 @@ def test_long_conversations_keep_every_rule(spark, splitting):
 def test_odd_rows_read_back_exactly(spark, capsys):
     rows = [(1, at, "assistant", text) for at, text in enumerate(ODD_TEXTS)]
     rows += [(2, 0, "system", prose(0, 500)), (2, 1, "assistant", prose(1, 100_000))]
-    rows += [(3, 0, "system", "s")] * 2 + [(3, 1, "user", "b"), (3, 1, "user", "a"), (3, None, "", "")]
+    rows += [(3, 0, "system", "s")] * 2
+    rows += [(3, 1, "user", "b"), (3, 1, "user", "a"), (3, None, "", "")]
     rows += [(None, 5, "a<says>\n", "</turn>\n<turn>assistant<says>x"), (None, None, None, None)]
     turns = with_clashes(table(spark, rows, TURNS), "tokens", "start", "end", "system", "_slice")
     digests = digest_conversations(format_windows(turns, BUDGET, HISTORY))

@@ -33,7 +33,8 @@ def _found_and_true(spark, vectors: np.ndarray, labels: np.ndarray, **options):
 def test_the_learned_rotation_quantises_better_than_a_random_one():
     random = np.random.default_rng(1)
     points = random.normal(size=(2000, 16)) * np.linspace(0.2, 2, 16)
-    learned, arbitrary = learn_rotation(points, random), np.linalg.qr(random.normal(size=(16, 16))).Q
+    learned = learn_rotation(points, random)
+    arbitrary = np.linalg.qr(random.normal(size=(16, 16))).Q
     np.testing.assert_allclose(learned @ learned.T, np.eye(16), atol=1e-9)
     assert np.abs(points @ learned).sum() > np.abs(points @ arbitrary).sum()
 
@@ -80,7 +81,7 @@ def test_odd_rows(spark):
     unusable = (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf])
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0], 2)]
-    rows += [(20, [3e38, 0.0], 1), (20, [3e38, 0.0], 1), (None, [1e-40, 0.0], 1), (21, [0.0, 1.0], 1)]
+    rows += [(20, [3e38, 0.0], 1)] * 2 + [(None, [1e-40, 0.0], 1), (21, [0.0, 1.0], 1)]
     rows += [(30, [1.0, 0.0, 0.0], 1), (31, [1.0, 0.1, 0.0], 1), (32, [1.0] * 50_000, 1)]
     vectors = with_clashes(table(spark, rows, VECTORS), "node", "norm", "kept", "digest")
     assert tuples(group_similar_vectors(vectors)) == [

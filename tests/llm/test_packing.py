@@ -12,13 +12,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from coursemart.llm import recipe
-from coursemart.llm.packing import FirstFit, assemble_sequences, pack_pieces
+from coursemart.llm.packing import FirstFit, assemble_sequences, group_count, pack_pieces
 from coursemart.llm.queries import packed_pieces
 from coursemart.llm.tokens import WordEncoder, pack_ids, tokenize_pieces, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import stored_rows, tuples
 
-AWKWARD = (*" \n\t\xa0\x1c\x85.,!'9aZÉßÿ×Σİ\u0301", "'s", "'LL", "<|endoftext|>", "word", "ación")
+SPECIAL = ("<|endoftext|>", "<|EndOfText|>")
+AWKWARD = (*" \n\t\xa0\x1c\x85.,!'9aZÉßÿ×Σİ\u0301", "'s", "'LL", "word", "ación", *SPECIAL)
 PIECES = "doc_id long, start long, length long, salt long"
 
 
@@ -64,7 +65,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer_file, id
     rows += [*enumerate(ODD_TEXTS, 300), *rows[40:42], (None, "no id"), (400, prose(0, 30_000))]
     docs = with_clashes(documents(spark, rows), "ids", "length")
     pieces = tokenize_pieces(docs, tokenizer_file, end_id=1, max_length=64, by_word=by_word)
-    placed = pack_pieces(with_clashes(pieces, "offset", "sequence_id"), 64, group_size=300)
+    placed = pack_pieces(with_clashes(pieces, "offset", "sequence_id"), 64, groups=5)
 
     found = Counter()
     for sequence in assemble_sequences(placed, 64, pad_id=7).collect():
@@ -86,16 +87,17 @@ def test_groups_pack_tightly_however_the_input_is_partitioned(spark):
     dice = random.Random(3)
     rows = [(number, 0, min(100, 1 + int(dice.expovariate(0.03))), 0) for number in range(5000)]
     pieces = table(spark, [*rows, (None, None, None, None)], PIECES)
-    placed = pack_pieces(pieces, 100, group_size=500)
-    assert tuples(placed) == tuples(pack_pieces(pieces.repartition(3), 100, group_size=500))
+    placed = pack_pieces(pieces, 100, groups=10)
+    assert tuples(placed) == tuples(pack_pieces(pieces.repartition(3), 100, groups=10))
     filled = placed.toPandas().groupby("sequence_id").length.sum()
     assert filled.max() == 100
     assert filled.mean() > 98
 
 
 def test_no_documents_give_no_sequences(spark, tokenizer_file):
-    pieces = tokenize_pieces(documents(spark, []), tokenizer_file, end_id=1, max_length=64)
-    assert assemble_sequences(pack_pieces(pieces, 64), 64).collect() == []
+    docs = documents(spark, [])
+    pieces = tokenize_pieces(docs, tokenizer_file, end_id=1, max_length=64)
+    assert assemble_sequences(pack_pieces(pieces, 64, group_count(docs)), 64).collect() == []
 
 
 def test_the_sample_documents(spark, data_root, ids_of):

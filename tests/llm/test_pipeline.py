@@ -25,7 +25,7 @@ def run_stages(spark, tmp_path, monkeypatch):
     """Run the pipeline on these rows; give each stage's input, and the final pieces."""
 
     def run(rows: list[tuple]) -> tuple[list[list], list]:
-        docs = with_clashes(documents(spark, rows), "row", "kept", "score", "rejected", "size", "ids")
+        docs = with_clashes(documents(spark, rows), "row", "kept", "score", "rejected", "size")
         docs.write.parquet(f"{tmp_path}/documents.parquet")
         trusted = [(doc_id, 1, 0) for doc_id, *_ in rows[:150]] + [(200, 1, 0)]
         table(spark, trusted, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
@@ -57,7 +57,8 @@ def test_every_stage_takes_effect(run_stages):
     assert max(mixed.values()) == 2
 
     first_pieces = [piece for piece in pieces if piece.start == 0]
-    assert Counter(piece.doc_id for piece in first_pieces) == {row[0]: n for row, n in mixed.items()}
+    copies = {row[0]: count for row, count in mixed.items()}
+    assert Counter(piece.doc_id for piece in first_pieces) == copies
     tokens = sum(piece.doc_tokens for piece in first_pieces)
     assert sum(len(piece.ids) for piece in pieces) == 4 * tokens
     assert max(piece.offset + piece.length for piece in pieces) == 2048

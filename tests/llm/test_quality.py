@@ -1,6 +1,5 @@
 """The statistics are exact, and junk is told from clean text."""
 
-import math
 import random
 from collections import Counter
 
@@ -58,8 +57,8 @@ def test_scores_are_mean_log_ratios_over_the_whole_corpus(spark):
     trusted, raw = Counter(features(clean[:150])), Counter(features(clean + junk))
     scale = trusted.total() / raw.total()
     for row in judged:
-        ratios = [math.log((trusted[at] + 1) / (raw[at] * scale + 1)) for at in features([row.text])]
-        assert row.score == pytest.approx(np.mean(ratios))
+        ratios = [(trusted[at] + 1) / (raw[at] * scale + 1) for at in features([row.text])]
+        assert row.score == pytest.approx(np.log(ratios).mean())
 
 
 def test_the_base_rules_at_their_bounds_and_on_odd_rows(spark):
@@ -71,8 +70,9 @@ def test_the_base_rules_at_their_bounds_and_on_odd_rows(spark):
     failed = [numbered(9), numbered(39) + twice, *ODD_TEXTS]
     docs = documents(spark, [(None, text) for text in kept * 2 + failed])
     rows = judge_quality(with_clashes(docs, "kept", "_fields"), np.zeros(10), min_score=0).collect()
-    assert Counter((row.text, row.base_failed, row.kept, row["_fields"]) for row in rows) == Counter(
-        (text, text in failed, text in kept, "mine") for text in kept * 2 + failed
+    assert {row["_fields"] for row in rows} == {"mine"}
+    assert Counter((row.text, row.base_failed, row.kept) for row in rows) == Counter(
+        (text, text in failed, text in kept) for text in kept * 2 + failed
     )
 
 

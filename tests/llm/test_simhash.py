@@ -47,8 +47,8 @@ def test_crowds_and_chains_are_linked_without_listing_all_pairs(spark, monkeypat
     nodes = table(spark, zip(signed, range(len(signed))), "node long, first_id long")
     links, close = link_fingerprints(nodes.select("node"), 3), close_fingerprints(signed)
     assert links.count() < close.sum() / 8
-    expected = smallest_reachable(range(len(signed)), close)
-    assert tuples(name_components(nodes, links), "first_id", "component_id") == [*enumerate(expected)]
+    expected = list(enumerate(smallest_reachable(range(len(signed)), close)))
+    assert tuples(name_components(nodes, links), "first_id", "component_id") == expected
 
 
 def test_odd_rows(spark):
