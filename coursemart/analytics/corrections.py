@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.dates import month_number, month_of, utc_day
 from coursemart.functions.numbers import total
-from coursemart.operators.as_of import join_as_of
 from coursemart.operators.components import component_roots
+from coursemart.operators.engagement import with_engagement_on_arrival
 from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.operators.versions import keep_latest
-from coursemart.schemas import AMOUNT, METRICS, SALE_KEY, STUDENT, STUDENT_MONTH
+from coursemart.schemas import AMOUNT, SALE_KEY, STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
 
 
 def outdated_engagement(sales: DataFrame, observations: DataFrame) -> DataFrame:
     """The sales whose metrics on arrival, ``old_*``, differ from the final ones, ``new_*``."""
     arrivals = sales.select(*SALE_KEY, *STUDENT_MONTH, "received_at", "seq")
-    state = F.struct("seq", *METRICS)
-    compared = join_as_of(arrivals, observations, STUDENT_MONTH, "received_at", state).select(
+    compared = with_engagement_on_arrival(arrivals, observations).select(
         *SALE_KEY,
         "mes_referencia",
         F.col("known.horas_assistidas").alias("old_horas"),

@@ -1,8 +1,10 @@
 """The analyses, bound to a folder of tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemart.analytics import anomalies, corrections, revenue, sketches, students
+from coursemart.analytics import anomalies, anonymity, corrections, revenue, sketches, students
 from coursemart.operators.engagement import usable_observations
 from coursemart.operators.history import version_history
 from coursemart.plans.cleaning import clean_engagement, sale_records, sales_in_force
@@ -10,6 +12,8 @@ from coursemart.session import new_work_folder
 from coursemart.sources.published import publish
 from coursemart.sources.tables import read_feed, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fato_vendas")
@@ -142,3 +146,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values with an outsized share of the sales feed, such as resellers and placeholders."""
     return sketches.dominant_values(sale_records(spark, data_dir))
+
+
+def publish_anonymous_sales(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, min_students: int = 5
+) -> DataFrame:
+    """Write and return sales totals in which every group has at least ``min_students``."""
+    facts = read_table(spark, data_dir, "fato_vendas")
+    totals, withheld = anonymity.pool_small_groups(facts, min_students)
+    log.info("%d sales are withheld, as even their month has too few students", withheld)
+    return publish(totals, f"{work_dir or new_work_folder(spark, 'anonymous')}/anonymous_sales")

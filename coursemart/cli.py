@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 from coursemart.errors import DataError
 from coursemart.jobs import table_jobs
 from coursemart.plans import repairs, stages
-from coursemart.plans.daily import Retry, run_daily_job
+from coursemart.plans.daily import run_daily_job
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.loading import load_reports
-from coursemart.plans.quarantine import run_with_quarantine
+from coursemart.plans.quarantine import QuarantineRun
+from coursemart.plans.runs import Retry, run_history
 from coursemart.plans.warehouse import Warehouse, fact_table
 from coursemart.session import build_session, checkpoint
 from coursemart.sources import delivered
@@ -57,11 +58,24 @@ def _daily(args: argparse.Namespace) -> dict:
     else:
         feeds = Feeds.from_folders(warehouse.spark, args.sales, args.engagement)
     now = datetime.now(UTC)
-    if args.quarantine:
-        return run_with_quarantine(feeds, warehouse, now)
     run_id = args.run_id or f"{now:%Y%m%dT%H%M%S}"
     retry = Retry(args.retries, args.retry_wait)
-    return {"run_id": run_id} | run_daily_job(feeds, warehouse, run_id, now, retry).summary
+    if args.quarantine:
+        summary = QuarantineRun(warehouse, run_id).run(feeds, now, retry, args.recover_dates)
+    else:
+        run = run_daily_job(feeds, warehouse, run_id, now, retry, args.strict, args.recover_dates)
+        summary = run.summary
+    return {"run_id": run_id} | summary
+
+
+def _release(args: argparse.Namespace) -> dict:
+    """Ask again for failed lookups, and load the quarantined sales that waited for them."""
+    return QuarantineRun(_warehouse(args), args.run_id).release()
+
+
+def _history(args: argparse.Namespace) -> dict:
+    """List the outcome of every run, failed ones included."""
+    return {"runs": run_history(_warehouse(args))}
 
 
 def _catch_up(args: argparse.Namespace) -> dict:
@@ -112,10 +126,9 @@ def _correct_holidays(args: argparse.Namespace) -> dict:
     return {"corrected": corrected.count()}
 
 
-def _compact(args: argparse.Namespace) -> dict:
-    """Fold recent changes into the Parquet fact table, and list the folders it no longer uses."""
+def _locations(args: argparse.Namespace) -> dict:
+    """List the folders of the Parquet fact table, and those that it no longer uses."""
     target = fact_table(build_session(), args.warehouse)
-    target.compact()
     return {"current": target.locations(), "superseded": target.superseded_locations()}
 
 
@@ -178,12 +191,18 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument(
         "--line-delimited", action="store_true", help="bulk files with one record on each line"
     )
-    daily.add_argument("--quarantine", action="store_true", help="refuse rows, not deliveries")
+    on_faults = daily.add_mutually_exclusive_group()
+    on_faults.add_argument("--quarantine", action="store_true", help="refuse rows, not deliveries")
+    on_faults.add_argument("--strict", action="store_true", help="fail the run on any fault")
+    daily.add_argument("--recover-dates", action="store_true", help="read free-form dates too")
     daily.add_argument("--run-id", help="give the id of a stopped run to resume it")
     daily.add_argument("--retries", type=int, default=Retry.times, help="for each stage")
     daily.add_argument("--retry-wait", type=float, default=Retry.wait_seconds, help="in seconds")
 
     add("catch-up", _catch_up, on_warehouse, on_files)
+    release = add("release", _release, on_warehouse)
+    release.add_argument("--run-id", required=True, help="a run of daily --quarantine")
+    add("history", _history, on_warehouse)
 
     load = add("load", _load, on_warehouse)
     load.add_argument("--reports", required=True, help="file, folder or glob of UTF-8 CSV")
@@ -194,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("redact-text", _redact_text, on_warehouse)
     add("backfill-locations", _backfill_locations, on_warehouse)
     add("correct-holidays", _correct_holidays, on_warehouse)
-    add("compact", _compact).add_argument("--warehouse", required=True, help="its folder")
+    add("locations", _locations).add_argument("--warehouse", required=True, help="its folder")
 
     add("jobs", _jobs)
     run = add("run", _run)

@@ -13,6 +13,15 @@ class RefusedDeliveryError(DataError):
     """A delivery holds invalid sales."""
 
 
+class FailedStageError(DataError):
+    """A stage of a strict run found ``count`` faults."""
+
+    def __init__(self, stage: str, count: int, faults: str = "bad rows"):
+        super().__init__(f"Stage {stage} failed with {count} {faults}")
+        self.stage = stage
+        self.count = count
+
+
 class DuplicateKeyError(DataError):
     """A batch that must be unique on its key is not."""
 

@@ -7,6 +7,8 @@ filled in from today's date.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coursemart.functions.dates import parse_date
+
 # The names and abbreviations of each month, January first.
 MONTH_NAMES = (
     "janeiro january jan",
@@ -50,6 +52,16 @@ _TIME_OF_DAY = (
     r"(?:z|[+-][0-9]{2}:?[0-9]{2})?(?![0-9])"
 )
 
+# A load takes no risks: it knows only whole month names and their first three letters.
+_INFORMAL_NAMES = ("marco", "sept")
+_FORMAL_MONTHS = {
+    name: number
+    for number, names in enumerate(MONTH_NAMES, 1)
+    for name in names.split()
+    if name not in _INFORMAL_NAMES
+}
+_BETWEEN_PARTS = "(?: de |[ ,./-]++)"
+
 
 def _simplified(text: Column) -> Column:
     """``text`` without times of day, and with each month's name as its number in ``<>``."""
@@ -81,3 +93,30 @@ def parse_free_form_date(text: Column) -> Column:
     """
     # As the argument of a lambda, the text is simplified once and not once for each shape.
     return F.transform(F.array(_simplified(text)), _first_date)[0]
+
+
+def parse_or_recover_date(text: Column) -> Column:
+    """`parse_date`, or else the date in the text's leftmost stretch that has the shape of one.
+
+    This is the reading that a load may use, so it is stricter than `parse_free_form_date`. The
+    order is day, month, year or its reverse, or starts with a month's name. The year has four
+    digits, and parts are joined by " de " or by spaces, commas, dots, slashes and hyphens. If that
+    first stretch is no real day, the result is null.
+    """
+    year, number = "[1-9][0-9]{3}", "[0-9]{1,2}"
+    name = f"(?i:{'|'.join(_FORMAL_MONTHS)})".replace("ç", "[çÇ]")
+    month = f"(?:{number}|{name})"
+    orders = ((number, month, year), (year, month, number), (name, number, year))
+    shapes = "|".join(map(_BETWEEN_PARTS.join, orders))
+    stretch = F.regexp_extract(text, f"(?<![A-Za-z0-9])(?:{shapes})(?![0-9])", 0)
+
+    first, second, third = (F.get(F.split(stretch, _BETWEEN_PARTS), place) for place in range(3))
+    numbers = F.str_to_map(F.lit(",".join(f"{n}:{m}" for n, m in _FORMAL_MONTHS.items())))
+    named_first, named_second = (F.try_element_at(numbers, F.lower(p)) for p in (first, second))
+    in_the_middle = F.coalesce(named_second, second)
+    iso = (
+        F.when(named_first.isNotNull(), F.concat_ws("-", third, named_first, second))
+        .when(F.length(first) == 4, F.concat_ws("-", first, in_the_middle, third))
+        .otherwise(F.concat_ws("-", third, in_the_middle, first))
+    )
+    return F.coalesce(parse_date(text), iso.try_cast("date"))

@@ -7,11 +7,24 @@ from pyspark.sql import DataFrame
 
 from coursemart.analytics import reports
 from coursemart.models import behaviour, completion, forecast, offers, segments
-from coursemart.plans import auditing, cleaning, daily, files, loading, lookups, quarantine, repairs
+from coursemart.plans import (
+    auditing,
+    backlog,
+    cleaning,
+    daily,
+    files,
+    lineage,
+    loading,
+    lookups,
+    quarantine,
+    reloading,
+    repairs,
+)
 from coursemart.streaming import engagement, incremental, intake, sales
 
 _MODULES = (
-    *(daily, quarantine, loading, files, cleaning, lookups, auditing, repairs),
+    *(daily, backlog, quarantine, reloading, lineage),
+    *(loading, files, cleaning, lookups, auditing, repairs),
     *(incremental, intake, engagement, sales),
     *(reports, segments, behaviour, offers, forecast, completion),
 )

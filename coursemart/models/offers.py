@@ -60,7 +60,8 @@ class Recommender:
         places = (
             SaltedJoin.fitted_to(anchors, ["anchor"])
             .join(anchors, lengths, "inner", row_id=STUDENT)
-            .select(STUDENT, "anchor", "recency", F.explode(F.sequence(F.lit(1), reach)).alias("place"))
+            .withColumn("place", F.explode(F.sequence(F.lit(1), reach)))
+            .select(STUDENT, "anchor", "recency", "place")
         )
         related = (
             SaltedJoin.fitted_to(places, ["anchor", "place"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import is_real_month, month_number, month_of
 from coursemart.functions.identifiers import standard_tax_id
 from coursemart.functions.numbers import parse_metric
+from coursemart.operators.as_of import join_as_of
 from coursemart.operators.columns import default_columns, require_columns, with_columns_once
 from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.versions import keep_latest
@@ -36,6 +37,11 @@ def latest_engagement(feed: DataFrame) -> DataFrame:
     return keep_latest(usable_observations(feed).select(*STAGED_ENGAGEMENT.names), STUDENT_MONTH)
 
 
+def with_engagement_on_arrival(sales: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add the metrics ``known`` when each sale was received, and the ``final`` ones, as structs."""
+    return join_as_of(sales, observations, STUDENT_MONTH, "received_at", F.struct("seq", *METRICS))
+
+
 def discarded_observations(feed: DataFrame) -> DataFrame:
     """The observations that `latest_engagement` drops: ``seq``, ``reason`` and ``kept_seq``."""
     observations = checkpoint(standardize_engagement(feed).select("seq", *STUDENT_MONTH))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import parse_iso_date
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.functions.text import names_where
-from coursemart.operators.joins import SaltedJoin, broadcast_if_few, join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
-from coursemart.session import in_parallel
 
 
 def _sale_year() -> Column:
@@ -68,11 +67,10 @@ def mark_unresolved(
     """Add ``unresolved``, which names the columns whose key a lookup service failed to resolve."""
     codes = failed_codes.select(F.col("cep").alias("cep_cobranca"), F.lit(True).alias("_no_code"))
     years = failed_years.select(F.col("ano").alias("_year"), F.lit(True).alias("_no_year"))
-    # A sale's year has four digits, so there are fewer than 10,000 of them to broadcast.
-    marked = sales.withColumn("_year", _sale_year()).join(F.broadcast(years), "_year", "left")
+    marked = sales.withColumn("_year", _sale_year()).join(years, "_year", "left")
     unresolved = {"data_transacao": F.col("_no_year"), "cep_cobranca": F.col("_no_code")}
     return (
-        join_lookup(marked, broadcast_if_few(codes, codes.count()), ["cep_cobranca"])
+        join_lookup(marked, codes, ["cep_cobranca"])
         .withColumn("unresolved", names_where(unresolved))
         .drop("_year", "_no_year", "_no_code")
     )
@@ -89,11 +87,7 @@ def mask_and_stamp(sales: DataFrame, run_instant: datetime) -> DataFrame:
 
 def fit_joins(sales: DataFrame) -> list[SaltedJoin]:
     """The joins by student and by postal code, for ``sales`` that are stored or checkpointed."""
-    return in_parallel(
-        sales.sparkSession,
-        lambda: SaltedJoin.fitted_to(sales, STUDENT_MONTH),
-        lambda: SaltedJoin.fitted_to(sales, ["cep_cobranca"]),
-    )
+    return SaltedJoin.fitted_to_each(sales, STUDENT_MONTH, ["cep_cobranca"])
 
 
 def enrich_sales(

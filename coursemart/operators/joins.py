@@ -12,6 +12,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SALTS = 1_024
 _MOST_SALTED_KEYS = 500
+_SAMPLED_ROWS_OF_HOT_KEY = 200
 _MOST_BROADCAST_KEYS = 1_000_000
 
 
@@ -20,9 +21,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A key that merely shares the hash of a hot one is treated as hot too, which does no harm.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     counts = rows.groupBy(key_hash(keys).alias("key_hash")).agg(F.count("*").alias("rows"))
-    return counts.where(F.col("rows") > limit)
+    return counts.where(F.col("rows") > _hot_key_rows(rows))
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -68,8 +72,30 @@ class SaltedJoin:
     @classmethod
     def fitted_to(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Find the hot keys with one pass over ``rows``, which should be cheap to read."""
-        hottest = hot_keys(rows, keys).orderBy(F.desc("rows")).take(_MOST_SALTED_KEYS)
-        return cls(keys, [key.key_hash for key in hottest])
+        return cls.fitted_to_each(rows, keys)[0]
+
+    @classmethod
+    def fitted_to_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[Self]:
+        """`fitted_to` for several joins in the same pass.
+
+        Only a sample is counted, in which a hot key still has hundreds of rows. It steers the salt
+        alone, so it cannot change any result.
+        """
+        limit = _hot_key_rows(rows)
+        share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / max(1, limit))
+        hottest = (
+            rows.sample(share, seed=0)
+            .select(F.posexplode(F.array(*map(key_hash, key_sets))).alias("join", "key_hash"))
+            .groupBy("join", "key_hash")
+            .count()
+            .where(F.col("count") > limit * share)
+            .orderBy(F.desc("count"))
+            .take(_MOST_SALTED_KEYS * len(key_sets))
+        )
+        return [
+            cls(keys, [key.key_hash for key in hottest if key.join == number])
+            for number, keys in enumerate(key_sets)
+        ]
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "left", row_id: str = "seq"

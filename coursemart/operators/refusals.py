@@ -12,27 +12,27 @@ TOO_LARGE = "too_large"
 BAD_VALUE = "bad_value"
 
 
-def refused_deliveries(
-    rows: DataFrame, faults: str, reason: str, counts: str | None = None
-) -> DataFrame:
-    """One refusal for each delivery with a faulty row, naming the columns at fault in table order.
+def tally_deliveries(rows: DataFrame, faults: str, reason: str) -> DataFrame:
+    """Each delivery's ``total_rows`` and ``bad_rows``, and its ``bad_columns`` in table order.
 
     Column ``faults`` holds each row's faulty column names joined by commas, and is empty if there
-    is none. Only distinct lists are gathered, so the size of a delivery does not matter. If a row
-    stands for several, column ``counts`` says for how many.
+    is none. Only distinct lists are gathered, so the size of a delivery does not matter.
     """
-    named = F.flatten(F.collect_set(F.split(faults, ",")))
-    return (
-        rows.where(F.col(faults) != "")
-        .groupBy("delivery_id")
-        .agg(
-            F.lit(reason).alias("reason"),
-            F.sum(counts or F.lit(1)).alias("bad_rows"),
-            F.array_join(F.array_intersect(F.lit(FACT.names), named), ",").alias("bad_columns"),
-        )
+    is_faulty = F.col(faults) != ""
+    named = F.flatten(F.collect_set(F.when(is_faulty, F.split(faults, ","))))
+    return rows.groupBy("delivery_id").agg(
+        F.lit(reason).alias("reason"),
+        F.count_if(is_faulty).alias("bad_rows"),
+        F.array_join(F.array_intersect(F.lit(FACT.names), named), ",").alias("bad_columns"),
+        F.count("*").alias("total_rows"),
     )
 
 
+def refused_deliveries(rows: DataFrame, faults: str, reason: str) -> DataFrame:
+    """One refusal for each delivery with a faulty row; see `tally_deliveries`."""
+    return tally_deliveries(rows.where(F.col(faults) != ""), faults, reason).drop("total_rows")
+
+
 def without_refused(rows: DataFrame, refusals: DataFrame, refusal_count: int) -> DataFrame:
     """The rows of the deliveries that were not refused."""
     refused = broadcast_if_few(refusals.select("delivery_id"), refusal_count)

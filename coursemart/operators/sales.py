@@ -1,6 +1,8 @@
 """Cleaning and judging raw sales."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.errors import RefusedDeliveryError
@@ -25,7 +27,7 @@ ESSENTIAL = {
 _NAME_COLUMN = "nome_aluno"
 
 
-def check_sales(feed: DataFrame) -> DataFrame:
+def check_sales(feed: DataFrame, read_date: Callable[[Column], Column] = parse_date) -> DataFrame:
     """Every raw sale with its cleaned values and the verdict on it.
 
     ``bad_fields`` names the essential fields that are unusable and is empty for a valid sale.
@@ -38,7 +40,7 @@ def check_sales(feed: DataFrame) -> DataFrame:
         {
             "id_transacao": null_if_missing(F.col("id_transacao")),
             "cpf_padronizado": standard_tax_id(F.col("cpf_aluno")),
-            "data_transacao": parse_date(F.col("data_transacao")),
+            "data_transacao": read_date(F.col("data_transacao")),
             "cep_cobranca": standard_postal_code(F.col("cep_cobranca")),
         },
     )

@@ -14,7 +14,7 @@ from coursemart.operators.columns import rename_aliases, with_columns_once
 from coursemart.operators.engagement import discarded_observations, latest_engagement
 from coursemart.operators.versions import keep_latest
 from coursemart.schemas import SALE_KEY
-from coursemart.session import new_work_folder
+from coursemart.session import measured, new_work_folder, observing
 from coursemart.sources.published import publish
 from coursemart.sources.tables import read_feed
 
@@ -107,13 +107,14 @@ def sales_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`sale_records`, after logging how many invalid rows are left out."""
-    checked = sales.check_sales(_sales_feed(spark, data_dir))
-    invalid_rows = checked.where(F.col("bad_fields") != "").count()
+    """Clean the feed once into `sale_records`, and log how many invalid rows are left out."""
+    checked = sales.check_sales(_sales_feed(spark, data_dir)).drop("raw")
+    checked, invalid_count = observing(checked, F.count_if(F.col("bad_fields") != ""))
+    columns = ("seq", "delivery_id", "received_at", "id_transacao", *_SALE_COLUMNS)
+    cleaned = measured(sales.valid_sales(checked).select(*columns))
+    invalid_rows = invalid_count()
     log.log(logging.WARNING if invalid_rows else logging.INFO, "%d invalid sales", invalid_rows)
-    return sales.valid_sales(checked).select(
-        "seq", "delivery_id", "received_at", "id_transacao", *_SALE_COLUMNS
-    )
+    return cleaned
 
 
 def current_sales(spark: SparkSession, data_dir: str) -> DataFrame:

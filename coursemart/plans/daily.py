@@ -1,22 +1,19 @@
 """The daily job: raw deliveries in, a cleaned, enriched, masked and audited fact table out."""
 
 import logging
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.errors import DataError
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
+from coursemart.plans.runs import REPLAY_RETRY, REPLAY_RUN_ID, Retry, run_stages
 from coursemart.plans.stages import RunTables
 from coursemart.plans.warehouse import REPLAY_INSTANT, Warehouse
 from coursemart.schemas import METRICS, REPORT, STUDENT_MONTH
-from coursemart.session import new_work_folder
-from coursemart.sources.records import RecordFolder
+from coursemart.session import in_parallel, new_work_folder
 from coursemart.sources.services import RecordedService
 from coursemart.sources.tables import read_files, read_table
 
@@ -34,31 +31,6 @@ RUN_COUNTS = (
 )
 
 
-@dataclass(frozen=True)
-class Retry:
-    """How often a failed stage is tried again, and after how long."""
-
-    times: int = 3
-    wait_seconds: float = 120
-
-    def run(self, name: str, stage: Callable[[], dict]) -> dict:
-        """The result of ``stage``. Errors in the data are raised at once."""
-        for _ in range(self.times):
-            try:
-                return stage()
-            except DataError:
-                raise
-            except Exception:
-                log.exception("Stage %s failed; trying again in %s s", name, self.wait_seconds)
-                time.sleep(self.wait_seconds)
-        return stage()
-
-
-# A replay of stored tables depends on no outside service whose recovery is worth a long wait.
-REPLAY_RETRY = Retry(wait_seconds=1)
-REPLAY_RUN_ID = REPLAY_INSTANT.date().isoformat()
-
-
 @dataclass(frozen=True)
 class Run:
     """A finished run: its tables, and the counts and locations that its stages reported."""
@@ -79,44 +51,46 @@ def run_daily_job(
     run_id: str,
     run_instant: datetime | None = None,
     retry: Retry = Retry(),
+    strict: bool = False,
+    recover_dates: bool = False,
 ) -> Run:
     """Extract, transform, load and audit. Each delivery is loaded whole or refused whole.
 
     A stage that keeps failing stops the rest. Calling again with the same ``run_id`` resumes after
     the last stage that finished; a new id runs everything, and over the same feeds changes nothing
     but the stamp, which defaults to now.
+
+    A ``strict`` run instead raises `FailedStageError` at the first stage that finds a fault. With
+    ``recover_dates``, a date that fits no declared format gets a second, free-form reading.
     """
-    folder = f"{warehouse.folder}/runs/{run_id}"
-    tables = RunTables(warehouse.spark, folder, feeds)
-    finished = RecordFolder(warehouse.spark, f"{folder}/finished")
+    tables = RunTables(warehouse.spark, warehouse.run_folder(run_id), feeds)
     stamp = stages.run_stamp(run_instant)
     steps = {
-        "extract": lambda: stages.extract(feeds, tables),
-        "transform": lambda: stages.transform(tables, tables.engagement.read(), warehouse, stamp),
-        "load": lambda: stages.load(tables, warehouse.target),
-        "audit": lambda: stages.audit_target(warehouse.target, tables.findings),
+        "extract": lambda: stages.extract(feeds, tables, strict, recover_dates),
+        "transform": lambda: stages.transform(tables, warehouse, stamp, strict),
+        "load": lambda: stages.load(tables, warehouse.target, strict),
+        "audit": lambda: stages.audit_target(warehouse.target, tables.findings, strict),
     }
-    summary = {}
-    for name, stage in steps.items():
-        result = finished.read(name)
-        if result is None:
-            result = retry.run(name, stage)
-            finished.write(name, result)
-        log.info("Run %s finished %s: %s", run_id, name, result)
-        summary |= result
-    run = Run(warehouse, tables, summary)
-    if run.failed:
-        log.error("Run %s failed its audit on rule %s", run_id, summary["broken_rule"])
-    return run
+    return Run(warehouse, tables, run_stages(warehouse, run_id, steps, retry))
+
+
+def _replay(feeds: Feeds, warehouse: Warehouse, run_id: str, **options: bool) -> Run:
+    return run_daily_job(feeds, warehouse, run_id, REPLAY_INSTANT, REPLAY_RETRY, **options)
 
 
-def _replay(feeds: Feeds, warehouse: Warehouse, run_id: str) -> Run:
-    return run_daily_job(feeds, warehouse, run_id, REPLAY_INSTANT, REPLAY_RETRY)
+def _replay_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None, run_id: str, **options: bool
+) -> Run:
+    feeds, warehouse = _open_tables(spark, data_dir, work_dir or new_work_folder(spark, "daily"))
+    return _replay(feeds, warehouse, run_id, **options)
 
 
-def _replay_tables(spark: SparkSession, data_dir: str, work_dir: str | None, run_id: str) -> Run:
-    warehouse = Warehouse.from_tables(spark, data_dir, work_dir or new_work_folder(spark, "daily"))
-    return _replay(Feeds.from_tables(spark, data_dir), warehouse, run_id)
+def _open_tables(spark: SparkSession, data_dir: str, folder: str) -> list:
+    return in_parallel(
+        spark,
+        lambda: Feeds.from_tables(spark, data_dir),
+        lambda: Warehouse.from_tables(spark, data_dir, folder),
+    )
 
 
 def daily_sales_etl(
@@ -126,6 +100,14 @@ def daily_sales_etl(
     return _replay_tables(spark, data_dir, work_dir, run_id).warehouse.target.read()
 
 
+def etl_with_recovered_dates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = REPLAY_RUN_ID
+) -> DataFrame:
+    """As `daily_sales_etl`, but a delivery whose only fault is a free-form date loads too."""
+    run = _replay_tables(spark, data_dir, work_dir, run_id, recover_dates=True)
+    return run.warehouse.target.read()
+
+
 def run_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = REPLAY_RUN_ID
 ) -> DataFrame:
@@ -182,8 +164,10 @@ def sales_report(
     folder = work_dir or new_work_folder(spark, "report")
     feeds = Feeds.from_tables(spark, data_dir)
     tables = RunTables(spark, folder, feeds)
-    stages.extract(feeds, tables)
-    warehouse = Warehouse.from_tables(spark, data_dir, folder)
-    stamp = stages.run_stamp(run_instant)
-    log.info("Report: %s", stages.transform(tables, tables.engagement.read(), warehouse, stamp))
+    _, warehouse = in_parallel(
+        spark,
+        lambda: stages.extract(feeds, tables),
+        lambda: Warehouse.from_tables(spark, data_dir, folder),
+    )
+    log.info("Report: %s", stages.transform(tables, warehouse, stages.run_stamp(run_instant)))
     return tables.report.read().select("seq", *REPORT.names)

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coursemart.operators.refusals import without_refused
 from coursemart.session import checkpoint, in_parallel
-from coursemart.sources import delivered
-from coursemart.sources.exports import read_engagement_export, read_sales_export
+from coursemart.sources import delivered, exports
 from coursemart.sources.tables import read_feed, spread
 
 
@@ -39,14 +40,22 @@ class Feeds:
         sales_path: str,
         engagement_path: str,
         line_delimited: bool = False,
+        json_lines: bool = False,
     ) -> Self:
         """Latin-1 CSV and JSON exports of any size. A missing column fails the whole run.
 
-        If they are ``line_delimited``, with one record on each line, Spark can split large files.
+        If they are ``line_delimited``, with one record on each line, Spark can split large files;
+        ``json_lines`` says so of the engagement alone. A malformed sales file is skipped whole.
         """
+        sales = exports.read_sales_export(spark, sales_path, not line_delimited)
+        verdicts = checkpoint(exports.judge_sales_export(spark, sales_path, not line_delimited))
+        skipped = verdicts.where(F.col("verdict") != exports.OK)
+        refused = skipped.withColumnRenamed("file_id", "delivery_id")
+        json_lines = json_lines or line_delimited
         return cls(
-            spread(read_sales_export(spark, sales_path, multiline=not line_delimited)),
-            spread(read_engagement_export(spark, engagement_path, json_lines=line_delimited)),
+            without_refused(spread(sales), refused, refused.count()),
+            spread(exports.read_engagement_export(spark, engagement_path, json_lines)),
+            verdicts,
         )
 
     @classmethod

@@ -71,7 +71,8 @@ def database_load_job(
     if not url and not runs_in_one_process(spark):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach")
     folder = work_dir or new_work_folder(spark, "database-load")
-    table = table or f"fato_vendas_{hashlib.sha256((work_dir or data_dir).encode()).hexdigest():.16}"
+    digest = hashlib.sha256((work_dir or data_dir).encode()).hexdigest()
+    table = table or f"fato_vendas_{digest[:16]}"
     target = DatabaseTable(spark, url or "jdbc:derby:memory:coursemart;create=true", table)
     if target.read().isEmpty():
         history = conform_typed(read_table(spark, data_dir, "fato_vendas"))

@@ -23,6 +23,8 @@ from coursemart.sources.tables import read_files, read_table
 
 log = logging.getLogger(__name__)
 
+_PLAIN_YEAR = whole("[1-9][0-9]{0,3}")
+
 
 def _needed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_keys(sale_records(spark, data_dir))
@@ -77,7 +79,7 @@ def resolve_postal_codes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
     """Ask the postal service for each uncached code of the sales; return its stored answers."""
-    return _postal(spark, data_dir, work_dir, service).resolve(_needed(spark, data_dir))
+    return _postal(spark, data_dir, work_dir, service).resolve(_needed(spark, data_dir)).answers
 
 
 def resolve_holiday_years(
@@ -85,7 +87,7 @@ def resolve_holiday_years(
 ) -> DataFrame:
     """Ask the holiday service for each uncached year of the sales; return its stored answers."""
     lookup = _holidays(spark, data_dir, work_dir, service)
-    return _dates_as_text(lookup.resolve(_needed(spark, data_dir)))
+    return _dates_as_text(lookup.resolve(_needed(spark, data_dir)).answers)
 
 
 def refresh_postal_lookup(
@@ -135,24 +137,28 @@ def import_lookup_caches(
 ) -> DataFrame:
     """Merge old JSON lookup files into a warehouse's lookups; return each entry and its file.
 
-    The entries of both kinds are published together in ``imported_entries``, and each lookup then
-    takes those that it lacks. Corrupt files are recorded in ``corrupt_cache_files``.
+    Both lookups take the entries that they lack, together or not at all. Corrupt files are recorded
+    in ``corrupt_cache_files``, and holiday entries whose key is no year in ``unusable_entries``.
     """
     folder = work_dir or new_work_folder(spark, "import")
     parsed = checkpoint(cache_files.parse_cache_files(read_files(spark, data_dir, "cache_files")))
     entries = publish(cache_files.oldest_entries(parsed), f"{folder}/imported_entries")
     kind, key = F.col("cache_kind"), F.col("lookup_key")
-    codes = entries.where(kind == cache_files.POSTAL).withColumn("cep", key)
-    years = entries.where((kind == cache_files.HOLIDAY) & key.rlike(whole("[1-9][0-9]{0,3}")))
-    corrupt = corrupt_cache_files_table(spark, folder)
+    holidays, is_year = entries.where(kind == cache_files.HOLIDAY), key.rlike(_PLAIN_YEAR)
     stored = warehouse.Warehouse.open(spark, folder)
-    sizes = in_parallel(
+    additions = {
+        stored.postal: entries.where(kind == cache_files.POSTAL).withColumn("cep", key),
+        stored.holidays: holidays.where(is_year).withColumn("ano", key.try_cast("long")),
+    }
+    corrupt = corrupt_cache_files_table(spark, folder)
+    *left_out, _ = in_parallel(
         spark,
         lambda: corrupt.replace(parsed.where(F.col("entries").isNull())),
-        lambda: stored.postal.add(codes),
-        lambda: stored.holidays.add(years.withColumn("ano", key.try_cast("long"))),
+        lambda: publish(holidays.where(~is_year), f"{folder}/unusable_entries").count(),
+        lambda: Lookup.add_together(additions, f"{folder}/lookup_imports"),
     )
-    log.info("%d cache files were corrupt; the lookups hold %d codes and %d years", *sizes)
+    if any(left_out):
+        log.warning("%d cache files were corrupt, and %d holiday keys were no years", *left_out)
     return _dates_as_text(entries)
 
 

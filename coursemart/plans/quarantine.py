@@ -1,7 +1,7 @@
 """The daily job for senders who would rather have bad rows set aside than deliveries refused."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,82 +10,193 @@ from coursemart.operators import refusals
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import enrich_sales, lookup_keys, mark_unresolved
-from coursemart.operators.sales import REQUIRED, check_sales, valid_sales
-from coursemart.operators.versions import keep_latest
+from coursemart.operators.sales import check_sales, valid_sales
+from coursemart.operators.versions import keep_latest, newer_than_stored, with_keys, without_keys
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
+from coursemart.plans.runs import REPLAY_RETRY, REPLAY_RUN_ID, Retry, run_stages
 from coursemart.plans.warehouse import REPLAY_INSTANT, Warehouse
-from coursemart.schemas import FACT, LONG, SALE_KEY, TEXT, schema_of
-from coursemart.session import checkpoint, in_parallel, new_work_folder
-from coursemart.sources.published import PublishedTable
+from coursemart.schemas import FACT, FILE_VERDICTS, SALE_KEY, STAGED_SALES
+from coursemart.session import in_parallel, measured, new_work_folder
+from coursemart.sources.lookups import Refresh
+from coursemart.sources.published import PublishedTable, publish, read_published
+from coursemart.sources.records import RecordFolder
 
 log = logging.getLogger(__name__)
 
-
-def quarantine_table(warehouse: Warehouse, feeds: Feeds) -> PublishedTable:
-    """The sales that the last run set aside: ``seq``, the text as delivered, and the ``reason``."""
-    schema = schema_of(
-        seq=feeds.sales.schema["seq"].dataType,
-        delivery_id=LONG,
-        **dict.fromkeys(REQUIRED, TEXT),
-        reason=TEXT,
-    )
-    return PublishedTable(warehouse.spark, f"{warehouse.folder}/quarantine", schema)
-
-
-def run_with_quarantine(
-    feeds: Feeds, warehouse: Warehouse, run_instant: datetime | None = None
-) -> dict:
-    """Judge each sale alone: quarantine it with the first reason that applies, or upsert it."""
-    stamp = stages.run_stamp(run_instant)
-    judged = checkpoint(_judge_rows(feeds, warehouse, stamp))
-    is_accepted = F.col("reason").isNull()
-    set_aside = judged.where(~is_accepted).select("seq", "delivery_id", "raw.*", "reason")
-    accepted = judged.where(is_accepted).select("seq", *FACT.names)
-    quarantined, _ = in_parallel(
-        warehouse.spark,
-        lambda: quarantine_table(warehouse, feeds).replace(set_aside),
-        lambda: warehouse.target.upsert(keep_latest(accepted, SALE_KEY)),
-    )
-    findings = stages.findings_table(warehouse.spark, warehouse.folder)
-    return {"quarantined": quarantined} | stages.audit_target(warehouse.target, findings)
-
-
-def _judge_rows(feeds: Feeds, warehouse: Warehouse, stamp: datetime) -> DataFrame:
-    """Every sale as a fact row; one that cannot be loaded has a ``reason`` and its ``raw`` text."""
-    engagement = latest_engagement(feeds.engagement)
-    checked = checkpoint(check_sales(feeds.sales))
-    needed = checkpoint(lookup_keys(valid_sales(checked)).distinct())
-    postal, holidays = stages.refresh_lookups(warehouse, needed)
-    marked = mark_unresolved(checked, postal.failed, holidays.failed)
-    enriched = enrich_sales(marked, engagement, postal.entries, holidays.entries, stamp)
+# The stamp of jobs that follow up on a replayed run, a day later.
+FOLLOW_UP_INSTANT = datetime(2025, 1, 3, tzinfo=UTC)
+
+_STAMP = "data_processamento_utc"
+
+
+class QuarantineRun:
+    """One run that judges each sale alone, and keeps its own quarantine in ``runs/<run_id>``."""
+
+    def __init__(self, warehouse: Warehouse, run_id: str):
+        self.warehouse = warehouse
+        self.run_id = run_id
+        self._spark = warehouse.spark
+        self._folder = warehouse.run_folder(run_id)
+
+    def quarantine(self) -> DataFrame:
+        """The sales that are set aside: ``seq``, the text as delivered, and the ``reason``."""
+        return self._read("quarantine")
+
+    def files(self) -> PublishedTable:
+        """The verdict on each delivered file."""
+        return PublishedTable(self._spark, f"{self._folder}/files", FILE_VERDICTS)
+
+    def run(
+        self,
+        feeds: Feeds,
+        run_instant: datetime | None = None,
+        retry: Retry = Retry(),
+        recover_dates: bool = False,
+    ) -> dict:
+        """Quarantine each sale with the first reason that applies, or upsert it.
+
+        Stages are retried and resumed as in `run_daily_job`.
+        """
+        stamp = stages.run_stamp(run_instant)
+        steps = {
+            "extract_rows": lambda: self._extract(feeds, recover_dates),
+            "judge_rows": lambda: self._transform(stamp),
+            "load_rows": self._load,
+            "audit_rows": self._audit,
+        }
+        return run_stages(self.warehouse, self.run_id, steps, retry)
+
+    def release(self, run_instant: datetime | None = None, rounds: int = 3) -> dict:
+        """Ask again for failed keys, up to ``rounds`` times, and load what waited for them.
+
+        A released sale replaces neither a later version from this run nor what a later run stored.
+        It leaves the quarantine only after the upsert, so a stopped release can be repeated.
+        """
+        stamp, quarantine = stages.run_stamp(run_instant), self.quarantine()
+        is_waiting = F.col("reason") == refusals.LOOKUP_FAILED
+        waiting = measured(check_sales(quarantine.where(is_waiting).drop("reason")))
+        for earlier_rounds in range(1, max(1, rounds) + 1):
+            lookups = stages.refresh_lookups(self.warehouse, lookup_keys(waiting), earlier_rounds)
+            if not any(lookup.failures for lookup in lookups):
+                break
+        judged = measured(self._judge(waiting, *lookups, stamp))
+        released, versions = _accepted(judged), self._read("versions")
+        newer = newer_than_stored(keep_latest(released, SALE_KEY), versions, SALE_KEY)
+        overtaken = self._stored_since(newer, versions, stamp)
+        winners = measured(without_keys(newer, overtaken, SALE_KEY))
+
+        self.warehouse.target.upsert(winners)
+        now_loaded = versions.union(winners.select(*versions.columns))
+        self._publish("versions", keep_latest(now_loaded, SALE_KEY))
+        left = self._publish("quarantine", quarantine.where(~is_waiting).union(_set_aside(judged)))
+        return {"released": released.count(), "quarantined": left.count()} | self._audit()
+
+    def _extract(self, feeds: Feeds, recover_dates: bool) -> dict:
+        engagement = latest_engagement(feeds.engagement)
+        checked = stages.check_feed(feeds.sales, recover_dates)
+        sales = checked.select(*STAGED_SALES.names, "bad_fields", "raw")
+        skipped, *_ = in_parallel(
+            self._spark,
+            lambda: stages.record_files(feeds, self.files()),
+            lambda: self._publish("sales", sales),
+            lambda: self._publish("stage_engagement", engagement),
+        )
+        return {"skipped_files": skipped}
+
+    def _transform(self, stamp: datetime) -> dict:
+        checked = self._read("sales")
+        postal, holidays = stages.refresh_lookups(self.warehouse, lookup_keys(valid_sales(checked)))
+        self._publish("judged", self._judge(checked, postal, holidays, stamp))
+        return {
+            "run_instant": stamp.isoformat(),
+            "ceps_em_cache": postal.size,
+            "anos_feriados_em_cache": holidays.size,
+        }
+
+    def _load(self) -> dict:
+        judged, target = self._read("judged"), self.warehouse.target
+        winners = keep_latest(_accepted(judged), SALE_KEY)
+        quarantined, *_ = in_parallel(
+            self._spark,
+            lambda: self._publish("quarantine", _set_aside(judged)).count(),
+            lambda: self._publish("versions", winners.select(*SALE_KEY, "seq", _STAMP)),
+            lambda: target.upsert(winners),
+        )
+        return {"quarantined": quarantined, "tabela_destino": target.name}
+
+    def _audit(self) -> dict:
+        findings = stages.findings_table(self._spark, self._folder)
+        return stages.audit_target(self.warehouse.target, findings)
+
+    def _judge(
+        self, checked: DataFrame, postal: Refresh, holidays: Refresh, stamp: datetime
+    ) -> DataFrame:
+        engagement = self._read("stage_engagement")
+        enriched = enrich_sales(checked, engagement, postal.entries, holidays.entries, stamp)
+        return judge_rows(enriched, postal, holidays)
+
+    def _stored_since(self, sales: DataFrame, versions: DataFrame, now: datetime) -> DataFrame:
+        """Those of the sales' ids that another run has stored between this one and ``now``."""
+        judged = RecordFolder(self._spark, f"{self._folder}/finished").read("judge_rows")
+        began = datetime.fromisoformat(judged["run_instant"])
+        since = self.warehouse.target.read().where((F.col(_STAMP) > began) & (F.col(_STAMP) < now))
+        return without_keys(with_keys(since, sales, SALE_KEY), versions, [*SALE_KEY, _STAMP])
+
+    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
+        return publish(rows, f"{self._folder}/{name}")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_published(self._spark, f"{self._folder}/{name}")
+
+
+def judge_rows(enriched: DataFrame, postal: Refresh, holidays: Refresh) -> DataFrame:
+    """Each sale as a fact row; one that cannot be loaded has a ``reason`` and its ``raw`` text."""
     reason = (
         F.when(F.col("bad_fields") != "", refusals.INVALID)
         .when(F.col("unresolved") != "", refusals.LOOKUP_FAILED)
         .when(F.col("bad_columns") != "", refusals.TOO_LARGE)
     )
     raw = F.when(reason.isNotNull(), F.col("raw"))
-    return conform_typed(enriched).select(
+    return conform_typed(mark_unresolved(enriched, postal.failed, holidays.failed)).select(
         "seq", "delivery_id", *FACT.names, reason.alias("reason"), raw.alias("raw")
     )
 
 
-def _replay(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[Warehouse, Feeds]:
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).select("seq", *FACT.names)
+
+
+def _set_aside(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select("seq", "delivery_id", "raw.*", "reason")
+
+
+def _replay(spark: SparkSession, data_dir: str, work_dir: str | None) -> QuarantineRun:
     folder = work_dir or new_work_folder(spark, "quarantine")
-    warehouse = Warehouse.from_tables(spark, data_dir, folder)
-    feeds = Feeds.from_tables(spark, data_dir)
-    log.info("Loaded with quarantine: %s", run_with_quarantine(feeds, warehouse, REPLAY_INSTANT))
-    return warehouse, feeds
+    run = QuarantineRun(Warehouse.from_tables(spark, data_dir, folder), REPLAY_RUN_ID)
+    run.run(Feeds.from_tables(spark, data_dir), REPLAY_INSTANT, REPLAY_RETRY)
+    return run
 
 
 def etl_with_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the feed tables row by row into a copy of the stored state; return the target."""
-    warehouse, _ = _replay(spark, data_dir, work_dir)
-    return warehouse.target.read()
+    return _replay(spark, data_dir, work_dir).warehouse.target.read()
 
 
 def quarantined_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load as `etl_with_quarantine` does; return the rows set aside, for their senders to fix."""
-    return quarantine_table(*_replay(spark, data_dir, work_dir)).read()
+    return _replay(spark, data_dir, work_dir).quarantine()
+
+
+def release_held_sales(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_instant: datetime = FOLLOW_UP_INSTANT,
+) -> DataFrame:
+    """After `etl_with_quarantine`, load the sales whose lookups now succeed; return the target."""
+    run = _replay(spark, data_dir, work_dir)
+    log.info("Released: %s", run.release(run_instant))
+    return run.warehouse.target.read()

@@ -1,8 +1,8 @@
 """Repairs of stored sales.
 
 Each repair upserts only the rows that it changes, so it works on any `FactTable`, and running it
-again changes nothing. The files of a Parquet target still hold the replaced values until the table
-is compacted and its superseded locations are expired.
+again changes nothing. In a Parquet target, the replaced values remain only in its superseded
+locations, until these are expired.
 """
 
 import logging
@@ -73,7 +73,6 @@ def repair_tax_id_masks(
     target = copy_of_fact_table(spark, data_dir, folder)
     load_reports(read_feed(spark, data_dir, "pending_report"), target, folder)
     repaired = repair_masks(target)
-    target.compact()
     log.info("Audited: %s", stages.audit_target(target, stages.findings_table(spark, folder)))
     treatment = (
         F.when(~F.col("was_repaired"), "kept")
@@ -91,7 +90,6 @@ def redact_fact_free_text(
     """Redact taxpayer ids in a copy of the fact table; return its texts and ``was_redacted``."""
     target = copy_of_fact_table(spark, data_dir, work_dir or new_work_folder(spark, "redact"))
     redacted = redact_free_text(target)
-    target.compact()
     return _flagging(target.read().select(*SALE_KEY, *FREE_TEXT), redacted, "was_redacted")
 
 

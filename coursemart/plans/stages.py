@@ -1,6 +1,7 @@
 """The four stages of the daily job. Each reads what the one before stored, and can be repeated.
 
-A stage returns the counts and locations that it adds to the run's summary.
+A stage returns the counts and locations that it adds to the run's summary. In a *strict* run, a
+stage that would refuse a delivery records why and then fails, so that nothing is loaded.
 """
 
 from datetime import UTC, datetime
@@ -8,13 +9,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemart.errors import FailedStageError
+from coursemart.functions.dates import parse_date
+from coursemart.functions.free_dates import parse_or_recover_date
 from coursemart.operators import refusals
 from coursemart.operators.audit import audit, first_broken_rule
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import enrich_sales, fit_joins, lookup_keys, mark_unresolved
-from coursemart.operators.refusals import refused_deliveries, without_refused
-from coursemart.operators.sales import check_sales, clean_sales, valid_sales
+from coursemart.operators.refusals import refused_deliveries, tally_deliveries, without_refused
+from coursemart.operators.sales import check_sales, valid_sales
 from coursemart.operators.versions import keep_latest
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import FactTable, Warehouse
@@ -31,13 +35,11 @@ from coursemart.schemas import (
     TEXT,
     schema_of,
 )
-from coursemart.session import in_parallel
+from coursemart.session import in_parallel, observing
 from coursemart.sources.delivered import OK
 from coursemart.sources.lookups import Refresh
 from coursemart.sources.published import PublishedTable
 
-_TALLY = schema_of(cep=TEXT, ano=LONG, bad_fields=TEXT, delivery_id=LONG, count=LONG)
-
 
 class RunTables:
     """What one run over ``feeds`` keeps in its ``folder``."""
@@ -48,9 +50,9 @@ class RunTables:
 
         sales_seq = feeds.sales.schema["seq"].dataType
         engagement_seq = feeds.engagement.schema["seq"].dataType
+        self.checked = table("checked_sales", STAGED_SALES, seq=sales_seq, bad_fields=TEXT)
         self.sales = table("stage_sales", STAGED_SALES, seq=sales_seq)
         self.engagement = table("stage_engagement", STAGED_ENGAGEMENT, seq=engagement_seq)
-        self.tally = table("tally", _TALLY)
         self.report = table("report", REPORT, seq=sales_seq, delivery_id=LONG)
         self.files = table("files", FILE_VERDICTS)
         self.invalid = table("refused_invalid", REFUSALS)
@@ -75,81 +77,101 @@ def run_stamp(run_instant: datetime | None) -> datetime:
     return run_instant or datetime.now(UTC)
 
 
-def extract(feeds: Feeds, run: RunTables) -> dict:
+def extract(
+    feeds: Feeds, run: RunTables, strict: bool = False, recover_dates: bool = False
+) -> dict:
     """Clean both feeds into the stage tables, refusing each delivery that has an invalid sale."""
     engagement = latest_engagement(feeds.engagement)
-    skipped = 0 if feeds.files is None else record_files(feeds.files, run)
-    refused = refuse_invalid(feeds.sales, run)
-    staged_sales, staged_engagement = in_parallel(
+    checked = check_feed(feeds.sales, recover_dates)
+    skipped = record_files(feeds, run.files)
+    if strict and skipped:
+        raise FailedStageError("extract", skipped, "unusable files")
+    of_sales, staged_engagement = in_parallel(
         engagement.sparkSession,
-        lambda: stage_sales(feeds.sales, run),
+        lambda: stage_sales(checked, run, strict),
         lambda: run.engagement.replace(engagement),
     )
-    return {
-        "sales_location": run.sales.locations()[0],
+    return of_sales | {
         "engagement_location": run.engagement.locations()[0],
-        "transacoes_extraidas": staged_sales,
         "engajamentos_extraidos": staged_engagement,
         "skipped_files": skipped,
-        "refused_invalid": refused,
     }
 
 
-def record_files(files: DataFrame, run: RunTables) -> int:
-    """Record the verdict on each file, whose id is that of its delivery; count the skipped ones."""
-    run.files.replace(files)
-    return run.files.read().where(F.col("verdict") != OK).count()
+def check_feed(sales: DataFrame, recover_dates: bool) -> DataFrame:
+    """`check_sales`, if asked with a second reading of the dates that fit no declared format."""
+    return check_sales(sales, parse_or_recover_date if recover_dates else parse_date)
 
 
-def refuse_invalid(feed: DataFrame, run: RunTables) -> int:
-    """Record the deliveries that have an invalid sale, and return how many there are.
+def record_files(feeds: Feeds, verdicts: PublishedTable) -> int:
+    """Record the verdict on each file, whose id is that of its delivery; count the skipped ones."""
+    if feeds.files is None:
+        return 0
+    verdicts.replace(feeds.files)
+    return verdicts.read().where(F.col("verdict") != OK).count()
 
-    Cleaning twice is cheaper than keeping a copy of the feed. This first pass reads only the
-    essential fields, and reduces them to a tally of what the gate and the lookups need to know.
-    """
-    if_invalid = F.when(F.col("bad_fields") != "", F.col("delivery_id")).alias("delivery_id")
-    keys = lookup_keys(check_sales(feed), "bad_fields", if_invalid)
-    run.tally.replace(keys.groupBy(*keys.columns).count())
-    return run.invalid.replace(
-        refused_deliveries(run.tally.read(), "bad_fields", refusals.INVALID, counts="count")
-    )
 
+def stage_sales(checked: DataFrame, run: RunTables, strict: bool = False) -> dict:
+    """Record the deliveries that have an invalid sale, and stage the others.
 
-def stage_sales(feed: DataFrame, run: RunTables) -> int:
-    """Stage the deliveries that `refuse_invalid` let through, and return their count of rows."""
-    return run.sales.replace(_accepted(clean_sales(feed), run.invalid))
+    The feed is parsed once, into a narrow work table that the gate and the lookups then read.
+    """
+    run.checked.replace(checked)
+    checked = run.checked.read()
+    refused = run.invalid.replace(refused_deliveries(checked, "bad_fields", refusals.INVALID))
+    if strict:
+        _require_none_refused(run.invalid, "extract")
+    staged = run.sales.replace(accepted_rows(checked, run.invalid))
+    return {
+        "sales_location": run.sales.locations()[0],
+        "transacoes_extraidas": staged,
+        "refused_invalid": refused,
+    }
 
 
-def refresh_lookups(warehouse: Warehouse, needed: DataFrame) -> list[Refresh]:
+def refresh_lookups(
+    warehouse: Warehouse, needed: DataFrame, earlier_rounds: int = 0
+) -> list[Refresh]:
     """Extend the postal and the holiday lookup with the ``needed`` keys."""
     return in_parallel(
         warehouse.spark,
-        lambda: warehouse.postal.refresh(needed),
-        lambda: warehouse.holidays.refresh(needed),
+        lambda: warehouse.postal.refresh(needed, earlier_rounds),
+        lambda: warehouse.holidays.refresh(needed, earlier_rounds),
     )
 
 
 def transform(
-    run: RunTables, engagement: DataFrame, warehouse: Warehouse, run_instant: datetime
+    run: RunTables, warehouse: Warehouse, run_instant: datetime, strict: bool = False
+) -> dict:
+    """`build_report` from the stage tables, and export it as sorted CSV."""
+    summary = build_report(run, run.engagement.read(), warehouse, run_instant, strict)
+    # Sorting by seq as well lets the range shuffle split an id that is sent very often.
+    warehouse.report_export.replace(run.report.read().orderBy("id_transacao", "seq"))
+    return summary | {"report_location": warehouse.report_export.locations()[0]}
+
+
+def build_report(
+    run: RunTables,
+    engagement: DataFrame,
+    warehouse: Warehouse,
+    run_instant: datetime,
+    strict: bool = False,
 ) -> dict:
     """Enrich and mask the staged sales into the report, holding back what a lookup failed for."""
     # Valid sales of refused deliveries count too: they will be sent again with the same keys.
-    needed, sales = valid_sales(run.tally.read()), run.sales.read()
+    needed, sales = lookup_keys(valid_sales(run.checked.read())), run.sales.read()
+    refresh = _refresh_strictly if strict else refresh_lookups
     (postal, holidays), joins = in_parallel(
-        warehouse.spark, lambda: refresh_lookups(warehouse, needed), lambda: fit_joins(sales)
+        warehouse.spark, lambda: refresh(warehouse, needed), lambda: fit_joins(sales)
     )
-    marked = mark_unresolved(sales, postal.failed, holidays.failed)
-    held_back = run.unresolved.replace(
-        refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED)
-    )
-    accepted = _accepted(sales, run.unresolved)
+    held_back = hold_back_unresolved(run, postal, holidays)
+    if strict:
+        _require_none_refused(run.unresolved, "transform")
+    accepted = accepted_rows(sales, run.unresolved)
     reported = run.report.replace(
         enrich_sales(accepted, engagement, postal.entries, holidays.entries, run_instant, joins)
     )
-    # Sorting by seq as well lets the range shuffle split an id that is sent very often.
-    warehouse.report_export.replace(run.report.read().orderBy("id_transacao", "seq"))
     return {
-        "report_location": warehouse.report_export.locations()[0],
         "registros_transformados": reported,
         "ceps_em_cache": postal.size,
         "anos_feriados_em_cache": holidays.size,
@@ -157,31 +179,50 @@ def transform(
     }
 
 
-def load(run: RunTables, target: FactTable) -> dict:
+def hold_back_unresolved(run: RunTables, postal: Refresh, holidays: Refresh) -> int:
+    """Record the staged deliveries that need a failed key, and return how many there are."""
+    if not (postal.failures or holidays.failures):
+        run.unresolved.clear()
+        return 0
+    marked = mark_unresolved(run.sales.read(), postal.failed, holidays.failed)
+    return run.unresolved.replace(refused_deliveries(marked, "unresolved", refusals.LOOKUP_FAILED))
+
+
+def load(run: RunTables, target: FactTable, strict: bool = False) -> dict:
     """Upsert the report, refusing each delivery with a value that the target cannot hold."""
     conformed = conform_typed(run.report.read())
-    return load_conformed(conformed, target, run.too_large, refusals.TOO_LARGE)
+    summary = load_conformed(conformed, target, run.too_large, refusals.TOO_LARGE, strict)
+    return summary | {"tabela_destino": target.name}
 
 
 def load_conformed(
-    conformed: DataFrame, target: FactTable, refused: PublishedTable, reason: str
+    conformed: DataFrame,
+    target: FactTable,
+    refused: PublishedTable,
+    reason: str,
+    strict: bool = False,
 ) -> dict:
     """Record the deliveries with ``bad_columns``, and upsert each id's last row among the rest."""
-    refusal_count = refused.replace(refused_deliveries(conformed, "bad_columns", reason))
-    accepted = _accepted(conformed, refused).select("seq", *FACT.names)
-    _, loaded = in_parallel(
-        conformed.sparkSession,
-        lambda: target.upsert(keep_latest(accepted, SALE_KEY)),
-        accepted.count,
+    is_refused = F.col("bad_rows") > 0
+    tally, loaded = observing(
+        tally_deliveries(conformed, "bad_columns", reason),
+        F.sum(F.when(~is_refused, F.col("total_rows"))),
     )
-    return {"registros_carregados": loaded, f"refused_{reason}": refusal_count}
+    refusal_count = refused.replace(tally.where(is_refused))
+    if strict:
+        _require_none_refused(refused, "load")
+    accepted = accepted_rows(conformed, refused).select("seq", *FACT.names)
+    target.upsert(keep_latest(accepted, SALE_KEY))
+    return {"registros_carregados": loaded() or 0, f"refused_{reason}": refusal_count}
 
 
-def audit_target(target: FactTable, findings: PublishedTable) -> dict:
+def audit_target(target: FactTable, findings: PublishedTable, strict: bool = False) -> dict:
     """Audit the whole target and record the findings. A broken rule does not undo the load."""
     findings.replace(audit(target.read()))
     recorded = findings.read().collect()
     broken = first_broken_rule(recorded)
+    if strict and broken:
+        raise FailedStageError("audit", broken.violations, f"violations of {broken.rule_name}")
     return {
         "total_registros_destino": recorded[0].total_rows,
         "ids_distintos": recorded[0].distinct_ids,
@@ -189,5 +230,26 @@ def audit_target(target: FactTable, findings: PublishedTable) -> dict:
     }
 
 
-def _accepted(rows: DataFrame, refused: PublishedTable) -> DataFrame:
-    return without_refused(rows, refused.read(), refused.stored_rows())
+def accepted_rows(rows: DataFrame, refused: PublishedTable) -> DataFrame:
+    """The rows of the deliveries that are not among those ``refused``."""
+    count = refused.stored_rows()
+    return without_refused(rows, refused.read(), count) if count else rows
+
+
+def _refresh_strictly(warehouse: Warehouse, needed: DataFrame) -> list[Refresh]:
+    """A failed code discards all new entries, and a failed year the new years."""
+    postal, holidays = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.postal.resolve(needed),
+        lambda: warehouse.holidays.resolve(needed),
+    )
+    if not postal.failures:
+        postal = warehouse.postal.save(postal)
+        if not holidays.failures:
+            holidays = warehouse.holidays.save(holidays)
+    return [postal, holidays]
+
+
+def _require_none_refused(refused: PublishedTable, stage: str) -> None:
+    if refused.stored_rows():
+        raise FailedStageError(stage, refused.read().agg(F.sum("bad_rows")).first()[0])

@@ -21,11 +21,14 @@ from coursemart.sources.tables import read_cache, read_table
 
 # The stamp of jobs that replay a folder of tables, fixed so that their results repeat.
 REPLAY_INSTANT = datetime(2025, 1, 2, tzinfo=UTC)
+TARGET_NAME = "fato_vendas"
 
 
 class FactTable(Protocol):
     """Where sales end up: a `KeyedTable` or a `DatabaseTable`."""
 
+    name: str
+
     def read(self) -> DataFrame:
         """The stored rows."""
 
@@ -33,14 +36,18 @@ class FactTable(Protocol):
         """Insert or replace ``rows``, which are unique on the sale id, all or nothing."""
 
 
-def fact_table(spark: SparkSession, folder: str, initial: DataFrame | None = None) -> KeyedTable:
+def fact_table(
+    spark: SparkSession, folder: str, initial: DataFrame | None = None, name: str = TARGET_NAME
+) -> KeyedTable:
     """The Parquet fact table of the warehouse in ``folder``."""
-    return KeyedTable(spark, f"{folder}/fato_vendas", FACT, SALE_KEY, initial)
+    return KeyedTable(spark, f"{folder}/{name}", FACT, SALE_KEY, initial)
 
 
-def copy_of_fact_table(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
+def copy_of_fact_table(
+    spark: SparkSession, data_dir: str, folder: str, name: str = TARGET_NAME
+) -> KeyedTable:
     """A fact table in ``folder`` that starts with the rows of the one in ``data_dir``."""
-    return fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"))
+    return fact_table(spark, folder, read_table(spark, data_dir, "fato_vendas"), name)
 
 
 def postal_lookup(
@@ -104,16 +111,22 @@ class Warehouse:
         )
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, folder: str, target_name: str = TARGET_NAME
+    ) -> Self:
         """A warehouse in ``folder`` that starts as a copy of the state stored in ``data_dir``."""
         postal, holidays, target = in_parallel(
             spark,
             lambda: cached_postal_lookup(spark, data_dir, folder),
             lambda: cached_holiday_lookup(spark, data_dir, folder),
-            lambda: copy_of_fact_table(spark, data_dir, folder),
+            lambda: copy_of_fact_table(spark, data_dir, folder, target_name),
         )
         return cls(spark, folder, postal, holidays, target)
 
+    def run_folder(self, run_id: str) -> str:
+        """Where that run keeps its own tables."""
+        return f"{self.folder}/runs/{run_id}"
+
     @property
     def report_export(self) -> CsvExport:
         """The report of the last run, as CSV."""

@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -80,6 +81,20 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """``rows``, and a function that gives their ``aggregate`` for free after an action on them.
+
+    Spark reports nothing if it prunes ``rows`` from that action; they are then read once more.
+    """
+    observation = Observation()
+
+    def value() -> Any:
+        reported = observation.get
+        return reported["value"] if reported else rows.agg(aggregate).first()[0]
+
+    return rows.observe(observation, aggregate.alias("value")), value
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

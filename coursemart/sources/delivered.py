@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.text import null_if_missing, whole
+from coursemart.functions.csv_text import FIRST_RECORD, RECORD, fields_of, is_well_formed, unquoted
+from coursemart.functions.text import null_if_missing
 from coursemart.operators import engagement, sales
 from coursemart.operators.columns import with_columns_once
 from coursemart.schemas import FILE_VERDICTS, METRICS
-from coursemart.sources.exports import SALES_ENCODING
+from coursemart.sources.exports import OK, SALES_ENCODING, UNREADABLE, listed_files
 from coursemart.sources.json_documents import decode_record_list
 
-OK = "ok"
 ARRIVAL_ORDER = ("received_at", "file_name")
 
 SALES_FIELDS = (
@@ -32,22 +32,19 @@ SALES_FIELDS = (
 )
 ENGAGEMENT_FIELDS = (*engagement.REQUIRED, *METRICS)
 
-# A quote opens a quoted part only at the start of a field. All repetition is possessive, so
-# matching takes linear time and no stack, however long a field or a file is.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD_END = r"(?:\r?\n|\z)"
-_RECORD = rf"({_FIELD}(?:;{_FIELD})*+){_RECORD_END}"
-_FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-
 _LONG_FILE_RECORDS = 1_000
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def list_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as ``file_id``, ``file_name``, ``received_at`` and ``file_bytes``."""
-    return _as_delivered(spark.read.format("binaryFile").load(path))
+    """The files at ``path`` as ``file_id``, ``file_name``, ``received_at`` and ``file_bytes``.
+
+    Spark lists files of zero bytes but never scans them, so they are added here, without a time.
+    """
+    scan = spark.read.format("binaryFile").load(path)
+    scanned = scan.select(F.col("_metadata.file_path").alias("path"))
+    empty = listed_files(scan).join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
+    return _as_delivered(scan.unionByName(empty, allowMissingColumns=True))
 
 
 def stream_delivered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -58,12 +55,12 @@ def stream_delivered_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_sales_files(files: DataFrame) -> DataFrame:
     """Replace the bytes of each sales CSV by its ``verdict``, ``missing_columns`` and content."""
     text, header = F.col("text"), F.col("header")
-    first_record = F.nullif(F.regexp_extract(text, _FIRST_RECORD, 1), F.lit(""))
-    names = F.transform(_fields_of(first_record), _column_name)
+    first_record = F.nullif(F.regexp_extract(text, FIRST_RECORD, 1), F.lit(""))
+    names = F.transform(fields_of(first_record), _column_name)
     decoded = files.withColumn("text", F.decode("file_bytes", SALES_ENCODING)).drop("file_bytes")
-    readable = F.regexp_like(text, _records_no_wider_than(F.size(header)))
+    readable = is_well_formed(text, F.size(header))
     judged = _judged(decoded.withColumn("header", names), F.when(readable, header), sales.REQUIRED)
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(RECORD)), "")
     records = F.filter(lines, lambda _, place: place > 0)
     return judged.withColumn("records", F.when(F.col("verdict") == OK, records)).drop("text")
 
@@ -94,9 +91,9 @@ def sales_records(parsed: DataFrame) -> DataFrame:
     picked = {name: F.get("fields", F.col(f"_place_{name}").cast("int")) for name in SALES_FIELDS}
     return (
         _numbered_records(parsed.withColumns(places).drop("header"))
-        .withColumn("fields", _fields_of(F.col("record")))
+        .withColumn("fields", fields_of(F.col("record")))
         .withColumns(picked)
-        .withColumns({name: _unquoted(F.col(name)) for name in SALES_FIELDS})
+        .withColumns({name: unquoted(F.col(name)) for name in SALES_FIELDS})
         .withColumns({name: null_if_missing(F.col(name)) for name in SALES_FIELDS})
         .drop("record", "fields", *places)
     )
@@ -129,25 +126,8 @@ def _as_delivered(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def _records_no_wider_than(width: Column) -> Column:
-    """The pattern of a whole file whose quotes all close and whose records fit that many fields."""
-    record = f"{_FIELD}(?:;{_FIELD}){{0,%d}}+{_RECORD_END}"
-    return F.when(width > 0, F.format_string(whole(f"(?:{record})*+"), width - 1))
-
-
-def _fields_of(record: Column) -> Column:
-    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
-    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ";"))
-
-
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
 def _column_name(field: Column) -> Column:
-    name = _unquoted(field)
+    name = unquoted(field)
     renamed = (F.when(name == alias, standard) for alias, standard in sales.ALIASES.items())
     return F.coalesce(*renamed, name)
 
@@ -157,7 +137,7 @@ def _judged(files: DataFrame, columns: Column, required: Sequence[str]) -> DataF
     names = F.col("_columns")
     missing = F.array_except(F.lit(sorted(required)), names)
     verdict = (
-        F.when(names.isNull(), "unreadable")
+        F.when(names.isNull(), UNREADABLE)
         .when(F.size(F.array_distinct(names)) < F.size(names), "alias_clash")
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise(OK)

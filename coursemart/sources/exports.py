@@ -4,12 +4,17 @@ These suit exports of any size whose files all have the same columns. For a drop
 that must each be judged by their own header, see `coursemart.sources.delivered`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from coursemart.functions.csv_text import is_well_formed
 from coursemart.functions.text import null_if_missing
 from coursemart.schemas import TEXT, schema_of
 
+OK = "ok"
+UNREADABLE = "unreadable"
+
 SALES_ENCODING = "ISO-8859-1"
 SALES_SEPARATOR = ";"
 # Quotes inside a quoted field are doubled. By default a backslash, and NUL too, would be special.
@@ -34,22 +39,50 @@ def with_file_position(scan: DataFrame) -> DataFrame:
 def read_sales_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Latin-1, semicolon-separated sales as all-text rows, with missing-value tokens as nulls.
 
-    Pass ``multiline=False`` if no field holds a line break: Spark can then split large files.
+    Pass ``multiline=False`` if no field holds a line break: Spark can then split large files. Spark
+    guesses its way through malformed records, so use only files that `judge_sales_export` passes.
     """
-    scan = spark.read.csv(
-        path,
-        sep=SALES_SEPARATOR,
-        encoding=SALES_ENCODING,
-        header=True,
-        multiLine=multiline,
-        enforceSchema=False,
-        **DOUBLED_QUOTES,
-    )
+    scan = _sales_reader(spark, multiline).csv(path, enforceSchema=False)
     return with_file_position(scan).withColumns(
         {name: null_if_missing(F.col(f"`{name}`")) for name in scan.columns}
     )
 
 
+def judge_sales_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The `FILE_VERDICTS`: an unclosed quote or a surplus field makes a file unreadable.
+
+    So does a size of zero bytes. Short records are fine, and end in nulls.
+    """
+    width = len(_sales_reader(spark, multiline).csv(path).columns)
+    # Spark hands over a record's own text only if it does not fit the schema. With one column too
+    # many, that is every record but those that have exactly one surplus field.
+    fields = [f"field_{number}" for number in range(width + 1)]
+    schema = schema_of(**dict.fromkeys([*fields, "record"], TEXT))
+    scan = _sales_reader(spark, multiline).csv(path, schema, columnNameOfCorruptRecord="record")
+    record = F.coalesce("record", F.concat_ws("", F.lit(SALES_SEPARATOR * width), *fields))
+    file = F.col("_metadata.file_path").alias("path")
+    malformed = scan.where(~is_well_formed(record, F.lit(width))).select(file).distinct()
+    sound = spark.read.format("binaryFile").load(path).select(file).join(malformed, "path", "anti")
+    return listed_files(scan).join(sound.withColumn("verdict", F.lit(OK)), "path", "left").select(
+        F.lit("transactions").alias("feed"),
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.coalesce("verdict", F.lit(UNREADABLE)).alias("verdict"),
+        F.when(F.col("verdict") == OK, "").alias("missing_columns"),
+    )
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for ``scan``, spelled as in its metadata."""
+    paths = [name.replace(":///", ":/", 1) for name in scan.inputFiles()]
+    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
+def _sales_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    layout = {"sep": SALES_SEPARATOR, "encoding": SALES_ENCODING, "header": True}
+    return spark.read.options(**layout, **DOUBLED_QUOTES, multiLine=multiline)
+
+
 def read_engagement_export(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """UTF-8 JSON arrays of observations, or splittable JSON Lines, as all-text rows.
 

@@ -1,27 +1,28 @@
-"""Upserts into a published table, at a cost that follows the batch and not the history."""
+"""Upserts into a published table, by rewriting only the months that a batch touches."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coursemart.operators.versions import keep_latest, upsert, with_keys, without_keys
-from coursemart.sources.published import Part, PublishedTable, size_of
+from coursemart.functions.dates import is_real_month, month_of
+from coursemart.operators.versions import upsert, with_keys
+from coursemart.session import measured
+from coursemart.sources.published import Part, PublishedTable
+from coursemart.sources.records import RecordFolder
+
+_PARTITION = "month"
+_NO_MONTH = "other"
 
 
 class KeyedTable(PublishedTable):
-    """A table with one row per key.
+    """A table with one row per key, stored in a folder for each month of column ``dated_by``.
 
-    A day's changes are tiny next to the history, so an upsert writes only its own rows, as a part
-    that overrides the earlier ones on reading. More than ``MOST_RECENT_PARTS`` of these are merged
-    into one, and the history is rewritten only when they reach ``FOLD_SHARE`` of its size.
+    That column holds dates or ``YYYY-MM``; rows without a real month share one folder. Reading is a
+    plain scan, and no current file ever holds a replaced row.
     """
 
-    FOLD_SHARE = 0.1
-    MOST_RECENT_PARTS = 8
-
     def __init__(
         self,
         spark: SparkSession,
@@ -29,77 +30,73 @@ class KeyedTable(PublishedTable):
         schema: StructType,
         keys: Sequence[str],
         initial: DataFrame | None = None,
+        dated_by: str = "mes_referencia",
     ):
         super().__init__(spark, path, schema, initial)
+        self.name = path.rpartition("/")[2]
         self.keys = keys
+        self._dated_by = dated_by
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys and replace the rows of existing ones.
+        """Insert new keys and replace the rows of existing ones, even if they move month.
 
-        ``rows`` must be unique on the keys. They are evaluated once.
+        ``rows`` must be unique on the keys. They are evaluated once. Of the months that neither
+        lose nor gain a row, only the keys and dates are read.
         """
         if self.has_batch(batch_id):
             return
-        history, recent = _history_and_recent(self._current_parts())
-        recent.append(self._write(rows))
-        if size_of(recent) >= self.FOLD_SHARE * size_of(history):
-            history, recent = self._folded(history, recent), []
-        elif len(recent) > self.MOST_RECENT_PARTS:
-            recent = [self._merged(recent)]
-        overriding = [part._replace(overrides=True) for part in recent if part.rows]
-        self._commit(history + overriding, batch_id)
+        parts, rows = self._current_parts(), self._declared(rows)
+        if not parts:
+            self._commit(self._write(self._first_rows(rows)), batch_id)
+            return
+        rows = measured(rows)
+        if touched := self._months(rows.union(self.find(rows))):
+            stored = self._load(self.schema, _of_months(parts, touched))
+            parts = [part for part in parts if _month_in(part) not in touched]
+            parts += self._write(upsert(stored, rows, self.keys))
+        self._commit(parts, batch_id)
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key is in ``wanted``, without resolving the rest of the table."""
-        parts = self._current_parts()
-        if not any(part.overrides for part in parts):
-            return with_keys(self.read(), wanted, self.keys)
-        return self._newest(with_keys(self._numbered(self.schema, parts), wanted, self.keys))
+        """The stored rows whose key is in ``wanted``."""
+        stored = self.in_months_of(wanted) if self._dated_by in self.keys else self.read()
+        return with_keys(stored, wanted, self.keys)
 
-    def versions(self) -> DataFrame:
-        """The current rows and some that they replaced: a plain scan, to search for keys."""
+    def in_months_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of the months that ``rows`` have, opening no other folder."""
         parts = self._current_parts()
-        return self._load(self.schema, parts) if parts else self.read()
-
-    def compact(self) -> None:
-        """Fold the recent changes in now, so that no current file holds a replaced row."""
-        history, recent = _history_and_recent(self._current_parts())
-        if recent:
-            batch_id = self._read_commit(self._seen_commits).batch_id
-            self._commit(self._folded(history, recent), batch_id)
-
-    def _assemble(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        history, recent = _history_and_recent(parts)
-        stored = self._load(schema, history)
-        if not recent:
-            return stored
-        return upsert(stored, self._newest(self._numbered(schema, recent)), self.keys)
-
-    def _numbered(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        versions = (
-            self._load(schema, [part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        )
-        return reduce(DataFrame.union, versions)
-
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        return keep_latest(numbered, self.keys, order="_part").drop("_part")
-
-    def _merged(self, recent: Sequence[Part]) -> Part:
-        if len(recent) == 1:
-            return recent[0]._replace(overrides=False)
-        return self._write(self._newest(self._numbered(self.schema, recent)))
-
-    def _folded(self, history: Sequence[Part], recent: Sequence[Part]) -> list[Part]:
-        """Parts that share no key: the changes, and the earlier rows that they leave untouched."""
-        changes = self._merged(recent)
-        stored = self._load(self.schema, history) if history else self._initial
-        if stored is None:
-            return [changes]
-        untouched = without_keys(stored, self._load(self.schema, [changes]), self.keys)
-        return [self._write(untouched), changes]
-
-
-def _history_and_recent(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
-    history = [part for part in parts if not part.overrides]
-    return history, [part for part in parts if part.overrides]
+        if not parts:
+            return self.read()
+        return self._load(self.schema, _of_months(parts, self._months(rows)))
+
+    def _first_rows(self, rows: DataFrame) -> DataFrame:
+        return rows if self._initial is None else upsert(self.read(), measured(rows), self.keys)
+
+    def _month(self) -> Column:
+        month = month_of(F.col(self._dated_by))
+        return F.when(is_real_month(month), month).otherwise(_NO_MONTH)
+
+    def _months(self, rows: DataFrame) -> set[str]:
+        """The months of the rows, which the calendar keeps few."""
+        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+
+    def _save(self, rows: DataFrame, location: str) -> None:
+        # Rebalancing gathers a small month in one file, and splits a large one over many tasks.
+        by_month = rows.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
+        by_month.write.partitionBy(_PARTITION).parquet(location)
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        folder = self._new_folder()
+        self._save(self._declared(rows), f"{self.path}/{folder}")
+        return [Part(month) for month in self._parts_in(folder)]
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = RecordFolder(self.spark, f"{self.path}/{folder}").listing()
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+
+
+def _month_in(part: Part) -> str:
+    return part.folder.rpartition("=")[2]
+
+
+def _of_months(parts: Sequence[Part], months: Collection[str]) -> list[Part]:
+    return [part for part in parts if _month_in(part) in months]

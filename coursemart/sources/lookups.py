@@ -1,16 +1,18 @@
 """Stored lookups that grow by asking a service for the keys they lack."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemart.operators.answers import FAILED, flatten_holiday_answers, flatten_postal_answers
+from coursemart.operators.joins import broadcast_if_few
 from coursemart.schemas import HOLIDAY_LOOKUP, INT, POSTAL_LOOKUP, TEXT, schema_of
-from coursemart.sources.published import PublishedTable, empty_table
+from coursemart.session import observing
+from coursemart.sources.published import LogTable, PublishedTable, empty_table
 from coursemart.sources.services import Service
 
 log = logging.getLogger(__name__)
@@ -30,21 +32,35 @@ HOLIDAY_YEARS = LookupKind(HOLIDAY_LOOKUP, flatten_holiday_answers)
 
 @dataclass(frozen=True)
 class Refresh:
-    """A lookup as one refresh saved it, and the answers that the refresh got."""
+    """What a lookup knew, the answers for the keys it lacked, and its ``size`` once saved."""
 
-    entries: DataFrame
-    size: int
+    known: DataFrame
+    was_intact: bool
     answers: DataFrame
+    asked: int
+    failures: int
+    size: int | None = None
+
+    @property
+    def new_entries(self) -> DataFrame:
+        """The entries that the answers give."""
+        return self.answers.where(F.col("outcome") != FAILED).select(*self.known.columns)
+
+    @property
+    def entries(self) -> DataFrame:
+        """The old entries and the new ones; once saved, as read back."""
+        return self.known.union(self.new_entries) if self.size is None else self.known
 
     @property
     def added(self) -> DataFrame:
         """The keys that are new in the lookup."""
-        return self.answers.where(F.col("outcome") != FAILED).select(self.entries.columns[0])
+        return self.new_entries.select(self.known.columns[0])
 
     @property
     def failed(self) -> DataFrame:
-        """The keys that could not be resolved."""
-        return self.answers.where(F.col("outcome") == FAILED).select(self.entries.columns[0])
+        """The keys that could not be resolved, marked for broadcasting if they are few."""
+        keys = self.answers.where(F.col("outcome") == FAILED).select(self.known.columns[0])
+        return broadcast_if_few(keys, self.failures)
 
 
 class Lookup:
@@ -64,47 +80,68 @@ class Lookup:
         if initial is not None:
             initial = initial.select(*(F.col(f.name).cast(f.dataType) for f in kind.schema))
         answers = schema_of(kind.schema[:1], schema_of(outcome=TEXT, requests=INT), kind.schema)
-        self._entries = PublishedTable(spark, f"{folder}/entries", kind.schema, initial)
+        self._entries = LogTable(spark, f"{folder}/entries", kind.schema, initial)
         self._answers = PublishedTable(spark, f"{folder}/answers", answers)
 
     def entries(self) -> DataFrame:
         """The stored entries. A corrupt lookup reads as empty, since the service can refill it."""
-        if self._entries.is_intact():
-            return self._entries.read()
-        log.warning("The lookup at %s is corrupt and is treated as empty", self._entries.path)
-        return empty_table(self._entries.spark, self._kind.schema)
+        return self._known(self._entries.is_intact())
 
     def ask(self, keys: DataFrame) -> DataFrame:
         """Ask the service for each of the distinct ``keys``, known or not, and store its answers.
 
         The stored copy is returned, so using it asks nothing more.
         """
-        outcomes = Observation()
-        answers = self._kind.flatten(self._service.answer(keys.select(self.key)))
-        failures = F.count_if(F.col("outcome") == FAILED).alias("failed")
-        asked = self._answers.replace(answers.observe(outcomes, failures))
-        if failed := outcomes.get.get("failed"):
-            log.warning("%d of %d keys failed; see %s", failed, asked, self._answers.path)
+        self._ask(keys, earlier_rounds=0)
         return self._answers.read()
 
-    def resolve(self, needed: DataFrame) -> DataFrame:
-        """`ask` for the keys in ``needed`` that the lookup lacks, without changing the lookup."""
-        return self.ask(self._misses(needed, self.entries()))
+    def resolve(self, needed: DataFrame, earlier_rounds: int = 0) -> Refresh:
+        """`ask` for the keys in ``needed`` that the lookup lacks, without changing the lookup.
 
-    def refresh(self, needed: DataFrame) -> Refresh:
-        """`resolve`, and save the new entries. Failed keys are left for a later run."""
-        known = self.entries()
-        answers = self.ask(self._misses(needed, known))
-        size = self._save(known, answers.where(F.col("outcome") != FAILED))
-        return Refresh(self._entries.read(), size, answers)
+        ``earlier_rounds`` tells the service how often these keys have failed before.
+        """
+        intact = self._entries.is_intact()
+        known = self._known(intact)
+        misses = needed.select(self.key).dropna().distinct().join(known, self.key, "left_anti")
+        asked, failures = self._ask(misses, earlier_rounds)
+        return Refresh(known, intact, self._answers.read(), asked, failures)
+
+    def save(self, resolved: Refresh) -> Refresh:
+        """Store the new entries of the last `resolve`. Entries stored before are not rewritten."""
+        if not (resolved.was_intact and self._entries.locations()):
+            self._entries.replace(resolved.entries)
+        elif resolved.asked > resolved.failures:
+            self._entries.append(resolved.new_entries)
+        return replace(resolved, known=self._entries.read(), size=self._entries.stored_rows())
+
+    def refresh(self, needed: DataFrame, earlier_rounds: int = 0) -> Refresh:
+        """`resolve` and `save`. Failed keys are left for a later run."""
+        return self.save(self.resolve(needed, earlier_rounds))
 
     def add(self, entries: DataFrame) -> int:
         """Save those of ``entries`` whose key is new, without asking; return the lookup's size."""
-        known = self.entries()
-        return self._save(known, entries.join(known, self.key, "left_anti"))
+        return self._entries.replace(self._extended(entries))
+
+    @staticmethod
+    def add_together(entries_of: Mapping["Lookup", DataFrame], folder: str) -> None:
+        """`add` to several lookups, all or none; see `PublishedTable.replace_together`."""
+        extended = {lookup._entries: lookup._extended(new) for lookup, new in entries_of.items()}
+        PublishedTable.replace_together(extended, folder)
 
-    def _save(self, known: DataFrame, new: DataFrame) -> int:
-        return self._entries.replace(known.union(new.select(*known.columns)))
+    def _known(self, intact: bool) -> DataFrame:
+        if intact:
+            return self._entries.read()
+        log.warning("The lookup at %s is corrupt and is treated as empty", self._entries.path)
+        return empty_table(self._entries.spark, self._kind.schema)
 
-    def _misses(self, needed: DataFrame, known: DataFrame) -> DataFrame:
-        return needed.select(self.key).dropna().distinct().join(known, self.key, "left_anti")
+    def _extended(self, entries: DataFrame) -> DataFrame:
+        known = self.entries()
+        return known.union(entries.join(known, self.key, "left_anti").select(*known.columns))
+
+    def _ask(self, keys: DataFrame, earlier_rounds: int) -> tuple[int, int]:
+        answers = self._kind.flatten(self._service.answer(keys.select(self.key), earlier_rounds))
+        answers, failed = observing(answers, F.count_if(F.col("outcome") == FAILED))
+        asked = self._answers.replace(answers)
+        if failures := asked and failed():
+            log.warning("%d of %d keys failed; see %s", failures, asked, self._answers.path)
+        return asked, failures

@@ -7,30 +7,39 @@ make up the table. Readers follow the last commit. Nothing is ever deleted; see
 """
 
 import logging
+import posixpath
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coursemart.errors import ColumnError, CorruptTableError
+from coursemart.errors import ColumnError, CorruptTableError, DataError
+from coursemart.session import observing
 from coursemart.sources.records import RecordFolder
 
 log = logging.getLogger(__name__)
 
 _DATA_PREFIX = "data-"
+# What Spark, Parquet and Hadoop say about files that are gone, cut off or overwritten.
+_DAMAGE = re.compile(
+    "PATH_NOT_FOUND|FILE_NOT_EXIST|PARQUET_COLUMN_DATA_TYPE_MISMATCH|ChecksumException"
+    "|is not a Parquet file|corrupted file|ParquetDecodingException|TProtocolException"
+    "|FAILED_TO_UNCOMPRESS"
+)
 
 
 class Part(NamedTuple):
-    """One data folder of a table. In a keyed table, it may override rows of the parts before it."""
+    """One data folder of a table, and its count of rows if that was taken while writing."""
 
     folder: str
-    rows: int
-    overrides: bool = False
+    rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -40,11 +49,12 @@ class Commit:
     schema: StructType
     parts: list[Part]
     batch_id: int | None
+    awaits: str | None
 
 
-def size_of(parts: Sequence[Part]) -> int:
-    """The number of rows in ``parts``."""
-    return sum(part.rows for part in parts)
+def means_damage(error: Exception) -> bool:
+    """Whether a failed read shows lost or corrupt files, and not trouble that may pass."""
+    return bool(_DAMAGE.search(str(error)))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -74,23 +84,38 @@ class PublishedTable:
         """The table as it is now. Later writes do not affect the result."""
         commit = self._last_commit()
         if commit:
-            return self._assemble(commit.schema, commit.parts)
+            return self._load(commit.schema, commit.parts)
         if self._initial is None:
             return empty_table(self.spark, self.schema)
         return self._initial.select(*self.schema.names)
 
     def stored_rows(self) -> int:
-        """How many rows the current data folders hold. This reads no data."""
-        return size_of(self._current_parts())
+        """How many rows the current data folders hold."""
+        return self._size_of(self._current_parts())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make ``rows`` the whole table, and return how many were written."""
         if self.has_batch(batch_id):
             return 0
         self._look_for_commits()
-        part = self._write(rows)
-        self._commit([part], batch_id)
-        return part.rows
+        parts = self._write(rows)
+        self._commit(parts, batch_id)
+        return self._size_of(parts)
+
+    def clear(self) -> None:
+        """Make the table empty, without starting a Spark job."""
+        self._look_for_commits()
+        self._commit([], None)
+
+    @staticmethod
+    def replace_together(rows_of: Mapping["PublishedTable", DataFrame], folder: str) -> None:
+        """`replace` several tables, all or none: one last record in ``folder`` makes it count."""
+        name = uuid.uuid4().hex
+        for table, rows in rows_of.items():
+            table._look_for_commits()
+            awaits = posixpath.relpath(f"{folder}/{name}", table.path)
+            table._commit(table._write(rows), None, awaits)
+        RecordFolder(next(iter(rows_of)).spark, folder).write(name, {})
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether that streaming batch has been written already."""
@@ -107,47 +132,63 @@ class PublishedTable:
 
         They are safe to expire while no job writes the table or still reads an earlier state.
         """
-        names = RecordFolder(self.spark, self.path).listing()
-        stored = {f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX)}
-        return sorted(stored.difference(self.locations()))
+        current, superseded = set(self.locations()), []
+        for folder in RecordFolder(self.spark, self.path).listing():
+            if folder.startswith(_DATA_PREFIX):
+                parts = {f"{self.path}/{part}" for part in self._parts_in(folder)}
+                superseded += parts - current if parts & current else [f"{self.path}/{folder}"]
+        return sorted(superseded)
 
     def is_intact(self) -> bool:
-        """Whether every row of the last commit can still be read. This scans the table."""
+        """Whether every row of the last commit can still be read. This scans the table.
+
+        Trouble that may pass, such as a timeout of the file system, is raised instead.
+        """
         try:
             commit = self._last_commit()
+            if not commit:
+                return True
+            stored = self._load(commit.schema, commit.parts)
+            readable, _ = stored.agg(F.count("*"), F.max(F.xxhash64(*stored.columns))).first()
+            return readable == self._size_of(commit.parts)
         except CorruptTableError:
             return False
-        if not commit:
-            return True
-        # With the commits in it, the glob matches something even if all data folders are gone.
-        folders = "{" + ",".join(part.folder for part in commit.parts) + ",_commits}"
-        reader = self.spark.read.schema(commit.schema).option("ignoreCorruptFiles", True)
-        stored = reader.parquet(f"{self.path}/{folders}", pathGlobFilter="*.parquet")
-        readable, _ = stored.agg(F.count("*"), F.max(F.xxhash64(*stored.columns))).first()
-        return readable == size_of(commit.parts)
+        except (Py4JJavaError, PySparkException) as error:
+            if means_damage(error):
+                return False
+            raise
 
     def _save(self, rows: DataFrame, location: str) -> None:
         rows.write.parquet(location)
 
     def _load(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._locations(parts))
 
-    def _assemble(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
-        return self._load(schema, parts)
-
     def _locations(self, parts: Sequence[Part]) -> list[str]:
         return [f"{self.path}/{part.folder}" for part in parts]
 
-    def _write(self, rows: DataFrame) -> Part:
+    def _parts_in(self, folder: str) -> list[str]:
+        return [folder]
+
+    def _size_of(self, parts: Sequence[Part]) -> int:
+        counts = [part.rows for part in parts]
+        return self._load(self.schema, parts).count() if None in counts else sum(counts)
+
+    def _new_folder(self) -> str:
+        return _DATA_PREFIX + uuid.uuid4().hex
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        folder = self._new_folder()
+        rows, count = observing(self._declared(rows), F.count("*"))
+        self._save(rows, f"{self.path}/{folder}")
+        return [Part(folder, count())]
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
         self._require_declared(rows.schema)
-        folder = _DATA_PREFIX + uuid.uuid4().hex
-        written = Observation()
-        self._save(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}")
-        count = written.get.get("rows")
-        if count is None:
-            count = self._load(self.schema, [Part(folder, 0)]).count()
-        return Part(folder, count)
+        return rows
 
     def _require_declared(self, schema: StructType) -> None:
         found, declared = schema.simpleString(), self.schema.simpleString()
@@ -162,10 +203,12 @@ class PublishedTable:
         self._require_declared(commit.schema)
         return commit.parts
 
-    def _commit(self, parts: Sequence[Part], batch_id: int | None) -> None:
+    def _commit(
+        self, parts: Sequence[Part], batch_id: int | None, awaits: str | None = None
+    ) -> None:
         """Follow the commit that was seen last; fail if another writer has done so already."""
         record = {"schema": self.schema.jsonValue(), "parts": list(parts), "batch_id": batch_id}
-        self._commits.write(_commit_name(self._seen_commits + 1), record)
+        self._commits.write(_commit_name(self._seen_commits + 1), record | {"awaits": awaits})
 
     def _look_for_commits(self) -> int:
         # A stream commits thousands of times, so the folder is listed only once.
@@ -176,15 +219,19 @@ class PublishedTable:
         return count
 
     def _last_commit(self) -> Commit | None:
-        count = self._look_for_commits()
-        return self._read_commit(count) if count else None
+        for number in range(self._look_for_commits(), 0, -1):
+            commit = self._read_commit(number)
+            if not commit.awaits or RecordFolder(self.spark, self.path).has(commit.awaits):
+                return commit
+        return None
 
     def _read_commit(self, number: int) -> Commit:
         damaged = CorruptTableError(f"Commit {number} of {self.path} is damaged")
         try:
             record = self._commits.read(_commit_name(number))
             parts = [Part(*part) for part in record["parts"]]
-            return Commit(StructType.fromJson(record["schema"]), parts, record["batch_id"])
+            schema = StructType.fromJson(record["schema"])
+            return Commit(schema, parts, record["batch_id"], record["awaits"])
         except (ValueError, KeyError, TypeError) as error:
             raise damaged from error
         except Py4JJavaError as error:
@@ -204,20 +251,25 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """What was last published at ``path``, with the columns it was given."""
+    rows = PublishedTable(spark, path, StructType()).read()
+    if not rows.columns:
+        raise DataError(f"Nothing has been published at {path}")
+    return rows
+
+
 class LogTable(PublishedTable):
     """A table that only grows. Beyond ``MOST_PARTS`` data folders, the smaller half are merged."""
 
     MOST_PARTS = 64
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, schema)
-
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to those already stored."""
+        """Add ``rows`` to those already written."""
         if self.has_batch(batch_id):
             return
-        parts = sorted([*self._current_parts(), self._write(rows)], key=lambda part: part.rows)
+        parts = sorted([*self._current_parts(), *self._write(rows)], key=lambda part: part.rows)
         if len(parts) > self.MOST_PARTS:
             half = len(parts) // 2
-            parts = [self._write(self._load(self.schema, parts[:half])), *parts[half:]]
+            parts = [*self._write(self._load(self.schema, parts[:half])), *parts[half:]]
         self._commit(parts, batch_id)

@@ -14,8 +14,8 @@ from coursemart.schemas import INT, TEXT, schema_of
 from coursemart.sources.web import (
     HOLIDAY_URL,
     POSTAL_URL,
-    CircuitBreaker,
     Fetch,
+    OutageGuard,
     RequestPolicy,
     http_get,
 )
@@ -26,8 +26,11 @@ ANSWER = schema_of(requests=INT, http_status=INT, response_body=TEXT)
 class Service(Protocol):
     """Anything that can answer for a table of keys."""
 
-    def answer(self, keys: DataFrame) -> DataFrame:
-        """Add the `ANSWER` columns to a column of distinct keys: the last answer for each."""
+    def answer(self, keys: DataFrame, earlier_rounds: int = 0) -> DataFrame:
+        """Add the `ANSWER` columns to a column of distinct keys: the last answer for each.
+
+        A round is one asking with its retries. The keys have had ``earlier_rounds`` already.
+        """
 
 
 @dataclass(frozen=True)
@@ -42,16 +45,16 @@ class LiveService:
     tasks: int = 4
     threads: int = 4
 
-    def answer(self, keys: DataFrame) -> DataFrame:
+    def answer(self, keys: DataFrame, earlier_rounds: int = 0) -> DataFrame:
         fetch, policy, threads = self.fetch, self.policy, self.threads
         schema = schema_of(keys.schema, ANSWER)
 
         def ask_service(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            breaker = CircuitBreaker(fetch, policy)
+            guard = OutageGuard(fetch, policy)
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
                     asked = batch.iloc[:, 0].tolist()
-                    answers = pool.map(lambda key: (key, *breaker.ask(key)), asked)
+                    answers = pool.map(lambda key: (key, *guard.ask(key)), asked)
                     yield pd.DataFrame(answers, columns=schema.names, dtype=object)
 
         return keys.repartition(self.tasks, *keys.columns).mapInPandas(ask_service, schema)
@@ -66,27 +69,36 @@ class RecordedService:
     """Replays a log of answers, as if each key were asked under ``policy``.
 
     ``responses`` has the key, ``attempt``, ``http_status`` and ``response_body``; rows that agree
-    in the first two are copies. A key that the log lacks is answered with one 404.
+    in the first two are copies. A key that the log lacks is answered with one 404. A later round
+    continues at the key's first unused answer, and gets silence if there is none.
     """
 
     responses: DataFrame
     policy: RequestPolicy = RequestPolicy()
 
-    def answer(self, keys: DataFrame) -> DataFrame:
+    def answer(self, keys: DataFrame, earlier_rounds: int = 0) -> DataFrame:
         (key,) = keys.columns
         requests, status = F.col("requests"), F.col("http_status")
-        within_reach = (
-            self.responses.dropDuplicates([key, "attempt"])
-            .withColumn("requests", F.row_number().over(Window.partitionBy(key).orderBy("attempt")))
-            .where(requests <= self.policy.retries + 1)
-        )
         answer = F.struct(*ANSWER.names)
         is_final = ~status.isin(*self.policy.passing_statuses)
         first_final = F.min_by(answer, F.when(is_final, requests))
-        last_used = within_reach.groupBy(key).agg(
-            F.coalesce(first_final, F.max_by(answer, requests)).alias("answer")
+        in_order, limit = Window.partitionBy(key).orderBy("attempt"), self.policy.retries + 1
+        unused = (
+            self.responses.dropDuplicates([key, "attempt"])
+            .withColumn("requests", F.row_number().over(in_order))
+            .where(requests <= limit * (earlier_rounds + 1))
+        )
+        until_final = F.min(F.when(is_final, requests)).over(Window.partitionBy(key))
+        used = F.least(until_final, F.lit(limit))
+        for _ in range(earlier_rounds):
+            unused = unused.withColumn("requests", requests - used).where(requests > 0)
+        last_used = (
+            unused.where(requests <= limit)
+            .groupBy(key)
+            .agg(F.coalesce(first_final, F.max_by(answer, requests)).alias("answer"))
         )
-        unknown = F.struct(F.lit(1), F.lit(HTTPStatus.NOT_FOUND.value), F.lit(None)).cast(ANSWER)
+        unrecorded = None if earlier_rounds else HTTPStatus.NOT_FOUND.value
+        unknown = F.struct(F.lit(1), F.lit(unrecorded), F.lit(None)).cast(ANSWER)
         return (
             keys.join(last_used, key, "left")
             .withColumn("answer", F.coalesce("answer", unknown))

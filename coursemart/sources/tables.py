@@ -1,11 +1,16 @@
 """The input tables: a folder in which each is a Parquet file or directory ``<name>.parquet``."""
 
-from pyspark.errors import AnalysisException
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coursemart.session import checkpoint
-from coursemart.sources.published import empty_table
+from coursemart.sources.published import empty_table, means_damage
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,16 +29,16 @@ def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_cache(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """An input table that can be rebuilt, so that a missing or corrupt file reads as no rows.
+    """An input table that can be rebuilt. If any of it is missing or corrupt, it reads as empty.
 
     The rows are checkpointed: a file that fails only once must not give two readers two answers.
     """
-    reader = spark.read.schema(schema).option("ignoreCorruptFiles", True)
     try:
-        return checkpoint(reader.parquet(f"{data_dir}/{name}.parquet"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        return checkpoint(spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet"))
+    except (Py4JJavaError, PySparkException) as error:
+        if not means_damage(error):
             raise
+        log.warning("%s in %s is missing or corrupt and is treated as empty", name, data_dir)
         return empty_table(spark, schema)
 
 

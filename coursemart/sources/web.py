@@ -22,7 +22,6 @@ POSTAL_URL = "https://brasilapi.com.br/api/cep/v2/{key}"
 HOLIDAY_URL = "https://brasilapi.com.br/api/feriados/v1/{key}"
 
 _HEADERS = {"Accept": "application/json", "User-Agent": "coursemart"}
-_LONGEST_PAUSE_SECONDS = 120
 
 Fetch = Callable[[object, float], tuple[int | None, str | None]]
 """Takes a key and a timeout in seconds; gives a status, None if nothing came, and a body."""
@@ -36,13 +35,17 @@ class RequestPolicy:
     """How patiently a service is asked. Only silence and the passing statuses are retried.
 
     Once ``outage_keys`` keys in a row have used up their retries, the service is taken to be down.
+    Each further key then first waits ``outage_wait_seconds``, up to ``outage_waits`` times.
     """
 
     timeout_seconds: float = 10
     retries: int = 3
     first_wait_seconds: float = 1
     passing_statuses: tuple[int, ...] = (429, 500, 502, 503, 504)
+    longest_pause_seconds: float = 120
     outage_keys: int = 20
+    outage_wait_seconds: float = 30
+    outage_waits: int = 20
 
     def is_passing(self, status: int | None) -> bool:
         """Whether asking again may give a better answer."""
@@ -59,34 +62,50 @@ class RequestPolicy:
         return requests, status, body
 
 
-class CircuitBreaker:
-    """Asks under ``policy`` until the service is down, and then fails each key without a request.
+class ServiceDownError(RuntimeError):
+    """A service has stayed down for longer than its policy waits."""
 
-    Waiting out every key's retries during an outage would hold a cluster for days. Failed keys are
-    not stored, so the next run asks for them again. The threads of one task share one breaker.
+
+class OutageGuard:
+    """Asks for every key under ``policy``, slowing to one key per wait while the service is down.
+
+    Waiting out every key's retries in a long outage would hold a cluster for days, so the task then
+    fails and the job's own retry applies. The threads of one task share one guard.
     """
 
     def __init__(self, fetch: Fetch, policy: RequestPolicy):
         self._fetch = fetch
         self._policy = policy
         self._failures_in_a_row = 0
-        self._counting = threading.Lock()
+        self._waits = 0
+        self._turn = threading.RLock()
 
     def ask(self, key: object) -> Answer:
-        """The service's answer for ``key``, or an empty one after no requests."""
-        if self._failures_in_a_row >= self._policy.outage_keys:
-            return 0, None, None
-        requests, status, body = self._policy.ask(self._fetch, key)
-        with self._counting:
-            failed = self._policy.is_passing(status)
-            self._failures_in_a_row = self._failures_in_a_row + 1 if failed else 0
-        return requests, status, body
-
-
-def http_get(url_template: str) -> Fetch:
+        """The service's answer for ``key``."""
+        policy = self._policy
+        with self._turn:
+            if self._failures_in_a_row >= policy.outage_keys:
+                if self._waits >= policy.outage_waits:
+                    raise ServiceDownError(f"{self._failures_in_a_row} keys in a row got no answer")
+                self._waits += 1
+                time.sleep(policy.outage_wait_seconds)
+                return self._counted(policy.ask(self._fetch, key))
+        return self._counted(policy.ask(self._fetch, key))
+
+    def _counted(self, answer: Answer) -> Answer:
+        with self._turn:
+            if self._policy.is_passing(answer[1]):
+                self._failures_in_a_row += 1
+            else:
+                self._failures_in_a_row = self._waits = 0
+        return answer
+
+
+def http_get(url_template: str, policy: RequestPolicy = RequestPolicy()) -> Fetch:
     """A `Fetch` that sends a GET request to the URL with ``{key}`` filled in.
 
-    If a refusal names a number of seconds in ``Retry-After``, the calling thread pauses that long.
+    If a refusal names a number of seconds in ``Retry-After``, the calling thread pauses that long,
+    or for the policy's ``longest_pause_seconds``.
     """
 
     def fetch(key: object, timeout: float) -> tuple[int | None, str | None]:
@@ -98,7 +117,7 @@ def http_get(url_template: str) -> Fetch:
             refusal.close()
             pause = refusal.headers.get("Retry-After", "")
             if pause.isdecimal():
-                time.sleep(min(int(pause), _LONGEST_PAUSE_SECONDS))
+                time.sleep(min(int(pause), policy.longest_pause_seconds))
             return refusal.code, None
         except (OSError, HTTPException):
             return None, None

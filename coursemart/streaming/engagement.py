@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import add_engagement
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.sales import clean_sales
 from coursemart.operators.versions import keep_latest, newer_than_stored
 from coursemart.schemas import (
@@ -95,7 +95,9 @@ class SalesWithEngagement(StreamJob):
             lambda: _upsert_newer(self._sales, latest_sales, batch_id),
             lambda: _upsert_newer(self._engagement, latest_engagement(observations), batch_id),
         )
-        of_observed = join_lookup(self._sales.versions(), observed, STUDENT_MONTH, "left_semi")
+        candidates = self._sales.in_months_of(observed)
+        by_student = SaltedJoin.fitted_to(candidates, STUDENT_MONTH)
+        of_observed = by_student.join(candidates, observed, "left_semi")
         touched = checkpoint(self._sales.find(sent.union(of_observed.select(*SALE_KEY))))
         engagement = self._engagement.find(touched)
         masked = mask_standard_tax_id(F.col("cpf_padronizado"))

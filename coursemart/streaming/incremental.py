@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.operators.engagement import latest_engagement
-from coursemart.operators.versions import newer_than_stored
+from coursemart.operators.sales import check_sales
+from coursemart.operators.versions import newer_than_stored, without_keys
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import REPLAY_INSTANT, FactTable, Warehouse
 from coursemart.schemas import FILE_VERDICTS, REFUSALS, SALE_KEY, SALES_FEED, TEXT, schema_of
-from coursemart.session import checkpoint, in_parallel, new_work_folder
+from coursemart.session import checkpoint, new_work_folder
 from coursemart.sources import delivered
 from coursemart.sources.keyed import KeyedTable
-from coursemart.sources.published import LogTable
+from coursemart.sources.published import LogTable, PublishedTable
 from coursemart.sources.tables import read_feed, spread, stream_table
 from coursemart.streaming.job import StreamJob
 
@@ -25,6 +26,7 @@ class _InFeedOrder:
     """A fact table that remembers each sale's ``seq``, so that a replay undoes no correction."""
 
     def __init__(self, target: FactTable, positions: KeyedTable):
+        self.name = target.name
         self._target = target
         self._positions = positions
 
@@ -42,7 +44,9 @@ class IncrementalLoad(StreamJob):
     """Loads a stream of whole deliveries into ``warehouse``, in any grouping and order.
 
     The raw ``engagement`` is cleaned once, when the job is created. Each batch is stamped with
-    ``run_instant``, or else with the time at which it is processed.
+    ``run_instant``, or else with the time at which it is processed. ``refusals`` lists the
+    deliveries that were refused when they last arrived. The audit reads the whole target, so it
+    runs once per `catch_up`; beside a stream from `start`, call `audit` as often as it is needed.
     """
 
     def __init__(
@@ -50,7 +54,7 @@ class IncrementalLoad(StreamJob):
     ):
         super().__init__(warehouse.spark, f"{warehouse.folder}/incremental")
         spark, folder = self.spark, self.folder
-        self.refusals = KeyedTable(spark, f"{folder}/refusals", REFUSALS, ["delivery_id"])
+        self.refusals = PublishedTable(spark, f"{folder}/refusals", REFUSALS)
         self.findings = stages.findings_table(spark, folder)
         self.last_summary: dict = {}
         self._warehouse = warehouse
@@ -68,20 +72,25 @@ class IncrementalLoad(StreamJob):
         target = _InFeedOrder(self._warehouse.target, self._positions(sales))
         stamp = stages.run_stamp(self._run_instant)
 
-        summary = {"refused_invalid": stages.refuse_invalid(sales, run)}
-        summary["transacoes_extraidas"] = stages.stage_sales(sales, run)
-        summary |= stages.transform(run, self._engagement, self._warehouse, stamp)
-        summary |= stages.load(run, target)
-        verdict, _ = in_parallel(
-            self.spark,
-            lambda: stages.audit_target(target, self.findings),
-            lambda: self.refusals.upsert(run.refusals(), batch_id),
-        )
-        self.last_summary = summary | verdict
+        summary = stages.stage_sales(check_sales(sales), run)
+        summary |= stages.build_report(run, self._engagement, self._warehouse, stamp)
+        self.last_summary = summary | stages.load(run, target)
+        arrived = run.checked.read().select("delivery_id").distinct()
+        still_refused = without_keys(self.refusals.read(), arrived, ["delivery_id"])
+        self.refusals.replace(still_refused.union(run.refusals()))
         log.info("Batch %d: %s", batch_id, self.last_summary)
 
+    def audit(self) -> dict:
+        """Audit the target, record the findings and return the verdict."""
+        return stages.audit_target(self._warehouse.target, self.findings)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.last_summary |= self.audit()
+
     def _positions(self, sales: DataFrame) -> KeyedTable:
-        schema = schema_of(id_transacao=TEXT, seq=sales.schema["seq"].dataType)
+        seq = sales.schema["seq"].dataType
+        schema = schema_of(id_transacao=TEXT, mes_referencia=TEXT, seq=seq)
         return KeyedTable(self.spark, f"{self.folder}/positions", schema, SALE_KEY)
 
 

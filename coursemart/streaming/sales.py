@@ -49,7 +49,8 @@ FEED_QUALITY = schema_of(
 
 def _last_versions(spark: SparkSession, folder: str, *values: str) -> KeyedTable:
     columns = {name: STAGED_SALES[name].dataType for name in (*SALE_KEY, "seq", *values)}
-    return KeyedTable(spark, f"{folder}/last_versions", schema_of(**columns), SALE_KEY)
+    path = f"{folder}/last_versions"
+    return KeyedTable(spark, path, schema_of(**columns), SALE_KEY, dated_by="data_transacao")
 
 
 class DailyRevenue(StreamJob):

@@ -1,7 +1,18 @@
 """The queries that have an SQL definition, each with the name of that definition."""
 
 from coursemart.analytics import reports
-from coursemart.plans import auditing, cleaning, daily, loading, lookups, quarantine, repairs
+from coursemart.plans import (
+    auditing,
+    backlog,
+    cleaning,
+    daily,
+    lineage,
+    loading,
+    lookups,
+    quarantine,
+    reloading,
+    repairs,
+)
 from coursemart.streaming import engagement, sales
 from coursemart.streaming.incremental import incremental_load
 
@@ -13,6 +24,9 @@ _UNDER_OWN_NAME = (
     daily.delivery_refusals,
     quarantine.etl_with_quarantine,
     quarantine.quarantined_sales,
+    backlog.strict_daily_runs,
+    reloading.reload_late_engagement,
+    lineage.fact_row_lineage,
     loading.load_job,
     loading.database_load_job,
     loading.conform_report_rows,
@@ -45,6 +59,7 @@ _UNDER_OWN_NAME = (
     auditing.tax_ids_in_free_text,
     auditing.profile_fact_columns,
     reports.reidentification_risk,
+    reports.publish_anonymous_sales,
     reports.double_charge_suspects,
     reports.amount_outliers,
     reports.sale_version_history,

@@ -209,9 +209,10 @@ def _odd_fact(dice: random.Random, key: str) -> dict:
     day = date(2021, 12, 20) + timedelta(dice.randrange(45))
     remarks = ("cpf 111.222.333-44 e\n11122233344", "111222333445", "9111.222.333-44")
     place = dice.choice(_PLACES)
+    mask = f"***.222.{333 + day.day % 9}-**"
     row = fact(
         key,
-        cpf_aluno=_rarely(dice, "***.222.333-**", "", "***.222.333-**\n", "111.222.333-44"),
+        cpf_aluno=_rarely(dice, mask, "", "***.222.333-**\n", "111.222.333-44"),
         data_transacao=_rarely(dice, day, date(2020, 12, 30)),
         mes_referencia=f"{day:%Y-%m}",
         valor=Decimal(dice.choice(("80.00", "80.00", "-80.00", "0.00", "9999999999.99"))),

@@ -101,6 +101,13 @@ def test_a_missing_column_fails_a_bulk_run(run, deliver):
     assert run("daily", "--bulk", *deliver(SALES.replace("cep_cobranca", "cep"))) == (1, {})
 
 
+def test_a_strict_run_fails_with_the_count_of_invalid_sales(run, deliver, target, caplog):
+    assert run("daily", "--strict", *deliver(SALES + "008;?\n009;?\n")) == (1, {})
+    assert "Stage extract failed with 2 bad rows" in caplog.text
+    assert [entry["failed_stage"] for entry in run("history")[1]["runs"]] == ["extract"]
+    assert target.read().isEmpty()
+
+
 def test_a_wrong_path_fails_with_its_name(run, tmp_path, caplog):
     assert run("load", f"--reports={tmp_path}/nowhere") == (1, {})
     assert "nowhere" in caplog.text
@@ -117,18 +124,16 @@ def test_audit_repair_and_backfill(spark, run, target):
     assert tuples(target.read(), "cpf_aluno", "cidade") == [("***.222.333-**", "Vila Alta")]
 
 
-def test_a_redacted_id_is_in_no_current_file_after_compacting(spark, run, target, tmp_path, capsys):
+def test_a_redacted_id_is_in_no_current_file(spark, run, target, tmp_path, capsys):
     rows = [fact(str(number)) for number in range(30)] + [fact("leak", curso="de 55566677788")]
     target.upsert(spark.createDataFrame(rows, FACT))
     (leaking_folder,) = target.locations()
     assert [run("redact-text")[1] for _ in range(2)] == [{"redacted": 1}, {"redacted": 0}]
-    assert main(["compact", f"--warehouse={tmp_path}/warehouse"]) == 0
+    assert main(["locations", f"--warehouse={tmp_path}/warehouse"]) == 0
     folders = json.loads(capsys.readouterr().out)
     courses = spark.read.parquet(*folders["current"]).select("curso").distinct()
     assert tuples(courses) == [("Redes",), ("de ***.666.777-**",)]
-    assert leaking_folder in folders["superseded"]
-    on_disk = map(str, (tmp_path / "warehouse" / "fato_vendas").glob("data-*"))
-    assert sorted(folders["current"] + folders["superseded"]) == sorted(on_disk)
+    assert folders["superseded"] == [leaking_folder.rpartition("/")[0]]
 
 
 def test_holiday_flags_are_corrected_from_the_lookup(spark, run, target, tmp_path):

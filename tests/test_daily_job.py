@@ -2,17 +2,18 @@
 
 import uuid
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from coursemart.errors import ColumnError
-from coursemart.plans import daily, files, stages
-from coursemart.plans.daily import Retry, run_daily_job
+from coursemart.errors import ColumnError, FailedStageError
+from coursemart.plans import daily, files, runs, stages
+from coursemart.plans.backlog import run_each_delivery
+from coursemart.plans.daily import run_daily_job
 from coursemart.plans.feeds import Feeds
-from coursemart.plans.quarantine import quarantine_table, run_with_quarantine
+from coursemart.plans.runs import Retry, run_history
 from coursemart.plans.warehouse import REPLAY_INSTANT, Warehouse
 from coursemart.schemas import FACT
 from coursemart.sources.database import DatabaseTable
@@ -78,6 +79,7 @@ def test_a_run_loads_good_deliveries_and_accounts_for_the_others(setup):
     assert tuples(warehouse.holidays.entries()) == [(2024, ["2024-04-21"])]
     assert tuples(run.tables.findings.read(), "passed") == [(True,)] * 3
     assert (_counts(run), run.failed) == (COUNTS, False)
+    assert run.summary["tabela_destino"] == "fato_vendas"
     assert [count for name, count in run.summary.items() if name.startswith("refused_")] == [1] * 3
 
     (report,) = Path(run.summary["report_location"]).glob("*.csv")
@@ -120,7 +122,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(setup, monkeypatch)
 
 def test_missing_columns_stop_the_run_without_a_retry(setup, monkeypatch):
     feeds, warehouse = setup()
-    monkeypatch.setattr(daily.time, "sleep", lambda _: pytest.fail("waited for a retry"))
+    monkeypatch.setattr(runs.time, "sleep", lambda _: pytest.fail("waited for a retry"))
     lacking = replace(feeds, engagement=feeds.engagement.drop("cpf_aluno"))
     with pytest.raises(ColumnError, match="engagement: cpf_aluno"):
         run_daily_job(lacking, warehouse, "run")
@@ -148,18 +150,58 @@ def test_the_target_can_be_a_database(spark, setup):
     assert tuples(database.read(), "id_transacao", "uf") == [("new", "ZA"), ("old", "ZA")]
 
 
-def test_quarantine_sets_rows_aside_as_delivered(setup):
-    feeds, warehouse = setup()
-    for _ in range(2):
-        summary = run_with_quarantine(feeds, warehouse, datetime.now(UTC))
-        assert (summary["quarantined"], summary["total_registros_destino"]) == (4, 6)
-        set_aside = quarantine_table(warehouse, feeds).read()
-        assert tuples(set_aside, "seq", "reason", "valor", "cep_cobranca") == [
-            (4, "invalid", "R$ 80,00", "04000-001"),
-            (6, "lookup_failed", "R$ 80,00", "500"),
-            (7, "lookup_failed", "R$ 80,00", "04000-001"),
-            (9, "too_large", "1e10", "04000-001"),
-        ]
+def test_strict_runs_fail_their_caller_and_a_backlog_equals_them(spark, setup, tmp_path):
+    more = [
+        sale(0, delivery_id=6, id_transacao="new", plano_adquirido="Later run"),
+        sale(11, delivery_id=5, cep_cobranca="404", data_transacao="1/1/2042"),
+        sale(12, delivery_id=6, id_transacao="exposed"),
+    ]
+    feeds, warehouse = setup(
+        transaction_feed=TABLES["transaction_feed"] + more,
+        fato_vendas=[fact("old"), fact("exposed", cpf_aluno="111.222.333-44")],
+    )
+    raised = []
+    for delivery in range(1, 7):
+        own = replace(feeds, sales=feeds.sales.where(f"delivery_id = {delivery}"))
+        try:
+            run_daily_job(own, warehouse, str(delivery), REPLAY_INSTANT, AT_ONCE, strict=True)
+        except FailedStageError as error:
+            raised.append((error.stage, error.count))
+    assert raised == [("audit", 1), ("extract", 1), ("transform", 2), ("load", 1), ("transform", 1)]
+    assert [(run["failed_stage"], run.get("faults")) for run in run_history(warehouse)] == [
+        *raised,
+        (None, None),
+    ]
+
+    at_once = Warehouse.from_tables(spark, f"{tmp_path}/data", f"{tmp_path}/at-once")
+    history = run_each_delivery(feeds, at_once, "all", REPLAY_INSTANT)
+    assert tuples(history.drop("tabela_destino")) == [
+        (1, "audit", 0, 3, 1, 1, 3),
+        (2, "extract", 1, 0, 1, 1, 3),
+        (3, "transform", 2, 0, 1, 1, 3),
+        (4, "load", 1, 0, 1, 1, 3),
+        (5, "transform", 1, 0, 2, 1, 3),
+        (6, None, 0, 2, 2, 1, 3),
+    ]
+    assert tuples(at_once.target.read()) == tuples(warehouse.target.read())
+    assert tuples(at_once.postal.entries()) == tuples(warehouse.postal.entries())
+
+
+def test_a_delivery_with_free_form_dates_loads_if_they_are_recovered(spark, tmp_path):
+    feed = [
+        sale(1, data_transacao="pago em 21 de Abril de 2024, 25:10"),
+        sale(2),
+        sale(3, delivery_id=2, data_transacao="30/02/2024 ou 01/03/2024"),
+        sale(4, delivery_id=2),
+    ]
+    data_dir = write_tables(tmp_path, **TABLES | {"transaction_feed": feed, "fato_vendas": []})
+    loaded = daily.etl_with_recovered_dates(spark, data_dir)
+    columns = ("id_transacao", "data_transacao", "mes_referencia", "venda_em_feriado")
+    assert tuples(loaded, *columns) == [
+        ("S1", date(2024, 4, 21), "2024-04", True),
+        ("S2", date(2024, 3, 5), "2024-03", False),
+    ]
+    assert daily.extract_job(spark, data_dir).where("feed = 'transactions'").isEmpty()
 
 
 def test_dropped_files_load_as_their_records_would_from_a_feed(spark, data_root, tmp_path):

@@ -14,6 +14,7 @@ from coursemart.plans import files, lookups, warehouse
 from coursemart.schemas import FILE_VERDICTS, LOCATION
 from coursemart.sources.delivered import ENGAGEMENT_FIELDS, SALES_FIELDS
 from coursemart.sources.published import PublishedTable
+from coursemart.sources.published import read_published
 from tests.odd_tables import ARRIVAL, delivered, write_tables
 from tests.support import SPLIT_SMALL_KEYS, settings, stored_rows, tuples
 
@@ -178,6 +179,7 @@ def test_the_oldest_sound_cache_file_supplies_each_entry(spark, tmp_path):
     assert tuples(saved.holidays.entries()) == [(2020, ["2020-01-01", "2020-05-01"])]
     corrupt = lookups.corrupt_cache_files_table(spark, folder).read()
     assert tuples(corrupt, "file_id") == [(5,), (6,), (7,), (8,), (9,)]
+    assert tuples(read_published(spark, f"{folder}/unusable_entries"), "lookup_key") == [("ano",)]
 
 
 def test_sample_cache_files_merge_as_dictionaries_do(spark, data_root):

@@ -2,11 +2,13 @@
 
 import csv
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from coursemart.operators.engagement import latest_engagement
+from coursemart.plans.feeds import Feeds
 from coursemart.plans.loading import load_reports, refused_reports_table
 from coursemart.plans.warehouse import fact_table
 from coursemart.schemas import FACT
@@ -102,6 +104,40 @@ def test_a_sales_export_is_read_as_text(spark, tmp_path):
     assert records == [("007", 'Ação; "A"\nB', None), (" 8 ", "a\\b", None)]
 
 
+@pytest.mark.parametrize("line_delimited", [False, True])
+def test_a_malformed_sales_export_is_refused_whole(spark, tmp_path, line_delimited):
+    sound = {
+        "short records.csv": '1;"a;""b""";c\r\n\r\n2;ç\r\n3\r\n',
+        "long.csv": '4;"Redes; turma 2";04000001\n' * 60_000,
+        "only a header.csv": "",
+    }
+    malformed = {
+        "unclosed first.csv": '5;a;b\n"6;a;b\n7;a;b\n',
+        "unclosed middle.csv": '5;"a;b\n6;a;b\n',
+        "unclosed last.csv": '5;a;"b\n6;a;b\n',
+        "surplus.csv": "5;a;b\n6;Redes; turma 2;04000001\n",
+        "empty surplus.csv": "5;a;b;\n",
+        "two surplus.csv": "5;a;b;c;d\n",
+    }
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "engagement.json").touch()
+    for name, records in (sound | malformed).items():
+        header = "id;curso;cep\r\n" if "\r" in records else "id;curso;cep\n"
+        (tmp_path / name).write_bytes((header + records).encode("latin-1"))
+    paths = (f"{tmp_path}/*.csv", f"{tmp_path}/*.json")
+    feeds = Feeds.from_exports(spark, *paths, line_delimited, json_lines=True)
+
+    verdicts = {unquote(Path(row.file_name).name): row.verdict for row in feeds.files.collect()}
+    refused = dict.fromkeys([*malformed, "empty.csv"], "unreadable")
+    assert verdicts == dict.fromkeys(sound, "ok") | refused
+    assert tuples(feeds.sales.groupBy("id", "curso", "cep").count()) == [
+        ("1", 'a;"b"', "c", 1),
+        ("2", "ç", None, 1),
+        ("3", None, None, 1),
+        ("4", "Redes; turma 2", "04000001", 60_000),
+    ]
+
+
 def test_record_order_survives_the_splitting_of_a_file(spark, tmp_path):
     numbers = [str(number) for number in range(3000)]
     (tmp_path / "sales.csv").write_text("\n".join(["id_transacao", *numbers]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemart.functions import dates, identifiers, numbers, text
-from coursemart.functions.free_dates import parse_free_form_date
+from coursemart.functions.free_dates import parse_free_form_date, parse_or_recover_date
 from coursemart.functions.json_text import parse_object, string_value
 from tests.support import evaluate
 
@@ -255,3 +255,18 @@ def test_json_is_read_strictly(check):
         lambda raw: string_value(parse_object(raw, "a")["a"]),
         {'{"a": "\\u00e3"}': "ã", '{"a": 5}': None, '{"a": null}': None, '{"b": {"a": "x"}}': None},
     )
+
+
+def test_a_load_recovers_only_the_leftmost_whole_date(spark):
+    expected = {
+        "05/03/24": date(2024, 3, 5),
+        "7 Fev 2024": date(2024, 2, 7),
+        "14/03/2024 25:10": date(2024, 3, 14),
+        "sexta, 1 de MARÇO de 2024h": date(2024, 3, 1),
+        "(December 3, 2024)": date(2024, 12, 3),
+        "é2024 - dez . 9": date(2024, 12, 9),
+        "2024 1 2 ou 3/4/2025": date(2024, 1, 2),
+        **dict.fromkeys(("30/02/2024 ou 1/3/2024", "x7 Fev 2024", "7 Fev 20245", "7 Fev 24")),
+        **dict.fromkeys(("7 sept 2024", "1 marco 2024", "em 12/25/2024", "7 Fev 0999", "", None)),
+    }
+    assert evaluate(spark, parse_or_recover_date, expected) == expected

@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,10 @@ from tests.support import tuples
 SCHEMA = schema_of(id=LONG, value=TEXT)
 
 
+def _keyed(spark, folder: Path, schema=SCHEMA, initial=None) -> KeyedTable:
+    return KeyedTable(spark, str(folder), schema, ["id"], initial, dated_by="value")
+
+
 @pytest.fixture
 def rows(spark):
     def numbered(start: int, end: int, value: str | None):
@@ -40,7 +45,7 @@ def test_replacing_does_not_disturb_earlier_readers(spark, tmp_path, rows):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table = _keyed(spark, tmp_path)
     table.upsert(rows(0, 2, "old"))
     fails_late = F.when(F.col("id") == 99, F.raise_error("stopped")).otherwise("new")
     with pytest.raises(Exception, match="stopped"):
@@ -49,7 +54,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
 
 
 def test_overlapping_upserts_fail_rather_than_lose_rows(spark, tmp_path, rows, monkeypatch):
-    slow, fast = (KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]) for _ in range(2))
+    slow, fast = (_keyed(spark, tmp_path) for _ in range(2))
 
     def overtaken(written, location):
         fast.upsert(rows(0, 1, "fast"))
@@ -62,37 +67,28 @@ def test_overlapping_upserts_fail_rather_than_lose_rows(spark, tmp_path, rows, m
     assert tuples(fast.read()) == [(0, "fast"), (1, "slow")]
 
 
-def test_small_upserts_spare_the_history_until_they_add_up(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
-    expected, history = {}, []
-    for start, end, value in ((0, 100, "a"), (98, 102, "b"), (99, 101, None), (0, 20, "c")):
-        table.upsert(rows(start, end, value))
-        expected |= dict.fromkeys(range(start, end), value)
-        history.append(table.locations()[0])
-        assert tuples(table.read()) == sorted(expected.items())
-    assert history[0] == history[1] == history[2] != history[3]
+def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path, rows, capsys):
+    table = _keyed(spark, tmp_path)
+    table.upsert(rows(0, 2, "2024-01").union(rows(2, 4, "2024-02")).union(rows(4, 5, "2024-03")))
+    january, *touched = table.locations()
+    table.upsert(rows(3, 6, "2024-04"))
+    assert [folder[-7:] for folder in table.locations()] == ["2024-01", "2024-02", "2024-04"]
+    assert (table.locations()[0], table.superseded_locations()) == (january, touched)
+
+    months = ["2024-01"] * 2 + ["2024-02"] + ["2024-04"] * 3
+    assert tuples(spark.read.parquet(*table.locations())) == list(enumerate(months))
+    table.read().explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
 
 
-def test_many_small_upserts_read_as_a_dictionary_would(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MOST_RECENT_PARTS", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], initial=rows(0, 200, "old"))
-    expected, parts = dict.fromkeys(range(200), "old"), []
-    for start, end, value in ((0, 1, "a"), (0, 3, "b"), (9, 9, "c"), (2, 4, None), (1, 3, "d")):
+def test_many_upserts_read_as_a_dictionary_would(spark, tmp_path, rows):
+    table = _keyed(spark, tmp_path, initial=rows(0, 200, "2024-01"))
+    expected = dict.fromkeys(range(200), "2024-01")
+    for start, end, value in ((0, 1, "../a=b"), (0, 3, "2024-02"), (9, 9, "c"), (2, 201, None)):
         table.upsert(rows(start, end, value))
         expected |= dict.fromkeys(range(start, end), value)
-        parts.append(len(table.locations()))
         assert tuples(table.read()) == sorted(expected.items())
         assert tuples(table.find(rows(-2, 5, None))) == sorted(expected.items())[:5]
-    assert parts == [2, 3, 3, 4, 3]
-
-
-def test_compacting_leaves_no_replaced_row_in_current_files(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
-    table.upsert(rows(0, 50, "a"))
-    table.upsert(rows(0, 1, "b"), batch_id=3)
-    table.compact()
-    assert tuples(spark.read.parquet(*table.locations()).where("id = 0")) == [(0, "b")]
-    assert table.has_batch(3)
 
 
 def test_a_repeated_batch_is_ignored(spark, tmp_path, rows):
@@ -112,9 +108,9 @@ def test_a_log_keeps_every_row_in_a_bounded_number_of_folders(spark, tmp_path, r
 
 
 def test_the_columns_of_an_existing_table_are_never_altered(spark, tmp_path, rows):
-    wider = KeyedTable(spark, str(tmp_path), schema_of(SCHEMA, note=TEXT), ["id"])
+    wider = _keyed(spark, tmp_path, schema_of(SCHEMA, note=TEXT))
     wider.upsert(rows(0, 1, "a").withColumn("note", F.lit("n")))
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table = _keyed(spark, tmp_path)
     with pytest.raises(ColumnError):
         table.upsert(rows(0, 1, "b"))
     assert tuples(table.read()) == [(0, "a", "n")]
@@ -128,7 +124,7 @@ def test_rows_of_other_types_are_refused(spark, tmp_path, rows):
 
 
 def test_a_damaged_table_is_not_mistaken_for_an_empty_one(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table = _keyed(spark, tmp_path)
     table.upsert(rows(0, 1, "a"))
     # Deliberately corrupted for the test.
     next(Path(tmp_path, "_commits").glob("*.json")).write_text("{cut")
