@@ -1,7 +1,7 @@
 """Column expressions and small DataFrame steps that the corpus operators share."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression`` of ``value``, which is evaluated at most once per row even inside a loop."""
+    return F.transform(F.array(value), expression)[0]
+
+
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """``rows``, after having their session hand Python 8 MB at a time unless it says otherwise.
 

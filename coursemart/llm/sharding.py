@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from coursemart.llm.frames import constant, or_empty, spare_name, uniform
+from coursemart.llm.frames import constant, or_empty, spare_name, uniform, using
 from coursemart.session import measured
 
 _SAMPLES_PER_RANGE = 16
@@ -107,15 +107,16 @@ def _quantiles(keys: DataFrame, target: float, seed: int) -> Iterator[_Key]:
 
 def _range_of(key: Column, splitters: Sequence[_Key]) -> Column:
     """How many of the sorted ``splitters`` lie below ``key``, by binary search."""
-    bounds = constant(
-        [splitter._asdict() for splitter in splitters], "array<struct<group:bigint,member:bigint>>"
-    )
     strides = [1 << bit for bit in range(len(splitters).bit_length(), -1, -1)]
 
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, below + stride - 1) < key, below + stride).otherwise(below)
+    def search(bounds: Column) -> Column:
+        def advance(below: Column, stride: Column) -> Column:
+            return F.when(F.get(bounds, below + stride - 1) < key, below + stride).otherwise(below)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    listed = [splitter._asdict() for splitter in splitters]
+    return using(constant(listed, "array<struct<group:bigint,member:bigint>>"), search)
 
 
 def _range_starts(ranges: Sequence[Row], range_count: int, shards: int, total: int) -> list:

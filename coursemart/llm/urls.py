@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.llm.calibration import Sigmoid, fit_sigmoid
-from coursemart.llm.frames import constant, or_empty, uniform
+from coursemart.llm.frames import constant, or_empty, uniform, using
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
@@ -49,25 +49,29 @@ class UrlModel:
 
     def score(self, url: Column) -> Column:
         """By how many nats per character the URL is likelier among rejected than accepted ones."""
-        table = constant(self.buckets, _TABLE_TYPE)
+        windows = _windows(url, self.order)
 
-        def log_ratio(window: Column) -> Column:
-            def entry(length: Column) -> Column:
-                context = _context(window, length)
-                return F.try_element_at(F.get(table, _bucket(context)), context)
+        def total(table: Column) -> Column:
+            ratios = F.transform(windows, lambda window: self._log_ratio(table, window))
+            return F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
 
-            def interpolate(shorter: Column, found: Column) -> Column:
-                own = F.try_element_at(found["next"], F.substring(window, -1, 1))
-                mixed = (F.zeroifnull(own[i]) + found["backoff"][i] * shorter[i] for i in (0, 1))
-                return F.when(found.isNull(), shorter).otherwise(F.array(*mixed))
+        return using(constant(self.buckets, _TABLE_TYPE), total) / (F.length(url) + 1)
 
-            entries = F.transform(_context_lengths(self.order), entry)
-            unseen = F.lit([_UNSEEN_CHARACTER] * 2)
-            return F.aggregate(entries, unseen, interpolate, lambda both: F.ln(both[1] / both[0]))
+    def _log_ratio(self, table: Column, window: Column) -> Column:
+        """For the window's last character, interpolating from the shortest context up."""
 
-        windows = _windows(url, self.order)
-        total = F.aggregate(windows, F.lit(0.0), lambda so_far, window: so_far + log_ratio(window))
-        return total / (F.length(url) + 1)
+        def entry(length: Column) -> Column:
+            context = _context(window, length)
+            return F.try_element_at(F.get(table, _bucket(context)), context)
+
+        def interpolate(shorter: Column, found: Column) -> Column:
+            own = F.try_element_at(found["next"], F.substring(window, -1, 1))
+            mixed = (F.zeroifnull(own[i]) + found["backoff"][i] * shorter[i] for i in (0, 1))
+            return F.when(found.isNull(), shorter).otherwise(F.array(*mixed))
+
+        entries = F.transform(_context_lengths(self.order), entry)
+        unseen = F.lit([_UNSEEN_CHARACTER] * 2)
+        return F.aggregate(entries, unseen, interpolate, lambda both: F.ln(both[1] / both[0]))
 
 
 def filter_urls(
