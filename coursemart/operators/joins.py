@@ -34,9 +34,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def are_few(count: int) -> bool:
+    """Whether that many keys of a few bytes each are safe to broadcast."""
+    return count <= _MOST_BROADCAST_KEYS
+
+
 def broadcast_if_few(short_keys: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` keys of a few bytes each for broadcasting, unless they are too many."""
-    return F.broadcast(short_keys) if count <= _MOST_BROADCAST_KEYS else short_keys
+    return F.broadcast(short_keys) if are_few(count) else short_keys
 
 
 def join_lookup(
