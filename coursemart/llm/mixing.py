@@ -2,7 +2,8 @@
 
 Sizes are summed per source, and each source's target over its size is its repetition *rate*. A
 document is then emitted floor(rate) times, and once more if its own hashed draw falls below the
-fraction. Documents are never grouped by source, so a dominant source needs no special care.
+fraction. Documents are not shuffled, unless there are too many sources to broadcast their rates;
+the join then salts the dominant ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.llm.frames import constant, spare_name, uniform, word_count
-from coursemart.operators.joins import broadcast_if_few
+from coursemart.operators.joins import SaltedJoin, are_few
 from coursemart.operators.sequences import Sequences
 from coursemart.session import measured
 
@@ -56,14 +57,16 @@ def plan_mix(
         target.alias("target"),
         F.zeroifnull(F.try_divide(target, "source_size")).alias("rate"),
     )
+    keyed = sized.drop(*rates.columns).withColumn(key, digest)
+    if are_few(count):
+        rated = keyed.join(F.broadcast(rates), key, "left")
+    else:
+        rows = keyed.select(key, "doc_id", F.struct("*").alias("row"))
+        rated = SaltedJoin.fitted_to(rows, [key]).join(rows, rates, row_id="doc_id")
+        rated = rated.select("row.*", *rates.columns[1:])
     rate = F.col("rate")
     extra = uniform(seed, "doc_id", "text") < rate - F.floor(rate)
-    return (
-        sized.drop(*rates.columns)
-        .join(broadcast_if_few(rates, count), digest == F.col(key), "left")
-        .withColumn("copies", F.floor(rate) + extra.cast("long"))
-        .drop(key)
-    )
+    return rated.withColumn("copies", F.floor(rate) + extra.cast("long")).drop(key)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:

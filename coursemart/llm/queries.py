@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursemart.llm import recipe
 from coursemart.llm.embeddings import group_similar_vectors
+from coursemart.llm.frames import utf8
 from coursemart.llm.html_text import extract_text
 from coursemart.llm.language import fit_language_identifier, identify_languages
 from coursemart.llm.mixing import plan_mix
@@ -20,7 +21,7 @@ from coursemart.sources.tables import read_table
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among shards of nearly equal bytes, with its text's checksum."""
     docs = read_table(spark, data_dir, "documents")
-    checked = docs.withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
+    checked = docs.withColumn("text_crc32", F.crc32(utf8("text")))
     return assign_shards(checked, recipe.SHARDS).select(
         "doc_id",
         "size",

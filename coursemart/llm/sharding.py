@@ -38,8 +38,9 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 128) ->
 
     ``docs`` needs ``doc_id`` and ``text``, and is read twice. A shard misses the mean size by at
     most the largest document plus ``2 / ranges_per_shard`` of the mean. Equal texts share a shard
-    unless they overfill a range. Only a sample of about 16 keys per range, and one row of totals
-    per range, reach the application. The result does not depend on how ``docs`` is partitioned.
+    unless they overfill a range. There are up to about twice ``shards * ranges_per_shard`` ranges,
+    and only their totals and a sample of 16 keys for each reach the application. The result does
+    not depend on how ``docs`` is partitioned.
 
     A null or empty text has size 1, and a null id is an id like any other. A text is never split,
     so a very long one, or too few documents, can leave shards empty. Rows equal in both id and text
@@ -53,8 +54,10 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 128) ->
     keys = measured(
         sized.groupBy(key.alias("key")).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     )
-    total = keys.agg(F.sum("size")).first()[0] or 1
-    splitters, ranges = _even_ranges(keys, total / (shards * ranges_per_shard))
+    total, rows = (value or 1 for value in keys.agg(F.sum("size"), F.sum("rows")).first())
+    # Small documents load a range like mean ones, or countless tiny ones would share a task.
+    loaded = keys.withColumn("load", F.greatest("size", F.col("rows") * (total // rows)))
+    splitters, ranges = _even_ranges(loaded, total / (shards * ranges_per_shard))
     starts = constant(
         _range_starts(ranges, len(splitters) + 1, shards, total),
         "array<struct<shard:int,slot:bigint>>",
@@ -84,22 +87,24 @@ def _even_ranges(keys: DataFrame, target: float) -> tuple[list[_Key], list[Row]]
     for seed in count(1):
         ranged = keys.withColumn("range", _range_of(F.col("key"), sorted(splitters)))
         totals = ranged.groupBy("range").agg(
-            F.sum("size").alias("size"), F.sum("rows").alias("rows"), F.max("size").alias("largest")
+            F.sum("size").alias("size"),
+            F.sum("rows").alias("rows"),
+            (F.sum("load") - F.max("load")).alias("divisible_load"),
         )
         ranges = sorted(totals.collect())
-        overfull = [row.range for row in ranges if row.size - row.largest > _OVERFULL * target]
+        overfull = [row.range for row in ranges if row.divisible_load > _OVERFULL * target]
         if not overfull:
             return sorted(splitters), ranges
         splitters.update(_quantiles(ranged.where(F.col("range").isin(overfull)), target, seed))
 
 
 def _quantiles(keys: DataFrame, target: float, seed: int) -> Iterator[_Key]:
-    """Keys about ``target`` bytes apart, from a sample drawn in proportion to size."""
+    """Keys about ``target`` bytes apart, from a sample drawn in proportion to load."""
     bytes_per_sample = target / _SAMPLES_PER_RANGE
-    sample = keys.where(uniform(seed, "key") * bytes_per_sample < F.col("size"))
+    sample = keys.where(uniform(seed, "key") * bytes_per_sample < F.col("load"))
     held = 0.0
-    for key, size in sorted(sample.select("key", "size").collect()):
-        held += max(size, bytes_per_sample)
+    for key, load in sorted(sample.select("key", "load").collect()):
+        held += max(load, bytes_per_sample)
         if held >= target:
             yield _Key(*key)
             held = 0.0

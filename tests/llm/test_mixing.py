@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from coursemart.llm import mixing
 from coursemart.llm.mixing import emit_copies, plan_mix
 from coursemart.llm.queries import source_mix
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python, with_clashes, words_of
@@ -22,7 +23,7 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_left(spark):
     assert targets == pytest.approx({"B": 20, "a": 60, "é": 100, None: 120})
 
 
-def test_copies_follow_the_rates(spark, capsys):
+def test_copies_follow_the_rates(spark, capsys, monkeypatch):
     sources = ["big"] * 4 + ["small", None, "unlisted", "big"]
     rows = [(number, TEN_WORDS, None, sources[number % 8]) for number in range(16_000)]
     docs = with_clashes(documents(spark, rows), "rate", "copies", "copy", "weight", "_source")
@@ -37,7 +38,9 @@ def test_copies_follow_the_rates(spark, capsys):
     assert (plan.copies - plan.source.map(rates)).abs().max() < 1
 
     numbered = [(row.doc_id, copy) for row in plan.itertuples() for copy in range(row.copies)]
-    again = emit_copies(plan_mix(docs.repartition(3), weights, volume=0.5))
+    monkeypatch.setattr(mixing, "are_few", lambda count: False)
+    with settings(spark, SPLIT_SMALL_KEYS):
+        again = emit_copies(plan_mix(docs.repartition(3), weights, volume=0.5))
     assert tuples(again, "doc_id", "copy") == sorted(numbered)
 
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coursemart.llm.queries import document_shards
 from coursemart.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, with_clashes
-from tests.support import stored_rows, tuples
+from tests.support import SPLIT_SMALL_KEYS, settings, stored_rows, tuples
 
 COPIED = prose(-1, 30)
 ROWS = [
@@ -46,6 +47,15 @@ def test_a_huge_group_is_split_and_small_ones_are_not(spark, capsys):
     assert tuples(again) == tuples(sharded)
 
 
+def test_many_empty_documents_are_numbered_in_many_tasks(spark):
+    rows = [(number, None if number % 3 == 0 else prose(number)) for number in range(3000)]
+    with settings(spark, SPLIT_SMALL_KEYS):
+        sharded = assign_shards(documents(spark, rows), shards=4, ranges_per_shard=16)
+        placed = sharded.withColumn("task", F.spark_partition_id()).toPandas()
+    _assert_even_and_gapless(placed, 4, 16)
+    assert placed.task[placed.text.isna()].value_counts().max() < 500
+
+
 def test_a_very_long_text_stays_whole(spark):
     docs = documents(spark, [(1, "x" * 2_000_000), (2, "y")])
     assert tuples(assign_shards(docs, 4), "size", "slot") == [(2, 0), (2_000_001, 0)]
