@@ -11,14 +11,15 @@ import pytest
 from coursemart.errors import ColumnError, FailedStageError
 from coursemart.plans import daily, files, runs, stages
 from coursemart.plans.backlog import run_each_delivery
+from coursemart.plans.cleaning import recover_free_form_dates
 from coursemart.plans.daily import run_daily_job
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.runs import Retry, run_history
 from coursemart.plans.warehouse import REPLAY_INSTANT, Warehouse
 from coursemart.schemas import FACT
 from coursemart.sources.database import DatabaseTable
-from tests.odd_tables import ARRIVAL, answers, fact, observation, sale, write_tables
-from tests.support import Stopped, assert_matches_definition, failing, stored_rows, tuples
+from tests.odd_tables import ARRIVAL, SCHEMAS, answers, fact, observation, sale, write_tables
+from tests.support import Stopped, assert_matches_definition, defined, failing, stored_rows, tuples
 
 AT_ONCE = Retry(wait_seconds=0)
 COUNTS = dict(zip(daily.RUN_COUNTS, (8, 1, 5, 2, 1, 3, 3, 3)))
@@ -204,6 +205,18 @@ def test_a_delivery_with_free_form_dates_loads_if_they_are_recovered(spark, tmp_
     assert daily.extract_job(spark, data_dir).where("feed = 'transactions'").isEmpty()
 
 
+def test_recovered_dates_load_as_if_they_had_been_written_properly(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.01"
+    tables = {name: stored_rows(data_dir, name) for name in SCHEMAS}
+    proposed = dict(tuples(recover_free_form_dates(spark, data_dir), "seq", "data_transacao"))
+    for row in tables["transaction_feed"]:
+        if day := proposed.get(row["seq"]):
+            row["data_transacao"] = day.isoformat()
+    loaded = daily.etl_with_recovered_dates(spark, data_dir)
+    count = assert_matches_definition(loaded, "daily_sales_etl", write_tables(tmp_path, **tables))
+    assert count > defined("daily_sales_etl", data_dir).num_rows
+
+
 def test_dropped_files_load_as_their_records_would_from_a_feed(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
 
