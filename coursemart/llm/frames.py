@@ -27,7 +27,7 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
-def uniform(seed: int | str, *keys: Column | str) -> Column:
+def uniform(seed: int | str | Column, *keys: Column | str) -> Column:
     """A draw from [0, 1) fixed by the seed and keys, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.llm.frames import constant, spare_name, uniform, word_count
+from coursemart.llm.frames import constant, or_empty, spare_name, uniform, word_count
 from coursemart.operators.joins import SaltedJoin, are_few
 from coursemart.operators.sequences import Sequences
 from coursemart.session import measured
@@ -25,15 +25,18 @@ def plan_mix(
     volume: float = 1.0,
     max_rate: float = 2.0,
     size_of: Callable[[str], Column] = word_count,
-    seed: int = 0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """Add each document's ``size``, its ``source_size``, ``target`` and ``rate``, and ``copies``.
+    """Add each document's ``size`` and ``copies``, and its source's plan.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``, and is read twice. The sources share
-    ``volume`` times the size of the corpus by weight. No target exceeds ``max_rate`` times its
-    source's size; what a source cannot take is shared among the others in the same way. ``weights``
-    maps sources to weights, 0 if unlisted, or is a pattern that repeats over the sources in order
-    of code points, null last.
+    ``docs`` needs ``doc_id``, ``text`` and ``source``, and is read twice. A source's plan is its
+    ``source_size``, ``target``, ``rate`` and ``seed``. The sources share ``volume`` times the size
+    of the corpus by weight. No target exceeds ``max_rate`` times its source's size; what a source
+    cannot take is shared among the others in the same way. ``weights`` maps sources to weights, 0
+    if unlisted, or is a pattern that repeats over the sources in order of code points, null last.
+
+    By chance, the draws of a small source can miss its target widely. Each source therefore uses
+    the one of ``seeds`` that comes closest; with a single seed, all draws are independent.
 
     Null is a source like any other. A null or empty text has size 0, and a source of size 0 gets
     no copies. Texts are taken whole however long they are. Repeated rows each count, and share
@@ -41,32 +44,22 @@ def plan_mix(
     like the added ones are replaced.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(*values, volume, max_rate) < 0:
-        raise ValueError("Give at least one weight, and no negative weight, volume or rate")
-    sized = docs.withColumn("size", size_of("text"))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if not (values and seeds) or min(*values, volume, max_rate) < 0:
+        raise ValueError("Give a weight and a seed, and no negative weight, volume or rate")
+    # A digest stands for the name, so that counting the sources bounds what is broadcast.
+    key, identity = spare_name(docs, "source"), F.xxhash64("doc_id", "text")
+    sized = docs.withColumns({"size": size_of("text"), key: or_empty(F.md5("source"))})
+    sizes = measured(sized.select(key, "source", "doc_id", "size", identity.alias("identity")))
+    sources = sizes.groupBy(key, "source").agg(F.sum("size").alias("source_size"))
     sources = measured(_with_weights(sources, weights))
+
     count, total = sources.agg(F.count("*"), F.sum("source_size")).first()
     target = _capped_share(sources, volume * (total or 0), max_rate * F.col("source_size"))
-
-    # A digest stands for the name, so that counting the sources bounds what is broadcast.
-    digest, key = F.coalesce(F.md5("source"), F.lit("")), spare_name(sized, "source")
-    rates = sources.select(
-        digest.alias(key),
-        "source_size",
-        target.alias("target"),
-        F.zeroifnull(F.try_divide(target, "source_size")).alias("rate"),
-    )
-    keyed = sized.drop(*rates.columns).withColumn(key, digest)
-    if are_few(count):
-        rated = keyed.join(F.broadcast(rates), key, "left")
-    else:
-        rows = keyed.select(key, "doc_id", F.struct("*").alias("row"))
-        rated = SaltedJoin.fitted_to(rows, [key]).join(rows, rates, row_id="doc_id")
-        rated = rated.select("row.*", *rates.columns[1:])
-    rate = F.col("rate")
-    extra = uniform(seed, "doc_id", "text") < rate - F.floor(rate)
-    return rated.withColumn("copies", F.floor(rate) + extra.cast("long")).drop(key)
+    rate = F.zeroifnull(F.try_divide(target, "source_size"))
+    rates = sources.select(key, "source_size", target.alias("target"), rate.alias("rate"))
+    plans = _with_source(sizes, rates, count).groupBy(*rates.columns).agg(_closest_seed(seeds))
+    planned = _with_source(sized, measured(plans), count)
+    return planned.withColumn("copies", _copies(F.col("seed"), identity)).drop(key)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
@@ -75,6 +68,30 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return planned.withColumn("copy", F.explode(numbers))
 
 
+def _copies(seed: int | Column, identity: Column | str) -> Column:
+    rate = F.col("rate")
+    return F.floor(rate) + (uniform(seed, identity) < rate - F.floor(rate)).cast("long")
+
+
+def _closest_seed(seeds: Sequence[int]) -> Column:
+    def miss(seed: int) -> Column:
+        surplus = F.sum(F.col("size") * _copies(seed, "identity")) - F.col("target")
+        return F.struct(F.abs(surplus).alias("miss"), F.lit(seed).alias("seed"))
+
+    return F.array_min(F.array(*map(miss, seeds)))["seed"].alias("seed")
+
+
+def _with_source(docs: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Add the columns of the ``count`` ``sources``, the first of which is their key."""
+    key, *added = sources.columns
+    docs = docs.drop(*added)
+    if are_few(count):
+        return docs.join(F.broadcast(sources), key, "left")
+    rows = docs.select(key, "doc_id", F.struct("*").alias("row"))
+    by_source = SaltedJoin.fitted_to(rows, [key])
+    return by_source.join(rows, sources, row_id="doc_id").select("row.*", *added)
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     source = F.col("source")
     if isinstance(weights, Mapping):

@@ -59,8 +59,8 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_sample_documents(spark, data_root):
-    mix = source_mix(spark, f"{data_root}/sf0.1").toPandas()
+    mix = source_mix(spark, f"{data_root}/sf0.01").toPandas()
     assert mix.doc_id.is_unique and (mix.taken <= 2 * mix["size"]).all()
     sources = mix.groupby(["source_size", "target"], as_index=False).taken.sum()
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
-    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.15)
+    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.05)
