@@ -2,13 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs O(log^2 n) passes however long the chains are, and never adds edges. Each step is a minimum
-per node and a many-to-one join, so a hub's neighbours are never gathered in one place.
+per node and a salted join, so a hub's neighbours are never gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.session import measured
 
 
@@ -21,7 +21,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = measured(_distinct_edges(links.select(F.greatest(*ends), F.least(*ends))))
     while not _forms_stars(edges):
-        edges = measured(_small_star(_large_star(edges)))
+        by_low, by_high = SaltedJoin.fitted_to_each(edges, ["low"], ["high"])
+        edges = measured(_small_star(_large_star(edges, by_low), by_high))
     return edges.toDF("node", "root")
 
 
@@ -33,16 +34,16 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, by_low: SaltedJoin) -> DataFrame:
     """Hand the greater neighbours of each node over to its smallest neighbour."""
     below_low = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = join_lookup(edges, below_low, ["low"])
+    moved = by_low.join(edges, below_low, row_id="high")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, by_high: SaltedJoin) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    with_smallest = join_lookup(edges, _smallest_neighbours(edges), ["high"])
+    with_smallest = by_high.join(edges, _smallest_neighbours(edges), row_id="low")
     moving = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return _distinct_edges(with_smallest.select(moving, "smallest"))
 
