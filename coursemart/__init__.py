@@ -1,3 +1,3 @@
 """Clean, enrich, mask, load and analyse course sales with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

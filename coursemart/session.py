@@ -1,5 +1,7 @@
 """The Spark session, and what jobs need from it: shared scratch space and parallel actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -47,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that holds checkpoints and work tables.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session may do without, and
-    then gets a temporary folder.
+    then gets a temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -55,6 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coursemart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
