@@ -41,10 +41,10 @@ def words_of(text: str | None) -> list[str]:
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A table of these rows; a row that is too short ends in nulls."""
+    """A table of these rows, opaque to the optimizer. A row that is too short ends in nulls."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(2)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
