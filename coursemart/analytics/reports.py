@@ -152,7 +152,6 @@ def publish_anonymous_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, min_students: int = 5
 ) -> DataFrame:
     """Write and return sales totals in which every group has at least ``min_students``."""
-    facts = read_table(spark, data_dir, "fato_vendas")
-    totals, withheld = anonymity.pool_small_groups(facts, min_students)
+    totals, withheld = anonymity.pool_small_groups(_facts(spark, data_dir), min_students)
     log.info("%d sales are withheld, as even their month has too few students", withheld)
     return publish(totals, f"{work_dir or new_work_folder(spark, 'anonymous')}/anonymous_sales")

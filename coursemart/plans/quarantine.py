@@ -132,9 +132,12 @@ class QuarantineRun:
     def _judge(
         self, checked: DataFrame, postal: Refresh, holidays: Refresh, stamp: datetime
     ) -> DataFrame:
+        """Enrich and judge the sales, keeping the ``raw`` text only of those set aside."""
         engagement = self._read("stage_engagement")
         enriched = enrich_sales(checked, engagement, postal.entries, holidays.entries, stamp)
-        return judge_rows(enriched, postal, holidays)
+        raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
+        judged = judge_rows(enriched, postal, holidays)
+        return judged.select("seq", "delivery_id", *FACT.names, "reason", raw)
 
     def _stored_since(self, sales: DataFrame, versions: DataFrame, now: datetime) -> DataFrame:
         """Those of the sales' ids that another run has stored between this one and ``now``."""
@@ -151,16 +154,14 @@ class QuarantineRun:
 
 
 def judge_rows(enriched: DataFrame, postal: Refresh, holidays: Refresh) -> DataFrame:
-    """Each sale as a fact row; one that cannot be loaded has a ``reason`` and its ``raw`` text."""
+    """Each sale as a fact row, with the first ``reason``, if any, why it cannot be loaded."""
     reason = (
         F.when(F.col("bad_fields") != "", refusals.INVALID)
         .when(F.col("unresolved") != "", refusals.LOOKUP_FAILED)
         .when(F.col("bad_columns") != "", refusals.TOO_LARGE)
     )
-    raw = F.when(reason.isNotNull(), F.col("raw"))
-    return conform_typed(mark_unresolved(enriched, postal.failed, holidays.failed)).select(
-        "seq", "delivery_id", *FACT.names, reason.alias("reason"), raw.alias("raw")
-    )
+    marked = mark_unresolved(enriched, postal.failed, holidays.failed)
+    return conform_typed(marked).withColumn("reason", reason)
 
 
 def _accepted(judged: DataFrame) -> DataFrame:

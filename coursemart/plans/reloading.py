@@ -74,7 +74,7 @@ def reload_late_engagement(
     folder = work_dir or new_work_folder(spark, "reload")
     warehouse = Warehouse.from_tables(spark, data_dir, folder)
     feeds = Feeds.from_tables(spark, data_dir)
-    valid = check_sales(feeds.sales).where(F.col("bad_fields") == "").withColumn("raw", F.lit(""))
+    valid = check_sales(feeds.sales).where(F.col("bad_fields") == "").drop("raw")
     sales = measured(with_engagement_on_arrival(valid, usable_observations(feeds.engagement)))
     versions = _load_as_on_arrival(sales, warehouse)
     current = keep_latest(sales, SALE_KEY)
@@ -89,6 +89,7 @@ def _load_as_on_arrival(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
     on_arrival = sales.withColumns({name: F.col(f"known.{name}") for name in METRICS})
     enriched = add_holiday_flag(add_location(on_arrival, postal.entries), holidays.entries)
     judged = judge_rows(mask_and_stamp(enriched, REPLAY_INSTANT), postal, holidays)
-    winners = measured(keep_latest(judged.where(F.col("reason").isNull()), SALE_KEY))
+    accepted = judged.where(F.col("reason").isNull()).select("seq", *FACT.names)
+    winners = measured(keep_latest(accepted, SALE_KEY))
     warehouse.target.upsert(winners)
     return winners

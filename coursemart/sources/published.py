@@ -44,7 +44,7 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table."""
+    """One state of a table. If it ``awaits`` another record, it counts only once that exists."""
 
     schema: StructType
     parts: list[Part]
