@@ -7,7 +7,7 @@ from coursemart.functions.dates import month_number, month_of, utc_day
 from coursemart.functions.numbers import total
 from coursemart.operators.components import component_roots
 from coursemart.operators.engagement import with_engagement_on_arrival
-from coursemart.operators.joins import SaltedJoin, join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.versions import keep_latest
 from coursemart.schemas import AMOUNT, SALE_KEY, STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
@@ -109,6 +109,7 @@ def linked_tax_ids(records: DataFrame) -> DataFrame:
         .join(roots, STUDENT, "left")
         .withColumn("group_id", F.coalesce("group_id", STUDENT))
     )
-    return join_lookup(members, others, ["group_id"]).select(
+    by_group = SaltedJoin.fitted_to(roots, ["group_id"])
+    return by_group.join(members, others, row_id=STUDENT).select(
         STUDENT, "group_id", (F.zeroifnull("count") + 1).alias("group_size")
     )

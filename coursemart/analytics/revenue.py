@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import ratio, total
 from coursemart.operators.enrichment import add_holiday_flag
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 from coursemart.operators.medians import medians
+from coursemart.session import measured
 
 
 def by_month_and_course(facts: DataFrame) -> DataFrame:
     """Sales, revenue, average amount and share of the month, for each month and course."""
-    courses = facts.groupBy("mes_referencia", "curso").agg(
-        F.count("*").alias("sale_count"),
-        F.count("valor").alias("priced_count"),
-        total("valor").alias("revenue"),
+    courses = measured(
+        facts.groupBy("mes_referencia", "curso").agg(
+            F.count("*").alias("sale_count"),
+            F.count("valor").alias("priced_count"),
+            total("valor").alias("revenue"),
+        )
     )
     # Course names are typed by hand, so a month has too many of them for a window.
-    months = facts.groupBy("mes_referencia").agg(total("valor").alias("month_revenue"))
-    return join_lookup(courses, months, ["mes_referencia"]).select(
+    months = courses.groupBy("mes_referencia").agg(total("revenue").alias("month_revenue"))
+    by_month = SaltedJoin.fitted_to(courses, ["mes_referencia"])
+    return by_month.join(courses, months, row_id="curso").select(
         *courses.columns,
         ratio(F.col("revenue"), F.col("priced_count")).alias("average_valor"),
         ratio(F.col("revenue"), F.col("month_revenue")).alias("month_share"),

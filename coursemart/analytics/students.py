@@ -11,7 +11,7 @@ from coursemart.functions.dates import is_real_month, month_number, month_of
 from coursemart.functions.numbers import ratio, total
 from coursemart.operators.as_of import join_as_of
 from coursemart.operators.engagement import in_real_months, study_months
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.sequences import Sequences
 from coursemart.schemas import METRICS, STUDENT, STUDENT_MONTH
 from coursemart.session import checkpoint
@@ -128,6 +128,7 @@ def course_paths(sales: DataFrame) -> DataFrame:
         )
     )
     departures = paths.groupBy("from_course").agg(F.sum("step_count").alias("departures"))
-    return join_lookup(paths, departures, ["from_course"]).select(
+    by_course = SaltedJoin.fitted_to(paths, ["from_course"])
+    return by_course.join(paths, departures, row_id="to_course").select(
         *paths.columns, ratio(F.col("step_count"), F.col("departures")).alias("next_share")
     )

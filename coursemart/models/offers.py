@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.models.scoring import new_model_folder, record_evaluation
-from coursemart.operators.joins import SaltedJoin, join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.sequences import Sequences
 from coursemart.plans.cleaning import sales_in_force
 from coursemart.schemas import INT, STUDENT, TEXT, schema_of
@@ -80,8 +80,9 @@ class Recommender:
         bought = later_sales.select(*_OWNERSHIP).distinct()
         new = bought.join(self._owned, _OWNERSHIP, "left_anti")
         students = self._owned.where(F.col("recency") == 1).select(STUDENT)
-        by_known = join_lookup(new, students, [STUDENT], "left_semi")
-        return join_lookup(by_known, self._popular, ["curso"], "left_semi")
+        by_student, by_course = SaltedJoin.fitted_to_each(later_sales, [STUDENT], ["curso"])
+        by_known = by_student.join(new, students, "left_semi", row_id="curso")
+        return by_course.join(by_known, self._popular, "left_semi", row_id=STUDENT)
 
     def _rank_by_buyers(self) -> DataFrame:
         courses = self._owned.groupBy("curso").agg((-F.count("*")).alias("fewer"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin
 from coursemart.operators.sales import check_sales
 from coursemart.schemas import DELIVERED_FILES, LONG, STAGED_SALES, TEXT, schema_of
 from coursemart.session import checkpoint, new_work_folder
@@ -39,8 +39,10 @@ class FileIntake(StreamJob):
         records = checkpoint(check_sales(sales_records(parsed)).drop("raw"))
         entries = checkpoint(_ledger_entries(parsed, records))
         accepted = entries.where(F.col("verdict") == OK).select("file_id")
+        by_file = SaltedJoin.fitted_to(records, ["file_id"])
+        staged = by_file.join(records, accepted, "left_semi", row_id="record_no")
         # The ledger goes last: until it is written, a repeated batch sees the same files as unseen.
-        self.stage.append(join_lookup(records, accepted, ["file_id"], "left_semi"), batch_id)
+        self.stage.append(staged, batch_id)
         self.ledger.append(entries, batch_id)
 
 
