@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from coursemart.llm.frames import in_small_batches, spare_name, utf8
+from coursemart.llm.frames import in_small_batches, or_empty, spare_name, utf8
 from coursemart.llm.linking import Buckets, compare_in_tiles, name_components, spanning_forest
 from coursemart.operators.joins import SaltedJoin
 from coursemart.session import measured
@@ -79,9 +79,10 @@ def drop_near_duplicates(
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_hash)
     named = docs.select(identity.alias("doc_id"), "text")
     groups = group_near_duplicates(named, shingle_words, max_distance)
-    name = spare_name(docs, "identity")
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").toDF(name)
-    distinct = docs.withColumn(name, identity).dropDuplicates([name])
+    name, keeper = spare_name(docs, "identity"), F.col("component_id")
+    # As text, the identity has one type on both sides, and the join reuses the documents' shuffle.
+    keepers = groups.where(F.col("doc_id") == keeper).select(F.to_json(keeper).alias(name))
+    distinct = docs.withColumn(name, or_empty(F.to_json(identity))).dropDuplicates([name])
     return distinct.join(keepers.distinct(), name, "left_semi").drop(name)
 
 
