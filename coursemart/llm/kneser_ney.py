@@ -14,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursemart.operators.joins import broadcast_if_few
 from coursemart.session import measured
 
 _WINDOWS_PER_CHUNK = 1 << 20
@@ -69,7 +70,7 @@ def fit_character_models(texts: DataFrame, order: int, max_grams: int) -> dict[s
     discounts = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
     same_context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
     kept = (
-        grams.join(discounts, ["lang", "length"])
+        grams.join(broadcast_if_few(discounts, discounts.count()), ["lang", "length"])
         .withColumn("share", (count - F.col("discount")) / F.sum(count).over(same_context))
         .orderBy(F.desc("seen"), "length", "lang", "gram")
         .select("lang", "length", F.encode("gram", "UTF-8").alias("gram"), "share")
