@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coursemart.operators.joins import broadcast_if_few
 from coursemart.session import measured
 
-_WINDOWS_PER_CHUNK = 1 << 20
+_WINDOWS_PER_CHUNK = 1 << 19
 _UNSEEN_CHARACTER = 2.0**-16
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,14 +40,6 @@ class CharacterModel(NamedTuple):
     shares: HashArray
     backoffs: HashArray
 
-    def bits(self, windows: np.ndarray) -> np.ndarray:
-        """For rows of code points, the surprise at each row's last one given those before it."""
-        probability = np.full(len(windows), _UNSEEN_CHARACTER)
-        for length in range(1, windows.shape[1] + 1):
-            probability *= self.backoffs.get(_hashes(windows[:, -length:-1]), 1.0)
-            probability += self.shares.get(_hashes(windows[:, -length:]), 0.0)
-        return -np.log2(probability)
-
 
 class _Chunk(NamedTuple):
     """Stretches of texts as indexes into their ``distinct`` windows."""
@@ -88,12 +80,24 @@ def cross_entropies(
     """
     bits = np.zeros((len(texts), len(models)))
     for chunk in _chunks(texts, order):
-        for column, model in enumerate(models):
-            of_windows = model.bits(chunk.distinct)[chunk.windows]
-            np.add.at(bits[:, column], chunk.rows, np.add.reduceat(of_windows, chunk.starts))
+        for totals, of_distinct in zip(bits.T, surprisals(models, chunk.distinct)):
+            np.add.at(totals, chunk.rows, np.add.reduceat(of_distinct[chunk.windows], chunk.starts))
     return bits / np.array([max(1, len(text) - order + 1) for text in texts])[:, None]
 
 
+def surprisals(models: Sequence[CharacterModel], windows: np.ndarray) -> np.ndarray:
+    """For each model and row of code points, the bits of the row's last one given the others."""
+    probabilities = np.full((len(models), len(windows)), _UNSEEN_CHARACTER)
+    for length in range(1, windows.shape[1] + 1):
+        # Searching for each hash once, and in order, is several times faster than at random.
+        context_of, contexts = pd.factorize(_hashes(windows[:, -length:-1]), sort=True)
+        gram_of, grams = pd.factorize(_hashes(windows[:, -length:]), sort=True)
+        for probability, model in zip(probabilities, models):
+            probability *= model.backoffs.get(contexts, 1.0)[context_of]
+            probability += model.shares.get(grams, 0.0)[gram_of]
+    return -np.log2(probabilities)
+
+
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """How often each n-gram was ``seen``, and the ``count`` that Kneser-Ney uses for it.
 
@@ -138,7 +142,7 @@ def _as_arrays(grams: pd.DataFrame) -> CharacterModel:
 
 
 def _chunks(texts: Iterable[str], order: int) -> Iterator[_Chunk]:
-    """All windows of the texts, about a million at a time however long or short the texts are."""
+    """All windows of the texts, half a million at a time however long or short the texts are."""
     rows, stretches, held = [], [], 0
     for row, text in enumerate(texts):
         for start in range(0, len(text) - order + 1, _WINDOWS_PER_CHUNK):

@@ -10,7 +10,7 @@ import pytest
 
 from coursemart.llm import kneser_ney
 from coursemart.llm.calibration import fit_sigmoid
-from coursemart.llm.kneser_ney import cross_entropies, fit_character_models
+from coursemart.llm.kneser_ney import cross_entropies, fit_character_models, surprisals
 from coursemart.llm.language import fit_language_identifier, identify_languages
 from coursemart.llm.queries import document_languages
 from tests.llm.corpus import SYLLABLES, documents, prose, table, with_clashes
@@ -53,7 +53,7 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     assert len(model.shares.keys) == 80
     for context in ("ta", "a ", "qq"):
         windows = np.array([[*map(ord, context), code] for code in range(2**16)], np.uint32)
-        assert np.exp2(-model.bits(windows)).sum() == pytest.approx(1)
+        assert np.exp2(-surprisals([model], windows)).sum() == pytest.approx(1)
 
 
 def test_calibration_recovers_a_known_curve(spark):
