@@ -19,9 +19,9 @@ ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, salt long, ids binary"
 _PIECE_TYPES = (*[pa.int64()] * 5, pa.binary())
-_PIECES_PER_BATCH = 1_000
+_PIECES_PER_BATCH = 250
 
-_MOST_CACHED_WORDS = 500_000
+_MOST_CACHED_WORDS = 250_000
 _LONGEST_CACHED_WORD = 32
 _SIGN = r"[!-/:-@\[-`{-~]"
 _SIGN_AFTER_LETTER = re.compile(f"{_SIGN}(?<=[A-Za-z].)".encode())
