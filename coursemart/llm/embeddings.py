@@ -1,8 +1,9 @@
 """Group near-duplicate embeddings: retrieve by binary codes, then rerank by the exact cosine.
 
 Two vectors are candidates if they have the same key in one of the tables of `itq.Codebook` and
-their sketches are close. Only codes enter the tables; the vectors are fetched for candidates. A
-pair counts only in the first table that it shares, so links can be counted without listing them.
+their sketches are close. Only sketches enter the tables; vectors and their other keys are fetched
+for candidates. A pair counts only in the first table that it shares, so links can be counted
+without listing them.
 """
 
 import logging
@@ -25,6 +26,7 @@ from coursemart.sources.published import empty_table
 log = logging.getLogger(__name__)
 
 _LINKS = "node long, other long, links long"
+_SKETCH = [f"sketch_{place}" for place in range(SKETCH_WORDS)]
 _FEWEST_KEY_BITS, _MOST_KEY_BITS = 10, 31
 
 
@@ -110,14 +112,16 @@ def _links(nodes: DataFrame, codebook: Codebook, min_cosine: float) -> DataFrame
     """Rows that join a ``node`` to an ``other``, and whose ``links`` add up to the node's own."""
     scoped = nodes.withColumn("scope", F.xxhash64("label", F.size("embedding")))
     coded = with_fields(scoped, _codes(codebook, F.col("embedding")), ["keys", "sketch"])
+    words = (F.col("sketch")[place].alias(name) for place, name in enumerate(_SKETCH))
+    codes = measured(coded.select("node", "scope", "keys", *words))
     entries = (
-        measured(coded.select("node", "scope", "keys", "sketch"))
-        .select("*", F.posexplode("keys").alias("table", "key"))
+        codes.select("*", F.posexplode("keys").alias("table", "key"))
         .withColumn("bucket", F.xxhash64("scope", "table", "key"))
-        .drop("scope", "key")
+        .select("bucket", "table", "node", *_SKETCH)
     )
     buckets = Buckets.of(entries)
     originals = nodes.select("node", "label", "embedding", "norm", "copies")
+    originals = originals.join(codes.select("node", "keys"), "node")
     return _rerank_pairs(buckets, originals, codebook.radius, min_cosine).union(
         _rerank_tiles(buckets, originals, min_cosine)
     )
@@ -143,19 +147,22 @@ def _rerank_pairs(
     buckets: Buckets, originals: DataFrame, radius: int, min_cosine: float
 ) -> DataFrame:
     distance = sum(
-        F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]))
-        for word in range(SKETCH_WORDS)
+        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _SKETCH
+    )
+    candidates = (
+        buckets.pairs(distance <= radius)
+        .groupBy(F.col("a.node").alias("one"), F.col("b.node").alias("other"))
+        .agg(F.min("a.table").alias("table"))
     )
-    shared = F.zip_with("a.keys", "b.keys", lambda one, other: one == other)
-    is_first = F.array_position(shared, True) == F.col("a.table") + 1
-    candidates = buckets.pairs((distance <= radius) & is_first).select("a.node", "b.node")
 
+    # A pair that met earlier in a crowded bucket has been counted in its tile.
+    shared = F.zip_with("a.keys", "b.keys", lambda one, other: one == other)
+    is_first = F.array_position(shared, True) == F.col("table") + 1
     cosine = _dot(F.col("a.embedding"), F.col("b.embedding")) / (F.col("a.norm") * F.col("b.norm"))
     linked = (
-        candidates.toDF("one", "other")
-        .join(originals.alias("a"), F.col("one") == F.col("a.node"))
+        candidates.join(originals.alias("a"), F.col("one") == F.col("a.node"))
         .join(originals.alias("b"), F.col("other") == F.col("b.node"))
-        .where((F.col("a.label") == F.col("b.label")) & (cosine >= min_cosine))
+        .where(is_first & (F.col("a.label") == F.col("b.label")) & (cosine >= min_cosine))
     )
     both_ways = F.stack(F.lit(2), "one", "other", "b.copies", "other", "one", "a.copies")
     return linked.select(both_ways.alias("node", "other", "links"))
@@ -174,7 +181,8 @@ def _rerank_tiles(buckets: Buckets, originals: DataFrame, min_cosine: float) ->
         forest = spanning_forest(left, right, linked).append_column("links", links)
         return forest.filter(pc.greater(forest["links"], 0))
 
-    return compare_in_tiles(buckets.crowded_entries().join(originals, "node"), rerank, _LINKS)
+    crowded = buckets.crowded_entries().drop(*_SKETCH)
+    return compare_in_tiles(crowded.join(originals, "node"), rerank, _LINKS)
 
 
 def _dot(one: Column, other: Column) -> Column:
