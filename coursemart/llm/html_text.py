@@ -7,6 +7,8 @@ of a table are padded to line up in columns.
 
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.llm.frames import in_small_batches, utf8
+from coursemart.llm.html_style import Cascade
 from coursemart.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Page
 
 # Elements whose content browsers do not show.
@@ -26,14 +29,19 @@ _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "
 _ON_OWN_LINE = BLOCKS | {"caption", "legend", "optgroup", "option", "textarea"}
 _PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
 _INDENTED = frozenset({"blockquote", "dd"})
+# Values of the style properties ``display``, ``visibility`` and ``white-space``.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+_BOX_DISPLAYS = frozenset("inline-block inline-flex inline-grid table-cell".split())
+_IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
+_KEEPS_SPACES = {"pre": True, "pre-wrap": True, "normal": False, "nowrap": False}
+# The Roman numerals for 0 to 9, with the signs for one, five and ten as fields.
+_ROMAN_DIGITS = " {0} {0}{0} {0}{0}{0} {0}{1} {1} {1}{0} {1}{0}{0} {1}{0}{0}{0} {0}{2}".split(" ")
 _ROW_GROUP_ORDER = {"thead": 0, "tbody": 1, "tfoot": 2}
 _COLUMN_GAP = 2
 # Cells are aligned within this many characters. Beyond it they follow each other unpadded.
 _ALIGNED_WIDTH = 240
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -57,20 +65,33 @@ def visible_text(html: str) -> str:
     """The laid-out text of one page.
 
     Left out are the head, scripts and other unseen elements, closed dialogs and details, and what
-    the ``hidden`` attribute, ``display: none`` or ``visibility: hidden`` hides. Those two count
-    inline and in the page's own top-level rules for a single tag, class or id.
+    the ``hidden`` attribute, ``display: none`` or ``visibility: hidden`` hides. Styles count
+    inline and in the page's own rules, see `Cascade`; they can also turn blocks into running text
+    and back. Those of the root element are not applied, as pages hide it only until a script runs.
     """
     page = Page(html)
-    return _Layout(_style_rules(page.style_sheets)).text_of(page.root.children, _Context())
+    _, cascade = Cascade.of(page.style_sheets).enter(page.root)
+    return _text_of(page.root.children, _Context(cascade))
+
+
+@dataclass
+class _Numbering:
+    """The ``next`` number of an ordered list, and its ``kind``: 1, a, A, i or I."""
+
+    next: int
+    step: int
+    kind: str
 
 
 class _Context(NamedTuple):
-    """What an element inherits from those around it."""
+    """An element's own ``display``, and what its content inherits."""
 
+    cascade: Cascade
+    display: str | None = None
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
-    next_number: list[int] | None = None
+    numbering: _Numbering | None = None
 
 
 class _Cell(NamedTuple):
@@ -106,95 +127,101 @@ class _Flow:
         self.owed_breaks += len(text) - len(body)
 
 
-class _Layout:
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
-
-    def text_of(self, nodes: Iterable[Element | str], context: _Context) -> str:
-        flow = _Flow()
-        self._add(flow, nodes, context)
-        return "".join(flow.parts)
-
-    def _add(self, flow: _Flow, nodes: Iterable[Element | str], context: _Context) -> None:
-        for node in nodes:
-            if isinstance(node, str):
-                if context.visible:
-                    (flow.add_verbatim if context.preformatted else flow.add_words)(node)
-            elif inner := self._enter(node, context):
-                self._add_element(flow, node, inner)
-
-    def _enter(self, element: Element, context: _Context) -> _Context | None:
-        """The context inside ``element``, or None if nothing in it can be seen."""
-        tag, attributes = element.tag, element.attributes
-        is_closed = tag == "dialog" and "open" not in attributes
-        if tag in _UNSEEN or "hidden" in attributes or is_closed:
-            return None
-        style = {}
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector, {})
-        if "style" in attributes:
-            style |= _declarations(attributes["style"])
-        if style.get("display") == "none":
-            return None
-        if style.get("visibility") in ("visible", "hidden", "collapse"):
-            return context._replace(visible=style["visibility"] == "visible")
-        return context
-
-    def _add_element(self, flow: _Flow, element: Element, context: _Context) -> None:
-        tag, children = element.tag, element.children
-        is_set_off = tag in _SET_OFF and not (tag in LISTS and context.in_item)
-        breaks = 2 if is_set_off else int(tag in _ON_OWN_LINE)
-        if tag in LISTS:
-            first = [_number(element, "start", 1)] if tag == "ol" else None
-            context = context._replace(next_number=first)
-        elif tag in _PREFORMATTED:
-            context = context._replace(preformatted=True)
-            if children and isinstance(children[0], str):
-                children = [children[0].removeprefix("\n"), *children[1:]]
-        elif tag == "details" and "open" not in element.attributes:
-            children = [child for child in element.elements() if child.tag == "summary"][:1]
-
-        self._add(flow, element.strays, context)
-        flow.separate(breaks)
-        if tag == "br":
-            flow.owed_breaks += 1
-        elif tag == "li":
-            marker = _marker(element, context.next_number)
-            flow.add_verbatim(_hang(marker, self.text_of(children, context._replace(in_item=True))))
-        elif tag in _INDENTED:
-            flow.add_verbatim(_hang("  ", self.text_of(children, context)))
-        elif tag == "table":
-            self._add(flow, (part for part in element.elements() if part.tag == "caption"), context)
-            flow.add_verbatim(_aligned(self._rows(element, context)))
+def _text_of(nodes: Iterable[Element | str], context: _Context) -> str:
+    flow = _Flow()
+    _add(flow, nodes, context)
+    return "".join(flow.parts)
+
+
+def _add(flow: _Flow, nodes: Iterable[Element | str], context: _Context) -> None:
+    for node in nodes:
+        if isinstance(node, str):
+            if context.visible:
+                (flow.add_verbatim if context.preformatted else flow.add_words)(node)
         else:
-            self._add(flow, children, context)
-        flow.separate(breaks)
-
-    def _rows(self, table: Element, context: _Context) -> list[list[_Cell]]:
-        """The cells of each row, in the columns that spans from the rows above leave free."""
-        rows = []
-        groups = self._shown(table, _ROW_GROUP_ORDER, context)
-        for group, in_group in sorted(groups, key=lambda shown: _ROW_GROUP_ORDER[shown[0].tag]):
-            taken_until = {}
-            for row, in_row in self._shown(group, {"tr"}, in_group):
-                cells, column = [], 0
-                for cell, in_cell in self._shown(row, CELLS, in_row):
-                    while taken_until.get(column, 0) > len(rows):
-                        column += 1
-                    span = max(1, _number(cell, "colspan", 1))
-                    for covered in range(column, min(column + span, _ALIGNED_WIDTH)):
-                        taken_until[covered] = len(rows) + _number(cell, "rowspan", 1)
-                    lines = self.text_of(cell.children, in_cell).split("\n")
-                    cells.append(_Cell(column, span, lines))
-                    column += span
-                rows.append(cells)
-        return rows
-
-    def _shown(self, parent: Element, tags: Iterable[str], context: _Context) -> list[tuple]:
-        entered = ((child, self._enter(child, context)) for child in parent.elements())
-        return [(child, inner) for child, inner in entered if inner and child.tag in tags]
+            _add(flow, node.strays, context)
+            if inner := _enter(node, context):
+                _add_element(flow, node, inner)
+
+
+def _enter(element: Element, context: _Context) -> _Context | None:
+    """The context inside ``element``, or None if nothing in it can be seen."""
+    tag, attributes = element.tag, element.attributes
+    is_closed = tag == "dialog" and "open" not in attributes
+    if tag in _UNSEEN or "hidden" in attributes or is_closed:
+        return None
+    style, cascade = context.cascade.enter(element)
+    display = style.get("display")
+    if display == "none":
+        return None
+    visible = _IS_VISIBLE.get(style.get("visibility"), context.visible)
+    preformatted = context.preformatted or tag in _PREFORMATTED
+    preformatted = _KEEPS_SPACES.get(style.get("white-space"), preformatted)
+    return _Context(cascade, display, visible, preformatted, context.in_item, context.numbering)
+
+
+def _add_element(flow: _Flow, element: Element, context: _Context) -> None:
+    tag, children = element.tag, element.children
+    if tag in LISTS:
+        context = context._replace(numbering=_numbering(element, context) if tag == "ol" else None)
+    elif tag in _PREFORMATTED and children and isinstance(children[0], str):
+        children = [children[0].removeprefix("\n"), *children[1:]]
+    elif tag == "details" and "open" not in element.attributes:
+        children = [child for child in element.elements() if child.tag == "summary"][:1]
+
+    breaks = _breaks_around(tag, context)
+    flow.separate(breaks)
+    if tag == "br":
+        flow.owed_breaks += 1
+    elif tag == "table":
+        _add(flow, (part for part in element.elements() if part.tag == "caption"), context)
+        flow.add_verbatim(_aligned(_rows(element, context)))
+    elif context.display in _BOX_DISPLAYS:
+        flow.add_words(" ")
+        _add(flow, children, context)
+        flow.add_words(" ")
+    elif breaks and tag == "li":
+        marker = _marker(element, context.numbering)
+        flow.add_verbatim(_hang(marker, _text_of(children, context._replace(in_item=True))))
+    elif breaks and tag in _INDENTED:
+        flow.add_verbatim(_hang("  ", _text_of(children, context)))
+    else:
+        _add(flow, children, context)
+    flow.separate(breaks)
+
+
+def _breaks_around(tag: str, context: _Context) -> int:
+    """0 for running text, 1 for lines of its own, and 2 to set it off by empty lines."""
+    if tag != "table" and (context.display == "inline" or context.display in _BOX_DISPLAYS):
+        return 0
+    if tag in _SET_OFF and not (tag in LISTS and context.in_item):
+        return 2
+    return int(tag in _ON_OWN_LINE or context.display in _BLOCK_DISPLAYS)
+
+
+def _rows(table: Element, context: _Context) -> list[list[_Cell]]:
+    """The cells of each row, in the columns that spans from the rows above leave free."""
+    rows = []
+    groups = _shown(table, _ROW_GROUP_ORDER, context)
+    for group, in_group in sorted(groups, key=lambda shown: _ROW_GROUP_ORDER[shown[0].tag]):
+        taken_until = {}
+        for row, in_row in _shown(group, {"tr"}, in_group):
+            cells, column = [], 0
+            for cell, in_cell in _shown(row, CELLS, in_row):
+                while taken_until.get(column, 0) > len(rows):
+                    column += 1
+                span = max(1, _number(cell, "colspan", 1))
+                for covered in range(column, min(column + span, _ALIGNED_WIDTH)):
+                    taken_until[covered] = len(rows) + _number(cell, "rowspan", 1)
+                cells.append(_Cell(column, span, _text_of(cell.children, in_cell).split("\n")))
+                column += span
+            rows.append(cells)
+    return rows
+
+
+def _shown(parent: Element, tags: Iterable[str], context: _Context) -> list[tuple]:
+    entered = ((child, _enter(child, context)) for child in parent.elements() if child.tag in tags)
+    return [(child, inner) for child, inner in entered if inner]
 
 
 def _aligned(rows: list[list[_Cell]]) -> str:
@@ -231,13 +258,32 @@ def _width(text: str) -> int:
     return sum(2 if east_asian_width(sign) in "WF" else 1 for sign in text if not combining(sign))
 
 
-def _marker(item: Element, next_number: list[int] | None) -> str:
+def _numbering(ordered: Element, context: _Context) -> _Numbering:
+    first, step = 1, 1
+    if "reversed" in ordered.attributes:
+        first, step = len(_shown(ordered, {"li"}, context)), -1
+    return _Numbering(_number(ordered, "start", first), step, ordered.attributes.get("type", "1"))
+
+
+def _marker(item: Element, numbering: _Numbering | None) -> str:
     """A dash, or in an ordered list the item's number, which this advances."""
-    if next_number is None:
+    if numbering is None:
         return "- "
-    number = _number(item, "value", next_number[0])
-    next_number[0] = number + 1
-    return f"{number}. "
+    number = _number(item, "value", numbering.next)
+    numbering.next = number + numbering.step
+    numeral = _numeral(number, numbering.kind.lower())
+    return f"{numeral.upper() if numbering.kind.isupper() else numeral}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """In letters or Roman numerals where these can say the number, and else in digits."""
+    if kind == "a" and number > 0:
+        before, last = divmod(number - 1, len(ascii_lowercase))
+        return (_numeral(before, kind) if before else "") + ascii_lowercase[last]
+    if kind == "i" and 0 < number < 4000:
+        places = zip(f"{number:04}", ("m", "cdm", "xlc", "ivx"))
+        return "".join(_ROMAN_DIGITS[int(digit)].format(*signs) for digit, signs in places)
+    return str(number)
 
 
 def _hang(marker: str, text: str) -> str:
@@ -247,24 +293,3 @@ def _hang(marker: str, text: str) -> str:
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
-
-
-def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
-    """By selector, what top-level rules say about visibility. Nested rules are conditional."""
-    rules = {}
-    for sheet in sheets:
-        pieces = re.split("([{}])", _CSS_COMMENT.sub("", sheet))
-        selectors = []
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors:
-                names = selectors.pop().split(",")
-                if not selectors and (declared := _declarations(text)):
-                    for name in names:
-                        rules.setdefault(name.strip(), {}).update(declared)
-    return rules
-
-
-def _declarations(style: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(style.lower()))

@@ -7,6 +7,7 @@ time taken is linear in its length.
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CELLS = frozenset({"td", "th"})
@@ -23,6 +24,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 _FOREIGN = frozenset({"svg", "math"})
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"tr", "caption", "colgroup", "col"}
 
@@ -50,6 +52,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -80,7 +84,7 @@ class Page:
         html = re.sub(r"\r\n?", "\n", html.removeprefix("\ufeff").replace("\0", ""))
         position = 0
         while markup := _MARKUP.search(html, position):
-            self._text(unescape(html[position : markup.start()]))
+            self._text(_decoded(html[position : markup.start()]))
             position = markup.end()
             is_end, tag, attributes = markup.groups()
             if is_end:
@@ -89,7 +93,7 @@ class Page:
                 self._start(tag.lower(), attributes)
                 if self._open[-1].tag in _RAW_TEXT:
                     position = self._raw_text(html, position)
-        self._text(unescape(html[position:]))
+        self._text(_decoded(html[position:]))
 
     def _text(self, text: str) -> None:
         if text.strip():
@@ -102,13 +106,17 @@ class Page:
         closing = re.compile(rf"(?ai)</{element.tag}[\s/>]").search(html, start)
         end = closing.start() if closing else len(html)
         text = html[start:end]
-        element.children.append(unescape(text) if element.tag == "textarea" else text)
+        element.children.append(_decoded(text) if element.tag == "textarea" else text)
         if element.tag == "style" and element.attributes.get("media", "all") in ("all", "screen"):
             self.style_sheets.append(text)
         return end
 
     def _start(self, tag: str, source: str) -> None:
+        found = reversed(_ATTRIBUTE.findall(source))
+        element = Element(tag, {name.lower(): _decoded("".join(value)) for name, *value in found})
         if tag == "html":
+            for name, value in element.attributes.items():
+                self.root.attributes.setdefault(name, value)
             return
         if tag not in _IN_HEAD:
             self._leave_head()
@@ -121,8 +129,6 @@ class Page:
         if tag in _TABLE_PARTS and not self._make_way_in_table(tag):
             return
 
-        found = reversed(_ATTRIBUTE.findall(source))
-        element = Element(tag, {name.lower(): unescape("".join(value)) for name, *value in found})
         if tag not in _TABLE_PARTS:
             del self._open[_DEEPEST:]
         self._attach(element)
@@ -135,9 +141,27 @@ class Page:
             self._start(tag, "")
         if tag == "table" or tag in _TABLE_PARTS:
             self._close({tag}, _TABLE_SCOPE)
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         elif tag not in ("body", "html"):
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
 
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks still open in the element move out of it, and a copy wraps what they held."""
+        depth = self._find({tag}, _SCOPE)
+        if not depth:
+            return
+        ended = self._open[depth:]
+        del self._open[depth:]
+        for parent, element in pairwise(ended):
+            if element.tag in BLOCKS:
+                parent.children.pop()
+                copy = Element(tag, ended[0].attributes)
+                moved = Element(element.tag, element.attributes)
+                copy.children, moved.children = element.children, [copy]
+                self._attach(moved)
+                self._open.append(moved)
+
     def _make_way_in_table(self, tag: str) -> bool:
         """End and imply elements until ``tag`` may follow; False if no table is open."""
         depth = self._find({"table"}, _TABLE_SCOPE)
@@ -175,3 +199,8 @@ class Page:
             if self._open[depth].tag in scope:
                 break
         return 0
+
+
+def _decoded(text: str) -> str:
+    """The text with its character references replaced; an impossible one becomes U+FFFD."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text

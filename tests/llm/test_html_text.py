@@ -35,7 +35,26 @@ VISIBILITY = {
     '<i aria-hidden=true title="a > b hidden">seen</i><textarea>&lt;b></textarea>': "seen\n<b>",
     "<svg><title/><defs/><text>a</text></svg><div hidden/>b": "a",
 }
+STYLES = {
+    "<style>DIV.ad{display:none}</style><div class=ad>a</div><i class=ad>b</i><div>c": "b\nc",
+    "<style>.m .x{display:none}</style><p class=m><b><i class=x>a</i>b</p><i class=x>c": "b\n\nc",
+    "<style>p > i{display:none}</style><p><i>a</i><b><i>b</i></b>": "b",
+    "<style>.js .x{display:none}</style><html class=js><i class=x>a</i>b": "b",
+    "<style>#y{display:inline} i.x.z{display:none}</style><i id=y class='z x'>a</i>": "a",
+    "<style>.b{display:none} .a{display:inline}</style><i class='a b'>a</i>": "a",
+    "<style>i{display:none !important}</style><i style='display:inline'>a</i>b": "b",
+    "<style>#y{display:none}</style><i id=y style='display:none;display:inline'>a</i>": "a",
+    "<style>i:hover,i[x],b+i,i>,{display:none}</style><b></b><i>a</i>": "a",
+    "<style>html{display:none}</style>a": "a",
+    "<style>span{display:block}</style><span>a</span><span>b</span>": "a\nb",
+    "<style>div{display:inline}</style><div>a</div><div>b</div>": "ab",
+    "<style>li{display:inline-block}</style><ul><li>a<li>b</ul>c": "a b\n\nc",
+    "<i style='white-space:pre'>a  b</i><pre style='white-space:normal'>c  d": "a  b\n\nc d",
+}
 LISTS = {
+    "<ol type=a start=26><li>x<li>y<li value=0>z": "z. x\naa. y\n0. z",
+    "<ol type=I start=1948><li>x<li>y<li value=4000>z": "MCMXLVIII. x\nMCMXLIX. y\n4000. z",
+    "<ol reversed><li>x<li hidden>y<li>z": "2. x\n1. z",
     "<ul><li>a<li>b<ol><li>c<li>d</ol><li>e</ul>f": "- a\n- b\n  1. c\n  2. d\n- e\n\nf",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=2>d": "9. a\n10. b\n    c\n2. d",
     "<ul><li><p>a<p>b<li></ul>": "- a\n\n  b",
@@ -53,13 +72,16 @@ TABLES = {
     "<table><tr hidden><td>a<tr><td hidden>b<td>c": "c",
 }
 REPAIRS = {
+    "<b>a<div>b<p>c</b> d</p>e</div>f": "a\nb\n\nc d\n\ne\nf",
+    "<b hidden><p>a</b>b</p>c": "b\n\nc",
+    "<table hidden>a<td>b</table>": "a",
     "<p><b>a<br><p>b</b></div></span>c": "a\n\nbc",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
     "a</p>b": "a\n\nb",
     "<td>a</td> <tr>b</body></html> c": "a b c",
     'a<a href="never closed>b': "a",
 }
-CASES = SPACING | VISIBILITY | LISTS | TABLES | REPAIRS
+CASES = SPACING | VISIBILITY | STYLES | LISTS | TABLES | REPAIRS
 SHOWN_TAGS = "p div b a li ul ol dd h1 pre br table tr td th tbody caption option svg".split()
 
 
@@ -85,6 +107,19 @@ def test_hostile_pages_keep_their_text_in_linear_time(unit):
     assert time.process_time() - started < 20
 
 
+def test_endless_character_references_are_read():
+    html = f"<p title='&#{'1' * 5_000};'>&#{'9' * 5_000};&#{'0' * 5_000}65;&#{'0' * 5_000};"
+    assert visible_text(html) == "\ufffdA\ufffd"
+
+
+def test_many_rules_and_long_selectors_take_little_time():
+    rules = "".join(f".c{number} div, i{{display:none}}" for number in range(5_000))
+    html = f"<style>{rules} {'div ' * 50} > b{{display:none}}</style>{'<div>x<i>y</i>' * 5_000}"
+    started = time.process_time()
+    assert visible_text(html).count("x") == 5_000
+    assert time.process_time() - started < 20
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, "<p>word" * 100_000)]
     pages = with_clashes(table(spark, rows, "page_id long, html string"), "text")
