@@ -30,6 +30,7 @@ class Buckets:
 
     entries: DataFrame
     crowded: DataFrame
+    most_slices: int
 
     @classmethod
     def of(cls, entries: DataFrame) -> Self:
@@ -37,7 +38,8 @@ class Buckets:
         sizes = entries.groupBy("bucket").count().where(F.col("count") > MOST_JOINED_NODES)
         slices = F.ceil(F.col("count") / NODES_PER_SLICE)
         crowded = measured(sizes.select("bucket", slices.alias("slices")))
-        return cls(entries, broadcast_if_few(crowded, crowded.count()))
+        count, most_slices = crowded.agg(F.count("*"), F.max("slices")).first()
+        return cls(entries, broadcast_if_few(crowded, count), most_slices or 0)
 
     def pairs(self, condition: Column) -> DataFrame:
         """From the other buckets, each two entries ``a`` and ``b`` that meet ``condition``."""

@@ -3,10 +3,12 @@
 If a fingerprint is split into more blocks than the bits allowed to differ, two close fingerprints
 agree on all the remaining blocks. Fingerprints are therefore joined on each choice of that many
 blocks, and the Hamming distance is verified. More fingerprints get more blocks, which makes the
-join keys longer and never changes the result. See Manku et al., "Detecting Near-Duplicates for Web
-Crawling" (2007).
+join keys longer and never changes the result. A huge bucket, such as the pages of one template, is
+split again by the same principle. See Manku et al., "Detecting Near-Duplicates for Web Crawling"
+(2007).
 """
 
+import random
 from itertools import combinations, repeat
 
 import numpy as np
@@ -17,12 +19,14 @@ from xxhash import xxh64_intdigest
 
 from coursemart.llm.frames import in_small_batches, or_empty, spare_name, utf8
 from coursemart.llm.linking import Buckets, compare_in_tiles, name_components, spanning_forest
-from coursemart.operators.joins import SaltedJoin
+from coursemart.operators.joins import SaltedJoin, broadcast_if_few
 from coursemart.session import measured
 
 _BITS = 64
 _SEED = 42
 _MOST_AGREEING_BLOCKS = 4
+# Tiles repeat a node once per slice of its bucket, so up to here they cost less than a split.
+_MOST_UNDIVIDED_SLICES = 8
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -89,8 +93,7 @@ def drop_near_duplicates(
 def link_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Pairs that connect distinct fingerprints, ``node``, just as all close pairs would."""
     masks = block_masks(nodes.count(), max_distance)
-    keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
-    buckets = Buckets.of(nodes.withColumn("bucket", F.explode(F.array(*keys))))
+    buckets = subdivide(Buckets.of(nodes.withColumn("bucket", _each_key(masks))), max_distance)
     close = F.bit_count(F.col("a.node").bitwiseXOR(F.col("b.node"))) <= max_distance
 
     def verify(left: pa.Table, right: pa.Table, is_new: np.ndarray) -> pa.Table:
@@ -102,6 +105,33 @@ def link_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
     return from_tiles.union(buckets.pairs(close).select("a.node", "b.node"))
 
 
+def subdivide(buckets: Buckets, max_distance: int) -> Buckets:
+    """Split each huge bucket by fresh blocks of scattered bits, as long as that halves its pairs.
+
+    Two close fingerprints agree on one of any ``max_distance + 1`` blocks, so they meet again.
+    """
+    blocks, dice, size = max_distance + 1, random.Random(0), F.col("count").cast("double")
+    while buckets.most_slices > _MOST_UNDIVIDED_SLICES:
+        bits = dice.sample(range(_BITS), _BITS)
+        masks = [_signed(sum(1 << bit for bit in bits[block::blocks])) for block in range(blocks)]
+        huge = buckets.crowded_entries().where(F.col("slices") > _MOST_UNDIVIDED_SLICES)
+        parts = huge.withColumn("part", _each_key(masks, "bucket"))
+        divided = measured(
+            parts.groupBy("bucket", "part")
+            .count()
+            .groupBy("bucket")
+            .agg((2 * F.sum(size**2) < (F.sum(size) / blocks) ** 2).alias("pays"))
+            .where("pays")
+        )
+        if not (count := divided.count()):
+            break
+        divided = broadcast_if_few(divided, count)
+        finer = parts.join(divided, "bucket").select("node", F.col("part").alias("bucket"))
+        others = buckets.entries.join(divided, "bucket", "left_anti")
+        buckets = Buckets.of(others.unionByName(measured(finer)))
+    return buckets
+
+
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     """Signed bit masks, under at least one of which any two close fingerprints are equal.
 
@@ -113,5 +143,14 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
             break
     edges = [_BITS * block // count for block in range(count + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    unsigned = map(sum, combinations(blocks, agreeing))
-    return [mask - (mask >> (_BITS - 1) << _BITS) for mask in unsigned]
+    return [_signed(sum(chosen)) for chosen in combinations(blocks, agreeing)]
+
+
+def _each_key(masks: list[int], *within: str) -> Column:
+    """One row per mask, with a hash of the bits of ``node`` under it and of columns ``within``."""
+    keys = (F.xxhash64(*within, F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
+    return F.explode(F.array(*keys))
+
+
+def _signed(mask: int) -> int:
+    return mask - (mask >> (_BITS - 1) << _BITS)

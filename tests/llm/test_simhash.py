@@ -7,13 +7,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from coursemart.llm import linking
-from coursemart.llm.linking import name_components
+from coursemart.llm.linking import Buckets, name_components
 from coursemart.llm.queries import simhash_duplicates
 from coursemart.llm.simhash import (
     block_masks,
     drop_near_duplicates,
     group_near_duplicates,
     link_fingerprints,
+    subdivide,
 )
 from tests.llm.brute_force import close_fingerprints, simhash, smallest_reachable
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
@@ -51,6 +52,23 @@ def test_crowds_and_chains_are_linked_without_listing_all_pairs(spark, monkeypat
     assert tuples(name_components(nodes, links), "first_id", "component_id") == expected
 
 
+def test_a_huge_bucket_is_split_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "NODES_PER_SLICE", 50)
+    dice = random.Random(5)
+    # All share their upper 16 bits, and each has a partner that is 3 or 4 bits away.
+    firsts = [dice.getrandbits(48) for _ in range(1500)]
+    flips = (sum(1 << bit for bit in dice.sample(range(48), 3 + at % 2)) for at in range(1500))
+    values = firsts + [value ^ flip for value, flip in zip(firsts, flips)]
+    nodes = table(spark, zip(values, range(len(values))), "node long, first_id long")
+
+    whole = Buckets.of(nodes.selectExpr("node", "0L AS bucket"))
+    assert (whole.most_slices, subdivide(whole, 3).most_slices) == (60, 0)
+    expected = smallest_reachable(range(len(values)), close_fingerprints(values))
+    assert len(set(expected)) == 2250
+    named = name_components(nodes, link_fingerprints(nodes.select("node"), 3))
+    assert tuples(named, "first_id", "component_id") == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (20, LONG), (21, LONG + " more"), (21, "two words"), (3, "one")]
     docs = documents(spark, [*rows, (None, "ONE"), (None, "without any id")])
