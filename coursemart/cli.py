@@ -84,7 +84,7 @@ def _catch_up(args: argparse.Namespace) -> dict:
     files = delivered.list_delivered_files(warehouse.spark, args.engagement)
     parsed = checkpoint(delivered.parse_engagement_files(files))
     job = DroppedFilesLoad(warehouse, delivered.as_engagement_feed(parsed, delivered.ARRIVAL_ORDER))
-    job.catch_up(delivered.stream_delivered_files(warehouse.spark, args.sales))
+    job.catch_up_with_folder(args.sales)
     skipped = delivered.skipped_files(parsed, "engagement").count()
     return {"skipped_engagement_files": skipped} | job.last_summary
 

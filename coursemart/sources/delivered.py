@@ -42,9 +42,12 @@ def list_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     Spark lists files of zero bytes but never scans them, so they are added here, without a time.
     """
     scan = spark.read.format("binaryFile").load(path)
-    scanned = scan.select(F.col("_metadata.file_path").alias("path"))
-    empty = listed_files(scan).join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
-    return _as_delivered(scan.unionByName(empty, allowMissingColumns=True))
+    return _as_delivered(scan).union(_unscanned(scan))
+
+
+def list_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes among `list_delivered_files`; no other file is opened."""
+    return _unscanned(spark.read.format("binaryFile").load(path))
 
 
 def stream_delivered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -117,6 +120,12 @@ def as_engagement_feed(parsed: DataFrame, file_order: Sequence[str]) -> DataFram
     return engagement_records(parsed).select(seq, *ENGAGEMENT_FIELDS)
 
 
+def _unscanned(scan: DataFrame) -> DataFrame:
+    scanned = scan.select(F.col("_metadata.file_path").alias("path"))
+    nothing = {"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")}
+    return _as_delivered(listed_files(scan).join(scanned, "path", "left_anti").withColumns(nothing))
+
+
 def _as_delivered(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path").alias("file_id"),

@@ -109,6 +109,15 @@ class DroppedFilesLoad(IncrementalLoad):
         self.files.append(delivered.file_verdicts(parsed, "transactions"), batch_id)
         return delivered.as_sales_feed(parsed, delivered.ARRIVAL_ORDER)
 
+    def catch_up_with_folder(self, path: str) -> None:
+        """`catch_up` with the files at ``path``, and judge the empty ones that a stream omits."""
+        self.catch_up(delivered.stream_delivered_files(self.spark, path))
+        empty = delivered.list_empty_files(self.spark, path)
+        unjudged = checkpoint(empty.join(self.files.read(), "file_id", "left_anti"))
+        if not unjudged.isEmpty():
+            parsed = delivered.parse_sales_files(unjudged)
+            self.files.append(delivered.file_verdicts(parsed, "transactions"))
+
 
 def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the sales feed into a copy of the stored state, and return the target."""

@@ -76,6 +76,7 @@ def test_catching_up_loads_only_new_files(spark, run, target, tmp_path):
     options = (f"--sales={drop}", f"--engagement={tmp_path}/engagement.json")
     (drop / "b.csv").write_text(SALES, encoding="latin-1")
     (drop / "c.csv").write_text(SALES.replace("007", "008"), encoding="latin-1")
+    (drop / "empty.csv").touch()
     assert run("catch-up", *options)[1]["registros_carregados"] == 2
 
     (drop / "a.csv").write_text(SALES.replace("Automação", "Redes"), encoding="latin-1")
@@ -87,7 +88,7 @@ def test_catching_up_loads_only_new_files(spark, run, target, tmp_path):
     ]
     files = LogTable(spark, f"{tmp_path}/warehouse/incremental/files", FILE_VERDICTS).read()
     verdicts = [verdict for _, verdict in tuples(files, "file_name", "verdict")]
-    assert verdicts == ["ok", "ok", "ok", "missing_columns"]
+    assert verdicts == ["ok", "ok", "ok", "missing_columns", "unreadable"]
 
 
 def test_a_report_can_be_loaded_elsewhere(spark, run, deliver, target, tmp_path):
