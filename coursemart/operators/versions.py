@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart.errors import DuplicateKeyError
 from coursemart.functions.text import names_where
-from coursemart.operators.joins import join_lookup
+from coursemart.operators.joins import SaltedJoin, join_lookup
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -39,11 +39,17 @@ def with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return found.select(*stored.columns)
 
 
-def newer_than_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is new, or whose ``seq`` is greater than the stored one."""
+def newer_than_stored(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], keys_repeat: bool = False
+) -> DataFrame:
+    """The incoming rows whose key is new, or whose ``seq`` is greater than the stored one.
+
+    If ``keys_repeat`` in ``incoming``, it is read once more to find and salt the hot ones.
+    """
     known = stored.select(*keys, F.col("seq").alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.col("seq") > F.col("_stored"))
-    return join_lookup(incoming, known, keys).where(is_newer).drop("_stored")
+    by_key = SaltedJoin.fitted_to(incoming, keys) if keys_repeat else SaltedJoin(keys, [])
+    return by_key.join(incoming, known).where(is_newer).drop("_stored")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

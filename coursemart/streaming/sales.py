@@ -21,7 +21,7 @@ from coursemart.schemas import (
     TOTAL,
     schema_of,
 )
-from coursemart.session import checkpoint, new_work_folder
+from coursemart.session import checkpoint, measured, new_work_folder
 from coursemart.sources.keyed import KeyedTable
 from coursemart.sources.published import LogTable, PublishedTable
 from coursemart.sources.tables import spread, stream_table
@@ -103,9 +103,8 @@ class SaleChanges(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = checkpoint(clean_sales(spread(batch)).select(*self._sales.schema.names))
-        known = checkpoint(self._sales.find(records))
-        # Spark drops a join with an empty side only after the shuffle, and then splits no hot key.
-        unseen = records if known.isEmpty() else newer_than_stored(records, known, SALE_KEY)
+        known = measured(self._sales.find(records))
+        unseen = newer_than_stored(records, known, SALE_KEY, keys_repeat=True)
         timeline = known.withColumn("is_new", F.lit(False)).unionByName(
             unseen.withColumn("is_new", F.lit(True))
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coursemart.operators.enrichment import add_engagement
 from coursemart.operators.joins import HOT_KEY_ROWS_SETTING
 from coursemart.operators.refusals import without_refused
-from coursemart.operators.versions import keep_latest
+from coursemart.operators.versions import keep_latest, newer_than_stored
 from coursemart.plans import cleaning, loading
 from coursemart.schemas import METRICS, STUDENT_MONTH
 from tests.support import settings
@@ -85,3 +85,16 @@ def test_the_sales_of_a_hot_student_are_joined_in_many_tasks(spark, splitting):
         hot = joined.toPandas().query("cpf_padronizado == '0'")
     assert hot.horas_assistidas.tolist() == [89_997] * 30_000
     assert hot.task.value_counts().max() <= len(hot) / 4
+
+
+def test_the_records_of_a_hot_sale_meet_its_stored_version_in_many_tasks(spark):
+    seq = F.col("id")
+    records = spark.range(90_000, numPartitions=8).select(
+        seq.alias("seq"), F.when(seq % 3 == 0, 0).otherwise(seq).alias("sale")
+    )
+    stored = keep_latest(records.where("seq < 30000"), ["sale"])
+    with settings(spark, NO_BROADCASTS | SALT_ALONE):
+        newer = newer_than_stored(records, stored, ["sale"], keys_repeat=True)
+        found = newer.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.seq) == list(range(30_000, 90_000))
+    assert found.query("sale == 0").task.value_counts().max() <= 20_000 / 4
