@@ -43,13 +43,13 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, after having their session hand Python 8 MB at a time unless it says otherwise.
+    """``rows``, after having their session hand Python 4 MB at a time unless it says otherwise.
 
     Spark's default suits narrow rows. With documents, each task would hold several times 64 MB.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "8m")
+        settings.set(_BATCH_BYTES_SETTING, "4m")
     return rows
 
 

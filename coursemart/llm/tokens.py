@@ -4,11 +4,12 @@ import os
 import re
 import struct
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from string import ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,11 +22,11 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, salt long, ids
 _PIECE_TYPES = (*[pa.int64()] * 5, pa.binary())
 _PIECES_PER_BATCH = 250
 
-_MOST_CACHED_WORDS = 250_000
-_LONGEST_CACHED_WORD = 32
-_SIGN = r"[!-/:-@\[-`{-~]"
-_SIGN_AFTER_LETTER = re.compile(f"{_SIGN}(?<=[A-Za-z].)".encode())
-_LATIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]++)({_SIGN}*+)")
+_REMEMBERED_BYTES = 10 << 20
+_LONGEST_REMEMBERED_WORD = 32
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_LATIN_WORD = re.compile(f"{_LATIN_LETTER}+")
+_LETTER_AND_SIGN = rf"({_LATIN_LETTER})([!-/:-@\[-`{{-~])"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,54 +47,70 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each text; none may be null."""
+        return pa.array([self.encode_one(text.as_py()) for text in texts], pa.binary())
+
+    def encode_one(self, text: bytes) -> bytes:
         """Bytes that are not UTF-8 count as replacement characters."""
         decoded = text.decode(errors="replace")
         return pack_ids(self.tokenizer.encode(decoded, add_special_tokens=False).ids)
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Gives the ids of `TextEncoder` several times faster, by remembering those of each word.
 
-    It suits a tokenizer that drops white space and encodes each run of letters on its own. Words
-    are remembered without the case and trailing signs that make no difference to it. A new word of
-    Latin letters goes straight to the tokenizer's model, each letter spelled as the tokenizer
-    would. Any other word, and any text that names a special token, takes the long way.
+    It suits a tokenizer that drops white space and encodes each run of letters on its own. Arrow
+    splits a batch into words and looks them up in a table of bounded size, so Python sees only new
+    ones. Words are remembered without the case and trailing signs that make no difference to the
+    tokenizer, unless they name a special token.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._whole = TextEncoder(definition)
         self._tokenizer = tokenizer = self._whole.tokenizer
         self._model = tokenizer.model
         letters = filter(_LATIN_WORD.match, map(chr, range(256)))
         self._spelling = {ord(letter): self._spell(letter) for letter in letters}
-        capitals = ascii_uppercase, self._normal(ascii_uppercase)
-        self._case = bytes.maketrans(*map(str.encode, capitals))
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._special = [token.content.encode().translate(self._case) for token in added]
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of all words in order."""
-        folded = text.translate(self._case)
-        if any(token in folded for token in self._special):
-            return self._whole.encode(text)
-        words = _SIGN_AFTER_LETTER.sub(rb" \g<0>", folded).split()
-        return b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: bytes) -> bytes:
-        latin = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not latin:
-            ids = self._whole.encode(word)
-        elif latin[2]:
-            ids = self[latin[1].encode()] + self[latin[2].encode()]
-        else:
-            tokens = self._model.tokenize(latin[1].translate(self._spelling))
-            ids = pack_ids([token.id for token in tokens])
-        if len(self) < _MOST_CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
+        self._ignores_case = self._normal(ascii_uppercase) == ascii_uppercase.lower()
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each text; none may be null."""
+        ids = _word_by_word(texts, lambda words: _word_by_word(self._plain(words), self._look_up))
+        pa.default_memory_pool().release_unused()
         return ids
 
+    def _plain(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The words in one case, with a space between each letter and a sign that follows it."""
+        written = words.view(pa.string())
+        folded = pc.ascii_lower(written) if self._ignores_case else written
+        plain = pc.replace_substring_regex(folded, _LETTER_AND_SIGN, r"\1 \2")
+        for token in self._special:
+            plain = pc.if_else(pc.match_substring(written, token, ignore_case=True), written, plain)
+        return plain.view(pa.binary())
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. New ones are encoded, and remembered while there is room."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        ids = list(map(self._encode_word, unknown.to_numpy(zero_copy_only=False)))
+        new = pa.table([unknown, ids], schema=known.schema)
+        if self._remembered.nbytes < _REMEMBERED_BYTES:
+            short = pc.less_equal(pc.binary_length(unknown), _LONGEST_REMEMBERED_WORD)
+            self._remembered = pa.concat_tables([self._remembered, new.filter(short)])
+        both = pa.concat_tables([known, new])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """Latin letters go straight to the tokenizer's model, spelled as the tokenizer would."""
+        text = word.decode(errors="replace")
+        if not _LATIN_WORD.fullmatch(text):
+            return self._whole.encode_one(word)
+        tokens = self._model.tokenize(text.translate(self._spelling))
+        return pack_ids([token.id for token in tokens])
+
     def _normal(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
         return text if normalizer is None else normalizer.normalize_str(text)
@@ -128,8 +145,9 @@ def tokenize_pieces(
             kept["encoder"] = (WordEncoder if by_word else TextEncoder)(kept["definition"])
         for batch in batches:
             pieces, repeats = [], Counter()
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = kept["encoder"].encode(text.as_py()) + end
+            encoded = kept["encoder"].encode(batch["text"].cast(pa.binary()))
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = text_ids.as_py() + end
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, max_length):
                     length = min(max_length, total - start)
@@ -146,6 +164,16 @@ def tokenize_pieces(
     return in_small_batches(texts).mapInArrow(cut, _PIECES)
 
 
+def _word_by_word(
+    texts: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.BinaryArray]
+) -> pa.BinaryArray:
+    """For each text, the ids of its words in order; ``encode`` gets each different word once."""
+    words = pc.ascii_split_whitespace(texts.view(pa.string()))
+    starts, words = words.offsets, words.values.view(pa.binary()).dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(starts, ids), b"")
+
+
 def _piece_batch(pieces: list[tuple]) -> pa.RecordBatch:
     names = [field.split()[0] for field in _PIECES.split(",")]
     return pa.record_batch(list(map(pa.array, zip(*pieces), _PIECE_TYPES)), names=names)

@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,9 +41,24 @@ def word_encoder(tokenizer_file) -> WordEncoder:
 
 
 @settings(max_examples=1000, deadline=None)
-@given(text=st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2)).map("".join))
-def test_encoding_by_word_equals_encoding_the_whole_text(word_encoder, ids_of, text):
-    assert word_encoder.encode(text.encode()) == pack_ids(ids_of(text))
+@given(texts=st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2)).map("".join)))
+def test_encoding_by_word_equals_encoding_the_whole_text(word_encoder, ids_of, texts):
+    encoded = word_encoder.encode(pa.array(texts, pa.binary()))
+    assert encoded.to_pylist() == [pack_ids(ids_of(text)) for text in texts]
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(word_encoder, ids_of):
+    # The corrupted texts are made up for this test.
+    texts = [b"Caf\xe9, ok", b"\xff\xfe", b"cut\xc3 \xa9off.", b"A\xe2\x82.<|endoftext|>"]
+    encoded = word_encoder.encode(pa.array([b"not in the slice", *texts])[1:])
+    assert encoded.to_pylist() == [pack_ids(ids_of(t.decode(errors="replace"))) for t in texts]
+
+
+def test_an_encoder_with_no_room_left_still_encodes_new_words(tokenizer_file, ids_of, monkeypatch):
+    monkeypatch.setattr("coursemart.llm.tokens._REMEMBERED_BYTES", 1)
+    encoder = WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    for text in map(prose, range(5)):
+        assert encoder.encode(pa.array([text], pa.binary())).to_pylist() == [pack_ids(ids_of(text))]
 
 
 @given(st.lists(st.integers(0, 20), max_size=80))
