@@ -41,6 +41,18 @@ class CharacterModel(NamedTuple):
     backoffs: HashArray
 
 
+class Passages(NamedTuple):
+    """Parts of texts: the ``rows`` they are from, their ``lengths``, and ``bits`` by model."""
+
+    rows: np.ndarray
+    lengths: np.ndarray
+    bits: np.ndarray
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the ``values`` of its passages."""
+        return np.add.reduceat(values, np.flatnonzero(np.diff(self.rows, prepend=-1)))
+
+
 class _Chunk(NamedTuple):
     """Stretches of texts as indexes into their ``distinct`` windows."""
 
@@ -85,6 +97,23 @@ def cross_entropies(
     return bits / np.array([max(1, len(text) - order + 1) for text in texts])[:, None]
 
 
+def passage_bits(
+    models: Sequence[CharacterModel], texts: Iterable[str], order: int, length: int
+) -> Passages:
+    """Score whole texts ``length`` characters at a time, each passage in its true context.
+
+    A text that is all context has one empty passage.
+    """
+    rows, passages = [], []
+    for row, text in enumerate(texts):
+        starts = range(0, max(1, len(text) - order + 1), length)
+        rows += [row] * len(starts)
+        passages += [text[start : start + length + order - 1] for start in starts]
+    lengths = (np.fromiter(map(len, passages), int) - order + 1).clip(min=0)
+    bits = cross_entropies(models, passages, order) * lengths[:, None]
+    return Passages(np.array(rows, int), lengths, bits)
+
+
 def surprisals(models: Sequence[CharacterModel], windows: np.ndarray) -> np.ndarray:
     """For each model and row of code points, the bits of the row's last one given the others."""
     probabilities = np.full((len(models), len(windows)), _UNSEEN_CHARACTER)

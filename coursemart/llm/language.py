@@ -1,8 +1,9 @@
 """Identify each document's language as the one whose character model is least surprised by it.
 
 Some model wins even on gibberish, so the winner's cross-entropy is also compared with what is
-usual for its language. That ratio is calibrated on held-out documents against the same documents
-spelled backwards, which stand for an unknown language in a known alphabet.
+usual for its language. That ratio, the strangeness, is taken passage by passage, so that a text may
+mix learned languages. It is calibrated on held-out documents against the same documents scored
+without the model that wins them, as they would be if their language had not been learned.
 """
 
 from dataclasses import dataclass, replace
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from coursemart.errors import DataError
 from coursemart.llm.calibration import Sigmoid, fit_sigmoid
 from coursemart.llm.frames import constant, in_small_batches, spare_name, uniform
-from coursemart.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_models
+from coursemart.llm.kneser_ney import CharacterModel, fit_character_models, passage_bits
 from coursemart.session import measured
 
 UNDETERMINED = "und"
@@ -23,6 +24,11 @@ UNDETERMINED = "und"
 _MOST_LANGUAGES = 1_000
 _HELD_OUT_SHARE = 0.2
 _FEWEST_TO_HOLD_OUT = 10
+_PASSAGE_CHARACTERS = 128
+# A text is judged with this many ordinary characters added, so that one rare word cannot reject it.
+_PRIOR_CHARACTERS = 20
+# The strangeness of a related language. One may turn up however unlike the learned ones are.
+_RELATED_STRANGENESS = 1.6
 
 
 @dataclass(frozen=True)
@@ -34,31 +40,43 @@ class LanguageIdentifier:
     usual_entropy: dict[str, float]
     calibration: Sigmoid | None = None
 
-    def best_match(self, letters: Column) -> Column:
-        """The best ``lang`` for `letters_only` text, its ``entropy`` and its ``posterior``."""
+    def best_match(self, letters: Column, skip: int = 0) -> Column:
+        """The best ``lang`` for `letters_only` text, its ``entropy`` and its ``posterior``.
+
+        ``strangeness`` is the lowest cross-entropy of each passage as a multiple of the usual one
+        for that language, averaged over the text and drawn towards 1 if the text is short. The
+        ``skip`` languages that fit the whole text best are passed over, as if never learned.
+        """
         order, languages, models = self.order, list(self.models), list(self.models.values())
-        result = "lang string, entropy double, posterior double"
-        if not models:
+        result = "lang string, entropy double, posterior double, strangeness double"
+        if len(models) <= skip:
             return F.lit(None).cast(f"struct<{result}>")
+        usual = np.array([self.usual_entropy.get(lang, np.nan) for lang in languages])
 
         @F.pandas_udf(result)
         def match(texts: pd.Series) -> pd.DataFrame:
-            texts = texts.fillna("")
-            entropies = cross_entropies(models, texts, order)
-            lowest, lengths = entropies.min(axis=1), texts.str.len().to_numpy() - order + 1
-            odds = np.exp2((lowest[:, None] - entropies) * lengths[:, None])
-            best = np.array(languages, object)[entropies.argmin(axis=1)]
-            matches = pd.DataFrame({"lang": best, "entropy": lowest, "posterior": 1 / odds.sum(1)})
-            matches[lengths <= 0] = None
+            passages = passage_bits(models, texts.fillna(""), order, _PASSAGE_CHARACTERS)
+            bits, lengths = passages.totals(passages.bits), passages.totals(passages.lengths)
+            for _ in range(skip):
+                bits[np.arange(len(texts)), bits.argmin(axis=1)] = np.inf
+            passages.bits[np.isinf(bits)[passages.rows]] = np.inf
+            excess = passages.bits.min(1) / usual[passages.bits.argmin(1)] - passages.lengths
+            # The one passage in which a text changes its script must not outweigh all the others.
+            excess = excess.clip(max=_PASSAGE_CHARACTERS)
+            lowest = bits.min(axis=1)
+            matches = pd.DataFrame(
+                {
+                    "lang": np.array(languages, object)[bits.argmin(axis=1)],
+                    "entropy": lowest / lengths.clip(min=1),
+                    "posterior": 1 / np.exp2(lowest[:, None] - bits).sum(axis=1),
+                    "strangeness": 1 + passages.totals(excess) / (lengths + _PRIOR_CHARACTERS),
+                }
+            )
+            matches[lengths == 0] = None
             return matches
 
         return match(_padded(letters, order))
 
-    def strangeness(self, match: Column) -> Column:
-        """The cross-entropy of a `best_match` as a multiple of the usual one for its language."""
-        usual = F.try_element_at(constant(self.usual_entropy, "map<string,double>"), match["lang"])
-        return F.try_divide(match["entropy"], usual)
-
 
 def letters_only(text: Column | str) -> Column:
     """The text's words in lower case, one space apart; null if it has no letter."""
@@ -81,17 +99,12 @@ def fit_language_identifier(
     training = sample.where(~F.col("held_out")).select("lang", padded)
     identifier = LanguageIdentifier(order, fit_character_models(training, order, max_grams), {})
 
-    spelled = F.when(F.col("positive"), letters).otherwise(F.reverse(letters))
-    matches = measured(
-        sample.where("held_out")
-        .withColumn("positive", F.explode(F.lit([True, False])))
-        .select("positive", identifier.best_match(spelled).alias("match"))
-    )
-    usual = matches.where("positive").groupBy("match.lang").agg(F.median("match.entropy"))
+    held_out = sample.where("held_out")
+    matches = held_out.select(identifier.best_match(letters).alias("match"))
+    usual = matches.groupBy("match.lang").agg(F.median("match.entropy"))
     usual_entropy = {lang: bits for lang, bits in usual.collect() if lang is not None}
     identifier = replace(identifier, usual_entropy=usual_entropy)
-    scored = matches.withColumn("score", identifier.strangeness(F.col("match")))
-    return replace(identifier, calibration=fit_sigmoid(scored))
+    return replace(identifier, calibration=_calibration(identifier, held_out))
 
 
 def identify_languages(
@@ -111,7 +124,7 @@ def identify_languages(
     name = spare_name(docs, "match")
     match, fit = F.col(name), F.lit(1.0)
     if identifier.calibration:
-        fit = F.coalesce(identifier.calibration.probability(identifier.strangeness(match)), fit)
+        fit = F.coalesce(identifier.calibration.probability(match["strangeness"]), fit)
     has_no_letter = (match["lang"] if identifier.models else letters_only("text")).isNull()
     verdict = {
         "lang_pred": F.coalesce(match["lang"], F.lit(UNDETERMINED)),
@@ -123,6 +136,21 @@ def identify_languages(
     return matched.withColumns(verdict).drop(name)
 
 
+def _calibration(identifier: LanguageIdentifier, held_out: DataFrame) -> Sigmoid | None:
+    """Tell the best matches of the ``held_out`` texts from their second best.
+
+    Anything stranger than a related language counts as one, and so does a missing second best.
+    Otherwise distant languages or a few mislabelled texts would loosen the rejection for all.
+    """
+
+    def examples(skip: int) -> DataFrame:
+        strangeness = identifier.best_match(F.col("letters"), skip)["strangeness"]
+        score = F.least(strangeness, F.lit(_RELATED_STRANGENESS))
+        return held_out.select(score.alias("score"), F.lit(skip == 0).alias("positive"))
+
+    return fit_sigmoid(examples(0).union(examples(1)))
+
+
 def _training_sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
     labelled = docs.select("lang", "text").dropna()
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(_MOST_LANGUAGES + 1)

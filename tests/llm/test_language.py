@@ -7,6 +7,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coursemart.llm import kneser_ney
 from coursemart.llm.calibration import fit_sigmoid
@@ -73,6 +74,7 @@ def test_known_languages_are_named_and_others_rejected(spark):
 
     known = {prose(seed, 20, lang): lang for lang in SYLLABLES for seed in range(500, 520)}
     known |= {prose(1, 250_000, "bb"): "bb", f"12: {prose(600).upper()}!": "aa"}
+    known[f"{prose(601, 120)} {prose(602, 80, 'cc')}"] = "aa"
     gibberish = "".join(random.Random(1).choices(ascii_lowercase + " ", k=300))
     unknown, letterless = [gibberish, "αβγ δεζ ηθι"], [None, "", " \n", "12 + 3", "\u0301"]
     docs = documents(spark, [(None, text, "cc") for text in [*known, *unknown * 2, *letterless]])
@@ -90,6 +92,20 @@ def test_known_languages_are_named_and_others_rejected(spark):
             assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
+@pytest.mark.parametrize("learned", ["de es fr", "de en fr", "en"])
+def test_an_unlearned_language_in_the_same_alphabet_is_rejected(spark, data_root, learned):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    is_learned, is_probe = docs.lang.isin(learned.split()), docs.doc_id % 3 == 0
+    identifier = fit_language_identifier(docs.where(is_learned & ~is_probe))
+
+    words = F.explode(F.lit([1, 3, 10, 100_000]))
+    probes = docs.where(is_probe).withColumns({"known": is_learned, "words": words})
+    probes = probes.withColumn("text", F.expr("substring_index(text, ' ', words)"))
+    judged = identify_languages(probes, identifier).toPandas().query("lang_pred != 'und'")
+    assert judged[~judged.known & (judged.text.str.len() > 100)].rejected.mean() > 0.98
+    assert judged.query("known").groupby("words").rejected.mean().max() < 0.01
+
+
 def test_a_tie_goes_to_the_first_name_and_few_documents_reject_nothing(spark):
     docs = documents(spark, [(1, "same text", "y"), (2, "same text", "x"), (3, "qqq")])
     rows = identify_languages(docs, fit_language_identifier(docs))
