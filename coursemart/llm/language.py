@@ -7,6 +7,7 @@ without the model that wins them, as they would be if their language had not bee
 """
 
 from dataclasses import dataclass, replace
+from statistics import median
 
 import numpy as np
 import pandas as pd
@@ -92,19 +93,27 @@ def fit_language_identifier(
     Each language contributes a hashed sample of about ``docs_per_language`` different texts at
     most. A fifth of these calibrate the rejection, unless the language has fewer than ten. The
     models hold ``max_grams`` n-grams at most. Over 1,000 languages are an error.
+
+    A language with no held-out text of its own takes the median usual entropy of the others, or
+    that of its training texts if this is higher.
     """
     sample = measured(_training_sample(in_small_batches(docs), docs_per_language))
-    letters = F.col("letters")
-    padded = _padded(letters, order).alias("text")
+    padded = _padded(F.col("letters"), order).alias("text")
     training = sample.where(~F.col("held_out")).select("lang", padded)
     identifier = LanguageIdentifier(order, fit_character_models(training, order, max_grams), {})
 
     held_out = sample.where("held_out")
-    matches = held_out.select(identifier.best_match(letters).alias("match"))
-    usual = matches.groupBy("match.lang").agg(F.median("match.entropy"))
-    usual_entropy = {lang: bits for lang, bits in usual.collect() if lang is not None}
-    identifier = replace(identifier, usual_entropy=usual_entropy)
-    return replace(identifier, calibration=_calibration(identifier, held_out))
+    usual = _median_entropies(identifier, held_out)
+    if not usual:
+        return identifier
+    common = LanguageIdentifier(order, {lang: identifier.models[lang] for lang in usual}, usual)
+    is_common = F.col("lang").isin(*usual)
+    calibration = _calibration(common, held_out.where(is_common))
+    if rare := identifier.models.keys() - usual.keys():
+        trained = _median_entropies(identifier, sample.where(~is_common))
+        typical = median(usual.values())
+        usual = usual | {lang: max(typical, trained.get(lang, 0.0)) for lang in rare}
+    return replace(identifier, usual_entropy=usual, calibration=calibration)
 
 
 def identify_languages(
@@ -136,6 +145,14 @@ def identify_languages(
     return matched.withColumns(verdict).drop(name)
 
 
+def _median_entropies(identifier: LanguageIdentifier, sample: DataFrame) -> dict[str, float]:
+    """By language, over the texts that carry its label and that its model wins."""
+    matches = sample.select("lang", identifier.best_match(F.col("letters")).alias("match"))
+    own = F.when(F.col("match.lang") == F.col("lang"), F.col("match.entropy"))
+    medians = matches.groupBy("lang").agg(F.median(own)).collect()
+    return {lang: bits for lang, bits in sorted(medians) if bits is not None}
+
+
 def _calibration(identifier: LanguageIdentifier, held_out: DataFrame) -> Sigmoid | None:
     """Tell the best matches of the ``held_out`` texts from their second best.
 

@@ -106,6 +106,21 @@ def test_an_unlearned_language_in_the_same_alphabet_is_rejected(spark, data_root
     assert judged.query("known").groupby("words").rejected.mean().max() < 0.01
 
 
+def test_a_rare_label_does_not_let_unknown_scripts_pass(spark):
+    # The mistyped label and all texts are made up for the test.
+    common = [(seed, prose(seed, 60, lang), lang) for lang in ("aa", "bb") for seed in range(100)]
+    rare = [(200, prose(200, 20), "aaa"), (201, "山川草木風雨花鳥月雪空海", "dd")]
+    identifier = fit_language_identifier(documents(spark, common + rare))
+
+    foreign = [(300, "αβγ δεζ ηθι " * 10), (301, prose(301, 40, "cc"))]
+    for row in identify_languages(documents(spark, common + rare + foreign), identifier).collect():
+        if row.lang:
+            assert not row.rejected
+        else:
+            assert row.lang_pred in ("aaa", "dd")
+            assert row.rejected and row.score < 0.05
+
+
 def test_a_tie_goes_to_the_first_name_and_few_documents_reject_nothing(spark):
     docs = documents(spark, [(1, "same text", "y"), (2, "same text", "x"), (3, "qqq")])
     rows = identify_languages(docs, fit_language_identifier(docs))
