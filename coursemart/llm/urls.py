@@ -4,8 +4,8 @@ One variable-order Markov model of characters is fitted to accepted URLs and one
 both with Witten-Bell interpolation. A URL's score is the difference of its two log-likelihoods per
 character, and Platt scaling on held-out URLs turns that into a probability of rejection.
 
-The fitted models are one constant hash table inside a column expression, so filtering needs no
-join and no shuffle, and a host with most of the pages costs nothing extra.
+The fitted models are tables that grow with the data. Each distinct window of characters is scored
+once by a join with them, and each distinct URL sums the scores of its windows.
 """
 
 from collections.abc import Sequence
@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.llm.calibration import Sigmoid, fit_sigmoid
-from coursemart.llm.frames import constant, or_empty, uniform, using
+from coursemart.llm.frames import or_empty, spare_name, uniform
+from coursemart.operators.joins import broadcast_if_few, join_lookup
+from coursemart.session import measured
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _HELD_OUT_SHARE = 0.2
-_BUCKETS = 4096
-# Pairs of numbers are arrays: the first is for accepted URLs and the second for rejected ones.
-_TABLE_TYPE = "array<map<string,struct<backoff:array<double>,next:map<string,array<double>>>>>"
 
 
 class Rule(NamedTuple):
@@ -41,37 +40,49 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, as buckets of contexts, and their calibration if there is one."""
+    """The two character models, and their calibration if there is one.
+
+    ``grams`` has the ``shares`` of each ``context`` and ``character``, and ``contexts`` has each
+    one's ``backoff``. Both are pairs: for accepted URLs, then for rejected ones.
+    """
 
     order: int
-    buckets: list[dict]
+    grams: DataFrame
+    contexts: DataFrame
     calibration: Sigmoid | None = None
 
-    def score(self, url: Column) -> Column:
-        """By how many nats per character the URL is likelier among rejected than accepted ones."""
-        windows = _windows(url, self.order)
-
-        def total(table: Column) -> Column:
-            ratios = F.transform(windows, lambda window: self._log_ratio(table, window))
-            return F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
-
-        return using(constant(self.buckets, _TABLE_TYPE), total) / (F.length(url) + 1)
-
-    def _log_ratio(self, table: Column, window: Column) -> Column:
-        """For the window's last character, interpolating from the shortest context up."""
-
-        def entry(length: Column) -> Column:
-            context = _context(window, length)
-            return F.try_element_at(F.get(table, _bucket(context)), context)
-
-        def interpolate(shorter: Column, found: Column) -> Column:
-            own = F.try_element_at(found["next"], F.substring(window, -1, 1))
-            mixed = (F.zeroifnull(own[i]) + found["backoff"][i] * shorter[i] for i in (0, 1))
-            return F.when(found.isNull(), shorter).otherwise(F.array(*mixed))
-
-        entries = F.transform(_context_lengths(self.order), entry)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``: the nats per character by which ``url`` is likelier if rejected."""
+        url, key, total = F.col("url"), spare_name(rows, "url_key"), spare_name(rows, "total")
+        # A digest stands for the URL, which would else be repeated for each of its characters.
+        digest = F.substring(F.unhex(F.sha2(url, 256)), 1, 16)
+        urls = measured(rows.select(url).dropna().distinct()).withColumn(key, digest)
+        windows = urls.select(key, F.explode(_windows(url, self.order)).alias("window"))
+        ratios = measured(self._log_ratios(windows.select("window").distinct()))
+        # Decimals add up to the same in any order.
+        summed = F.sum(F.col("ratio").cast("decimal(18,14)")).cast("double").alias(total)
+        totals = _look_up(windows, ratios, "window").groupBy(key).agg(summed)
+        joined = join_lookup(rows.withColumn(key, digest), totals, [key])
+        return joined.withColumn("score", F.col(total) / (F.length(url) + 1)).drop(key, total)
+
+    def _log_ratios(self, windows: DataFrame) -> DataFrame:
+        """The ``ratio`` for each window's last character, from the shortest context up."""
+        window = F.col("window")
+        steps = windows.withColumn("length", F.explode(_context_lengths(self.order))).withColumns(
+            {"context": _context(window, F.col("length")), "character": F.substring(window, -1, 1)}
+        )
+        steps = _look_up(steps, self.contexts, "context")
+        steps = _look_up(steps, self.grams, "context", "character")
+
+        def interpolate(shorter: Column, step: Column) -> Column:
+            own, backoff = step["shares"], step["backoff"]
+            mixed = (F.zeroifnull(own[i]) + backoff[i] * shorter[i] for i in (0, 1))
+            return F.when(backoff.isNull(), shorter).otherwise(F.array(*mixed))
+
+        ordered = F.sort_array(F.collect_list(F.struct("length", "backoff", "shares")))
         unseen = F.lit([_UNSEEN_CHARACTER] * 2)
-        return F.aggregate(entries, unseen, interpolate, lambda both: F.ln(both[1] / both[0]))
+        ratio = F.aggregate(ordered, unseen, interpolate, lambda both: F.ln(both[1] / both[0]))
+        return steps.groupBy(window).agg(ratio.alias("ratio"))
 
 
 def filter_urls(
@@ -94,7 +105,7 @@ def filter_urls(
         probability = model.calibration.probability(F.col("score"))
     by_model = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return (
-        ruled.withColumn("score", model.score(F.col("url")))
+        model.score(ruled)
         .withColumn("block_probability", probability)
         .withColumn("verdict", F.coalesce("verdict", by_model))
     )
@@ -119,33 +130,33 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit_url_model(
-    examples: DataFrame, order: int = 4, min_count: int = 2, max_grams: int = 50_000
+    examples: DataFrame, order: int = 4, min_count: int = 2, max_grams: int | None = None
 ) -> UrlModel:
     """Fit to all rows with a ``url`` and a ``rejected`` flag, a fifth of them for calibration.
 
-    Contexts have up to ``order`` characters. The model keeps the ``max_grams`` most frequent pairs
-    of context and next character that occur ``min_count`` times, which bounds its size. The
-    probability of all other pairs passes to shorter contexts, so the order varies with the data.
+    Contexts have up to ``order`` characters. The model keeps every pair of context and next
+    character that occurs ``min_count`` times, unless ``max_grams`` asks for only the most frequent.
+    The probability of other pairs passes to shorter contexts, so the order varies with the data.
     """
     labelled = examples.select("url", "rejected").dropna()
     held_out = uniform("url", "url") < _HELD_OUT_SHARE
     grams = _smoothed_grams(labelled.where(~held_out), order).where(F.col("seen") >= min_count)
-    frequent = grams.orderBy(F.desc("seen"), F.length("context"), "context", "character")
-    kept = frequent.limit(max_grams).withColumn("bucket", _bucket(F.col("context")))
-
-    buckets = [{} for _ in range(_BUCKETS)]
-    for gram in kept.collect():
-        entry = buckets[gram.bucket].setdefault(gram.context, {"backoff": [1.0, 1.0], "next": {}})
-        entry["next"][gram.character] = gram.shares
-        entry["backoff"] = [left - share for left, share in zip(entry["backoff"], gram.shares)]
-    model = UrlModel(order, buckets)
-
-    scored = labelled.where(held_out).select(
-        model.score(F.col("url")).alias("score"), F.col("rejected").alias("positive")
-    )
+    if max_grams is not None:
+        frequent = grams.orderBy(F.desc("seen"), F.length("context"), "context", "character")
+        grams = frequent.limit(max_grams)
+    grams = measured(grams.select("context", "character", "shares"))
+    taken = (F.sum(F.col("shares")[i].cast("decimal(19,18)")) for i in (0, 1))
+    backoff = F.array(*((1 - share).cast("double") for share in taken)).alias("backoff")
+    model = UrlModel(order, grams, measured(grams.groupBy("context").agg(backoff)))
+
+    scored = model.score(labelled.where(held_out)).withColumnRenamed("rejected", "positive")
     return replace(model, calibration=fit_sigmoid(scored))
 
 
+def _look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    return join_lookup(rows, broadcast_if_few(table, table.count()), keys)
+
+
 def _smoothed_grams(labelled: DataFrame, order: int) -> DataFrame:
     """How often each character was ``seen`` after each context, and its Witten-Bell ``shares``."""
     window, classes = F.col("window"), ("accepted", "rejected")
