@@ -62,24 +62,25 @@ class _Chunk(NamedTuple):
     distinct: np.ndarray
 
 
-def fit_character_models(texts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+def fit_character_models(
+    texts: DataFrame, order: int, max_grams: int | None = None
+) -> dict[str, CharacterModel]:
     """A model of n-grams up to ``order`` for each ``lang``, from all its non-null ``text``.
 
-    The models keep the ``max_grams`` most frequent n-grams between them, which bounds their size.
-    The probability of the others passes to shorter contexts.
+    The models keep every n-gram. Given ``max_grams``, they keep that many of the most frequent
+    between them, and the probability of the others passes to shorter contexts.
     """
     grams = measured(_adjusted_counts(texts, order).withColumn("length", F.length("gram")))
     count = F.col("count")
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
     discounts = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
     same_context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
-    kept = (
-        grams.join(broadcast_if_few(discounts, discounts.count()), ["lang", "length"])
-        .withColumn("share", (count - F.col("discount")) / F.sum(count).over(same_context))
-        .orderBy(F.desc("seen"), "length", "lang", "gram")
-        .select("lang", "length", F.encode("gram", "UTF-8").alias("gram"), "share")
-        .limit(max_grams)
-    )
+    share = (count - F.col("discount")) / F.sum(count).over(same_context)
+    discounted = grams.join(broadcast_if_few(discounts, discounts.count()), ["lang", "length"])
+    kept = discounted.withColumn("share", share)
+    if max_grams is not None:
+        kept = kept.orderBy(F.desc("seen"), "length", "lang", "gram").limit(max_grams)
+    kept = kept.select("lang", "length", F.encode("gram", "UTF-8").alias("gram"), "share")
     return {lang: _as_arrays(own) for lang, own in kept.toArrow().to_pandas().groupby("lang")}
 
 
@@ -166,7 +167,7 @@ def _as_arrays(grams: pd.DataFrame) -> CharacterModel:
     context_keys, context_of = np.unique(contexts, return_inverse=True)
     return CharacterModel(
         HashArray(keys[by_key], shares[by_key]),
-        HashArray(context_keys, 1 - np.bincount(context_of, shares)),
+        HashArray(context_keys, 1 - np.bincount(context_of[by_key], shares[by_key])),
     )
 
 

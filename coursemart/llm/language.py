@@ -86,13 +86,14 @@ def letters_only(text: Column | str) -> Column:
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 5, docs_per_language: int = 5_000, max_grams: int = 500_000
+    docs: DataFrame, order: int = 5, docs_per_language: int = 5_000, max_grams: int | None = None
 ) -> LanguageIdentifier:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     Each language contributes a hashed sample of about ``docs_per_language`` different texts at
     most. A fifth of these calibrate the rejection, unless the language has fewer than ten. The
-    models hold ``max_grams`` n-grams at most. Over 1,000 languages are an error.
+    models hold every n-gram of the rest, unless ``max_grams`` asks to prune them. Over 1,000
+    languages are an error.
 
     A language with no held-out text of its own takes the median usual entropy of the others, or
     that of its training texts if this is higher.

@@ -57,6 +57,16 @@ def test_a_pruned_model_is_still_a_distribution(spark):
         assert np.exp2(-surprisals([model], windows)).sum() == pytest.approx(1)
 
 
+def test_a_large_language_takes_no_grams_from_a_small_one(spark):
+    # Random letters, made up for the test, give a language of very many n-grams.
+    large = "".join(random.Random(2).choices(ascii_lowercase, k=320_000)) * 2
+    small = (1, prose(1), "small")
+    alone = fit_language_identifier(documents(spark, [small])).models
+    beside = fit_language_identifier(documents(spark, [small, (2, large, "large")])).models
+    np.testing.assert_equal(beside["small"], alone["small"])
+    assert len(beside["large"].shares.keys) > 500_000
+
+
 def test_calibration_recovers_a_known_curve(spark):
     dice = random.Random(5)
     scores = [dice.uniform(-2, 2) for _ in range(20_000)]
