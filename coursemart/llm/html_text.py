@@ -6,7 +6,7 @@ of a table are padded to line up in columns.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -42,8 +42,12 @@ _COLUMN_GAP = 2
 _ALIGNED_WIDTH = 240
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+_LINE_START = re.compile(r"\n(?=.)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A step of the layout yields the steps inside it, and resumes once each of them is done.
+_Step = Iterator["_Step"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the `visible_text` of each whole ``html`` as ``text``, with no shuffle.
@@ -71,7 +75,14 @@ def visible_text(html: str) -> str:
     """
     page = Page(html)
     _, cascade = Cascade.of(page.style_sheets).enter(page.root)
-    return _text_of(page.root.children, _Context(cascade))
+    flow = _Flow()
+    steps = [_add(flow, page.root.children, _Context(cascade))]
+    while steps:
+        if inner := next(steps[-1], None):
+            steps.append(inner)
+        else:
+            steps.pop()
+    return flow.text()
 
 
 @dataclass
@@ -100,11 +111,18 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
+class _Hanging(NamedTuple):
+    """Text whose further lines are indented by ``indent`` more than those around it."""
+
+    indent: int
+    parts: list
+
+
 class _Flow:
     """Text in the making. Spaces and line breaks are owed until more text follows."""
 
     def __init__(self):
-        self.parts: list[str] = []
+        self.parts: list[str | _Hanging] = []
         self.owed_breaks = 0
         self._owes_space = False
 
@@ -126,22 +144,41 @@ class _Flow:
             self.owed_breaks, self._owes_space = 0, False
         self.owed_breaks += len(text) - len(body)
 
-
-def _text_of(nodes: Iterable[Element | str], context: _Context) -> str:
+    def add_hanging(self, marker: str, inner: "_Flow") -> None:
+        if inner.parts:
+            self.add_verbatim(marker)
+            self.parts.append(_Hanging(len(marker), inner.parts))
+
+    def text(self) -> str:
+        """All parts joined. A line is indented once, however many items it lies in."""
+        texts, waiting = [""], [(0, part) for part in reversed(self.parts)]
+        while waiting:
+            indent, part = waiting.pop()
+            if isinstance(part, _Hanging):
+                waiting += [(indent + part.indent, inner) for inner in reversed(part.parts)]
+            elif part:
+                if texts[-1].endswith("\n") and not part.startswith("\n"):
+                    texts.append(" " * indent)
+                texts.append(("\n" + " " * indent).join(_LINE_START.split(part)))
+        return "".join(texts)
+
+
+def _flow_of(nodes: Iterable[Element | str], context: _Context) -> Generator[_Step, None, _Flow]:
     flow = _Flow()
-    _add(flow, nodes, context)
-    return "".join(flow.parts)
+    yield _add(flow, nodes, context)
+    return flow
 
 
-def _add(flow: _Flow, nodes: Iterable[Element | str], context: _Context) -> None:
+def _add(flow: _Flow, nodes: Iterable[Element | str], context: _Context) -> _Step:
     for node in nodes:
         if isinstance(node, str):
             if context.visible:
                 (flow.add_verbatim if context.preformatted else flow.add_words)(node)
         else:
-            _add(flow, node.strays, context)
+            if node.strays:
+                yield _add(flow, node.strays, context)
             if inner := _enter(node, context):
-                _add_element(flow, node, inner)
+                yield from _add_element(flow, node, inner)
 
 
 def _enter(element: Element, context: _Context) -> _Context | None:
@@ -160,7 +197,7 @@ def _enter(element: Element, context: _Context) -> _Context | None:
     return _Context(cascade, display, visible, preformatted, context.in_item, context.numbering)
 
 
-def _add_element(flow: _Flow, element: Element, context: _Context) -> None:
+def _add_element(flow: _Flow, element: Element, context: _Context) -> _Step:
     tag, children = element.tag, element.children
     if tag in LISTS:
         context = context._replace(numbering=_numbering(element, context) if tag == "ol" else None)
@@ -174,19 +211,19 @@ def _add_element(flow: _Flow, element: Element, context: _Context) -> None:
     if tag == "br":
         flow.owed_breaks += 1
     elif tag == "table":
-        _add(flow, (part for part in element.elements() if part.tag == "caption"), context)
-        flow.add_verbatim(_aligned(_rows(element, context)))
+        yield _add(flow, (part for part in element.elements() if part.tag == "caption"), context)
+        flow.add_verbatim(_aligned((yield from _rows(element, context))))
     elif context.display in _BOX_DISPLAYS:
         flow.add_words(" ")
-        _add(flow, children, context)
+        yield _add(flow, children, context)
         flow.add_words(" ")
     elif breaks and tag == "li":
         marker = _marker(element, context.numbering)
-        flow.add_verbatim(_hang(marker, _text_of(children, context._replace(in_item=True))))
+        flow.add_hanging(marker, (yield from _flow_of(children, context._replace(in_item=True))))
     elif breaks and tag in _INDENTED:
-        flow.add_verbatim(_hang("  ", _text_of(children, context)))
+        flow.add_hanging("  ", (yield from _flow_of(children, context)))
     else:
-        _add(flow, children, context)
+        yield _add(flow, children, context)
     flow.separate(breaks)
 
 
@@ -199,7 +236,7 @@ def _breaks_around(tag: str, context: _Context) -> int:
     return int(tag in _ON_OWN_LINE or context.display in _BLOCK_DISPLAYS)
 
 
-def _rows(table: Element, context: _Context) -> list[list[_Cell]]:
+def _rows(table: Element, context: _Context) -> Generator[_Step, None, list[list[_Cell]]]:
     """The cells of each row, in the columns that spans from the rows above leave free."""
     rows = []
     groups = _shown(table, _ROW_GROUP_ORDER, context)
@@ -213,7 +250,8 @@ def _rows(table: Element, context: _Context) -> list[list[_Cell]]:
                 span = max(1, _number(cell, "colspan", 1))
                 for covered in range(column, min(column + span, _ALIGNED_WIDTH)):
                     taken_until[covered] = len(rows) + _number(cell, "rowspan", 1)
-                cells.append(_Cell(column, span, _text_of(cell.children, in_cell).split("\n")))
+                content = yield from _flow_of(cell.children, in_cell)
+                cells.append(_Cell(column, span, content.text().split("\n")))
                 column += span
             rows.append(cells)
     return rows
@@ -226,8 +264,11 @@ def _shown(parent: Element, tags: Iterable[str], context: _Context) -> list[tupl
 
 def _aligned(rows: list[list[_Cell]]) -> str:
     """The rows as lines on which the cells of a column start at the same place."""
+    cells = [cell for row in rows for cell in row]
+    if not any(cell.column for cell in cells):
+        return "\n".join("\n".join(cell.lines) for cell in cells if any(cell.lines))
     ending_at = {}
-    for cell in (cell for row in rows for cell in row):
+    for cell in cells:
         ending_at.setdefault(cell.column, [])
         ending_at.setdefault(cell.column + cell.span, []).append(cell)
     starts, place = {}, 0
@@ -286,10 +327,6 @@ def _numeral(number: int, kind: str) -> str:
     return str(number)
 
 
-def _hang(marker: str, text: str) -> str:
-    return text and marker + re.sub(r"\n(?=.)", "\n" + " " * len(marker), text)
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default

@@ -1,7 +1,8 @@
 """Build an element tree from real-world HTML, supplying the tags that authors may leave out.
 
 The rules are the main ones of the HTML standard's tree construction. No input is an error, and the
-time taken is linear in its length.
+time taken is linear in its length, except that a formatting tag that ends around open blocks costs
+a step for each of them.
 """
 
 import re
@@ -43,7 +44,6 @@ _ENDS = {
 }
 # The elements that must lie between a table and each of its parts.
 _TABLE_PATHS = {"tr": ("tbody",), "td": ("tbody", "tr"), "th": ("tbody", "tr")}
-_DEEPEST = 128
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -74,13 +74,14 @@ class Page:
     """The tree of a page under ``root``, and the text of its ``style_sheets``.
 
     Content in a table but outside its cells goes to the table's ``strays``, which browsers show
-    before it. Elements nested over 128 deep become siblings, as in browsers, and keep their text.
+    before it. Elements may be nested to any depth.
     """
 
     def __init__(self, html: str):
         self.root = Element("html")
         self.style_sheets: list[str] = []
         self._open = [self.root]
+        self._depths: dict[str, list[int]] = {}
         html = re.sub(r"\r\n?", "\n", html.removeprefix("\ufeff").replace("\0", ""))
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -129,12 +130,10 @@ class Page:
         if tag in _TABLE_PARTS and not self._make_way_in_table(tag):
             return
 
-        if tag not in _TABLE_PARTS:
-            del self._open[_DEEPEST:]
         self._attach(element)
-        self._open.append(element)
+        self._push(element)
         if tag in _VOID or (source.endswith("/") and self._find(_FOREIGN, _SCOPE)):
-            self._open.pop()
+            self._pop()
 
     def _end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self._find({"p"}, _SCOPE)):
@@ -152,7 +151,7 @@ class Page:
         if not depth:
             return
         ended = self._open[depth:]
-        del self._open[depth:]
+        self._close_from(depth)
         for parent, element in pairwise(ended):
             if element.tag in BLOCKS:
                 parent.children.pop()
@@ -160,7 +159,7 @@ class Page:
                 moved = Element(element.tag, element.attributes)
                 copy.children, moved.children = element.children, [copy]
                 self._attach(moved)
-                self._open.append(moved)
+                self._push(moved)
 
     def _make_way_in_table(self, tag: str) -> bool:
         """End and imply elements until ``tag`` may follow; False if no table is open."""
@@ -171,9 +170,10 @@ class Page:
             depth += 1
             fitting = ROW_GROUPS if needed == "tbody" else {needed}
             if depth == len(self._open) or self._open[depth].tag not in fitting:
-                self._open[depth:] = [Element(needed)]
+                self._close_from(depth)
+                self._push(Element(needed))
                 self._open[depth - 1].children.append(self._open[depth])
-        del self._open[depth + 1 :]
+        self._close_from(depth + 1)
         return True
 
     def _attach(self, node: Element | str) -> None:
@@ -185,20 +185,33 @@ class Page:
 
     def _leave_head(self) -> None:
         if self._open[-1].tag == "head":
-            self._open.pop()
+            self._pop()
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
         if depth := self._find(tags, scope):
-            del self._open[depth:]
+            self._close_from(depth)
 
     def _find(self, tags: set[str], scope: set[str]) -> int:
         """The depth of the innermost open element among ``tags``, or 0 if none is in scope."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in scope:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in self._depths.keys() & tags], default=0)
+
+    def _push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._open))
+        self._open.append(element)
+
+    def _pop(self) -> None:
+        tag = self._open.pop().tag
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._pop()
 
 
 def _decoded(text: str) -> str:

@@ -107,6 +107,12 @@ def test_hostile_pages_keep_their_text_in_linear_time(unit):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<span>", "<div>"])
+def test_layout_is_the_same_at_any_depth(unclosed):
+    html = "<div hidden><p>x</p></div><ol><li>a<li>b</ol><table><td><b>c</b><td>d</table>"
+    assert visible_text(unclosed * 5_000 + html) == "1. a\n2. b\n\nc  d"
+
+
 def test_endless_character_references_are_read():
     html = f"<p title='&#{'1' * 5_000};'>&#{'9' * 5_000};&#{'0' * 5_000}65;&#{'0' * 5_000};"
     assert visible_text(html) == "\ufffdA\ufffd"
