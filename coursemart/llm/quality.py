@@ -7,11 +7,10 @@ Importance Resampling" (2023), but a fixed threshold takes the place of their re
 """
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.llm.frames import in_small_batches, utf8, with_fields
+from coursemart.llm.spans import crc32_of_spans, in_chunks
 from coursemart.operators.joins import broadcast_if_few
 
 # Trusted text must make the typical n-gram at least three quarters as likely as the corpus does.
 DEFAULT_MIN_SCORE = math.log(0.75)
 
-_TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+")
+_SPACE, _LETTER, _SIGN = range(3)
+_KIND_OF_BYTE = bytes(
+    _SPACE if byte.isspace() else _LETTER if byte.isalnum() or not byte.isascii() else _SIGN
+    for byte in map(int.to_bytes, range(256))
+)
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
 _PAIR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -59,10 +63,25 @@ def hashed_ngrams(text: bytes, buckets: int) -> np.ndarray:
     A token is a run of letters and digits, or of punctuation. All pairs of two equal tokens share
     bucket 0, so that stuttering is one frequent feature instead of many rare ones.
     """
-    tokens = np.fromiter(map(crc32, _TOKEN.findall(text)), np.uint64)
+    return hashed_ngrams_of_each([text], buckets)[0]
+
+
+def hashed_ngrams_of_each(texts: Sequence[bytes], buckets: int) -> list[np.ndarray]:
+    """The `hashed_ngrams` of several texts, found together."""
+    data = b" ".join([b"", *texts, b""])
+    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    runs = np.flatnonzero(kinds[edges] != _SPACE)
+    starts = edges[runs]
+    tokens = crc32_of_spans(data, starts, edges[runs + 1])
     first, second = tokens[:-1], tokens[1:]
     pairs = ((first << 32 | second) * _PAIR_MULTIPLIER >> 32) * (first != second)
-    return (np.concatenate([tokens, pairs]) % buckets).astype(np.intp)
+    tokens, pairs = ((hashes % buckets).astype(np.intp) for hashes in (tokens, pairs))
+    bounds = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)])).tolist()
+    return [
+        np.concatenate([tokens[start:end], pairs[start : max(start, end - 1)]])
+        for start, end in pairwise(bounds)
+    ]
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = 100_000) -> DataFrame:
@@ -106,10 +125,10 @@ def judge_quality(
     @F.arrow_udf(", ".join(f"{name} long" for name in TextStatistics._fields) + ", score double")
     def measure(texts: pa.Array) -> pa.Array:
         rows = []
-        for scalar in texts:
-            text = scalar.as_py()
-            ratios = log_ratios[hashed_ngrams(text, len(log_ratios))]
-            rows.append((*text_statistics(text), ratios.sum() / max(1, len(ratios))))
+        for chunk in in_chunks(texts):
+            for text, ngrams in zip(chunk, hashed_ngrams_of_each(chunk, len(log_ratios))):
+                ratios = log_ratios[ngrams]
+                rows.append((*text_statistics(text), ratios.sum() / max(1, len(ratios))))
         return pa.StructArray.from_arrays(list(map(pa.array, zip(*rows))), fields)
 
     words = F.col("n_words")
@@ -123,8 +142,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, hashed_ngrams(text.as_py(), buckets), 1)
+            for chunk in in_chunks(batch.column(0)):
+                np.add.at(counts, np.concatenate(hashed_ngrams_of_each(chunk, buckets)), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
@@ -140,9 +159,9 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
     def windows() -> Iterator[tuple]:
         return zip(*(words[skip:] for skip in range(_REPEAT_WINDOW)))
 
-    counts = Counter(windows())
-    if len(counts) > len(words) - _REPEAT_WINDOW:
+    if len(set(windows())) > len(words) - _REPEAT_WINDOW:
         return 0
+    counts = Counter(windows())
     covered = reach = 0
     for start, window in enumerate(windows()):
         if counts[window] > 1:

@@ -9,16 +9,16 @@ split again by the same principle. See Manku et al., "Detecting Near-Duplicates
 """
 
 import random
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from coursemart.llm.frames import in_small_batches, or_empty, spare_name, utf8
 from coursemart.llm.linking import Buckets, compare_in_tiles, name_components, spanning_forest
+from coursemart.llm.spans import in_chunks, xxh64_of_spans
 from coursemart.operators.joins import SaltedJoin, broadcast_if_few
 from coursemart.session import measured
 
@@ -36,16 +36,10 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     one shingle, and a text with none, null included, has fingerprint 0.
     """
 
-    def of_text(data: bytes) -> int:
-        words = data.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2).view("<i8").item()
-
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(data.as_py()) for data in texts], pa.int64())
+        found = (_fingerprints(chunk, shingle_words) for chunk in in_chunks(texts))
+        return pa.array(np.concatenate([np.empty(0, np.int64), *found]))
 
     return simhash(utf8(text))
 
@@ -146,6 +140,31 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return [_signed(sum(chosen)) for chosen in combinations(blocks, agreeing)]
 
 
+def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    words = [text.lower().split() for text in texts]
+    data = b" ".join([b"", *(b" ".join(own) for own in words if own), b""])
+    spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    sizes = np.array(list(map(len, words)))
+    widths = np.minimum(sizes, shingle_words)
+    counts = sizes - widths + (sizes > 0)
+    skipped = (sizes - counts).cumsum() - (sizes - counts)
+    first = np.arange(counts.sum()) + skipped.repeat(counts)
+    hashes = xxh64_of_spans(data, spaces[first] + 1, spaces[first + widths.repeat(counts)], _SEED)
+    return _majority_bits(hashes, counts)
+
+
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For consecutive runs of ``counts`` hashes, the bits that are set in over half of a run."""
+    majority, used = np.zeros(len(counts), np.uint64), np.flatnonzero(counts)
+    starts, half = (counts.cumsum() - counts)[used], counts[used, None] // 2
+    for bit in range(_BITS // 2):
+        # Each half of a 64-bit sum counts the votes for one bit.
+        votes = np.add.reduceat(hashes >> bit & (1 << 32 | 1), starts).view(np.uint32)
+        wins = (votes.reshape(-1, 2) > half).astype(np.uint32)
+        majority[used] |= wins.ravel().view(np.uint64) << bit
+    return majority.view(np.int64)
+
+
 def _each_key(masks: list[int], *within: str) -> Column:
     """One row per mask, with a hash of the bits of ``node`` under it and of columns ``within``."""
     keys = (F.xxhash64(*within, F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)

@@ -120,6 +120,12 @@ class WordEncoder:
         return "".join(part for part, _ in parts)
 
 
+def encode_copies_once(encoder: TextEncoder | WordEncoder, texts: pa.BinaryArray) -> pa.BinaryArray:
+    """The ids of each text. Equal texts, such as the repeats of a mix, share one encoding."""
+    distinct = texts.dictionary_encode()
+    return encoder.encode(distinct.dictionary).take(distinct.indices)
+
+
 def tokenize_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int, by_word: bool = False
 ) -> DataFrame:
@@ -145,7 +151,7 @@ def tokenize_pieces(
             kept["encoder"] = (WordEncoder if by_word else TextEncoder)(kept["definition"])
         for batch in batches:
             pieces, repeats = [], Counter()
-            encoded = kept["encoder"].encode(batch["text"].cast(pa.binary()))
+            encoded = encode_copies_once(kept["encoder"], batch["text"].cast(pa.binary()))
             for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids = text_ids.as_py() + end
                 total = len(ids) // ID_BYTES
