@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import parse_iso_date
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.functions.text import names_where
-from coursemart.operators.joins import SaltedJoin, join_lookup
+from coursemart.operators.joins import SaltedJoin, fits_broadcast, join_lookup
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
 
 
@@ -32,9 +32,15 @@ def add_engagement(
 def add_location(
     sales: DataFrame, postal_lookup: DataFrame, by_code: SaltedJoin | None = None
 ) -> DataFrame:
-    """Add the city, state and district of the billing code, or nulls."""
+    """Add the city, state and district of the billing code, or nulls.
+
+    The sales are shuffled only if the lookup is too large to broadcast.
+    """
+    locations = postal_lookup.select(F.col("cep").alias("cep_cobranca"), *LOCATION)
+    if fits_broadcast(locations):
+        return join_lookup(sales, F.broadcast(locations), ["cep_cobranca"])
     by_code = by_code or SaltedJoin.fitted_to(sales, ["cep_cobranca"])
-    return by_code.join(sales, postal_lookup.select(F.col("cep").alias("cep_cobranca"), *LOCATION))
+    return by_code.join(sales, locations)
 
 
 def holiday_calendar(holiday_lookup: DataFrame) -> DataFrame:

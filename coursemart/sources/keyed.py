@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemart.functions.dates import is_real_month, month_of
+from coursemart.operators.sieve import KeySieve
 from coursemart.operators.versions import upsert, with_keys
-from coursemart.session import measured
+from coursemart.session import PARQUET_CODEC, measured
 from coursemart.sources.published import Part, PublishedTable
 from coursemart.sources.records import RecordFolder
 
 _PARTITION = "month"
 _NO_MONTH = "other"
+# Up to this many rows, one file for each month is worth shuffling them all.
+_MOST_GATHERED_ROWS = 1_000_000
 
 
 class KeyedTable(PublishedTable):
@@ -37,23 +40,28 @@ class KeyedTable(PublishedTable):
         self.keys = keys
         self._dated_by = dated_by
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, latest_by: str | None = None
+    ) -> None:
         """Insert new keys and replace the rows of existing ones, even if they move month.
 
-        ``rows`` must be unique on the keys. They are evaluated once. Of the months that neither
+        ``rows`` must be unique on the keys, and are evaluated once. With ``latest_by``, keys may
+        repeat and the row that is greatest in that column wins; such rows must come from stored
+        tables, as they are read several times instead of being copied. Of the months that neither
         lose nor gain a row, only the keys and dates are read.
         """
         if self.has_batch(batch_id):
             return
-        parts, rows = self._current_parts(), self._declared(rows)
+        parts, declared = self._current_parts(), self._declared(rows)
+        if not latest_by:
+            rows = declared = measured(declared)
         if not parts:
-            self._commit(self._write(self._first_rows(rows)), batch_id)
+            self._commit(self._write_months(self._merged(self.read(), rows, latest_by)), batch_id)
             return
-        rows = measured(rows)
-        if touched := self._months(rows.union(self.find(rows))):
+        if touched := self._months(declared.union(self.find(rows))):
             stored = self._load(self.schema, _of_months(parts, touched))
             parts = [part for part in parts if _month_in(part) not in touched]
-            parts += self._write(upsert(stored, rows, self.keys))
+            parts += self._write_months(self._merged(stored, rows, latest_by))
         self._commit(parts, batch_id)
 
     def find(self, wanted: DataFrame) -> DataFrame:
@@ -68,8 +76,28 @@ class KeyedTable(PublishedTable):
             return self.read()
         return self._load(self.schema, _of_months(parts, self._months(rows)))
 
-    def _first_rows(self, rows: DataFrame) -> DataFrame:
-        return rows if self._initial is None else upsert(self.read(), measured(rows), self.keys)
+    def _merged(
+        self, stored: DataFrame, rows: DataFrame, latest_by: str | None = None
+    ) -> DataFrame:
+        """The upserted rows with their month. If they are many, most are not shuffled.
+
+        A row whose key no other row has is then written by the task that read it, which makes at
+        most one file for each such task and month.
+        """
+        keys = stored.select(*self.keys).union(rows.select(*self.keys))
+        if keys.count() <= _MOST_GATHERED_ROWS:
+            return self._gathered(upsert(stored, rows, self.keys, latest_by))
+        repeated = KeySieve.of_repeated(keys, self.keys)
+        (replaceable, kept), (versions, new) = repeated.split(stored), repeated.split(rows)
+        chosen = upsert(replaceable, versions, self.keys, latest_by)
+        return self._gathered(chosen).union(self._dated(kept.union(self._declared(new))))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, self._month())
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gathers a small month in one file, and splits a large one over many tasks.
+        return self._dated(rows).hint("rebalance", _PARTITION)
 
     def _month(self) -> Column:
         month = month_of(F.col(self._dated_by))
@@ -80,13 +108,14 @@ class KeyedTable(PublishedTable):
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
     def _save(self, rows: DataFrame, location: str) -> None:
-        # Rebalancing gathers a small month in one file, and splits a large one over many tasks.
-        by_month = rows.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
-        by_month.write.partitionBy(_PARTITION).parquet(location)
+        rows.write.partitionBy(_PARTITION).parquet(location, compression=PARQUET_CODEC)
 
     def _write(self, rows: DataFrame) -> list[Part]:
+        return self._write_months(self._gathered(self._declared(rows)))
+
+    def _write_months(self, by_month: DataFrame) -> list[Part]:
         folder = self._new_folder()
-        self._save(self._declared(rows), f"{self.path}/{folder}")
+        self._save(by_month, f"{self.path}/{folder}")
         return [Part(month) for month in self._parts_in(folder)]
 
     def _parts_in(self, folder: str) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.sales import check_sales
-from coursemart.operators.versions import newer_than_stored, without_keys
+from coursemart.operators.versions import keep_latest, newer_than_stored, without_keys
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
 from coursemart.plans.warehouse import REPLAY_INSTANT, FactTable, Warehouse
@@ -33,7 +33,8 @@ class _InFeedOrder:
     def read(self) -> DataFrame:
         return self._target.read()
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, *, latest_by: str | None = None) -> None:
+        rows = keep_latest(rows, SALE_KEY, latest_by) if latest_by else rows
         newer = checkpoint(newer_than_stored(rows, self._positions.find(rows), SALE_KEY))
         # In this order, a stop between the two writes only repeats the first.
         self._target.upsert(newer)
