@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.operators.sequences import Sequences
+from coursemart.session import measured
 
 
 def join_as_of(
@@ -24,7 +25,7 @@ def join_as_of(
         "_is_event", F.col("_state").isNull()
     )
     return (
-        Sequences.of(timeline, keys, [time, "_is_event", "seq"])
+        Sequences.of_stored(measured(timeline), keys, [time, "_is_event", "seq"])
         .with_running_max("known", F.col("_state"))
         .with_overall("final", F.max("_state"))
         .rows()
