@@ -12,6 +12,7 @@ from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import enrich_sales, lookup_keys, mark_unresolved
 from coursemart.operators.joins import broadcast_if_few, join_lookup
 from coursemart.operators.sales import check_sales, valid_sales
+from coursemart.operators.sieve import KeySieve
 from coursemart.operators.versions import keep_latest, newer_than_stored, with_keys, without_keys
 from coursemart.plans import stages
 from coursemart.plans.feeds import Feeds
@@ -83,13 +84,14 @@ class QuarantineRun:
                 break
         judged = measured(self._judge(waiting, *lookups, stamp))
         released, versions = _accepted(judged), self._read("versions")
-        newer = newer_than_stored(keep_latest(released, SALE_KEY), versions, SALE_KEY)
-        overtaken = self._stored_since(newer, versions, stamp)
+        rivals, unrelated = KeySieve.of(released, SALE_KEY).split(versions)
+        newer = newer_than_stored(keep_latest(released, SALE_KEY), rivals, SALE_KEY)
+        overtaken = self._stored_since(newer, rivals, stamp)
         winners = measured(without_keys(newer, overtaken, SALE_KEY))
 
         self.warehouse.target.upsert(winners)
-        now_loaded = versions.union(winners.select(*versions.columns))
-        self._publish("versions", keep_latest(now_loaded, SALE_KEY))
+        now_loaded = rivals.union(winners.select(*versions.columns))
+        self._publish("versions", keep_latest(now_loaded, SALE_KEY).union(unrelated))
         still_held = _set_aside(waiting, judged, *lookups)
         left = self._publish("quarantine", quarantine.where(~is_waiting).union(still_held))
         return {"released": released.count(), "quarantined": left.count()} | self._audit()
