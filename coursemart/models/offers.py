@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.models.scoring import new_model_folder, record_evaluation
-from coursemart.operators.joins import SaltedJoin
+from coursemart.operators.joins import SaltedJoin, join_stored
 from coursemart.operators.sequences import Sequences
 from coursemart.plans.cleaning import sales_in_force
 from coursemart.schemas import INT, STUDENT, TEXT, schema_of
-from coursemart.session import checkpoint, in_parallel, measured
+from coursemart.session import in_parallel, measured
 from coursemart.sources.published import PublishedTable
 
 OFFERS = schema_of(cpf_padronizado=TEXT, offer_rank=INT, curso=TEXT)
@@ -38,18 +38,17 @@ class Recommender:
         self._count = count
         age = -F.unix_date(F.max("data_transacao"))
         owned = history.groupBy(*_OWNERSHIP).agg(age.alias("age"))
-        self._owned = checkpoint(
-            Sequences.of(owned, [STUDENT], ["age", "curso"])
+        self._owned = measured(
+            Sequences.of_stored(measured(owned), [STUDENT], ["age", "curso"])
             .with_previous("after", ["curso"])
             .with_running_sum("recency", F.lit(1))
             .with_overall("owned", F.count("*"))
             .rows()
         )
-        self._popular, self._related, self._by_place = in_parallel(
+        self._popular, self._related = in_parallel(
             history.sparkSession,
             lambda: measured(self._rank_by_buyers()),
             lambda: measured(self._rank_by_affinity()),
-            lambda: SaltedJoin.fitted_to(self._places(), ["place"]),
         )
 
     def offers(self) -> DataFrame:
@@ -58,14 +57,12 @@ class Recommender:
         lengths = self._related.groupBy("anchor").agg(F.max("place").alias("listed"))
         reach = F.least("listed", F.col("owned") + self._count)
         places = (
-            SaltedJoin.fitted_to(anchors, ["anchor"])
-            .join(anchors, lengths, "inner", row_id=STUDENT)
+            join_stored(anchors, lengths, ["anchor"], "inner", row_id=STUDENT)
             .withColumn("place", F.explode(F.sequence(F.lit(1), reach)))
             .select(STUDENT, "anchor", "recency", "place")
         )
         related = (
-            SaltedJoin.fitted_to(places, ["anchor", "place"])
-            .join(places, self._related, "inner", row_id=STUDENT)
+            join_stored(places, self._related, ["anchor", "place"], "inner", row_id=STUDENT)
             .withColumn("score", F.col("score") / F.sqrt("recency"))
             .drop("anchor", "recency")
         )
@@ -118,7 +115,7 @@ class Recommender:
         return self._owned.select(STUDENT, places)
 
     def _popular_candidates(self) -> DataFrame:
-        candidates = self._by_place.join(self._places(), self._popular, "inner", row_id=STUDENT)
+        candidates = join_stored(self._places(), self._popular, ["place"], "inner", row_id=STUDENT)
         return candidates.withColumn("score", -F.col("place").cast("double"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:
@@ -148,7 +145,7 @@ def recommend_courses(
     are recorded beside the table.
     """
     columns = (*_OWNERSHIP, "data_transacao")
-    sales = checkpoint(sales_in_force(spark, data_dir).select(*columns).dropna(subset="curso"))
+    sales = measured(sales_in_force(spark, data_dir).select(*columns).dropna(subset="curso"))
     is_history = F.col("data_transacao") < cutoff
     recommender = Recommender(sales.where(is_history))
     folder = new_model_folder(spark, "offers", work_dir)
@@ -156,7 +153,7 @@ def recommend_courses(
     _, bought = in_parallel(
         spark,
         lambda: offers.replace(recommender.offers()),
-        lambda: checkpoint(recommender.new_purchases(sales.where(~is_history))),
+        lambda: measured(recommender.new_purchases(sales.where(~is_history))),
     )
 
     def students(rows: DataFrame) -> int:

@@ -47,14 +47,24 @@ def broadcast_if_few(short_keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(short_keys) if are_few(count) else short_keys
 
 
-def fits_broadcast(texts: DataFrame) -> bool:
-    """Whether a stored table of text columns takes no more memory than the setting allows.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a stored table of texts and numbers takes no more memory than the setting allows.
 
-    The texts are measured, because the size of compressed files says little about theirs.
+    The values are measured, because the size of compressed files says little about theirs.
     """
-    limit = int(texts.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
-    size = sum(F.zeroifnull(F.octet_length(name)) + _BYTES_BESIDE_A_TEXT for name in texts.columns)
-    return (texts.agg(F.sum(size)).first()[0] or 0) <= limit
+    limit = int(lookup.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+    texts = (F.col(name).cast("string") for name in lookup.columns)
+    size = sum(F.zeroifnull(F.octet_length(text)) + _BYTES_BESIDE_A_TEXT for text in texts)
+    return (lookup.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", row_id: str = "seq"
+) -> DataFrame:
+    """`join_lookup` by broadcast if the stored ``lookup`` is small enough, and else with salt."""
+    if fits_broadcast(lookup):
+        return join_lookup(rows, F.broadcast(lookup), keys, how)
+    return SaltedJoin.fitted_to(rows, keys).join(rows, lookup, how, row_id)
 
 
 def join_lookup(
