@@ -24,9 +24,13 @@ def lookup_keys(sales: DataFrame, *others: Column | str) -> DataFrame:
 def add_engagement(
     sales: DataFrame, engagement: DataFrame, by_student: SaltedJoin | None = None
 ) -> DataFrame:
-    """Add the metrics of the buyer's month, or nulls, from one row per student and month."""
+    """Add the metrics of the buyer's month, or nulls, from one row per student and month.
+
+    If ``engagement`` has a column ``engagement_seq``, that is added too, to trace the metrics.
+    """
     by_student = by_student or SaltedJoin.fitted_to(sales, STUDENT_MONTH)
-    return by_student.join(sales, engagement.select(*STUDENT_MONTH, *METRICS))
+    trace = [name for name in engagement.columns if name == "engagement_seq"]
+    return by_student.join(sales, engagement.select(*STUDENT_MONTH, *METRICS, *trace))
 
 
 def add_location(

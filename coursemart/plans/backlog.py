@@ -56,12 +56,13 @@ def run_each_delivery(
     held_back = stages.hold_back_unresolved(run, postal, holidays)
     lacking_a_code = run.unresolved.read().where(F.col("bad_columns").contains("cep_cobranca"))
     complete = stages.accepted_rows(sales, run.unresolved)
+    traceable = run.engagement.read().withColumnRenamed("seq", "engagement_seq")
     (codes_before, new_codes), (years_before, new_years), _ = in_parallel(
         spark,
         lambda: _save(warehouse.postal, postal, without_refused(needed, lacking_a_code, held_back)),
         lambda: _save(warehouse.holidays, holidays, stages.accepted_rows(needed, run.unresolved)),
         lambda: run.report.replace(
-            enrich_sales(complete, run.engagement.read(), postal.entries, holidays.entries, stamp)
+            enrich_sales(complete, traceable, postal.entries, holidays.entries, stamp)
         ),
     )
     report = run.report.read()

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.operators.enrichment import fit_joins, lookup_keys
-from coursemart.operators.joins import SaltedJoin, broadcast_if_few, join_lookup
+from coursemart.operators.enrichment import lookup_keys
+from coursemart.operators.joins import SaltedJoin, broadcast_if_few, join_lookup, join_stored
 from coursemart.operators.versions import keep_latest
 from coursemart.plans import stages
 from coursemart.plans.daily import Run, run_daily_job
@@ -28,17 +28,16 @@ def trace_run(run: Run, facts: DataFrame, codes: DataFrame, years: DataFrame) ->
     any, the stored row may be out of date.
     """
     tables = run.tables
-    accepted = stages.accepted_rows(tables.sales.read(), tables.unresolved)
-    accepted = stages.accepted_rows(accepted, tables.too_large)
-    winners = measured(keep_latest(accepted.drop("valor", "curso"), SALE_KEY))
+    accepted = stages.accepted_rows(tables.report.read(), tables.too_large)
+    winners = keep_latest(_with_sources(accepted, codes, years), SALE_KEY, "sale_seq")
     versions = accepted.groupBy(*SALE_KEY).agg(F.count("*").alias("versions_accepted"))
-    traced = _with_sources(winners, tables.engagement.read(), codes, years).join(versions, _BY_SALE)
+    traced = measured(winners.join(versions, _BY_SALE))
 
     refusals = tables.refusals().select("delivery_id")
     refusals = broadcast_if_few(refusals, refusals.count())
     refused = join_lookup(tables.checked.read(), refusals, ["delivery_id"], "left_semi")
     refused = refused.select(*SALE_KEY, "seq").dropna()
-    won_at = winners.select(*SALE_KEY, F.col("seq").alias("won_at"))
+    won_at = traced.select(*SALE_KEY, F.col("sale_seq").alias("won_at"))
     refused_since = (
         SaltedJoin.fitted_to(refused, SALE_KEY)
         .join(refused, won_at)
@@ -70,18 +69,14 @@ def fact_row_lineage(spark: SparkSession, data_dir: str, work_dir: str | None =
     return publish(trace_run(run, *before), f"{warehouse.run_folder(REPLAY_RUN_ID)}/lineage")
 
 
-def _with_sources(
-    sales: DataFrame, engagement: DataFrame, codes: DataFrame, years: DataFrame
-) -> DataFrame:
+def _with_sources(report: DataFrame, codes: DataFrame, years: DataFrame) -> DataFrame:
     def cached(name: str) -> Column:
         return F.lit("cache").alias(name)
 
-    by_student, by_code = fit_joins(sales)
-    observed = engagement.select(*STUDENT_MONTH, F.col("seq").alias("engagement_seq"))
     known_codes = codes.select(F.col("cep").alias("cep_cobranca"), cached("postal_source"))
     known_years = years.where(F.col("ano").between(1, 9999)).select("ano", cached("holiday_source"))
     columns = (*SALE_KEY, "sale_seq", "delivery_id", "engagement_seq", "postal_source")
-    joined = by_code.join(by_student.join(sales, observed), known_codes)
+    joined = join_stored(report, known_codes, ["cep_cobranca"])
     return (
         lookup_keys(joined.withColumnRenamed("seq", "sale_seq"), *columns)
         .join(F.broadcast(known_years), "ano", "left")
