@@ -29,3 +29,8 @@ def test_a_correction_with_a_recovered_date_moves_its_sale(run_as_if_large):
     facts = run_as_if_large(daily.etl_with_recovered_dates, transaction_feed=feed, fato_vendas=[])
     months = support.tuples(facts, "id_transacao", "mes_referencia")
     assert months == [("S1", "2024-03"), ("S2", "2024-04")]
+
+
+def test_delivery_refusals(run_as_if_large, tmp_path):
+    result = run_as_if_large(daily.delivery_refusals)
+    assert support.assert_matches_definition(result, "delivery_refusals", str(tmp_path))
