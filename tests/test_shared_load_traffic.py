@@ -34,3 +34,8 @@ def test_a_correction_with_a_recovered_date_moves_its_sale(run_as_if_large):
 def test_delivery_refusals(run_as_if_large, tmp_path):
     result = run_as_if_large(daily.delivery_refusals)
     assert support.assert_matches_definition(result, "delivery_refusals", str(tmp_path))
+
+
+def test_run_metrics(run_as_if_large, tmp_path):
+    result = run_as_if_large(daily.run_metrics)
+    assert support.assert_matches_definition(result, "run_metrics", str(tmp_path))
