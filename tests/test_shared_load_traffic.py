@@ -2,7 +2,7 @@
 
 import pytest
 
-from coursemart.plans import daily
+from coursemart.plans import daily, quarantine
 from coursemart.sources import keyed
 from tests import support
 from tests.odd_tables import sale, write_tables
@@ -39,3 +39,8 @@ def test_delivery_refusals(run_as_if_large, tmp_path):
 def test_run_metrics(run_as_if_large, tmp_path):
     result = run_as_if_large(daily.run_metrics)
     assert support.assert_matches_definition(result, "run_metrics", str(tmp_path))
+
+
+def test_quarantined_sales(run_as_if_large, tmp_path):
+    result = run_as_if_large(quarantine.quarantined_sales)
+    assert support.assert_matches_definition(result, "quarantined_sales", str(tmp_path))
