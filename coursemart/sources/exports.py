@@ -36,6 +36,24 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     )
 
 
+def _with_short_position(scan: DataFrame) -> DataFrame:
+    """`with_file_position` in the same order, with each file's number in place of its path.
+
+    A path can be longer than the record, and ``seq`` goes through every sort and shuffle.
+    """
+    paths = sorted(_listed_paths(scan))
+    numbers = {"_path": pa.array(paths, pa.string()), "_file": pa.array(range(len(paths)), "int32")}
+    files = F.broadcast(scan.sparkSession.createDataFrame(pa.table(numbers)))
+    path = F.col("seq.path")
+    number = F.coalesce("_file", F.raise_error(F.concat(F.lit("File was not listed: "), path)))
+    return (
+        with_file_position(scan)
+        .join(files, path == F.col("_path"), "left")
+        .withColumn("seq", F.struct(number.alias("file"), "seq.block", "seq.record"))
+        .drop(*numbers)
+    )
+
+
 def read_sales_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Latin-1, semicolon-separated sales as all-text rows, with missing-value tokens as nulls.
 
@@ -43,7 +61,7 @@ def read_sales_export(spark: SparkSession, path: str, multiline: bool = True) ->
     guesses its way through malformed records, so use only files that `judge_sales_export` passes.
     """
     scan = _sales_reader(spark, multiline).csv(path, enforceSchema=False)
-    return with_file_position(scan).withColumns(
+    return _with_short_position(scan).withColumns(
         {name: null_if_missing(F.col(f"`{name}`")) for name in scan.columns}
     )
 
@@ -74,10 +92,14 @@ def judge_sales_export(spark: SparkSession, path: str, multiline: bool = True) -
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for ``scan``, spelled as in its metadata."""
-    paths = [name.replace(":///", ":/", 1) for name in scan.inputFiles()]
+    paths = _listed_paths(scan)
     return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
+def _listed_paths(scan: DataFrame) -> list[str]:
+    return [name.replace(":///", ":/", 1) for name in scan.inputFiles()]
+
+
 def _sales_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     layout = {"sep": SALES_SEPARATOR, "encoding": SALES_ENCODING, "header": True}
     return spark.read.options(**layout, **DOUBLED_QUOTES, multiLine=multiline)
@@ -93,4 +115,4 @@ def read_engagement_export(spark: SparkSession, path: str, json_lines: bool = Fa
     scan = reader.json(path)
     if not scan.columns and scan.isEmpty():
         scan = reader.schema(schema_of(cpf_aluno=TEXT, mes_referencia=TEXT)).json(path)
-    return with_file_position(scan)
+    return _with_short_position(scan)
