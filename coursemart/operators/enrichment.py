@@ -1,5 +1,6 @@
 """Adding engagement, location and holidays to sales, and masking the student."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.dates import parse_iso_date
 from coursemart.functions.identifiers import mask_standard_tax_id
 from coursemart.functions.text import names_where
-from coursemart.operators.joins import SaltedJoin, fits_broadcast, join_lookup
+from coursemart.operators.joins import SaltedJoin, fits_broadcast, join_lookup, most_used
 from coursemart.schemas import LOCATION, METRICS, STUDENT_MONTH
 
 
@@ -47,6 +48,17 @@ def add_location(
     return by_code.join(sales, locations)
 
 
+def merge_location(
+    sales: DataFrame, few_entries: DataFrame, merge: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """``merge`` each location column with that of the code's entry, or null, without a shuffle."""
+    code = F.col("cep").alias("cep_cobranca")
+    entries = few_entries.select(code, F.struct(*LOCATION).alias("_at"))
+    merged = {name: merge(F.col(name), F.col("_at")[name]) for name in LOCATION}
+    joined = join_lookup(sales, F.broadcast(entries), ["cep_cobranca"])
+    return joined.withColumns(merged).drop("_at")
+
+
 def holiday_calendar(holiday_lookup: DataFrame) -> DataFrame:
     """Each year ``ano`` with its distinct ``holidays``, without dates of other years.
 
@@ -108,7 +120,20 @@ def enrich_sales(
     run_instant: datetime,
     joins: list[SaltedJoin] | None = None,
 ) -> DataFrame:
-    """Turn each cleaned sale into exactly one report row. ``joins`` default to `fit_joins`."""
+    """Turn each cleaned sale into exactly one report row. ``joins`` default to `fit_joins`.
+
+    Of a postal lookup that is too large to broadcast whole, the most used entries still are. Only
+    the sales with other codes are then shuffled to find their location.
+    """
     by_student, by_code = joins or fit_joins(sales)
-    located = add_location(add_engagement(sales, engagement, by_student), postal_lookup, by_code)
+    if fits_broadcast(postal_lookup):
+        engaged = add_engagement(sales, engagement, by_student)
+        located = add_location(engaged, postal_lookup, by_code)
+    else:
+        common = most_used(postal_lookup, lookup_keys(sales), ["cep"])
+        codes = F.broadcast(common.select(F.col("cep").alias("cep_cobranca")))
+        usual, rare = (sales.join(codes, "cep_cobranca", how) for how in ("left_semi", "left_anti"))
+        rare = add_location(rare, postal_lookup, by_code)
+        both = rare.unionByName(usual, allowMissingColumns=True)
+        located = merge_location(add_engagement(both, engagement, by_student), common, F.coalesce)
     return mask_and_stamp(add_holiday_flag(located, holiday_lookup), run_instant)

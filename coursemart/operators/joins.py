@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.session import measured
+
 HOT_KEY_ROWS_SETTING = "spark.coursemart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 LOOKUP_BYTES_SETTING = "spark.coursemart.broadcastLookupBytes"
@@ -17,6 +20,7 @@ _MOST_SALTED_KEYS = 500
 _SAMPLED_ROWS_OF_HOT_KEY = 200
 _MOST_BROADCAST_KEYS = 1_000_000
 _BYTES_BESIDE_A_TEXT = 16
+_LEVELS_PER_DOUBLING = 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,10 +56,29 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
     The values are measured, because the size of compressed files says little about theirs.
     """
-    limit = int(lookup.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+    return (lookup.agg(_total_bytes(lookup)).first()[0] or 0) <= _most_lookup_bytes(lookup)
+
+
+def most_used(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries of ``lookup`` that stored ``rows`` need most often, as far as `fits_broadcast`.
+
+    Entries are taken by whole levels of use. These are logarithmic, and so at most a few hundred.
+    """
+    level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("_level")
+    used = measured(lookup.join(rows.groupBy(*keys).agg(level), list(keys)))
+    sizes = dict(used.groupBy("_level").agg(_total_bytes(lookup)).collect())
+    levels, limit = sorted(sizes, reverse=True), _most_lookup_bytes(lookup)
+    fitting = sum(total <= limit for total in accumulate(map(sizes.get, levels)))
+    return used.where(F.col("_level").isin(levels[:fitting])).drop("_level")
+
+
+def _total_bytes(lookup: DataFrame) -> Column:
     texts = (F.col(name).cast("string") for name in lookup.columns)
-    size = sum(F.zeroifnull(F.octet_length(text)) + _BYTES_BESIDE_A_TEXT for text in texts)
-    return (lookup.agg(F.sum(size)).first()[0] or 0) <= limit
+    return F.sum(sum(F.zeroifnull(F.octet_length(text)) + _BYTES_BESIDE_A_TEXT for text in texts))
+
+
+def _most_lookup_bytes(lookup: DataFrame) -> int:
+    return int(lookup.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
 
 
 def join_stored(
