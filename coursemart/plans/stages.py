@@ -17,6 +17,7 @@ from coursemart.operators.audit import audit, first_broken_rule
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
 from coursemart.operators.enrichment import enrich_sales, fit_joins, lookup_keys, mark_unresolved
+from coursemart.operators.ordering import in_sale_order
 from coursemart.operators.refusals import refused_deliveries, tally_deliveries, without_refused
 from coursemart.operators.sales import check_sales, valid_sales
 from coursemart.plans.feeds import Feeds
@@ -145,8 +146,7 @@ def transform(
 ) -> dict:
     """`build_report` from the stage tables, and export it as sorted CSV."""
     summary = build_report(run, run.engagement.read(), warehouse, run_instant, strict)
-    # Sorting by seq as well lets the range shuffle split an id that is sent very often.
-    warehouse.report_export.replace(run.report.read().orderBy("id_transacao", "seq"))
+    warehouse.report_export.replace(in_sale_order(run.report.read(), warehouse.postal.entries()))
     return summary | {"report_location": warehouse.report_export.locations()[0]}
 
 
