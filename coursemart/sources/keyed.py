@@ -81,8 +81,8 @@ class KeyedTable(PublishedTable):
     ) -> DataFrame:
         """The upserted rows with their month. If they are many, most are not shuffled.
 
-        A row whose key no other row has is then written by the task that read it, which makes at
-        most one file for each such task and month.
+        A row whose key no other row has is then written by the task that read it, and any other by
+        the task that chose it. That makes at most one file for each task and month.
         """
         keys = stored.select(*self.keys).union(rows.select(*self.keys))
         if keys.count() <= _MOST_GATHERED_ROWS:
@@ -90,7 +90,7 @@ class KeyedTable(PublishedTable):
         repeated = KeySieve.of_repeated(keys, self.keys)
         (replaceable, kept), (versions, new) = repeated.split(stored), repeated.split(rows)
         chosen = upsert(replaceable, versions, self.keys, latest_by)
-        return self._gathered(chosen).union(self._dated(kept.union(self._declared(new))))
+        return self._dated(chosen.union(kept).union(self._declared(new)))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PARTITION, self._month())

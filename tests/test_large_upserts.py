@@ -53,3 +53,16 @@ def test_sales_are_shuffled_by_postal_code_only_for_a_large_lookup(
     (report,) = (plan for path, plan in plans.items() if "/report/" in path)
     assert ("cep_cobranca" in shuffle_keys(report)) == (lookup_bytes == 0)
     assert {file.suffixes[-2] for file in Path(tmp_path).rglob("part-*.parquet")} == {".zstd"}
+
+
+def test_chosen_versions_are_written_without_another_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_MOST_GATHERED_ROWS", 0)
+    schema = schema_of(id=TEXT, mes_referencia=TEXT)
+    stored = spark.createDataFrame([("a", "2024-01"), ("b", "2024-01")], schema)
+    table = keyed.KeyedTable(spark, str(tmp_path), schema, ["id"], stored)
+    versions = [("a", "2024-03", 2), ("a", "2024-02", 1), ("c", "2024-02", 3)]
+    plans = record_written_plans(monkeypatch)
+    table.upsert(spark.createDataFrame(versions, [*schema.names, "seq"]), latest_by="seq")
+    assert tuples(table.read()) == [("a", "2024-03"), ("b", "2024-01"), ("c", "2024-02")]
+    (written,) = (plan for path, plan in plans.items() if path.startswith(str(tmp_path)))
+    assert "month" not in shuffle_keys(written)
