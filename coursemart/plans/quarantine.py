@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemart.errors import DataError
 from coursemart.operators import refusals
 from coursemart.operators.conform import conform_typed
 from coursemart.operators.engagement import latest_engagement
@@ -83,8 +84,9 @@ class QuarantineRun:
             if not any(lookup.failures for lookup in lookups):
                 break
         judged = measured(self._judge(waiting, *lookups, stamp))
-        released, versions = _accepted(judged), self._read("versions")
-        rivals, unrelated = KeySieve.of(released, SALE_KEY).split(versions)
+        released, versions = _accepted(judged), self._versions()
+        related, unrelated = KeySieve.of(released, SALE_KEY).split(versions)
+        rivals = measured(keep_latest(related, SALE_KEY))
         newer = newer_than_stored(keep_latest(released, SALE_KEY), rivals, SALE_KEY)
         overtaken = self._stored_since(newer, rivals, stamp)
         winners = measured(without_keys(newer, overtaken, SALE_KEY))
@@ -121,11 +123,9 @@ class QuarantineRun:
 
     def _load(self) -> dict:
         accepted, target = _accepted(self._read("judged")), self.warehouse.target
-        winners = keep_latest(accepted, SALE_KEY)
-        quarantined, *_ = in_parallel(
+        quarantined, _ = in_parallel(
             self._spark,
             lambda: self.quarantine().count(),
-            lambda: self._publish("versions", winners.select(*SALE_KEY, "seq", _STAMP)),
             lambda: target.upsert(accepted, latest_by="seq"),
         )
         return {"quarantined": quarantined, "tabela_destino": target.name}
@@ -143,10 +143,22 @@ class QuarantineRun:
         judged = judge_rows(enriched, postal, holidays)
         return judged.select("seq", *FACT.names, "reason")
 
+    def _versions(self) -> DataFrame:
+        """The versions that this run loaded, of which each id's last is in force.
+
+        Until a release stores them with its own, they are read from the judged sales.
+        """
+        if self._finished("load_rows") is None:
+            raise DataError(f"Run {self.run_id} has not finished its load")
+        loaded = _accepted(self._read("judged")).select(*SALE_KEY, "seq", _STAMP)
+        return PublishedTable(self._spark, f"{self._folder}/versions", loaded.schema, loaded).read()
+
+    def _finished(self, stage: str) -> dict | None:
+        return RecordFolder(self._spark, f"{self._folder}/finished").read(stage)
+
     def _stored_since(self, sales: DataFrame, versions: DataFrame, now: datetime) -> DataFrame:
         """Those of the sales' ids that another run has stored between this one and ``now``."""
-        judged = RecordFolder(self._spark, f"{self._folder}/finished").read("judge_rows")
-        began = datetime.fromisoformat(judged["run_instant"])
+        began = datetime.fromisoformat(self._finished("judge_rows")["run_instant"])
         since = self.warehouse.target.read().where((F.col(_STAMP) > began) & (F.col(_STAMP) < now))
         return without_keys(with_keys(since, sales, SALE_KEY), versions, [*SALE_KEY, _STAMP])
 
