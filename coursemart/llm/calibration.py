@@ -28,14 +28,21 @@ def fit_sigmoid(examples: DataFrame) -> Sigmoid | None:
     """Fit to held-out rows of ``score`` and ``positive``; None unless both classes occur.
 
     Spark counts the examples per hundredth of a score. Scores are per character and so have a
-    narrow range, which keeps that histogram small however many examples there are.
+    narrow range, which keeps that histogram small however many examples there are. Examples
+    without a score or a class are ignored.
     """
-    histogram = (
-        examples.dropna(subset=["score", "positive"])
-        .groupBy(F.round("score", 2))
+    counted = (
+        examples.groupBy(F.round("score", 2))
         .agg(F.count_if("positive"), F.count_if(~F.col("positive")))
         .collect()
     )
+    # To filter on a score from Python, Spark would compute it twice, in two workers per task. Both
+    # would stay alive, and double the Python memory of every later job on that executor.
+    histogram = [
+        (score, yes, no)
+        for score, yes, no in counted
+        if score is not None and not math.isnan(score) and yes + no > 0
+    ]
     positives, negatives = (sum(row[column] for row in histogram) for column in (1, 2))
     if not positives or not negatives:
         return None

@@ -2,8 +2,8 @@
 
 Pieces are dealt at random into groups of a few thousand, and each group is packed on its own. A
 random group has the corpus's mix of lengths, so it wastes hardly more than a global packing would.
-Spark sorts each group by falling length; a task then streams through it and keeps only the free
-room of the group's sequences in memory.
+Spark sorts each group by falling length. Python then streams through the lengths, never the ids,
+and keeps only the free room of the group's sequences in memory.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coursemart.llm.frames import in_small_batches
 from coursemart.llm.tokens import ID_BYTES, pack_ids
@@ -74,22 +73,24 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) ->
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), *identity)
     )
-    schema = StructType([ordered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, bins = None, None
-        for batch in batches:
+        for owners, lengths in batches:
             sequences, offsets = [], []
-            for own, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
+            for own, length in zip(owners.to_pylist(), lengths.to_pylist()):
                 if own != current:
                     current, bins = own, FirstFit(capacity)
                 number, offset = bins.place(length or 0)
                 sequences.append(own << _SEQUENCES_PER_GROUP_BITS | number)
                 offsets.append(offset)
-            places = (pa.array(values, pa.int64()) for values in (sequences, offsets))
-            yield pa.record_batch([batch["piece"], *places], names=schema.names)
+            places = [pa.array(values, pa.int64()) for values in (sequences, offsets)]
+            yield pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
-    return ordered.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
+    # A place depends on the rows before it, so Spark must neither filter earlier nor drop the sort.
+    in_order = place.asNondeterministic()("group", "length")
+    return ordered.select("piece", in_order.alias("place")).select("piece.*", "place.*")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

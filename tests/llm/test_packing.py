@@ -1,6 +1,7 @@
 """Every token lands in exactly one place, and sequences are nearly full."""
 
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -110,6 +111,23 @@ def test_groups_pack_tightly_however_the_input_is_partitioned(spark):
     assert filled.mean() > 98
 
 
+def test_pieces_are_placed_without_passing_through_python(spark, capsys):
+    pieces = table(spark, [(1, 0, 2, 0, pack_ids([5, 1]))], f"{PIECES}, ids binary")
+    pack_pieces(pieces, 64, groups=1).explain()
+    (step,) = (line for line in capsys.readouterr().out.splitlines() if "place(" in line)
+    assert re.search(r"place\(group#\w+, length#\w+\)", step)
+
+
+def test_later_steps_do_not_move_a_piece(spark):
+    rows = [(number, 0, number * 37 % 90 + 1, 0) for number in range(12_000)]
+    placed = pack_pieces(table(spark, rows, PIECES), 100, groups=1)
+    bins, falling = FirstFit(100), sorted(rows, key=lambda row: -row[2])
+    expected = sorted((*row, *bins.place(row[2])) for row in falling)
+    assert placed.orderBy("doc_id").collect() == expected
+    assert sorted(placed.repartition(3).collect()) == expected
+    assert sorted(placed.where("doc_id % 7 = 0").collect()) == expected[::7]
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer_file):
     docs = documents(spark, [])
     pieces = tokenize_pieces(docs, tokenizer_file, end_id=1, max_length=64)
